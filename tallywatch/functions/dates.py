@@ -11,6 +11,11 @@ FIRST_DAY = (date.min - date(1970, 1, 1)).days
 LAST_DAY = (date.max - date(1970, 1, 1)).days
 
 
+def date_literal(day: date | None) -> Column:
+    """A date constant. Unlike ``lit``, this is right for every year from 1 to 9999."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def day_of_week(day: Column | str) -> Column:
     """Monday 1 to Sunday 7."""
     return F.weekday(day) + 1

@@ -1,6 +1,7 @@
 """Isolation trees (Liu, Ting and Zhou, 2008), grown many at a time and level by level.
 
-Points are laid out as ``(features, points)``. A *cell* is one point in one tree.
+Points have one or two features, laid out as ``(features, points)``. A *cell* is one point in one
+tree.
 """
 
 from typing import NamedTuple
@@ -111,13 +112,13 @@ def _grow_block(points, samples, depth_limit, rng):
         for axis in range(len(points)):
             np.minimum.at(low[axis], node, for_low[axis])
             np.maximum.at(high[axis], node, for_high[axis])
-        varying = (high > low).cumsum(axis=0)
-        inner = varying[-1].nonzero()[0]
+        varies = high > low
+        inner = (varies[0] | varies[-1]).nonzero()[0]
         if not len(inner):
             break
         pick, position = rng.random((2, len(inner)))
-        varying = varying.take(inner, axis=1)
-        chosen = (varying <= pick * varying[-1]).sum(axis=0)
+        chosen = (pick * len(points)).astype(np.intp)
+        chosen ^= ~varies[chosen, inner]  # Take the other feature where this one is constant.
         low, high = low[chosen, inner], high[chosen, inner]
         cut = low + position * (high - low)
         # Between neighbouring floats the cut can collapse onto the low end and split nothing.

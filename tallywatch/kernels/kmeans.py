@@ -1,8 +1,10 @@
 """Lloyd's k-means with greedy k-means++ starts (Arthur and Vassilvitskii, 2007).
 
-Points are laid out as ``(points, features)``: the raw counter, then the one-hot blocks.
+Points and centres are rows. Their first coordinate, the raw counter, may be huge; all others lie
+between 0 and 1.
 """
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +52,7 @@ def fit_best(points, max_clusters, max_iterations, rng) -> Clustering:
 def as_points(counters, indexes, widths) -> np.ndarray:
     """Spell out category indexes as one-hot blocks. An index outside its block gives zeros."""
     indexes, widths = np.asarray(indexes), np.asarray(widths)
-    points = np.zeros((len(counters), 1 + widths.sum()))
+    points = np.zeros((len(counters), 1 + widths.sum()), order="F")
     offsets = 1 + widths.cumsum() - widths
     inside = (indexes >= 0) & (indexes < widths[:, None])
     points[np.arange(len(counters)), (indexes + offsets[:, None]) * inside] = 1
@@ -59,14 +61,13 @@ def as_points(counters, indexes, widths) -> np.ndarray:
 
 
 def distances(points, centers) -> np.ndarray:
-    """Squared Euclidean distances, as ``(points, centers)``."""
-    own_norm = points[:, 1:].sum(axis=1, keepdims=True)
-    return np.maximum(_relative_distances(points, centers) + own_norm, 0)
+    """Squared Euclidean distances, as ``(centers, points)``."""
+    return np.maximum(_relative_distances(points, centers) + _norms(points), 0)
 
 
 def nearest(points, centers) -> np.ndarray:
     """The closest centre of each point; the lowest number wins a tie."""
-    return _relative_distances(points, centers).argmin(axis=1)
+    return _relative_distances(points, centers).argmin(axis=0)
 
 
 def cluster_sums(points, labels, k) -> np.ndarray:
@@ -76,16 +77,15 @@ def cluster_sums(points, labels, k) -> np.ndarray:
 
 def choose_starts(points, weights, k, rng) -> np.ndarray:
     """Up to ``k`` distinct, well-spread points. Every prefix is a start for a smaller ``k``."""
-    own_norm = points[:, 1:].sum(axis=1, keepdims=True)
-    closest = np.full((len(points), 1), np.inf)
+    norms, closest = _norms(points), np.inf
     chosen, odds = [], weights.cumsum()
     for draws in rng.random((k, START_CANDIDATES)):
         candidates = odds.searchsorted(draws * odds[-1], side="right")
-        trials = np.minimum(_relative_distances(points, points[candidates]) + own_norm, closest)
-        best = (weights @ trials).argmin()
+        trials = np.minimum(_relative_distances(points, points[candidates]) + norms, closest)
+        best = (trials @ weights).argmin()
         chosen.append(candidates[best])
-        closest = trials[:, best : best + 1]
-        odds = (weights * closest[:, 0]).cumsum()
+        closest = np.abs(trials[best])
+        odds = (weights * closest).cumsum()
         if odds[-1] == 0:
             break
     return points[chosen]
@@ -93,18 +93,18 @@ def choose_starts(points, weights, k, rng) -> np.ndarray:
 
 def refine(points, weights, centers, max_iterations) -> tuple[np.ndarray, np.ndarray]:
     """Run Lloyd iterations; return each point's nearest centre and the non-empty centres."""
-    weighted = points * weights[:, None]
-    labels = nearest(points, centers)
-    sizes = np.bincount(labels, weights, len(centers))[:, None]
-    for _ in range(max_iterations):
-        sums = cluster_sums(weighted, labels, len(centers))
-        centers = np.divide(sums, sizes, out=centers.copy(), where=sizes > 0)
-        labels, previous = nearest(points, centers), labels
-        if (labels == previous).all():
-            break
-        sizes = np.bincount(labels, weights, len(centers))[:, None]
-    occupied = sizes[:, 0] > 0
-    return (occupied.cumsum(dtype=np.int32) - 1)[labels], centers[occupied]
+    weighted, previous = points * weights[:, None], None
+    for iteration in itertools.count():
+        labels = nearest(points, centers)
+        sizes = np.bincount(labels, weights, len(centers))
+        if np.count_nonzero(sizes) < len(sizes):
+            occupied = sizes > 0
+            labels = (occupied.cumsum() - 1)[labels]
+            centers, sizes = centers[occupied], sizes[occupied]
+        if iteration == max_iterations or labels.tobytes() == previous:
+            return labels.astype(np.int32), centers
+        centers = cluster_sums(weighted, labels, len(sizes)) / sizes[:, None]
+        previous = labels.tobytes()
 
 
 def rate(points, labels) -> tuple[float, float | None]:
@@ -113,24 +113,24 @@ def rate(points, labels) -> tuple[float, float | None]:
     A point's mean squared distance to a cluster is its distance to the cluster's mean plus the
     cluster's variance, so no pairs of points are formed.
     """
-    sizes, rows = np.bincount(labels), np.arange(len(labels))
+    sizes = np.bincount(labels)
+    own = labels * len(labels) + np.arange(len(labels))
+    rest = cluster_sums(points[:, 1:], labels, len(sizes)) / sizes[:, None]
+    to_mean = np.vecdot(rest, rest)[:, None] - 2 * rest @ points[:, 1:].T + _norms(points)
     # Counting from a member keeps the digits of a tight cluster of very large counters.
     origins = np.empty(len(sizes))
     origins[labels] = points[:, 0]
-    local = points.copy()
-    local[:, 0] -= origins[labels]
-    means = cluster_sums(local, labels, len(sizes)) / sizes[:, None]
-    along_counter = (points[:, :1] - origins - means[:, 0]) ** 2
-    local[:, 0] = means[:, 0] = 0
-    to_mean = along_counter + distances(local, means)
-    errors = np.bincount(labels, to_mean[rows, labels])
+    offsets = points[:, 0] - origins[:, None]
+    offsets -= (np.bincount(labels, offsets.take(own)) / sizes)[:, None]
+    to_mean += offsets * offsets
+    errors = np.bincount(labels, to_mean.take(own))
     if len(sizes) == 1:
         return errors.sum(), None
 
-    to_members, peers = to_mean + errors / sizes, sizes[labels] - 1
-    within = to_members[rows, labels] * (peers + 1) / np.maximum(peers, 1)
-    to_members[rows, labels] = np.inf
-    between = to_members.min(axis=1)
+    to_members, peers = to_mean + (errors / sizes)[:, None], sizes[labels] - 1
+    within = to_members.take(own) * (peers + 1) / np.maximum(peers, 1)
+    to_members.put(own, np.inf)
+    between = to_members.min(axis=0)
     counted = (peers > 0) & (within != between)
     scores = (between - within)[counted] / np.maximum(within, between)[counted]
     # Rounding lets equally good clusterings tie.
@@ -138,15 +138,20 @@ def rate(points, labels) -> tuple[float, float | None]:
 
 
 def _relative_distances(points, centers):
-    """Squared distances less each point's own one-hot norm, which no choice of centre changes.
+    """Squared distances less each point's own norm, which no choice of centre changes.
 
     The counter is subtracted before it is squared: expanding its square would drown the calendar
-    in rounding error once counters reach the millions. On the grid the matrix product is exact,
-    so ties fall the same way on every processor and for every number of points.
+    in rounding error once counters reach the millions. On the grid, the product with one-hot
+    points is exact, so ties fall the same way on every processor and for any number of points.
     """
-    calendar = centers[:, 1:]
-    result = points[:, :1] - centers[:, 0]
+    rest = centers[:, 1:].copy()
+    result = points[:, 0] - centers[:, :1]
     result *= result
-    result += points[:, 1:] @ (np.rint(calendar.T * GRID) * (-2 / GRID))
-    result += np.einsum("ij,ij->i", calendar, calendar)
+    result += (np.rint(rest * GRID) * (-2 / GRID)) @ points[:, 1:].T
+    result += (rest * rest).sum(axis=1, keepdims=True)
     return result
+
+
+def _norms(points):
+    """Squared lengths without the first coordinate."""
+    return np.vecdot(points[:, 1:], points[:, 1:])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions import moments
-from tallywatch.functions.dates import day_of_week
+from tallywatch.functions.dates import date_literal, day_of_week
 from tallywatch.operators.changes import compare_changes
 from tallywatch.operators.gate import (
     GATE_WIDTH,
@@ -104,7 +104,7 @@ def gate_sensitivity(
     """Per activity, window and width, the rows selected and how many lie above and below."""
 
     def from_date(window_days: int) -> Column:
-        return F.lit(window_start(window_days, today)).cast("date")
+        return date_literal(window_start(window_days, today))
 
     def selected(start: Column) -> Column:
         return F.when(start.isNull() | (F.col("activity_date") >= start), F.col("counter"))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import days_spanned
+from tallywatch.functions.dates import date_literal, days_spanned
 from tallywatch.schemas import ACTIVITY, KEY, SERIES
 
 
@@ -38,7 +38,7 @@ def filter_recent_days(
     There is no upper bound, and a negative window moves the lower bound into the future.
     """
     start = window_start(window_days, today)
-    return counters if start is None else counters.where(F.col("activity_date") >= F.lit(start))
+    return counters.where(F.col("activity_date") >= date_literal(start)) if start else counters
 
 
 def in_date_order(keys: Sequence[str] = SERIES) -> WindowSpec:

@@ -1,20 +1,31 @@
-"""Cluster whole series by their weekly rhythm, to find odd series rather than odd days."""
+"""Cluster whole series by their weekly rhythm, to find odd series rather than odd days.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+The starting centres are the best of several fits to a bounded, weighted sample. Lloyd iterations
+over all profiles follow as Spark aggregations. A single MLlib fit takes more passes than that,
+depends on the partitioning, and can end with over twice the error.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import days_spanned
+from tallywatch.kernels import kmeans as kernel
 from tallywatch.operators.kmeans import DEFAULTS, KMeansParams, size_threshold
+from tallywatch.operators.packing import random_seed
 from tallywatch.operators.series import observed
 from tallywatch.schemas import SERIES
 from tallywatch.sources.scratch import materialize
 
+WEEK = range(7)
 MIN_SPAN_DAYS = 28
-PROFILES_PER_PARTITION = 100_000
-# More sampling steps than MLlib's two give small, remote groups a better chance of a centre.
-START_STEPS = 4
+SAMPLE_SIZE = 10_000
+STARTS = 5
+# The iterations end once no centre would move further than this along any axis.
+TOLERANCE = 1e-4
+# Decimal sums do not depend on the order in which partitions finish.
+SHARE = "decimal(18,15)"
 
 
 def weekly_profiles(counters: DataFrame, min_span_days: int = MIN_SPAN_DAYS) -> DataFrame:
@@ -32,40 +43,73 @@ def weekly_profiles(counters: DataFrame, min_span_days: int = MIN_SPAN_DAYS) ->
 
     series = observed(counters).groupBy(*SERIES)
     weeks = series.agg(
-        days_spanned(first, last).alias("span_days"),
-        F.array(*map(mean_on, range(7))).alias("means"),
+        days_spanned(first, last).alias("span_days"), F.array(*map(mean_on, WEEK)).alias("means")
     )
     usable = (F.array_min("means") >= 0) & (F.array_max("means") > 0)
-    week_total = sum(F.col("means")[day] for day in range(7))
+    week_total = sum(F.col("means")[day] for day in WEEK)
     return weeks.where((F.col("span_days") >= min_span_days) & usable).select(
         *SERIES, F.transform("means", lambda mean: mean / week_total).alias("profile")
     )
 
 
-def series_shape_clusters(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
-    """Every profile with its cluster in one MLlib model of all series, and whether that is rare."""
+def series_shape_clusters(
+    counters: DataFrame, params: KMeansParams = DEFAULTS, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """Every profile with its cluster in one model of all series, and whether that is rare."""
     profiles = materialize(weekly_profiles(counters), "weekly-profiles")
-    count = profiles.count()
-    if count:
-        # MLlib draws its starts partition by partition, so the layout must follow from the data.
-        points = (
-            profiles.repartition(1 + count // PROFILES_PER_PARTITION, *SERIES)
-            .sortWithinPartitions(*SERIES)
-            .withColumn("features", array_to_vector("profile"))
-        )
-        model = KMeans(
-            k=params.max_clusters,
-            maxIter=params.max_iterations,
-            initSteps=START_STEPS,
-            seed=params.seed,
-            predictionCol="cluster_id",
-        ).fit(points)
-        assigned, sizes = model.transform(points).drop("features"), model.summary.clusterSizes
-    else:
-        assigned, sizes = profiles.withColumn("cluster_id", F.lit(0)), [0]
-
-    all_sizes = F.lit(list(sizes)).cast("array<bigint>")
+    means = _starting_centers(profiles, params, sample_size)
+    for _ in range(params.max_iterations):
+        centers = means
+        sizes, means = _tally(profiles, centers)
+        if np.allclose(means, centers, rtol=0, atol=TOLERANCE):
+            break
+
+    all_sizes = F.lit(sizes.tolist()).cast("array<bigint>")
     size, threshold = all_sizes[F.col("cluster_id")], size_threshold(all_sizes, params)
-    return assigned.withColumns(
+    return _with_cluster(profiles, centers).withColumns(
         {"cluster_size": size, "size_threshold": threshold, "is_rare": size < threshold}
     )
+
+
+def _starting_centers(profiles: DataFrame, params: KMeansParams, sample_size: int) -> np.ndarray:
+    """Fit a priority sample that favours uneven weeks, so that small odd groups are in it.
+
+    The weights are those of a lightweight coreset (Bachem, Lucic and Krause, 2018).
+    """
+    unevenness = sum((F.col("profile")[day] - 1 / 7) ** 2 for day in WEEK)
+    typical = profiles.agg(F.avg(unevenness.cast(SHARE))).first()[0]
+    if typical is None:
+        return np.zeros((1, len(WEEK)))
+    importance = unevenness + (float(typical) or 1.0)
+    ticket = random_seed(SERIES, params.seed) / 2.0**63 / importance
+    ranked = profiles.select("profile", importance.alias("importance"), ticket.alias("ticket"))
+    sample = ranked.orderBy("ticket").limit(sample_size).toArrow()
+
+    points = np.stack(sample["profile"].to_numpy())
+    last_ticket = sample["ticket"][-1].as_py() if len(points) == sample_size else np.inf
+    weights = 1 / np.minimum(1, sample["importance"].to_numpy() * last_ticket)
+    rng = np.random.default_rng(params.seed)
+    fits = (
+        kernel.fit(points, params.max_clusters, params.max_iterations, rng, weights).centers
+        for _ in range(STARTS)
+    )
+    return min(fits, key=lambda centers: weights @ kernel.distances(points, centers).min(axis=0))
+
+
+def _tally(profiles: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The size and mean of each centre's cluster. An empty one keeps its centre."""
+    mean = F.array(*(F.avg(F.col("profile")[day].cast(SHARE)) for day in WEEK))
+    clusters = _with_cluster(profiles, centers).groupBy("cluster_id").agg(F.count("*"), mean)
+    sizes, means = np.zeros(len(centers), np.int64), centers.copy()
+    for cluster_id, size, shares in clusters.collect():
+        sizes[cluster_id], means[cluster_id] = size, shares
+    return sizes, means
+
+
+def _with_cluster(profiles: DataFrame, centers: np.ndarray) -> DataFrame:
+    @F.arrow_udf("int")
+    def nearest_center(profile: pa.Array) -> pa.Array:
+        points = profile.flatten().to_numpy().reshape(-1, len(WEEK))
+        return pa.array(kernel.nearest(points, centers), pa.int32())
+
+    return profiles.withColumn("cluster_id", nearest_center("profile"))

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from tallywatch.plans import forest, kmeans
 from tallywatch.session import session_builder
-from tests.support import hostile_tables
+from tests.support import brute_force, hostile_tables
 from tests.support.building import write_tables
+from tests.support.comparing import by_series
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,41 @@ def hostile_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["small_dir", "hostile_dir"])
+def data_dir(request):
+    """Each set of tables that is small enough for brute force."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def stored(data_dir):
+    """The non-null counters of ``data_dir`` by series and date."""
+    return brute_force.stored_counters(data_dir)
+
+
+@pytest.fixture(scope="session")
+def forest_days(spark, data_dir):
+    """The forest detector's verdicts on ``data_dir``, by series."""
+    return by_series(forest.forest_anomalies(spark, data_dir))
+
+
+@pytest.fixture(scope="session")
+def kmeans_days(spark, data_dir):
+    """The k-means detector's verdicts on ``data_dir``, by series."""
+    return by_series(kmeans.kmeans_anomalies(spark, data_dir))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    previous = {}
+
+    def change(key, value):
+        previous.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        spark.conf.set(key, value)

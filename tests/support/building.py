@@ -51,10 +51,11 @@ def arrow_table(name, rows):
 
 
 def add_file(data_dir, name, table):
-    """Add one Parquet file to a table's folder."""
+    """Add one Parquet file to a table's folder, hidden from running streams until it is whole."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(table, folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(data_dir, **rows):
