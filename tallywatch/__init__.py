@@ -4,6 +4,26 @@ import sys
 
 from pyspark import cloudpickle
 
+from tallywatch.operators.detection import detect
+from tallywatch.operators.forest import ForestParams, forest_anomalies
+from tallywatch.operators.kmeans import KMeansParams, kmeans_anomalies
+from tallywatch.sources.database import Database, read_database
+from tallywatch.sources.tables import read_counters
+from tallywatch.sources.versions import publish, read_published
+
+__all__ = [
+    "Database",
+    "ForestParams",
+    "KMeansParams",
+    "detect",
+    "forest_anomalies",
+    "kmeans_anomalies",
+    "publish",
+    "read_counters",
+    "read_database",
+    "read_published",
+]
+
 # The few functions that run in Python workers travel with their tasks, so the package need not be
 # installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,19 +1,9 @@
 """Statistics over array columns, for rows that hold a whole series."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``.
-
-    A plain column would be inlined into the lambdas that use it and recomputed for each element.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def following(values: Column) -> Column:
     """The array without its first element; zipped with the original it pairs neighbours."""
     return F.slice(values, 2, F.size(values))

@@ -1,5 +1,6 @@
 """Calendar fields and day arithmetic."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -30,6 +31,12 @@ CALENDAR_FIELDS = {
 }
 
 
+def calendar_map(fields: Sequence[str], day: Column | str = "activity_date") -> Column:
+    """The day's calendar fields by name."""
+    values = F.array(*(CALENDAR_FIELDS[field](day) for field in fields))
+    return F.map_from_arrays(F.lit(list(fields)), values)
+
+
 def epoch_seconds(day: Column | str, time_zone: str = "UTC") -> Column:
     """The day's midnight in ``time_zone``, as seconds since the epoch."""
     if time_zone == "UTC":

@@ -49,15 +49,10 @@ def fit_best(points, max_clusters, max_iterations, rng) -> Clustering:
     return max(rated, key=lambda found: found.silhouette) if rated else fit(points, 1, 1, rng)
 
 
-def as_points(counters, indexes, widths) -> np.ndarray:
-    """Spell out category indexes as one-hot blocks. An index outside its block gives zeros."""
-    indexes, widths = np.asarray(indexes), np.asarray(widths)
-    points = np.zeros((len(counters), 1 + widths.sum()), order="F")
-    offsets = 1 + widths.cumsum() - widths
-    inside = (indexes >= 0) & (indexes < widths[:, None])
-    points[np.arange(len(counters)), (indexes + offsets[:, None]) * inside] = 1
-    points[:, 0] = counters
-    return points
+def as_points(counters, calendar, vocabulary) -> np.ndarray:
+    """The counter, then per calendar field a 0 or 1 for each known value but the last."""
+    blocks = [known[:-1, None] == values for values, known in zip(calendar, vocabulary)]
+    return np.concatenate([counters[None], *blocks], dtype=float).T
 
 
 def distances(points, centers) -> np.ndarray:

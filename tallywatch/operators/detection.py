@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators import forest, kmeans
-from tallywatch.operators.encoding import with_vocabulary
+from tallywatch.operators.encoding import with_calendar, with_vocabulary
 from tallywatch.operators.features import calendar_features
 from tallywatch.operators.forest import ForestParams
 from tallywatch.operators.kmeans import KMeansParams
@@ -119,8 +119,8 @@ def detector_agreement(
 
     The second detector works on the series as the first packed them, without another shuffle.
     """
-    series = forest.forest_findings(counters, forest_params)
-    fitted = kmeans.fit_series(with_vocabulary(series, kmeans_params.fields), kmeans_params)
+    series = with_calendar(forest.forest_findings(counters, forest_params), kmeans_params.fields)
+    fitted = kmeans.fit_series(with_vocabulary(series), kmeans_params)
     dates = fitted.select(
         *SERIES,
         F.size("days").cast("bigint").alias("stored_days"),

@@ -1,8 +1,9 @@
 """One-hot calendar features with a vocabulary of their own for every series.
 
-A ``vocabulary`` has one array per calendar field, listing the values that occur from the most to
-the least frequent. The last value gets no position, so a constant field takes no room. This is
-what MLlib's ``StringIndexer`` and ``OneHotEncoder`` compute, but for all series in one pass.
+A packed row's ``calendar`` maps each field to its value on every day. Its ``vocabulary`` maps each
+field to the values that occur, from the most to the least frequent. The last value gets no
+position in a vector, so a constant field takes no room. This is what MLlib's ``StringIndexer``
+and ``OneHotEncoder`` compute, but for all series in one pass.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import let, one_hot, zip_named
-from tallywatch.functions.dates import CALENDAR_FIELDS
+from tallywatch.functions.arrays import one_hot
+from tallywatch.functions.dates import CALENDAR_FIELDS, calendar_map
 from tallywatch.operators.packing import pack_days
 from tallywatch.operators.series import observed
 from tallywatch.operators.sharding import spread
@@ -20,128 +21,101 @@ from tallywatch.schemas import KEY, SERIES
 FIELDS = tuple(CALENDAR_FIELDS)
 
 
-def field_values(field: str) -> Column:
-    """The calendar field of each of a packed row's days."""
-    return F.transform("days", lambda day: CALENDAR_FIELDS[field](day["activity_date"]))
+def with_calendar(packed: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add the ``calendar`` of each packed row's days."""
+    values = [F.transform("days.activity_date", CALENDAR_FIELDS[field]) for field in fields]
+    return packed.withColumn("calendar", F.map_from_arrays(F.lit(list(fields)), F.array(*values)))
 
 
-def per_field(fields: Sequence[str], **columns) -> Column:
-    """Generate a row per field: its name as ``feature``, and each function's column for it."""
-    rows = [
-        F.struct(
-            F.lit(field).alias("feature"),
-            *(column(field).alias(name) for name, column in columns.items()),
-        )
-        for field in fields
-    ]
-    return F.inline(F.array(*rows))
-
-
-def encoded_series(
+def calendar_series(
     counters: DataFrame, fields: Sequence[str] = FIELDS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per series with its stored ``days`` and its ``vocabulary``."""
+    """One row per series with its stored ``days`` and their ``calendar``."""
     keys = [*scope, *SERIES]
-    return with_vocabulary(pack_days(spread(observed(counters), keys), keys), fields)
+    return with_calendar(pack_days(spread(observed(counters), keys), keys), fields)
 
 
-def with_vocabulary(packed: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add the vocabulary of each packed row's days."""
+def with_vocabulary(packed: DataFrame) -> DataFrame:
+    """Add the ``vocabulary`` of each row's calendar."""
+    levels = """transform(array_distinct(seen), value -> named_struct(
+        'feature_value', value,
+        'frequency', bigint(size(seen) - size(array_remove(seen, value)))))"""
+    vocabulary = f"transform_values(calendar, (field, seen) -> {_ranked(levels)})"
+    return packed.withColumn("vocabulary", F.expr(vocabulary))
 
-    def count_levels(values: Column) -> Column:
-        def level(value: Column) -> Column:
-            return _level(value, F.size(values) - F.size(F.array_remove(values, value)))
 
-        return F.transform(F.array_distinct(values), level)
-
-    levels = [_ranked(let(field_values(field), count_levels)).alias(field) for field in fields]
-    return packed.withColumn("vocabulary", F.struct(*levels))
+def encoded_series(
+    counters: DataFrame, fields: Sequence[str] = FIELDS, scope: Sequence[str] = ()
+) -> DataFrame:
+    """One row per series with its ``days``, ``calendar`` and ``vocabulary``."""
+    return with_vocabulary(calendar_series(counters, fields, scope))
 
 
 def pooled_vocabulary(days: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The vocabulary of groups that are too large to pack, from counts per date."""
-    dates = days.groupBy(*keys, "activity_date").count()
-    values = per_field(fields, value=lambda field: CALENDAR_FIELDS[field]("activity_date"))
+    """The vocabulary of groups that are too large to pack, from their counts per date."""
     counts = (
-        dates.select(*keys, "count", values)
-        .groupBy(*keys, "feature", "value")
-        .agg(_level(F.col("value"), F.sum("count")).alias("level"))
+        days.groupBy(*keys, "activity_date")
+        .count()
+        .repartition(*keys)
+        .select(*keys, "count", F.explode(calendar_map(fields)).alias("feature", "feature_value"))
+        .groupBy(*keys, "feature", "feature_value")
+        .agg(F.sum("count").alias("frequency"))
     )
-    levels = [
-        _ranked(F.collect_list(F.when(F.col("feature") == field, F.col("level")))).alias(field)
-        for field in fields
-    ]
-    return counts.groupBy(*keys).agg(F.struct(*levels).alias("vocabulary"))
-
-
-def category_indexes(field: str) -> Column:
-    """Each day's index in the row's vocabulary; -1 for a value that the vocabulary lacks."""
-
-    def look_up(known: Column) -> Column:
-        def index(day: Column) -> Column:
-            value = CALENDAR_FIELDS[field](day["activity_date"])
-            return F.array_position(known, value).cast("int") - 1
+    levels = "collect_list(struct(feature_value, frequency)) FILTER (WHERE feature = '{}')"
+    ranked = F.array(*(F.expr(_ranked(levels.format(field))) for field in fields))
+    vocabulary = F.map_from_arrays(F.lit(list(fields)), ranked)
+    return counts.groupBy(*keys).agg(vocabulary.alias("vocabulary"))
 
-        return F.transform("days", index)
 
-    return let(F.col("vocabulary")[field]["feature_value"], look_up)
-
-
-def block_width(field: str) -> Column:
-    """The number of positions that the field takes in the row's vectors."""
-    return F.size(F.col("vocabulary")[field]) - 1
+def known_values() -> Column:
+    """The row's vocabulary without names and frequencies: one array of values per field."""
+    return F.expr("transform(map_values(vocabulary), levels -> levels.feature_value)")
 
 
 def select_features(counters: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Each calendar field's number of distinct values per series, and whether it varies."""
-    distinct = per_field(fields, distinct_values=lambda field: block_width(field).cast("long") + 1)
-    listed = encoded_series(counters, fields).select(*SERIES, distinct)
-    return listed.withColumn("is_selected", F.col("distinct_values") > 1)
+    distinct_values = F.size(F.array_distinct("seen")).cast("bigint")
+    return (
+        calendar_series(counters, fields)
+        .select(*SERIES, F.explode("calendar").alias("feature", "seen"))
+        .select(*SERIES, "feature", distinct_values.alias("distinct_values"))
+        .withColumn("is_selected", F.col("distinct_values") > 1)
+    )
 
 
 def encode_categories(counters: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The frequency, index and one-hot code of every value of each series' varying fields."""
-    levels = per_field(fields, levels=lambda field: F.col("vocabulary")[field])
+    index, width = F.col("category_index"), F.col("width")
     return (
         encoded_series(counters, fields)
-        .select(*SERIES, levels)
+        .select(*SERIES, F.explode("vocabulary").alias("feature", "levels"))
         .withColumn("width", F.size("levels") - 1)
-        .where(F.col("width") > 0)
-        .select(*SERIES, "feature", "width", F.posexplode("levels").alias("index", "level"))
-        .select(
-            *SERIES,
-            "feature",
-            "level.feature_value",
-            "level.frequency",
-            F.col("index").alias("category_index"),
-            one_hot(F.col("index"), F.col("width")).alias("one_hot"),
-        )
+        .where(width > 0)
+        .select(*SERIES, "feature", width, F.posexplode("levels").alias("category_index", "level"))
+        .select(*SERIES, "feature", "level.*", index, one_hot(index, width).alias("one_hot"))
     )
 
 
 def assemble_features(counters: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Each stored day's vector: the unscaled counter, then a one-hot block per calendar field."""
-    days = zip_named(day=F.col("days"), **{field: category_indexes(field) for field in fields})
-    widths = F.struct(*(block_width(field).alias(field) for field in fields)).alias("widths")
-    blocks = [one_hot(F.col(field), F.col("widths")[field]) for field in fields]
-    features = F.concat(F.array(F.col("day.counter").cast("double")), *blocks)
+
+    def block(number: int, field: str) -> Column:
+        known = F.col("known")[number]
+        position = F.array_position(known, CALENDAR_FIELDS[field]("activity_date"))
+        return one_hot(position.cast("int") - 1, F.size(known) - 1)
+
+    blocks = [block(number, field) for number, field in enumerate(fields)]
+    features = F.concat(F.array(F.col("counter").cast("double")), *blocks)
     return (
         encoded_series(counters, fields)
-        .select(*SERIES, widths, F.inline(days))
-        .select(*SERIES, "day.activity_date", features.alias("features"))
-        .select(*KEY, "features", F.size("features").alias("feature_count"))
+        .select(*SERIES, "days", known_values().alias("known"))
+        .select(*SERIES, "known", F.inline("days"))
+        .select(*KEY, features.alias("features"))
+        .withColumn("feature_count", F.size("features"))
     )
 
 
-def _level(value: Column, frequency: Column) -> Column:
-    return F.struct(value.alias("feature_value"), frequency.cast("bigint").alias("frequency"))
-
-
-def _ranked(levels: Column) -> Column:
-    """Most frequent first; ties go by the value as text, so 10 precedes 2."""
-
-    def sortable(level: Column) -> Column:
-        rarity, text = -level["frequency"], level["feature_value"].cast("string")
-        return F.struct(rarity.alias("rarity"), text.alias("text"), level.alias("level"))
-
-    return F.sort_array(F.transform(levels, sortable))["level"]
+def _ranked(levels: str) -> str:
+    """SQL that puts the most frequent level first; ties go by text, so 10 precedes 2."""
+    order = "-level.frequency AS rarity, string(level.feature_value) AS text"
+    return f"sort_array(transform({levels}, level -> struct({order}, level AS level))).level"

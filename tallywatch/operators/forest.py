@@ -245,19 +245,19 @@ def _zip_days(**extra: Column) -> Column:
 
 def _with_threshold(series: DataFrame, params: ForestParams) -> DataFrame:
     gap_scores = F.array_repeat("gap_score", missing_days().cast("int"))
-    scores, first = F.concat("scores", gap_scores), F.col("scores")[0]
-
-    # Summing distances from the first score makes the threshold of equal scores exactly that score.
-    def add(sums: Column, score: Column) -> Column:
-        return F.array(sums[0] + (score - first), sums[1] + (score - first) * (score - first))
-
-    def limit(sums: Column) -> Column:
-        shift, square = sums[0] / F.col("span_days"), sums[1] / F.col("span_days")
-        return first + shift + params.score_width * F.sqrt(F.abs(square - shift * shift))
-
     if params.score_percentile is None:
-        threshold = F.aggregate(scores, F.lit([0.0, 0.0]), add, limit)
+        # Measuring from the first score makes the threshold of equal scores exactly that score.
+        shift, square = (
+            F.expr(f"aggregate(all_scores, 0D, (total, score) -> total + {term}) / span_days")
+            for term in ("(score - scores[0])", "pow(score - scores[0], 2)")
+        )
+        sd = F.sqrt(F.abs(square - F.pow(shift, 2)))
+        threshold = F.get("scores", 0) + shift + params.score_width * sd
     else:
-        threshold = nearest_rank(scores, params.score_percentile)
-    vary = F.exists(scores, lambda score: score != first)
-    return series.withColumns({"score_threshold": threshold, "scores_vary": vary})
+        threshold = nearest_rank(F.col("all_scores"), params.score_percentile)
+    vary = F.array_min("all_scores") < F.array_max("all_scores")
+    return (
+        series.withColumn("all_scores", F.concat("scores", gap_scores))
+        .withColumns({"score_threshold": threshold, "scores_vary": vary})
+        .drop("all_scores")
+    )

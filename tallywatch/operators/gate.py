@@ -18,6 +18,24 @@ from tallywatch.schemas import ACTIVITY, KEY, SERIES
 
 GATE_WIDTH = 2
 
+# With the mean written as pivot + rest / n, and spread as the sum of (value - pivot) squared, all
+# terms are integers that fit 38 digits for trillions of 32-bit values. Floating point only
+# proposes the step from the pivot to each limit; the exact test then decides if it goes too far.
+_IS_BEYOND = """({0} * ({0} * _n - 2 * _rest) - _width * _width * _spread) * _n
+    + (1 + _width * _width) * _rest * _rest > 0"""
+_GATE_STEPS = {
+    "_n": "nullif(_group.n, 0)",
+    "_pivot": "_group.total div _n",
+    "_rest": "_group.total % _n",
+    "_spread": "_group.squares - _pivot * (_group.total + _rest)",
+    "_sd": "sqrt((_spread - abs(_rest) + double(abs(_rest) * (_n - abs(_rest))) / _n) / _n)",
+    "_down": "CAST(bigint(rint(double(_rest) / _n - _width * _sd)) AS decimal(20))",
+    "_up": "CAST(bigint(rint(double(_rest) / _n + _width * _sd)) AS decimal(20))",
+    "_low": f"_pivot + bigint(_down) + int({_IS_BEYOND.format('_down')})",
+    "_high": f"_pivot + bigint(_up) - int({_IS_BEYOND.format('_up')})",
+}
+_GATE = "struct(_group.*, double(_group.total) / _n AS mean, _sd AS sd, _low AS low, _high AS high)"
+
 
 def derive_gate(
     groups: DataFrame, source: Column, name: str = "gate", width: int | Column = GATE_WIDTH
@@ -25,53 +43,29 @@ def derive_gate(
     """Add the gate that lies a whole number ``width`` of deviations around ``source`` moments."""
     if not isinstance(width, Column) and not (isinstance(width, int) and width >= 1):
         raise ValueError(f"The gate's width must be a positive whole number, not {width!r}")
-    group, pivot, rest, spread, sd = map(F.col, ("_moments", "_pivot", "_rest", "_spread", "_sd"))
-    n, total = F.nullifzero(group["n"]), group["total"]
-
-    # With the mean written as pivot + rest / n, and spread as the sum of (value - pivot) squared,
-    # all terms are integers that fit 38 digits for trillions of 32-bit values.
-    def is_beyond(step: Column) -> Column:
-        step = step.cast(moments.EXACT)
-        margin = step * (step * n - rest * 2) - spread * width * width
-        return margin * n + rest * rest * (1 + width * width) > 0
-
-    def limit(side: int) -> Column:
-        nearest = F.rint(rest.cast("double") / n + sd * width * side).cast("bigint")
-        return pivot + nearest - is_beyond(nearest).cast("int") * side
-
-    leftover = F.abs(rest)
-    variance = ((spread - leftover) + (leftover * (n - leftover)).cast("double") / n) / n
-    gate = F.struct(
-        *(group[field].alias(field) for field in moments.FIELDS),
-        moments.mean(group).alias("mean"),
-        sd.alias("sd"),
-        limit(-1).alias("low"),
-        limit(1).alias("high"),
-    )
+    inputs = {"_group": source, "_width": F.lit(width)}
     return (
-        groups.withColumn("_moments", source)
-        .withColumns({"_pivot": F.call_function("div", total, n), "_rest": total % n})
-        .withColumn("_spread", group["squares"] - pivot * (total + rest))
-        .withColumn("_sd", F.sqrt(variance))
+        groups.withColumns(inputs)
+        .selectExpr("*", *(f"{formula} AS {step}" for step, formula in _GATE_STEPS.items()))
         # Generating the column stops later filters from each inlining the whole derivation.
-        .withColumn(name, F.explode(F.array(gate)))
-        .drop("_moments", "_pivot", "_rest", "_spread", "_sd")
+        .withColumn(name, F.explode(F.array(F.expr(_GATE))))
+        .drop(*inputs, *_GATE_STEPS)
     )
 
 
 def passes(counter: Column, gate: str = "gate") -> Column:
     """Whether the counter lies strictly outside the gate, on either side."""
-    return ~counter.between(F.col(gate)["low"], F.col(gate)["high"])
+    return (counter < F.col(f"{gate}.low")) | (counter > F.col(f"{gate}.high"))
 
 
-def direction(counter: Column, gate: str = "gate") -> Column:
+def direction(counter: Column) -> Column:
     """'high' or 'low' for a counter that passes the gate, otherwise null."""
-    return F.when(counter > F.col(gate)["high"], "high").when(counter < F.col(gate)["low"], "low")
+    return F.when(counter > F.col("gate.high"), "high").when(counter < F.col("gate.low"), "low")
 
 
-def baseline_columns(prefix: str, gate: str = "gate") -> list[Column]:
+def baseline_columns(prefix: str) -> list[Column]:
     """The gate's mean and deviation as ``<prefix>_mean`` and ``<prefix>_sd``."""
-    return [F.col(gate)[field].alias(f"{prefix}_{field}") for field in ("mean", "sd")]
+    return [F.col(f"gate.{field}").alias(f"{prefix}_{field}") for field in ("mean", "sd")]
 
 
 def activity_gates(counters: DataFrame, width: int = GATE_WIDTH) -> DataFrame:

@@ -5,7 +5,7 @@ there is no magnitude gate. MLlib would fit one model per Spark job; here every
 in the task that holds it, so millions of models take a single shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import nearest_rank, zip_named
 from tallywatch.kernels import kmeans as kernel
-from tallywatch.operators.encoding import FIELDS, block_width, category_indexes, encoded_series
+from tallywatch.operators.encoding import FIELDS, encoded_series, known_values
 from tallywatch.operators.packing import apply_kernel, random_seed
 from tallywatch.schemas import SERIES
 
@@ -78,8 +78,7 @@ def kmeans_findings(
 def k_sweep(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
     """Fit and rate every k from 2 up per series. The smallest of equally good k is the best."""
 
-    def sweep(counters, indexes, widths, seed):
-        points = kernel.as_points(counters, indexes, widths)
+    def sweep(points, seed):
         fits = kernel.sweep(points, max_clusters, max_iterations, np.random.default_rng(seed))
         return (
             [fit.labels for fit in fits],
@@ -88,10 +87,10 @@ def k_sweep(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
         )
 
     max_clusters, max_iterations = params.max_clusters, params.max_iterations
-    swept = apply_kernel(
+    swept = apply_to_points(
         encoded_series(counters, params.fields),
         sweep,
-        [*point_arguments(params), random_seed(SERIES, params.seed)],
+        [random_seed(SERIES, params.seed)],
         "assignments array<array<int>>, squared_error array<double>, silhouette array<double>",
     )
     best = F.array_position("silhouette", F.array_max("silhouette")) - 1
@@ -104,10 +103,20 @@ def k_sweep(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
     )
 
 
-def point_arguments(params: KMeansParams) -> list[Column]:
-    """A packed row's points in compact form: counters, category indexes and block widths."""
-    indexes = F.array(*map(category_indexes, params.fields))
-    return [F.col("days.counter"), indexes, F.array(*map(block_width, params.fields))]
+def apply_to_points(
+    packed: DataFrame,
+    function: Callable[..., tuple],
+    arguments: Sequence[Column],
+    returns: str,
+    consumes: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``apply_kernel``, with the points of the row's days as the first argument."""
+
+    def call(counters, calendar, vocabulary, *others):
+        return function(kernel.as_points(counters, calendar, vocabulary), *others)
+
+    compact_points = [F.col("days.counter"), F.map_values("calendar"), known_values()]
+    return apply_kernel(packed, call, [*compact_points, *arguments], returns, ["calendar", *consumes])
 
 
 def fit_series(
@@ -128,8 +137,7 @@ def fit_series(
     if keep_centers:
         returns += ", centers array<array<double>>, squared_errors array<double>"
 
-    def fit(counters, indexes, widths, seed):
-        points = kernel.as_points(counters, indexes, widths)
+    def fit(points, seed):
         found = choose(points, max_clusters, max_iterations, np.random.default_rng(seed))
         summary = found.labels, np.bincount(found.labels), found.k, found.silhouette
         if not keep_centers:
@@ -137,20 +145,18 @@ def fit_series(
         residuals = ((points - found.centers[found.labels]) ** 2).sum(axis=1)
         return *summary, list(found.centers), np.bincount(found.labels, residuals)
 
-    arguments = [*point_arguments(params), random_seed(keys, params.seed)]
-    fitted = apply_kernel(series, fit, arguments, returns)
+    fitted = apply_to_points(series, fit, [random_seed(keys, params.seed)], returns)
     return fitted.withColumn("size_threshold", size_threshold(F.col("sizes"), params))
 
 
-def label_by_centers(packed: DataFrame, params: KMeansParams) -> DataFrame:
+def label_by_centers(packed: DataFrame) -> DataFrame:
     """Add ``labels``: the nearest of the row's ``centers`` for each of its days."""
 
-    def label(counters, indexes, widths, centers):
-        points = kernel.as_points(counters, indexes, widths)
+    def label(points, centers):
         return (kernel.nearest(points, np.array(centers)).astype(np.int32),)
 
-    arguments = [*point_arguments(params), F.col("centers")]
-    return apply_kernel(packed, label, arguments, "labels array<int>", ["vocabulary", "centers"])
+    model = ["vocabulary", "centers"]
+    return apply_to_points(packed, label, [F.col("centers")], "labels array<int>", consumes=model)
 
 
 def size_threshold(sizes: Column, params: KMeansParams) -> Column:

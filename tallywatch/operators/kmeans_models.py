@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import zip_named
-from tallywatch.operators.encoding import encoded_series
+from tallywatch.operators.encoding import calendar_series, encoded_series
 from tallywatch.operators.kmeans import (
     DEFAULTS,
     KMeansParams,
@@ -12,9 +12,6 @@ from tallywatch.operators.kmeans import (
     fit_series,
     label_by_centers,
 )
-from tallywatch.operators.packing import pack_days
-from tallywatch.operators.series import observed
-from tallywatch.operators.sharding import spread
 from tallywatch.schemas import SERIES
 
 MODEL_COLUMNS = ["vocabulary", "centers", "sizes", "squared_errors", "size_threshold"]
@@ -46,6 +43,6 @@ def assign_days(
 
     ``cluster_size`` counts training days. The days of a series without a model get nulls.
     """
-    series = pack_days(spread(observed(counters), SERIES), SERIES)
+    series = calendar_series(counters, params.fields)
     modelled = series.join(models.drop("squared_errors"), SERIES, "left")
-    return clustered_days(label_by_centers(modelled, params), *SERIES)
+    return clustered_days(label_by_centers(modelled), *SERIES)

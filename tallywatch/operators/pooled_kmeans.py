@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tallywatch.functions.moments import EXACT
 from tallywatch.kernels import kmeans as kernel
 from tallywatch.operators import kmeans
-from tallywatch.operators.encoding import pooled_vocabulary, with_vocabulary
+from tallywatch.operators.encoding import pooled_vocabulary, with_calendar, with_vocabulary
 from tallywatch.operators.kmeans import DEFAULTS, VERDICT_COLUMNS, KMeansParams
-from tallywatch.operators.packing import apply_kernel, pack_days, random_seed
+from tallywatch.operators.packing import pack_days, random_seed
 from tallywatch.operators.series import observed
 from tallywatch.operators.sharding import counted_join, spread
 from tallywatch.schemas import ACTIVITY, KEY
@@ -53,15 +53,15 @@ def _as_days(labelled: DataFrame) -> DataFrame:
 
 
 def _fit_in_task(rows: DataFrame, params: KMeansParams) -> DataFrame:
-    packed = pack_days(spread(rows, ACTIVITY), ACTIVITY, "scenario")
-    return kmeans.fit_series(with_vocabulary(packed, params.fields), params, keys=ACTIVITY)
+    packed = with_calendar(pack_days(spread(rows, ACTIVITY), ACTIVITY, "scenario"), params.fields)
+    return kmeans.fit_series(with_vocabulary(packed), params, keys=ACTIVITY)
 
 
 def _fit_in_blocks(rows: DataFrame, params: KMeansParams) -> DataFrame:
     block = F.pmod(F.xxhash64(*KEY), F.ceil(F.col("count") / ROWS_PER_BLOCK))
     keys = [*ACTIVITY, "block"]
     packed = pack_days(spread(rows.withColumn("block", block), keys), keys, "scenario")
-    blocks = materialize(packed, "blocks")
+    blocks = with_calendar(materialize(packed, "blocks"), params.fields)
 
     moving, settled = materialize(_starting_models(rows, params), "centers"), []
     for iteration in range(1, params.max_iterations + 1):
@@ -79,7 +79,7 @@ def _fit_in_blocks(rows: DataFrame, params: KMeansParams) -> DataFrame:
 
     models = reduce(DataFrame.unionByName, settled)
     models = models.withColumn("size_threshold", kmeans.size_threshold(F.col("sizes"), params))
-    return kmeans.label_by_centers(_with_model(blocks, models), params)
+    return kmeans.label_by_centers(_with_model(blocks, models))
 
 
 def _with_model(blocks: DataFrame, models: DataFrame) -> DataFrame:
@@ -90,27 +90,24 @@ def _starting_models(rows: DataFrame, params: KMeansParams) -> DataFrame:
     """Cluster a weighted summary of each activity, in which no magnitude of counter is missing."""
     max_clusters, max_iterations = params.max_clusters, params.max_iterations
 
-    def start(counters, indexes, widths, weights, seed):
-        points, rng = kernel.as_points(counters, indexes, widths), np.random.default_rng(seed)
+    def start(points, weights, seed):
+        rng = np.random.default_rng(seed)
         centers = list(kernel.fit(points, max_clusters, max_iterations, rng, weights).centers)
         return centers, []
 
     counter = F.col("counter").cast("double")
     magnitude = F.signum(counter) * F.ceil(F.log2(F.abs(counter) + 1) * STRATA_PER_DOUBLING)
     ticket = random_seed(KEY, params.seed)
-    summary = (
-        rows.groupBy(*ACTIVITY, magnitude, ticket % LOTS_PER_STRATUM)
-        .agg(
-            F.min_by("activity_date", ticket).alias("activity_date"),
-            F.min_by("counter", ticket).alias("counter"),
-            F.count("*").cast("double").alias("weight"),
-        )
+    summary = rows.groupBy(*ACTIVITY, magnitude, ticket % LOTS_PER_STRATUM).agg(
+        F.min_by("activity_date", ticket).alias("activity_date"),
+        F.min_by("counter", ticket).alias("counter"),
+        F.count("*").cast("double").alias("weight"),
     )
-    packed = pack_days(summary, ACTIVITY, "weight")
-    return apply_kernel(
+    packed = with_calendar(pack_days(summary, ACTIVITY, "weight"), params.fields)
+    return kmeans.apply_to_points(
         packed.join(pooled_vocabulary(rows, ACTIVITY, params.fields), ACTIVITY),
         start,
-        [*kmeans.point_arguments(params), F.col("days.weight"), random_seed(ACTIVITY, params.seed)],
+        [F.col("days.weight"), random_seed(ACTIVITY, params.seed)],
         "centers array<array<double>>, previous_centers array<array<double>>",
         consumes=["days"],
     )
@@ -119,8 +116,7 @@ def _starting_models(rows: DataFrame, params: KMeansParams) -> DataFrame:
 def _tally(blocks: DataFrame, models: DataFrame, params: KMeansParams) -> DataFrame:
     """Assign all rows to the ``centers``, and add the clusters' ``sizes`` and ``means``."""
 
-    def count_block(counters, indexes, widths, centers, previous_centers):
-        points = kernel.as_points(counters, indexes, widths)
+    def count_block(points, centers, previous_centers):
         labels = kernel.nearest(points, np.array(centers))
         before = kernel.nearest(points, np.array(previous_centers)) if previous_centers else -1
         measures = np.column_stack([np.ones(len(points)), labels != before, points])
@@ -130,11 +126,10 @@ def _tally(blocks: DataFrame, models: DataFrame, params: KMeansParams) -> DataFr
         return F.sort_array(F.collect_list(F.struct(position, value)))[value]
 
     model_columns = ["centers", "previous_centers"]
-    arguments = [*kmeans.point_arguments(params), *map(F.col, model_columns)]
-    parts = apply_kernel(
+    parts = kmeans.apply_to_points(
         _with_model(blocks, models),
         count_block,
-        arguments,
+        [F.col(name) for name in model_columns],
         "sums array<array<bigint>>",
         consumes=["days", "vocabulary", *model_columns],
     )

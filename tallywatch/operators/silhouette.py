@@ -2,74 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import CALENDAR_FIELDS
-from tallywatch.operators.encoding import FIELDS, per_field
-from tallywatch.operators.series import observed
-from tallywatch.operators.sharding import spread
+from tallywatch.kernels import kmeans as kernel
+from tallywatch.operators.encoding import FIELDS, calendar_series
+from tallywatch.operators.packing import apply_kernel
 from tallywatch.schemas import SERIES
 
-GROUPING = [*SERIES, "feature"]
-
 
 def calendar_silhouette(counters: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The silhouette, on squared distances, of a series' days when grouped by each field.
+    """The silhouette of a series' counters when its days are grouped by each calendar field.
 
-    A day's mean squared distance to a group is its distance to the group's mean plus the group's
-    variance. Days are therefore compared with a few summaries, never with each other.
+    It is the measure that rates k-means clusterings, and null for a field with a single value.
     """
-    groups = _groups(counters, fields)
-    own = F.col("summary")
-    others = F.filter("summaries", lambda other: other["value"] != own["value"])
-    days = (
-        groups.withColumn("summaries", F.collect_list(own).over(Window.partitionBy(*GROUPING)))
-        .select(*GROUPING, own, others.alias("others"), "counters")
-        .select(*GROUPING, own, "others", F.explode("counters").alias("counter"))
-        .select(
-            *GROUPING,
-            (F.size("others") + 1).alias("group_count"),
-            F.try_divide(_distance_to(own) * own["size"], own["size"] - 1).alias("within"),
-            F.array_min(F.transform("others", _distance_to)).alias("between"),
-        )
-    )
-    within, between = F.col("within"), F.col("between")
-    score = F.zeroifnull(F.try_divide(between - within, F.greatest(within, between)))
-    group_count = F.max("group_count").cast("bigint")
-    return days.groupBy(*GROUPING).agg(
-        group_count.alias("group_count"),
-        F.when(group_count > 1, F.round(F.avg(score), 9)).alias("silhouette"),
-    )
 
+    def rate(values, seen):
+        groups, labels = np.unique(seen, return_inverse=True)
+        _, silhouette = kernel.rate(values[:, None].astype(float), labels)
+        return len(groups), silhouette
 
-def _groups(counters: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The counters that share a field's value, and their summary.
-
-    The mean is kept as an offset from one member, which preserves the digits of large counters.
-    """
-    values = per_field(fields, value=lambda field: CALENDAR_FIELDS[field]("activity_date"))
-    groups = (
-        spread(observed(counters), SERIES)
-        .select(*SERIES, "counter", values)
-        .groupBy(*GROUPING, "value")
-        .agg(
-            F.sort_array(F.collect_list("counter")).alias("counters"),
-            F.count("*").alias("size"),
-            F.min("counter").cast("double").alias("origin"),
-            ((F.sum("counter") - F.min("counter") * F.count("*")) / F.count("*")).alias("offset"),
-        )
+    groupings = calendar_series(counters, fields).select(
+        *SERIES, "days.counter", F.explode("calendar").alias("feature", "seen")
     )
-
-    def add_square(total: Column, counter: Column) -> Column:
-        deviation = counter - F.col("origin") - F.col("offset")
-        return total + deviation * deviation
-
-    variance = F.aggregate("counters", F.lit(0.0), add_square) / F.col("size")
-    summary = F.struct("value", "size", "origin", "offset", variance.alias("variance"))
-    return groups.select(*GROUPING, "counters", summary.alias("summary"))
-
-
-def _distance_to(group: Column) -> Column:
-    gap = F.col("counter") - group["origin"] - group["offset"]
-    return gap * gap + group["variance"]
+    inputs = ["counter", "seen"]
+    returns = "group_count bigint, silhouette double"
+    rated = apply_kernel(groupings, rate, [F.col(name) for name in inputs], returns, inputs)
+    return rated.withColumn("silhouette", F.round("silhouette", 9))

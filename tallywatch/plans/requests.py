@@ -1,4 +1,6 @@
-"""Jobs that serve a batch of detection requests."""
+"""Jobs that serve detection requests."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,19 @@ from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import publish
 
 
+def detect(
+    spark: SparkSession,
+    data_dir: str,
+    model_type: str,
+    activity_id: int | None = None,
+    window_days: int = 0,
+    today: date | None = None,
+) -> DataFrame:
+    """Answer one question: the days that 'isolation_tree' or 'k_means' flags."""
+    counters = read_counters(spark, data_dir)
+    return detection.detect(counters, model_type, activity_id, window_days, today)
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every request, resolve its window and tell how much data it selects."""
     asked = read_table(spark, data_dir, "anomaly_requests")

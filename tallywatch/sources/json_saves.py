@@ -38,14 +38,17 @@ def parse_saves(payloads: DataFrame) -> DataFrame:
         "activity_date": parse_date(save["id"]["date"]),
         "counter": parse_integer(F.coalesce(save["counter"], F.lit("0")), "int"),
     }
+    # The nested schema skips an id that is no object, and would fall back on an earlier one.
+    is_id_mistyped = ~F.col("outline.id").startswith("{")
     problem = first_problem(
-        malformed=~_is_one_object(F.col("body")),
-        bad_key=F.greatest(*(F.col(name).isNull() for name in KEY)),
+        malformed=F.col("outline").isNull(),
+        bad_key=F.greatest(is_id_mistyped, *(F.col(name).isNull() for name in KEY)),
         bad_counter=F.col("counter").isNull(),
     )
     is_accepted = F.col("status") == ACCEPTED
     return (
         payloads.withColumn("save", F.from_json("body", BODY_SCHEMA, STRICT_JSON))
+        .withColumn("outline", _outline(F.col("body")))
         .withColumns(values)
         .withColumn("status", F.coalesce(problem, F.lit(ACCEPTED)))
         .select(
@@ -70,14 +73,14 @@ def refused_saves(saves: DataFrame) -> DataFrame:
     return refused.select("payload_id", "status", F.col("refused_body").alias("body"))
 
 
-def _is_one_object(body: Column) -> Column:
-    """Whether the body is one JSON object and nothing else.
+def _outline(body: Column) -> Column:
+    """A struct with the body's last ``id`` as text; null unless the body is just one JSON object.
 
     Spark stops parsing after the first value. So the body is put in an array ahead of its own
     hash, which comes out as the second and last element only if the body is exactly one value.
     """
     seal = F.md5(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    seals = F.from_json(wrapped, "array<struct<seal: string>>", STRICT_JSON)["seal"]
-    is_sealed = F.slice(seals, 2, 2).eqNullSafe(F.array(seal))
-    return is_sealed & body.rlike(r"\A[ \t\r\n]*\{")
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"id":"'), seal, F.lit('"}]'))
+    values = F.from_json(wrapped, "array<struct<id: string>>", STRICT_JSON)
+    is_sealed = F.slice(values, 2, 2)["id"] == F.array(seal)
+    return F.when(is_sealed & body.rlike(r"\A[ \t\r\n]*\{"), F.get(values, 0))

@@ -11,6 +11,7 @@ MONTH = "month_folder"
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "quoteAll": True,

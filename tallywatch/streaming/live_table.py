@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.sources.tables import write_parquet
 from tallywatch.sources.versions import committed_versions, is_published, new_version
 
 REMOVED = "is_removed"
@@ -33,16 +34,16 @@ class LiveTable:
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless an earlier run already has."""
         if not is_published(self.spark, self.path):
-            self._write(self._conform(rows, F.lit(False)), FULL, SEED_BATCH)
+            self._write(rows, FULL, SEED_BATCH)
 
     def update(self, rows: DataFrame, batch_id: int, removed: Column | bool = False) -> DataFrame:
         """Replace the keys in ``rows``. A ``removed`` row only clears its key.
 
         Returns the rows as they were written, so that using them again costs no recomputation.
         """
-        written = self._write(self._conform(rows, F.lit(removed)), DELTA, batch_id)
+        written = self._write(rows, DELTA, batch_id, removed)
         if len(self._layers()[1]) >= self.max_deltas:
-            self._write(self._conform(self.read(), F.lit(False)), FULL, batch_id)
+            self._write(self.read(), FULL, batch_id)
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -72,18 +73,18 @@ class LiveTable:
             deltas.setdefault(batch_id, folder)
         return [], deltas
 
-    def _conform(self, rows: DataFrame, removed: Column) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        columns = [F.col(field.name).cast(field.dataType) for field in fields]
-        return rows.select(*columns, removed.alias(REMOVED))
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, batch_id: int, removed: Column | bool = False
+    ) -> DataFrame:
+        conformed = rows.withColumn(REMOVED, F.lit(removed)).to(self._file_schema())
         with new_version(self.spark, self.path, f"{kind}_{batch_id}") as folder:
-            rows.write.parquet(folder)
-        return self._scan(folder)
+            return write_parquet(conformed, folder)
+
+    def _file_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {REMOVED} boolean")
 
     def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {REMOVED} boolean").parquet(*folders)
+        return self.spark.read.schema(self._file_schema()).parquet(*folders)
 
 
 def _parse_label(folder: str) -> tuple[str, int]:

@@ -5,17 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import percentile_rank, zip_named
-from tallywatch.kernels import kmeans as kernel
 from tallywatch.operators import forest, kmeans
+from tallywatch.operators.encoding import calendar_series
 from tallywatch.operators.features import with_change_ratio
 from tallywatch.operators.forest import ForestParams
 from tallywatch.operators.forest_models import MODEL_FILE_OPTIONS, fit_forest_models, score_days
 from tallywatch.operators.increments import daily_increments
 from tallywatch.operators.kmeans import KMeansParams
 from tallywatch.operators.kmeans_models import fit_kmeans_models
-from tallywatch.operators.packing import apply_kernel, pack_days
-from tallywatch.operators.series import observed
-from tallywatch.operators.sharding import spread
 from tallywatch.schemas import COUNTER_SCHEMA, KEY, KEY_SCHEMA, SERIES
 from tallywatch.sources.versions import publish_once
 from tallywatch.streaming.live_table import LiveTable
@@ -100,19 +97,19 @@ def keep_kmeans_models(
     table = LiveTable(new_days.sparkSession, f"{folder}/arrivals", ARRIVALS_SCHEMA, KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        series = pack_days(spread(batch, SERIES), SERIES)
+        series = calendar_series(batch, params.fields)
         modelled = series.join(models.read(before=batch_id), SERIES, "left")
         with cached(_absorb_days(modelled, params)) as absorbed:
             table.update(_arrivals(absorbed), batch_id)
             models.update(absorbed.dropna(subset="centers"), batch_id)
 
-    return maintain(table, observed(new_days), interval, apply_batch)
+    return maintain(table, new_days, interval, apply_batch)
 
 
 def _absorb_days(series: DataFrame, params: KMeansParams) -> DataFrame:
-    def absorb(counters, indexes, widths, centers, sizes, rare_rank):
+    def absorb(points, centers, sizes, rare_rank):
         centers, sizes, met = np.array(centers), sizes.copy(), []
-        for point in kernel.as_points(counters, indexes, widths):
+        for point in points:
             offsets = point - centers
             squared = np.einsum("ij,ij->i", offsets, offsets)
             cluster = squared.argmin()
@@ -123,10 +120,10 @@ def _absorb_days(series: DataFrame, params: KMeansParams) -> DataFrame:
         return list(centers), sizes, *zip(*met)
 
     rare_rank = percentile_rank(F.col("sizes"), params.rare_percentile)
-    return apply_kernel(
+    return kmeans.apply_to_points(
         series,
         absorb,
-        [*kmeans.point_arguments(params), F.col("centers"), F.col("sizes"), rare_rank],
+        [F.col("centers"), F.col("sizes"), rare_rank],
         "centers array<array<double>>, sizes array<bigint>, cluster_id array<int>, "
         "distance array<double>, cluster_size array<bigint>, size_threshold array<bigint>",
         consumes=["centers", "sizes"],

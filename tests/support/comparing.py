@@ -1,7 +1,9 @@
 """Compare results regardless of row order."""
 
+import io
 import math
 from collections import defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,13 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(frame):
+    """The formatted physical plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
 def records(result):
     """The rows of a DataFrame or Arrow table as dictionaries."""
     return _as_arrow(result).to_pylist()
