@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.parsing import first_problem
-from tallywatch.operators.sharding import sharded_join
+from tallywatch.operators.sharding import drop_copies, sharded_join
 from tallywatch.schemas import KEY
 
 SAVE, DELETE = "save", "delete"
@@ -22,7 +22,8 @@ def change_problem() -> Column:
 
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """Each change that cannot be applied, once, with the ``reason``."""
-    return changes.withColumn("reason", change_problem()).dropna(subset="reason").distinct()
+    invalid = changes.withColumn("reason", change_problem()).dropna(subset="reason")
+    return drop_copies(invalid, "change_id")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def pooled_vocabulary(days: DataFrame, keys: Sequence[str], fields: Sequence[str
         days.groupBy(*keys, "activity_date")
         .count()
         .repartition(*keys)
-        .select(*keys, "count", F.explode(calendar_map(fields)).alias("feature", "feature_value"))
+        .select(*keys, "count", by_field(calendar_map(fields), "feature_value"))
         .groupBy(*keys, "feature", "feature_value")
         .agg(F.sum("count").alias("frequency"))
     )
@@ -72,12 +72,20 @@ def known_values() -> Column:
     return F.expr("transform(map_values(vocabulary), levels -> levels.feature_value)")
 
 
+def by_field(fields: Column | str, name: str) -> Column:
+    """Generate a row per entry of a map of fields, as ``feature`` and ``name``.
+
+    The outer form spares a test for emptiness that would compute the map a second time.
+    """
+    return F.explode_outer(fields).alias("feature", name)
+
+
 def select_features(counters: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Each calendar field's number of distinct values per series, and whether it varies."""
     distinct_values = F.size(F.array_distinct("seen")).cast("bigint")
     return (
         calendar_series(counters, fields)
-        .select(*SERIES, F.explode("calendar").alias("feature", "seen"))
+        .select(*SERIES, by_field("calendar", "seen"))
         .select(*SERIES, "feature", distinct_values.alias("distinct_values"))
         .withColumn("is_selected", F.col("distinct_values") > 1)
     )
@@ -88,7 +96,7 @@ def encode_categories(counters: DataFrame, fields: Sequence[str] = FIELDS) -> Da
     index, width = F.col("category_index"), F.col("width")
     return (
         encoded_series(counters, fields)
-        .select(*SERIES, F.explode("vocabulary").alias("feature", "levels"))
+        .select(*SERIES, by_field("vocabulary", "levels"))
         .withColumn("width", F.size("levels") - 1)
         .where(width > 0)
         .select(*SERIES, "feature", width, F.posexplode("levels").alias("category_index", "level"))

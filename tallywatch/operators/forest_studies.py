@@ -14,7 +14,7 @@ from tallywatch.schemas import KEY
 
 def activity_total_anomalies(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
     """Run the detector with each activity's daily total as its only series."""
-    totals = daily_totals(counters).withColumn("scenario", F.lit(""))
+    totals = daily_totals(counters).withColumn("scenario", F.col("activity_id").cast("string"))
     return forest.forest_anomalies(totals, params).drop("scenario")
 
 

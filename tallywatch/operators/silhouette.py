@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.kernels import kmeans as kernel
-from tallywatch.operators.encoding import FIELDS, calendar_series
+from tallywatch.operators.encoding import FIELDS, by_field, calendar_series
 from tallywatch.operators.packing import apply_kernel
 from tallywatch.schemas import SERIES
 
@@ -24,7 +24,7 @@ def calendar_silhouette(counters: DataFrame, fields: Sequence[str] = FIELDS) ->
         return len(groups), silhouette
 
     groupings = calendar_series(counters, fields).select(
-        *SERIES, "days.counter", F.explode("calendar").alias("feature", "seen")
+        *SERIES, "days.counter", by_field("calendar", "seen")
     )
     inputs = ["counter", "seen"]
     returns = "group_count bigint, silhouette double"

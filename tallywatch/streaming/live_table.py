@@ -1,10 +1,12 @@
 """A keyed Parquet table that micro-batches update exactly once.
 
 A batch publishes only the keys it touches, and readers lay these deltas over the last full
-version. Every so often a batch writes a full version again. A batch that is replayed after a stop
-supersedes its earlier attempt.
+version. A batch that is replayed after a stop supersedes its earlier attempt. When deltas pile up
+they are merged, and the table is written in full only once a fair share of it has changed.
 """
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,8 +19,10 @@ from tallywatch.sources.tables import write_parquet
 from tallywatch.sources.versions import committed_versions, is_published, new_version
 
 REMOVED = "is_removed"
-FULL, DELTA = "full", "delta"
+FULL, MERGED, DELTA = "full", "merged", "delta"
+LABEL = re.compile(r"([a-z]+)_(-?[0-9]+)$")
 SEED_BATCH = -1
+REWRITE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -42,37 +46,48 @@ class LiveTable:
         Returns the rows as they were written, so that using them again costs no recomputation.
         """
         written = self._write(rows, DELTA, batch_id, removed)
-        if len(self._layers()[1]) >= self.max_deltas:
-            self._write(self.read(), FULL, batch_id)
+        full, deltas = self._layers()
+        if len(deltas) >= self.max_deltas:
+            merged = self._write(self._newest(deltas), MERGED, batch_id, F.col(REMOVED))
+            if merged.count() > REWRITE_SHARE * self._scan(*full).count():
+                self._write(self.read(), FULL, batch_id)
         return written
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that the batch ``before`` found."""
         full, deltas = self._layers(before)
-        parts = [self._scan(folder).withColumn("batch", F.lit(n)) for n, folder in deltas.items()]
-        if not parts:
+        if not deltas:
             return self._scan(*full).drop(REMOVED)
-        changed = reduce(DataFrame.unionByName, parts)
-        if len(parts) > 1:
-            newest = F.max("batch").over(Window.partitionBy(*self.key))
-            changed = changed.withColumn("newest", newest).where("batch = newest").drop("newest")
-        rows = changed.where(~F.col(REMOVED)).drop("batch")
+        changed = self._newest(deltas)
+        rows = changed.where(~F.col(REMOVED))
         if full:
             rows = rows.unionByName(self._scan(*full).join(changed, list(self.key), "left_anti"))
         return rows.drop(REMOVED)
 
-    def _layers(self, before: int | None = None) -> tuple[list[str], dict[int, str]]:
-        """The last full version, if there is one, and the later deltas by batch."""
-        deltas = {}
+    def _layers(self, before: float = math.inf) -> tuple[list[str], list[str]]:
+        """The last full version, if there is one, and the deltas on top of it, newest first."""
+        deltas, is_covered = [], False
         for folder in committed_versions(self.spark, self.path):
-            kind, batch_id = _parse_label(folder)
-            if before is not None and batch_id >= before:
+            kind, batch_id = LABEL.search(folder).groups()
+            if int(batch_id) >= before:
                 continue
             if kind == FULL:
                 return [folder], deltas
-            deltas.setdefault(batch_id, folder)
+            if not is_covered:
+                deltas.append(folder)
+            # Only the last version that a batch wrote counts.
+            before, is_covered = int(batch_id), is_covered or kind == MERGED
         return [], deltas
 
+    def _newest(self, deltas: list[str]) -> DataFrame:
+        """For each key, the rows of the newest delta that has it."""
+        if len(deltas) == 1:
+            return self._scan(*deltas)
+        parts = (self._scan(delta).withColumn("age", F.lit(n)) for n, delta in enumerate(deltas))
+        newest = F.min("age").over(Window.partitionBy(*self.key))
+        stacked = reduce(DataFrame.unionByName, parts).withColumn("newest", newest)
+        return stacked.where("age = newest").drop("age", "newest")
+
     def _write(
         self, rows: DataFrame, kind: str, batch_id: int, removed: Column | bool = False
     ) -> DataFrame:
@@ -80,13 +95,8 @@ class LiveTable:
         with new_version(self.spark, self.path, f"{kind}_{batch_id}") as folder:
             return write_parquet(conformed, folder)
 
-    def _file_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, {REMOVED} boolean")
-
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self._file_schema()).parquet(*folders)
 
-
-def _parse_label(folder: str) -> tuple[str, int]:
-    name, batch_id = folder.rsplit("_", 1)
-    return name.rsplit("-", 1)[1], int(batch_id)
+    def _file_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {REMOVED} boolean")

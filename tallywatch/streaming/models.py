@@ -65,7 +65,8 @@ def keep_forest_scores(
         )
         days = streamed.unionByName(history, allowMissingColumns=True)
         affected = with_change_ratio(days, SERIES, params.lookback_days).where("is_affected")
-        table.update(score_days(affected, models, params), batch_id)
+        needed = models.join(changed, SERIES, "left_semi")
+        table.update(score_days(affected, needed, params), batch_id)
 
     return maintain(table, daily_increments(increments), interval, apply_batch)
 
@@ -97,8 +98,8 @@ def keep_kmeans_models(
     table = LiveTable(new_days.sparkSession, f"{folder}/arrivals", ARRIVALS_SCHEMA, KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        series = calendar_series(batch, params.fields)
-        modelled = series.join(models.read(before=batch_id), SERIES, "left")
+        needed = models.read(before=batch_id).join(batch, SERIES, "left_semi")
+        modelled = calendar_series(batch, params.fields).join(needed, SERIES, "left")
         with cached(_absorb_days(modelled, params)) as absorbed:
             table.update(_arrivals(absorbed), batch_id)
             models.update(absorbed.dropna(subset="centers"), batch_id)

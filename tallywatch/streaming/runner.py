@@ -8,12 +8,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.streaming.live_table import LiveTable
 
 FAILURE_POLL_SECONDS = 5
+# State never expires here, so unless the session says otherwise it is kept off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -25,9 +32,10 @@ class LiveJob:
 
     def wait(self) -> DataFrame:
         """Return the table once all queries have ended. If one fails, stop the rest and raise."""
+        running = self.queries
         try:
-            while not all([query.awaitTermination(FAILURE_POLL_SECONDS) for query in self.queries]):
-                pass
+            while running:
+                running = [q for q in running if not q.awaitTermination(FAILURE_POLL_SECONDS)]
         finally:
             self.stop()
         return self.table.read()
@@ -38,12 +46,6 @@ class LiveJob:
             query.stop()
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that resumes from ``checkpoint``."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def maintain(
     table: LiveTable,
     updates: DataFrame,
@@ -52,7 +54,13 @@ def maintain(
 ) -> LiveJob:
     """Feed each micro-batch's new or changed rows to ``apply_batch``, or straight to the table."""
     writer = updates.writeStream.outputMode("update").foreachBatch(apply_batch or table.update)
-    return LiveJob(table, [start(writer, f"{table.path}/checkpoint", interval)])
+    return LiveJob(table, [_start(table.spark, writer, f"{table.path}/_checkpoint", interval)])
+
+
+def append_to_files(rows: DataFrame, path: str, interval: str | None) -> StreamingQuery:
+    """Append a stream to a Parquet folder, each row exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer, f"{path}/_checkpoint", interval)
 
 
 @contextmanager
@@ -62,3 +70,18 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        # A query copies the settings when it starts, so the caller's session can be restored.
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

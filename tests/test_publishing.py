@@ -1,5 +1,6 @@
 """Published tables: reruns replace, failures leave the last version, and side tables add up."""
 
+import math
 from datetime import date
 from pathlib import Path
 
@@ -120,19 +121,27 @@ def test_refused_requests_are_set_aside(spark, hostile_dir, tmp_path):
     assert_same_rows(*(frame.select("request_id", "status") for frame in (refused, expected)))
 
 
-@pytest.mark.parametrize("max_deltas", [2, 20])
-def test_a_live_table_follows_updates_removals_and_replays(spark, tmp_path, max_deltas):
-    schema = "id int, value int"
+@pytest.mark.parametrize(
+    ("max_deltas", "idle_rows", "full_versions"),
+    [(20, 0, 1), (2, 0, 3), (2, 99, 1)],
+    ids=["deltas", "rewritten", "merged"],
+)
+def test_a_live_table_follows_updates_removals_and_replays(
+    spark, tmp_path, max_deltas, idle_rows, full_versions
+):
+    schema, idle = "id int, value int", [(number, 0) for number in range(-idle_rows, 0)]
     table = LiveTable(spark, str(tmp_path), schema, ["id"], max_deltas)
 
     def update(batch_id, *rows):
         table.update(spark.createDataFrame(rows, schema), batch_id, F.col("value").isNull())
 
-    def contents(before=None):
-        return sorted(map(tuple, table.read(before).collect()))
+    def contents(before=math.inf):
+        rows = sorted(map(tuple, table.read(before).collect()))
+        assert rows[:idle_rows] == idle
+        return rows[idle_rows:]
 
-    assert contents() == []
-    table.seed(spark.createDataFrame([(1, 10), (2, 20)], schema))
+    assert table.read().isEmpty()
+    table.seed(spark.createDataFrame([*idle, (1, 10), (2, 20)], schema))
     table.seed(spark.createDataFrame([(9, 90)], schema))
     update(0, (2, 21), (3, 30), (3, 31))
     for _ in range(2):
@@ -141,3 +150,4 @@ def test_a_live_table_follows_updates_removals_and_replays(spark, tmp_path, max_
         assert contents() == [(2, 21), (3, 32)]
     update(2, (1, 11))
     assert contents() == [(1, 11), (2, 21), (3, 32)]
+    assert len(list(tmp_path.glob("*full*"))) == full_versions
