@@ -38,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallywatch", description="Find anomalous days in counters.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job).replace("``", "'")
+        command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("--result", help="publish the result here instead of showing its head")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

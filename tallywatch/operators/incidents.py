@@ -56,7 +56,7 @@ def outage_runs(counters: DataFrame) -> DataFrame:
 
 
 def silent_series(counters: DataFrame, today: date) -> DataFrame:
-    """Series that have been silent for longer than ever before, and whether their activity lives."""
+    """Series silent for longer than ever before, and whether their activity still reports."""
     rows = with_shard(observed(counters).where(F.col("activity_date") <= today))
     shards = rows.groupBy(*ACTIVITY, SHARD).agg(F.max("activity_date").alias("latest"))
     activities = shards.withColumn("latest", F.max("latest").over(Window.partitionBy(*ACTIVITY)))
@@ -121,7 +121,8 @@ def top_spikes(counters: DataFrame, limit: int = 10) -> DataFrame:
     exact_ratio = F.try_divide(
         scaled_counter.cast("decimal(21,10)"), F.col("trailing_sum").cast("decimal(11,0)")
     )
-    sharpest = Window.partitionBy(*ACTIVITY).orderBy(exact_ratio.desc(), "activity_date", "scenario")
+    order = [exact_ratio.desc(), "activity_date", "scenario"]
+    sharpest = Window.partitionBy(*ACTIVITY).orderBy(*order)
     return (
         rises.withColumn("spike_rank", F.row_number().over(sharpest))
         .where(F.col("spike_rank") <= limit)

@@ -115,8 +115,8 @@ def apply_to_points(
     def call(counters, calendar, vocabulary, *others):
         return function(kernel.as_points(counters, calendar, vocabulary), *others)
 
-    compact_points = [F.col("days.counter"), F.map_values("calendar"), known_values()]
-    return apply_kernel(packed, call, [*compact_points, *arguments], returns, ["calendar", *consumes])
+    inputs = [F.col("days.counter"), F.map_values("calendar"), known_values(), *arguments]
+    return apply_kernel(packed, call, inputs, returns, ["calendar", *consumes])
 
 
 def fit_series(

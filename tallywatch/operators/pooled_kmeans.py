@@ -65,9 +65,9 @@ def _fit_in_blocks(rows: DataFrame, params: KMeansParams) -> DataFrame:
 
     moving, settled = materialize(_starting_models(rows, params), "centers"), []
     for iteration in range(1, params.max_iterations + 1):
-        tallied = materialize(_tally(blocks, moving, params), "centers")
+        tallied = materialize(_tally(blocks, moving), "centers")
         is_settled = F.col("is_settled") | F.lit(iteration == params.max_iterations)
-        settled.append(tallied.where(is_settled).select(*ACTIVITY, "vocabulary", "centers", "sizes"))
+        settled.append(tallied.where(is_settled).drop("is_settled", "means"))
         moving = tallied.where(~is_settled).select(
             *ACTIVITY,
             "vocabulary",
@@ -113,7 +113,7 @@ def _starting_models(rows: DataFrame, params: KMeansParams) -> DataFrame:
     )
 
 
-def _tally(blocks: DataFrame, models: DataFrame, params: KMeansParams) -> DataFrame:
+def _tally(blocks: DataFrame, models: DataFrame) -> DataFrame:
     """Assign all rows to the ``centers``, and add the clusters' ``sizes`` and ``means``."""
 
     def count_block(points, centers, previous_centers):

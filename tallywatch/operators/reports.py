@@ -31,7 +31,8 @@ def kmeans_lines(findings: DataFrame) -> DataFrame:
     """Each series of the k-means findings with its ``lines`` in date order."""
 
     def line(day: Column) -> Column:
-        calendar = [part(day["activity_date"]) for part in (epoch_seconds, *CALENDAR_FIELDS.values())]
+        fields = [epoch_seconds, *CALENDAR_FIELDS.values()]
+        calendar = [field(day["activity_date"]) for field in fields]
         return F.format_string(KMEANS_LINE, day["counter"], *SERIES, *calendar)
 
     return _lines(findings, line)

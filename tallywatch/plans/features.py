@@ -52,7 +52,7 @@ def calendar_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each activity's quartiles and 95th percentile, for counters too skewed for a mean."""
+    """Estimate each activity's quartiles and 95th percentile, for when a mean misleads."""
     return sketches.approx_counter_quantiles(read_counters(spark, data_dir))
 
 

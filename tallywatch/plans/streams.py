@@ -1,4 +1,4 @@
-"""Streaming jobs. Each works off the files that have arrived, or keeps running at an ``interval``."""
+"""Streaming jobs. Each works off the files that have arrived, or runs on at an ``interval``."""
 
 from datetime import date
 
@@ -90,7 +90,8 @@ def stream_kmeans_update(
     """Move each series' centres as later days arrive, and flag those that land in rare clusters."""
     is_new = F.col("activity_date") > train_until
     feed = stream_table(spark, data_dir, "daily_activities").where(is_new)
-    history, folder = read_counters(spark, data_dir).where(~is_new), output_folder(spark, output_dir)
+    history = read_counters(spark, data_dir).where(~is_new)
+    folder = output_folder(spark, output_dir)
     return models.keep_kmeans_models(feed, history, folder, interval).wait()
 
 

@@ -12,7 +12,7 @@ from tallywatch.operators.changes import invalid_changes, latest_changes
 from tallywatch.operators.gate import activity_gates, baseline_columns, derive_gate
 from tallywatch.schemas import ACTIVITY, COUNTER_SCHEMA, KEY
 from tallywatch.streaming.live_table import LiveTable
-from tallywatch.streaming.runner import LiveJob, maintain, start
+from tallywatch.streaming.runner import LiveJob, append_to_files, maintain
 
 COPY_SCHEMA = f"{COUNTER_SCHEMA}, last_change_id bigint"
 WINNERS_SCHEMA = f"{COPY_SCHEMA}, changed_at timestamp_ntz"
@@ -43,10 +43,8 @@ def keep_counters(
         copy.update(winners.update(batch, batch_id), batch_id, F.col("counter").isNull())
 
     job = maintain(winners, latest_changes(changes), interval, apply_batch)
-    quarantine = invalid_changes(changes).writeStream.format("parquet")
-    quarantine = quarantine.option("path", f"{folder}/quarantine")
-    side_query = start(quarantine, f"{folder}/quarantine_checkpoint", interval)
-    return LiveJob(winners, [*job.queries, side_query])
+    quarantine = append_to_files(invalid_changes(changes), f"{folder}/quarantine", interval)
+    return LiveJob(winners, [*job.queries, quarantine])
 
 
 def keep_activity_stats(

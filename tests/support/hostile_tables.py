@@ -77,7 +77,8 @@ def _maybe(rng, value):
 def _damaged_key(rng, counters):
     activity_id, scenario, activity_date, _ = rng.choice(counters[:150])
     moved = day(rng.choice([0, 0, 0, 1, -90]), activity_date)
-    return [_maybe(rng, part) for part in (activity_id, rng.choice([scenario] * 9 + ["new"]), moved)]
+    renamed = rng.choice([scenario] * 9 + ["new"])
+    return [_maybe(rng, part) for part in (activity_id, renamed, moved)]
 
 
 def _with_redeliveries(rng, rows):

@@ -70,7 +70,8 @@ def assert_good_clusterings(models, size="cluster_size", settled=0.98):
         points, labels = brute_force.kmeans_points(rows), [row["cluster_id"] for row in rows]
         k = min(len(rows), 20)
         assert len(set(labels)) <= k
-        nearest += brute_force.nearest_own(points, labels, brute_force.cluster_means(points, labels))
+        means = brute_force.cluster_means(points, labels)
+        nearest += brute_force.nearest_own(points, labels, means)
         total += len(rows)
         error = brute_force.squared_error(points, labels)
         better += error <= brute_force.equal_runs_error(points, k) + 1e-6

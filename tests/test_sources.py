@@ -82,7 +82,8 @@ def test_the_database_filters_and_several_connections_read(spark, database):
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text() | st.text('\r\n",\\\x00 #a'), min_size=40, max_size=40))
 def test_any_scenario_survives_a_snapshot(spark, tmp_path_factory, scenarios):
-    counters = counter_frame(spark, [(n, text, day(n), n or None) for n, text in enumerate(scenarios)])
+    rows = [(number, text, day(number), number or None) for number, text in enumerate(scenarios)]
+    counters = counter_frame(spark, rows)
     table = str(tmp_path_factory.mktemp("snapshot"))
     snapshots.write_snapshot(counters, table)
     assert_same_rows(snapshots.read_snapshot(spark, table).drop("month_folder"), counters)
@@ -114,7 +115,9 @@ def test_the_last_payload_wins_and_refused_bodies_are_kept(spark, tmp_path):
     assert refused.collect() == [(3, "malformed", "{")]
 
 
-@pytest.mark.parametrize(("day_text", "reason"), [("2024-01-01", "duplicate"), ("soon", "bad_date")])
+@pytest.mark.parametrize(
+    ("day_text", "reason"), [("2024-01-01", "duplicate_key"), ("soon", "bad_date")]
+)
 def test_a_strict_load_names_the_offending_key(spark, tmp_path, day_text, reason):
     rows = [(1, "a.csv", "07", "web", day_text, "5"), (2, "a.csv", "7", "web", "2024-01-01", "6")]
     data_dir = write_tables(tmp_path / "data", activity_staging=rows)
