@@ -20,6 +20,11 @@ def change_problem() -> Column:
     )
 
 
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can be applied."""
+    return changes.where(change_problem().isNull())
+
+
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """Each change that cannot be applied, once, with the ``reason``."""
     invalid = changes.withColumn("reason", change_problem()).dropna(subset="reason")
@@ -33,8 +38,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """
     saved = F.when(F.col("op") == SAVE, F.col("counter")).alias("counter")
     change = F.struct("changed_at", F.col("change_id").alias("last_change_id"), saved)
-    valid = changes.where(change_problem().isNull())
-    return valid.groupBy(*KEY).agg(F.max(change).alias("latest")).select(*KEY, "latest.*")
+    latest = valid_changes(changes).groupBy(*KEY).agg(F.max(change).alias("latest"))
+    return latest.select(*KEY, "latest.*")
 
 
 def apply_changes(counters: DataFrame, changes: DataFrame) -> DataFrame:

@@ -123,23 +123,20 @@ def forest_scores(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataF
     )
 
 
-def pack_series(counters: DataFrame, params: ForestParams, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per series with the features of its stored ``days`` and its ``span_days``.
-
-    One shuffle by activity and shard serves the feature window, the packing and the gate's join.
-    """
-    keys = [*scope, *SERIES, SHARD]
-    rows = spread(with_shard(observed(counters)), [*scope, *ACTIVITY, SHARD])
-    packed = pack_days(with_change_ratio(rows, keys, params.lookback_days), keys, "change_ratio")
-    first, last = (F.element_at("days", end)["activity_date"] for end in (1, -1))
-    return packed.withColumn("span_days", days_spanned(first, last))
+def pack_series(counters: DataFrame, params: ForestParams) -> DataFrame:
+    """One row per series with the features of its stored ``days``, and its ``span_days``."""
+    return _pack(spread(observed(counters), SERIES), SERIES, params)
 
 
 def gated_series(counters: DataFrame, params: ForestParams, scope: Sequence[str] = ()) -> DataFrame:
-    """The packed series, each with the ``gate`` of its activity."""
+    """The packed series, each with the ``gate`` of its activity.
+
+    One shuffle by activity and shard serves the features, the packing, the gates and their join.
+    """
     pool = [*scope, *ACTIVITY]
-    gates = shard_gates(counters, pool, params.gate_width)
-    return join_gates(pack_series(counters, params, scope), gates, pool)
+    rows = spread(with_shard(observed(counters)), [*pool, SHARD])
+    series = _pack(rows, [*scope, *SERIES, SHARD], params)
+    return join_gates(series, shard_gates(rows, pool, params.gate_width), pool)
 
 
 def missing_days() -> Column:
@@ -238,6 +235,12 @@ def scored_days(series: DataFrame, *carried: str, **per_day: Column) -> DataFram
     )
 
 
+def _pack(rows: DataFrame, keys: Sequence[str], params: ForestParams) -> DataFrame:
+    packed = pack_days(with_change_ratio(rows, keys, params.lookback_days), keys, "change_ratio")
+    first, last = (F.element_at("days", end)["activity_date"] for end in (1, -1))
+    return packed.withColumn("span_days", days_spanned(first, last))
+
+
 def _zip_days(**extra: Column) -> Column:
     dates, counters = F.col("days.activity_date"), F.col("days.counter")
     return zip_named(activity_date=dates, counter=counters, score=F.col("scores"), **extra)

@@ -1,10 +1,10 @@
 """Bring stored forest results up to date without refitting the series that did not change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.operators import forest
-from tallywatch.operators.changes import apply_changes, latest_changes
+from tallywatch.operators.changes import compare_changes, valid_changes
 from tallywatch.operators.forest import DEFAULTS, ForestParams
 from tallywatch.operators.gate import join_gates, shard_gates
 from tallywatch.operators.sharding import with_shard
@@ -22,21 +22,25 @@ def refresh_forest_anomalies(
     ``results`` is an earlier output with the same ``params``. It holds the counters, so the
     counter table is not read. Every series is gated again, as its activity's baseline may move.
     """
-    before = results.where(~F.col("is_filled")).select(*KEY, "counter")
-    after = apply_changes(before, changes).drop("last_change_id")
-    effective = (
-        latest_changes(changes)
-        .join(before.withColumnRenamed("counter", "old_counter"), KEY, "left")
-        .where(~F.col("counter").eqNullSafe(F.col("old_counter")))
+    touched = valid_changes(changes).select(*SERIES).distinct()
+    compared = compare_changes(_stored(results.join(touched, SERIES, "left_semi")), changes)
+    differs = ~F.col("new_counter").eqNullSafe(F.col("old_counter"))
+    changed = materialize(
+        compared.withColumn("is_changed", F.bool_or(differs).over(Window.partitionBy(*SERIES)))
+        .where("is_changed")
+        .select(*KEY, F.col("new_counter").alias("counter")),
+        "changed-series",
     )
-    changed = materialize(effective.select(*SERIES).distinct(), "changed-series")
 
-    refit = forest.pack_series(after.join(changed, SERIES, "left_semi"), params)
-    fresh = forest.scored_days(forest.fit_series(refit, params))
-    kept = results.select(*SCORE_COLUMNS).join(changed, SERIES, "left_anti")
-    days = kept.withColumn("refitted", F.lit(False)).unionByName(
+    kept = results.join(changed.select(*SERIES).distinct(), SERIES, "left_anti")
+    fresh = forest.scored_days(forest.fit_series(forest.pack_series(changed, params), params))
+    days = kept.select(*SCORE_COLUMNS, F.lit(False).alias("refitted")).unionByName(
         fresh.withColumn("refitted", F.lit(True))
     )
-    gated = join_gates(with_shard(days), shard_gates(after, width=params.gate_width))
-    verdicts = forest.with_verdict(gated)
+    gates = shard_gates(with_shard(_stored(kept).unionByName(changed)), width=params.gate_width)
+    verdicts = forest.with_verdict(join_gates(with_shard(days), gates))
     return verdicts.select(*SCORE_COLUMNS, "passes_gate", "is_anomaly", "refitted")
+
+
+def _stored(results: DataFrame) -> DataFrame:
+    return results.where(~F.col("is_filled")).select(*KEY, "counter")

@@ -75,30 +75,38 @@ def activity_gates(counters: DataFrame, width: int = GATE_WIDTH) -> DataFrame:
     return derive_gate(pooled, F.col("gate"), width=width)
 
 
-def shard_moments(rows: DataFrame, pool: Sequence[str], **values: Column) -> DataFrame:
+def by_shard(rows: DataFrame) -> DataFrame:
+    """Shuffle rows by activity and shard, which spreads activities and keeps series whole."""
+    return with_shard(rows.where(F.isnotnull("activity_id"))).repartition(*ACTIVITY, SHARD)
+
+
+def shard_moments(sharded: DataFrame, pool: Sequence[str], **values: Column) -> DataFrame:
     """The moments of ``values`` per ``pool``, repeated for every shard that the pool occupies."""
-    shards = with_shard(rows).groupBy(*pool, SHARD)
-    parts = shards.agg(*(moments.of(value).alias(name) for name, value in values.items()))
-    whole_pool = Window.partitionBy(*pool)
+    # Using the whole key keeps this branch from being pruned to other columns than the rows that
+    # it will be joined with. Spark then runs their scan and shuffle once for both.
+    has_key = F.isnotnull("scenario") & F.isnotnull("activity_date")
+    sums = [moments.of(F.when(has_key, value)).alias(name) for name, value in values.items()]
+    parts, whole_pool = sharded.groupBy(*pool, SHARD).agg(*sums), Window.partitionBy(*pool)
     return parts.withColumns({name: moments.pooled(F.col(name), whole_pool) for name in values})
 
 
 def shard_gates(
-    counters: DataFrame, pool: Sequence[str] = ACTIVITY, width: int = GATE_WIDTH
+    sharded: DataFrame, pool: Sequence[str] = ACTIVITY, width: int = GATE_WIDTH
 ) -> DataFrame:
     """The gate of each ``pool`` of counters, repeated for every shard that the pool occupies."""
-    shards = shard_moments(observed(counters), pool, gate=F.col("counter"))
+    shards = shard_moments(sharded, pool, gate=F.col("counter"))
     return derive_gate(shards, F.col("gate"), width=width)
 
 
-def join_gates(rows: DataFrame, gates: DataFrame, pool: Sequence[str] = ACTIVITY) -> DataFrame:
-    """Give sharded rows their gate. Hashing the gates, at most one per series, saves a sort."""
-    return rows.join(gates.hint("shuffle_hash"), [*pool, SHARD])
+def join_gates(sharded: DataFrame, gates: DataFrame, pool: Sequence[str] = ACTIVITY) -> DataFrame:
+    """Give rows their gate. Hashing the gates, at most one per series, saves sorting the rows."""
+    return sharded.join(gates.hint("shuffle_hash"), [*pool, SHARD])
 
 
 def with_activity_gate(counters: DataFrame, width: int = GATE_WIDTH) -> DataFrame:
     """Each stored counter with its shard and its activity's gate."""
-    return join_gates(with_shard(observed(counters)), shard_gates(counters, width=width))
+    rows = by_shard(observed(counters))
+    return join_gates(rows, shard_gates(rows, width=width))
 
 
 def outliers_within(days: DataFrame, keys: Sequence[str], width: int = GATE_WIDTH) -> DataFrame:

@@ -12,6 +12,7 @@ from tallywatch.operators.changes import compare_changes
 from tallywatch.operators.gate import (
     GATE_WIDTH,
     baseline_columns,
+    by_shard,
     derive_gate,
     join_gates,
     outliers_within,
@@ -20,29 +21,21 @@ from tallywatch.operators.gate import (
     shard_moments,
 )
 from tallywatch.operators.series import observed, window_start
-from tallywatch.operators.sharding import SHARD, with_shard
+from tallywatch.operators.sharding import SHARD
 from tallywatch.schemas import ACTIVITY, KEY, SERIES
 
 
 def masked_outliers(counters: DataFrame, width: int = GATE_WIDTH) -> DataFrame:
     """The days that pass their own series' gate but not the pooled one, with both z-scores."""
-    rows, counter = observed(counters), F.col("counter")
-    series = rows.groupBy(*SERIES).agg(moments.of(counter).alias("own_gate"))
-    series = derive_gate(series, F.col("own_gate"), "own_gate", width)
-    gates = join_gates(with_shard(series), shard_gates(rows, width=width))
+    rows, counter = by_shard(observed(counters)), F.col("counter")
+    extreme = outliers_within(rows, [*SERIES, SHARD], width).withColumnRenamed("gate", "own_gate")
 
     def z_score(gate: str) -> Column:
-        return F.try_divide(moments.excess(F.col(gate), counter), F.col(gate)["sd"])
+        return F.try_divide(moments.excess(F.col(gate), counter), f"{gate}.sd")
 
-    return (
-        rows.join(gates.hint("shuffle_hash"), SERIES)
-        .where(passes(counter, "own_gate") & ~passes(counter))
-        .select(
-            *KEY,
-            "counter",
-            z_score("own_gate").alias("series_z"),
-            z_score("gate").alias("activity_z"),
-        )
+    hidden = join_gates(extreme, shard_gates(rows, width=width)).where(~passes(counter))
+    return hidden.select(
+        *KEY, "counter", z_score("own_gate").alias("series_z"), z_score("gate").alias("activity_z")
     )
 
 
@@ -109,7 +102,7 @@ def gate_sensitivity(
     def selected(start: Column) -> Column:
         return F.when(start.isNull() | (F.col("activity_date") >= start), F.col("counter"))
 
-    rows = observed(counters)
+    rows = by_shard(observed(counters))
     names = {f"window_{number}": days for number, days in enumerate(dict.fromkeys(windows))}
     selections = [
         F.struct(
@@ -128,7 +121,7 @@ def gate_sensitivity(
     gates = derive_gate(settings, F.col("gate"), width=F.col("multiplier"))
     counter = selected(F.col("from_date"))
     return (
-        join_gates(with_shard(rows), gates)
+        join_gates(rows, gates)
         .groupBy(*ACTIVITY, "window_days", "multiplier")
         .agg(
             F.count(counter).alias("rows_selected"),
@@ -142,7 +135,7 @@ def restated_gate_verdicts(
     counters: DataFrame, changes: DataFrame, width: int = GATE_WIDTH
 ) -> DataFrame:
     """The keys that start ('raised') or stop ('cleared') passing the gate after the changes."""
-    compared = compare_changes(counters, changes)
+    compared = by_shard(compare_changes(counters, changes))
     old, new = F.col("old_counter"), F.col("new_counter")
     gates = shard_moments(compared, ACTIVITY, old_gate=old, new_gate=new)
     for name in ("old_gate", "new_gate"):
@@ -150,7 +143,7 @@ def restated_gate_verdicts(
     before = old.isNotNull() & passes(old, "old_gate")
     after = new.isNotNull() & passes(new, "new_gate")
     return (
-        join_gates(with_shard(compared), gates)
+        join_gates(compared, gates)
         .where(before != after)
         .select(*KEY, old, new, F.when(after, "raised").otherwise("cleared").alias("verdict"))
     )

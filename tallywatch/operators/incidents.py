@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallywatch.functions import moments
 from tallywatch.functions.dates import days_spanned
 from tallywatch.operators.features import with_change_ratio
-from tallywatch.operators.gate import GATE_WIDTH, deviating_spans, magnitude_gate
-from tallywatch.operators.series import day_spans, in_date_order, observed, series_profile
-from tallywatch.operators.sharding import SHARD, with_shard
+from tallywatch.operators.gate import GATE_WIDTH, by_shard, deviating_spans, magnitude_gate
+from tallywatch.operators.series import day_spans, in_date_order, observed
+from tallywatch.operators.sharding import SHARD, sharded_join
 from tallywatch.schemas import ACTIVITY, KEY, SERIES
+from tallywatch.sources.scratch import materialize
 
 
 def deviation_episodes(counters: DataFrame, width: int = GATE_WIDTH) -> DataFrame:
@@ -57,28 +58,24 @@ def outage_runs(counters: DataFrame) -> DataFrame:
 
 def silent_series(counters: DataFrame, today: date) -> DataFrame:
     """Series silent for longer than ever before, and whether their activity still reports."""
-    rows = with_shard(observed(counters).where(F.col("activity_date") <= today))
-    shards = rows.groupBy(*ACTIVITY, SHARD).agg(F.max("activity_date").alias("latest"))
-    activities = shards.withColumn("latest", F.max("latest").over(Window.partitionBy(*ACTIVITY)))
-
-    keys = [*SERIES, SHARD]
-    gap = F.datediff("activity_date", F.lag("activity_date").over(in_date_order(keys))) - 1
-    series = (
-        rows.repartition(*ACTIVITY, SHARD)
+    gap = F.datediff("activity_date", F.lag("activity_date").over(in_date_order())) - 1
+    histories = (
+        observed(counters)
+        .where(F.col("activity_date") <= today)
         .withColumn("gap", gap)
-        .groupBy(*keys)
+        .groupBy(*SERIES)
         .agg(
             F.max("activity_date").alias("last_date"),
             F.max_by("counter", "activity_date").alias("last_counter"),
             F.datediff(F.lit(today), F.max("activity_date")).alias("silent_days"),
-            F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap"),
+            F.zeroifnull(F.max("gap")).alias("longest_gap"),
         )
     )
-    return (
-        series.where(F.col("silent_days") > F.col("longest_gap"))
-        .join(activities.hint("shuffle_hash"), [*ACTIVITY, SHARD])
-        .withColumn("activity_alive", F.col("latest") > F.col("last_date"))
-        .drop(SHARD, "latest")
+    series = materialize(histories, "series-histories")
+    activities = series.groupBy(*ACTIVITY).agg(F.max("last_date").alias("latest"))
+    silent = series.where(F.col("silent_days") > F.col("longest_gap"))
+    return sharded_join(silent, activities, ACTIVITY, by="scenario").select(
+        *series.columns, (F.col("latest") > F.col("last_date")).alias("activity_alive")
     )
 
 
@@ -147,9 +144,13 @@ def _coverage_steps(counters: DataFrame) -> DataFrame:
         return F.struct(day.alias("activity_date"), change.alias("step"))
 
     def start(year: Column) -> Column:
-        return step(F.greatest("first_date", F.make_date(year, F.lit(1), F.lit(1))), F.lit(1))
+        return step(F.greatest("first", F.make_date(year, F.lit(1), F.lit(1))), F.lit(1))
 
-    starts = F.transform(F.sequence(F.year("first_date"), F.year("last_date")), start)
-    after_end = F.date_add("last_date", 1)
+    starts = F.transform(F.sequence(F.year("first"), F.year("last")), start)
+    after_end = F.date_add("last", 1)
     end = step(after_end, F.when(F.dayofyear(after_end) == 1, 0).otherwise(-1))
-    return series_profile(counters).select(F.inline(F.array_append(starts, end)))
+    # These bounds use the same rows and columns as the gate, and so share its shuffle.
+    counted_date = F.when(F.isnotnull("counter"), F.col("activity_date"))
+    series = by_shard(observed(counters)).groupBy(*SERIES, SHARD)
+    bounds = series.agg(F.min(counted_date).alias("first"), F.max(counted_date).alias("last"))
+    return bounds.select(F.inline(F.array_append(starts, end)))

@@ -28,6 +28,11 @@ def random_seed(keys: Sequence[str], seed: int | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
 
 
+def random_fraction(keys: Sequence[str], seed: int) -> Column:
+    """A number from 0 to 1 that is uniform over rows and depends on nothing but their keys."""
+    return random_seed(keys, seed) / 2.0**63
+
+
 def apply_kernel(
     rows: DataFrame,
     kernel: Callable[..., tuple],

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from tallywatch.functions.dates import days_spanned
 from tallywatch.kernels import kmeans as kernel
 from tallywatch.operators.kmeans import DEFAULTS, KMeansParams, size_threshold
-from tallywatch.operators.packing import random_seed
+from tallywatch.operators.packing import random_fraction
 from tallywatch.operators.series import observed
 from tallywatch.schemas import SERIES
 from tallywatch.sources.scratch import materialize
 
 WEEK = range(7)
+EVEN_SHARE = 1 / 7
 MIN_SPAN_DAYS = 28
 SAMPLE_SIZE = 10_000
-STARTS = 5
-# The iterations end once no centre would move further than this along any axis.
-TOLERANCE = 1e-4
+SAMPLE_FITS, SAMPLE_ITERATIONS = 5, 100
+# The iterations end once moving the centres would lower the squared error by less than this share.
+MIN_GAIN = 0.001
 # Decimal sums do not depend on the order in which partitions finish.
 SHARE = "decimal(18,15)"
 
@@ -57,11 +58,17 @@ def series_shape_clusters(
 ) -> DataFrame:
     """Every profile with its cluster in one model of all series, and whether that is rare."""
     profiles = materialize(weekly_profiles(counters), "weekly-profiles")
-    means = _starting_centers(profiles, params, sample_size)
+    unevenness = F.aggregate("profile", F.lit(0.0), lambda total, x: total + (x - EVEN_SHARE) ** 2)
+    count, typical = profiles.agg(F.count("*"), F.avg(unevenness.cast(SHARE))).first()
+    means, typical = np.zeros((1, len(WEEK))), float(typical or 0)
+    if count:
+        importance = (1 + unevenness / (typical or 1)) / count
+        means = _starting_centers(profiles, importance, params, sample_size)
     for _ in range(params.max_iterations):
         centers = means
         sizes, means = _tally(profiles, centers)
-        if np.allclose(means, centers, rtol=0, atol=TOLERANCE):
+        error = count * typical - sizes @ ((means - EVEN_SHARE) ** 2).sum(axis=1)
+        if sizes @ ((means - centers) ** 2).sum(axis=1) <= MIN_GAIN * abs(error):
             break
 
     all_sizes = F.lit(sizes.tolist()).cast("array<bigint>")
@@ -71,27 +78,26 @@ def series_shape_clusters(
     )
 
 
-def _starting_centers(profiles: DataFrame, params: KMeansParams, sample_size: int) -> np.ndarray:
-    """Fit a priority sample that favours uneven weeks, so that small odd groups are in it.
+def _starting_centers(
+    profiles: DataFrame, importance: Column, params: KMeansParams, sample_size: int
+) -> np.ndarray:
+    """Fit a sample that favours uneven weeks, so that small odd groups are part of it.
 
-    The weights are those of a lightweight coreset (Bachem, Lucic and Krause, 2018).
+    The sample is a lightweight coreset (Bachem, Lucic and Krause, 2018).
     """
-    unevenness = sum((F.col("profile")[day] - 1 / 7) ** 2 for day in WEEK)
-    typical = profiles.agg(F.avg(unevenness.cast(SHARE))).first()[0]
-    if typical is None:
-        return np.zeros((1, len(WEEK)))
-    importance = unevenness + (float(typical) or 1.0)
-    ticket = random_seed(SERIES, params.seed) / 2.0**63 / importance
-    ranked = profiles.select("profile", importance.alias("importance"), ticket.alias("ticket"))
-    sample = ranked.orderBy("ticket").limit(sample_size).toArrow()
+    ticket = random_fraction(SERIES, params.seed) / F.col("importance")
+    ranked = profiles.withColumn("importance", importance).withColumn("ticket", ticket)
+    # Thinning first keeps every partition from sending a whole sample to one task.
+    likely = ranked.where(F.col("ticket") <= 2 * sample_size)
+    sample = likely.orderBy("ticket").limit(sample_size).toArrow()
 
     points = np.stack(sample["profile"].to_numpy())
     last_ticket = sample["ticket"][-1].as_py() if len(points) == sample_size else np.inf
     weights = 1 / np.minimum(1, sample["importance"].to_numpy() * last_ticket)
     rng = np.random.default_rng(params.seed)
     fits = (
-        kernel.fit(points, params.max_clusters, params.max_iterations, rng, weights).centers
-        for _ in range(STARTS)
+        kernel.fit(points, params.max_clusters, SAMPLE_ITERATIONS, rng, weights).centers
+        for _ in range(SAMPLE_FITS)
     )
     return min(fits, key=lambda centers: weights @ kernel.distances(points, centers).min(axis=0))
 

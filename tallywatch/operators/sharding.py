@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 SHARD = "shard"
 # Also the most rows that one key contributes to a task when its shards are brought together.
-SHARDS_PER_KEY = 65_536
+SHARDS_PER_KEY = 2**16
 MAX_BROADCAST_ROWS = 200_000
 
 
 def with_shard(rows: DataFrame, by: str = "scenario") -> DataFrame:
     """Add the shard. Sharding by scenario splits an activity but never a series."""
-    return rows.withColumn(SHARD, F.pmod(F.hash(by), F.lit(SHARDS_PER_KEY)))
+    return rows.withColumn(SHARD, F.hash(by).bitwiseAND(SHARDS_PER_KEY - 1))
 
 
 def sharded_join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.kernels import forest as kernel
 from tallywatch.operators.features import forest_features
 from tallywatch.operators.forest import DEFAULTS, ForestParams, isolation_score
-from tallywatch.operators.packing import random_seed
+from tallywatch.operators.packing import random_fraction
 from tallywatch.operators.sharding import spread
 from tallywatch.schemas import KEY, SERIES
 from tallywatch.sources.scratch import materialize
@@ -23,8 +23,9 @@ def shared_forest_scores(
     """Score every filled day with one forest on the features as scaled within each series."""
     features = [SCALED_FEATURES[name] for name in params.features]
     days = forest_features(spread(counters, SERIES), params.lookback_days)
-    days = days.select(*KEY, *SCALED_FEATURES.values())
-    scored = materialize(_with_score(days, features, params, sample_size), "shared-scores")
+    days = materialize(days.select(*KEY, *SCALED_FEATURES.values()), "scaled-features")
+    points = _even_sample(days, features, params.trees * sample_size, params.seed)
+    scored = materialize(_with_score(days, features, points, params, sample_size), "shared-scores")
 
     summary = scored.agg(
         (F.avg("score") + params.score_width * F.stddev_pop("score")).alias("limit"),
@@ -38,13 +39,18 @@ def shared_forest_scores(
     )
 
 
+def _even_sample(days: DataFrame, features: list[str], size: int, seed: int) -> np.ndarray:
+    """The features of ``size`` random days, which is as many as all the trees together can use."""
+    ticket = random_fraction(KEY, seed)
+    # Thinning first keeps every partition from sending its own ``size`` rows to one task.
+    likely = days.where(ticket * days.count() <= 2 * size)
+    sample = likely.orderBy(ticket, *features).limit(size).select(*features).toArrow()
+    return np.array([column.to_numpy() for column in sample.columns])
+
+
 def _with_score(
-    days: DataFrame, features: list[str], params: ForestParams, sample_size: int
+    days: DataFrame, features: list[str], points: np.ndarray, params: ForestParams, sample_size: int
 ) -> DataFrame:
-    # The days with the lowest hashes are an even sample, whatever the partitioning. The trees
-    # together cannot use more of them than this, however many days there are.
-    pool = days.orderBy(random_seed(KEY, params.seed), *features).limit(params.trees * sample_size)
-    points = np.array([column.to_numpy() for column in pool.select(*features).toArrow().columns])
     available = points.shape[1]
     if not available:
         return days.withColumn("score", F.lit(None).cast("double"))
