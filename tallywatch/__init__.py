@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from tallywatch.operators.detection import detect
 from tallywatch.operators.forest import ForestParams, forest_anomalies
 from tallywatch.operators.kmeans import KMeansParams, kmeans_anomalies
+from tallywatch.operators.series import as_counters
 from tallywatch.sources.database import Database, read_database
 from tallywatch.sources.tables import read_counters
 from tallywatch.sources.versions import publish, read_published
@@ -15,6 +16,7 @@ __all__ = [
     "Database",
     "ForestParams",
     "KMeansParams",
+    "as_counters",
     "detect",
     "forest_anomalies",
     "kmeans_anomalies",

@@ -3,7 +3,7 @@
 import re
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators import forest, kmeans
@@ -55,18 +55,19 @@ def detect(
     return days.where("is_anomaly").drop("is_anomaly")
 
 
-def answer_requests(
-    requests: DataFrame,
+def distinct_questions(requests: DataFrame) -> DataFrame:
+    """What the valid requests ask, each question once and under the lowest of its request ids."""
+    valid = validate_requests(requests).where(F.col("status") == OK)
+    return valid.groupBy(*QUESTION).agg(F.min("request_id").alias("request_id"))
+
+
+def answer_questions(
+    questions: DataFrame,
     counters: DataFrame,
     forest_params: ForestParams = forest.DEFAULTS,
     kmeans_params: KMeansParams = kmeans.DEFAULTS,
 ) -> DataFrame:
-    """The flagged dates per distinct question and scenario. Invalid requests are passed over.
-
-    Requests that ask the same are answered once, under the lowest of their ids.
-    """
-    valid = validate_requests(requests).where(F.col("status") == OK)
-    questions = valid.groupBy(*QUESTION).agg(F.min("request_id").alias("request_id"))
+    """The flagged dates per question and scenario, each from the question's own selection."""
     scope = ["request_id", "from_day"]
 
     def selection(model_type: str) -> DataFrame:
@@ -74,7 +75,7 @@ def answer_requests(
         rows = sharded_join(observed(counters), asked, ACTIVITY, by="scenario")
         return rows.where(F.unix_date("activity_date") >= F.col("from_day"))
 
-    def answers(model_type: str, findings: DataFrame, days_examined) -> DataFrame:
+    def answers(model_type: str, findings: DataFrame, days_examined: Column) -> DataFrame:
         return findings.select(
             *scope,
             F.lit(model_type).alias("model_type"),
@@ -91,17 +92,17 @@ def answer_requests(
     )
 
 
-def summarize_requests(requests: DataFrame, counters: DataFrame) -> DataFrame:
-    """One row per request: its status and, if it is valid, the size and findings of its answer."""
-    summaries = (
-        answer_requests(requests, counters)
-        .groupBy(*QUESTION)
-        .agg(
-            F.sum("rows_selected").alias("rows_selected"),
-            F.sum(F.size("anomaly_dates")).alias("anomaly_count"),
-            F.max(F.array_max("anomaly_dates")).alias("latest_anomaly"),
-        )
+def summarize_answers(answers: DataFrame) -> DataFrame:
+    """Per question, the rows that it selected, the number of flagged days and the latest one."""
+    return answers.groupBy(*QUESTION).agg(
+        F.sum("rows_selected").alias("rows_selected"),
+        F.sum(F.size("anomaly_dates")).alias("anomaly_count"),
+        F.max(F.array_max("anomaly_dates")).alias("latest_anomaly"),
     )
+
+
+def reply_to_requests(requests: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each request's status and, if it is valid, its summary; an empty selection gives zeros."""
     answered = sharded_join(validate_requests(requests), summaries, QUESTION, "request_id", "left")
     counts = [
         F.when(F.col("status") == OK, F.zeroifnull(name)).alias(name)

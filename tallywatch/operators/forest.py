@@ -8,7 +8,7 @@ The ``scope`` of a function names extra columns, such as a request or a run date
 input into selections which are examined independently.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,19 +92,7 @@ def forest_findings(
     A series without a day that passes the gate is not fitted.
     """
     series = fit_series(gated_series(counters, params, scope), params, only=has_candidate())
-    dates = F.col("days.activity_date")
-    stored = F.filter(_zip_days(), lambda day: is_anomaly(day["counter"], day["score"]))
-    missing = F.transform(
-        F.array_except(F.sequence(dates[0], F.element_at(dates, -1)), dates),
-        lambda day: F.struct(
-            day.alias("activity_date"), F.lit(0).alias("counter"), F.col("gap_score").alias("score")
-        ),
-    )
-    anomalies = (
-        F.when(F.col("scores").isNull(), F.array())
-        .when(is_anomaly(F.lit(0), F.col("gap_score")), F.sort_array(F.concat(stored, missing)))
-        .otherwise(stored)
-    )
+    anomalies = F.coalesce(days_where(is_anomaly), F.array())
     return series.select(*scope, *SERIES, "days", "span_days", anomalies.alias("anomalies"))
 
 
@@ -119,7 +107,7 @@ def forest_scores(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataF
         mean_path.alias("mean_path"),
         "score",
         "score_threshold",
-        (F.col("score") > F.col("score_threshold")).alias("is_outlier"),
+        is_outlier(F.col("score")).alias("is_outlier"),
     )
 
 
@@ -212,9 +200,14 @@ def isolation_score(path: Column) -> Column:
     return F.coalesce(F.pow(F.lit(2.0), -F.try_divide(path, "typical_path")), F.lit(0.5))
 
 
+def is_outlier(score: Column) -> Column:
+    """Whether the score is unusual for the row's series."""
+    return score > F.col("score_threshold")
+
+
 def is_anomaly(counter: Column, score: Column) -> Column:
     """The detector's verdict, given the row's ``gate`` and ``score_threshold``."""
-    return passes(counter) & (score > F.col("score_threshold"))
+    return passes(counter) & is_outlier(score)
 
 
 def with_verdict(days: DataFrame) -> DataFrame:
@@ -225,6 +218,19 @@ def with_verdict(days: DataFrame) -> DataFrame:
     )
 
 
+def days_where(condition: Callable[[Column, Column], Column]) -> Column:
+    """The filled days of a fitted series whose counter and score meet a condition, by date."""
+    dates, zero, gap_score = F.col("days.activity_date"), F.lit(0), F.col("gap_score")
+
+    def gap_day(day: Column) -> Column:
+        return F.struct(day.alias("activity_date"), zero.alias("counter"), gap_score.alias("score"))
+
+    stored = F.filter(_zip_days(), lambda day: condition(day["counter"], day["score"]))
+    missing = F.array_except(F.sequence(F.array_min(dates), F.array_max(dates)), dates)
+    with_missing = F.sort_array(F.concat(stored, F.transform(missing, gap_day)))
+    return F.when(condition(zero, gap_score), with_missing).otherwise(stored)
+
+
 def scored_days(series: DataFrame, *carried: str, **per_day: Column) -> DataFrame:
     """Unpack fitted series into filled days, with ``carried`` columns and ``per_day`` arrays."""
     zipped = _zip_days(next_date=following(F.col("days.activity_date")), **per_day)

@@ -15,6 +15,7 @@ from tallywatch.operators.forest import (
     ForestParams,
     feature_arrays,
     fit_series,
+    is_outlier,
     isolation_score,
     missing_days,
     pack_series,
@@ -117,14 +118,14 @@ def score_days(days: DataFrame, models: DataFrame, params: ForestParams = DEFAUL
 
     unpacked = zip_named(day=F.col("days"), path=F.coalesce("paths", F.array()))
     score = isolation_score(F.col("path"))
-    is_outlier = F.col("scores_vary") & (score > F.col("score_threshold"))
+    stands_out = F.col("scores_vary") & is_outlier(score)
     return scored.select("*", F.inline(unpacked)).select(
         *SERIES,
         "day.*",
         F.zeroifnull("train_days").alias("train_days"),
         F.when(is_trained, score).alias("score"),
         F.when(is_trained, F.col("score_threshold")).alias("score_threshold"),
-        F.when(is_trained, is_outlier).otherwise(False).alias("is_outlier"),
+        F.when(is_trained, stands_out).otherwise(False).alias("is_outlier"),
     )
 
 

@@ -1,6 +1,7 @@
-"""The forest detector on other inputs, replayed over time, and repeated with fresh draws."""
+"""The forest detector on other inputs, and studies of why and how reliably it flags a day."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators import forest
 from tallywatch.operators.forest import DEFAULTS, ForestParams
-from tallywatch.operators.series import daily_totals
-from tallywatch.schemas import KEY
+from tallywatch.operators.series import as_counters, daily_totals
+from tallywatch.schemas import KEY, SERIES
 
 
 def activity_total_anomalies(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
@@ -20,15 +21,9 @@ def activity_total_anomalies(counters: DataFrame, params: ForestParams = DEFAULT
 
 def event_log_anomalies(events: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
     """Run the detector on daily event counts, with users as activities and types as scenarios."""
-    counters = (
-        events.dropna(subset=["ts", "user_id", "event_type"])
-        .groupBy(
-            F.col("user_id").alias("activity_id"),
-            F.col("event_type").alias("scenario"),
-            F.to_date("ts").alias("activity_date"),
-        )
-        .agg(F.count("*").alias("counter"))
-    )
+    complete = events.dropna(subset=["ts", "user_id", "event_type"])
+    counts = complete.groupBy("user_id", "event_type", F.to_date("ts").alias("day")).count()
+    counters = as_counters(counts, "user_id", "event_type", "day", "count")
     days = forest.forest_anomalies(counters, params)
     return days.withColumnsRenamed({"activity_id": "user_id", "scenario": "event_type"})
 
@@ -68,3 +63,20 @@ def forest_flag_stability(
         F.greatest(lowest, F.least(F.avg("score"), highest)).alias("mean_score"),
         highest.alias("max_score"),
     )
+
+
+def forest_anomaly_causes(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
+    """Each flagged day, with whether a forest on either feature alone finds it unusual too.
+
+    ``unusual_counter`` points to the level and ``unusual_change_ratio`` to a sudden move. With
+    neither, only their combination stands out. Series without a flagged day are not fitted again.
+    """
+    series = forest.forest_findings(counters, params).where(F.size("anomalies") > 0)
+    outlier_dates = forest.days_where(lambda _, score: forest.is_outlier(score))["activity_date"]
+    verdicts = [f"unusual_{feature}" for feature in params.features]
+    for feature, verdict in zip(params.features, verdicts):
+        alone = forest.fit_series(series, replace(params, features=(feature,)))
+        series = alone.select(*series.columns, outlier_dates.alias(verdict))
+    days = series.select(*SERIES, F.inline("anomalies"), *verdicts)
+    day = F.col("activity_date")
+    return days.withColumns({verdict: F.array_contains(verdict, day) for verdict in verdicts})

@@ -10,6 +10,11 @@ from tallywatch.functions.dates import date_literal, days_spanned
 from tallywatch.schemas import ACTIVITY, KEY, SERIES
 
 
+def as_counters(rows: DataFrame, activity: str, scenario: str, day: str, counter: str) -> DataFrame:
+    """Present any frame with one integer per series and day as a counter table."""
+    return rows.select(activity, scenario, day, counter).toDF(*KEY, "counter")
+
+
 def observed(counters: DataFrame) -> DataFrame:
     """The rows that have a counter. Every analysis treats a null counter like a missing row."""
     return counters.where(F.col("counter").isNotNull())

@@ -63,6 +63,17 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumnsRenamed({"score_threshold": "p95_threshold", "is_outlier": "above_p95"})
 
 
+def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all days with an unusual score, to show which findings the magnitude gate holds back."""
+    days = forest.forest_anomalies(read_counters(spark, data_dir))
+    return days.where(forest.is_outlier(F.col("score"))).drop("is_anomaly")
+
+
+def forest_anomaly_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each flagged day whether its level, its sudden change or both made it stand out."""
+    return forest_studies.forest_anomaly_causes(read_counters(spark, data_dir))
+
+
 def forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one forest per series as ``models``, and list the trees."""
     models = forest_models.fit_forest_models(read_counters(spark, data_dir))

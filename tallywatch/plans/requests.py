@@ -44,7 +44,8 @@ def detect_anomalies(
     asked = read_table(spark, data_dir, "anomaly_requests")
     refused = requests.validate_requests(asked).where(F.col("status") != requests.OK)
     publish(refused.drop("from_day"), f"{folder}/refused_requests")
-    answers = detection.answer_requests(asked, read_counters(spark, data_dir)).select(
+    questions = detection.distinct_questions(asked)
+    answers = detection.answer_questions(questions, read_counters(spark, data_dir)).select(
         "request_id",
         "model_type",
         "activity_id",

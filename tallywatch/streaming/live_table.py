@@ -64,6 +64,11 @@ class LiveTable:
             rows = rows.unionByName(self._scan(*full).join(changed, list(self.key), "left_anti"))
         return rows.drop(REMOVED)
 
+    def batches_applied(self) -> int:
+        """How many batches the table reflects. Passed to ``read``, it pins this state."""
+        newest = next(committed_versions(self.spark, self.path), None)
+        return int(LABEL.search(newest)[2]) + 1 if newest else 0
+
     def _layers(self, before: float = math.inf) -> tuple[list[str], list[str]]:
         """The last full version, if there is one, and the deltas on top of it, newest first."""
         deltas, is_covered = [], False

@@ -1,35 +1,44 @@
 """The entry point as a service: answer each detection request once, as it arrives."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallywatch.operators.detection import summarize_requests
+from tallywatch.operators import detection
+from tallywatch.operators.detection import QUESTION
 from tallywatch.operators.sharding import counted_join
 from tallywatch.schemas import ACTIVITY
 from tallywatch.streaming.changes import counter_copy, keep_counters
 from tallywatch.streaming.live_table import LiveTable
-from tallywatch.streaming.runner import LiveJob, maintain
+from tallywatch.streaming.runner import LiveJob, cached, maintain
 
-ANSWERS_SCHEMA = (
-    "request_id bigint, status string, from_date date, rows_selected bigint, "
-    "anomaly_count bigint, latest_anomaly date"
+FINDINGS_SCHEMA = "rows_selected bigint, anomaly_count bigint, latest_anomaly date"
+ANSWERS_SCHEMA = f"request_id bigint, status string, from_date date, {FINDINGS_SCHEMA}"
+SUMMARIES_SCHEMA = (
+    f"model_type string, activity_id bigint, from_day int, revision bigint, {FINDINGS_SCHEMA}"
 )
 
 
 def keep_answering(
-    requests: DataFrame,
-    current_counters: Callable[[], DataFrame],
-    folder: str,
-    interval: str | None = None,
+    requests: DataFrame, counters: DataFrame | LiveTable, folder: str, interval: str | None = None
 ) -> LiveJob:
-    """Add a row per request to the answers, from the counters as each batch finds them."""
-    table = LiveTable(requests.sparkSession, f"{folder}/answers", ANSWERS_SCHEMA, ["request_id"])
+    """Add a row per request to the answers, from fixed counters or a live table as it stands.
+
+    Callers often repeat a question. Its models are fitted again only if the table has changed.
+    """
+    spark = requests.sparkSession
+    summaries = LiveTable(spark, f"{folder}/summaries", SUMMARIES_SCHEMA, QUESTION)
+    table = LiveTable(spark, f"{folder}/answers", ANSWERS_SCHEMA, ["request_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        activities = batch.select(*ACTIVITY).distinct()
-        wanted = counted_join(current_counters(), activities, ACTIVITY, "scenario", "left_semi")
-        table.update(summarize_requests(batch, wanted), batch_id)
+        revision, rows = _pin(counters)
+        is_current = F.col("revision") == revision
+        known = summaries.read(before=batch_id).where(is_current)
+        with cached(detection.distinct_questions(batch).join(known, QUESTION, "left_anti")) as new:
+            wanted = counted_join(rows, new.select(*ACTIVITY), ACTIVITY, "scenario", "left_semi")
+            found = detection.summarize_answers(detection.answer_questions(new, wanted))
+            summaries.update(found.withColumn("revision", F.lit(revision)), batch_id)
+        replies = detection.reply_to_requests(batch, summaries.read().where(is_current))
+        table.update(replies, batch_id)
 
     return maintain(table, requests, interval, apply_batch)
 
@@ -49,5 +58,13 @@ def serve_live(
     following = keep_counters(changes, counters, folder, interval)
     if interval is None:
         following.wait()
-    answering = keep_answering(requests, counter_copy(counters, folder).read, folder, interval)
+    answering = keep_answering(requests, counter_copy(counters, folder), folder, interval)
     return LiveJob(answering.table, [*following.queries, *answering.queries])
+
+
+def _pin(counters: DataFrame | LiveTable) -> tuple[int, DataFrame]:
+    """A number that changes whenever the counters do, and the counters that belong to it."""
+    if isinstance(counters, DataFrame):
+        return 0, counters
+    revision = counters.batches_applied()
+    return revision, counters.read(before=revision)

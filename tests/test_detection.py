@@ -5,7 +5,13 @@ from datetime import date
 import pytest
 
 from tallywatch.operators.changes import apply_changes
-from tallywatch.operators.detection import detect, summarize_requests
+from tallywatch.operators.detection import (
+    answer_questions,
+    detect,
+    distinct_questions,
+    reply_to_requests,
+    summarize_answers,
+)
 from tallywatch.plans import requests as jobs
 from tallywatch.plans import streams
 from tallywatch.plans.requests_sql import REQUEST_OUTCOMES_SQL
@@ -112,7 +118,9 @@ def test_streamed_requests_summarize_the_batch_answers(spark, data_dir, requests
 def test_live_answers_use_the_changed_table(spark, data_dir):
     changes = read_table(spark, data_dir, "activity_changes")
     changed = apply_changes(read_counters(spark, data_dir), changes)
-    expected = summarize_requests(read_table(spark, data_dir, "anomaly_requests"), changed)
+    asked = read_table(spark, data_dir, "anomaly_requests")
+    summaries = summarize_answers(answer_questions(distinct_questions(asked), changed))
+    expected = reply_to_requests(asked, summaries)
     assert_same_rows(streams.serve_live_requests(spark, data_dir), expected)
 
 

@@ -12,6 +12,7 @@ from tallywatch.operators.changes import apply_changes
 from tallywatch.operators.forest import ForestParams
 from tallywatch.plans import features as feature_jobs
 from tallywatch.plans import forest as jobs
+from tallywatch.schemas import KEY
 from tallywatch.sources.tables import read_counters, read_table
 from tests.support import brute_force, laws
 from tests.support.building import counter_frame, day, series
@@ -88,6 +89,23 @@ def test_percentile_threshold_and_paths(spark, data_dir, forest_days):
         assert all(row["above_p95"] == (row["score"] > threshold) for row in rows)
 
 
+def test_score_outliers_include_the_days_that_the_gate_holds_back(spark, data_dir, forest_days):
+    result = by_series(jobs.score_outliers(spark, data_dir))
+    for key, rows in forest_days.items():
+        expected = [list(r.values())[:-1] for r in rows if r["score"] > r["score_threshold"]]
+        assert [list(row.values()) for row in result.get(key, [])] == expected
+
+
+def test_causes_come_from_forests_on_one_feature(spark, data_dir):
+    counters = read_counters(spark, data_dir)
+    anomalies = forest.forest_anomalies(counters).where("is_anomaly")
+    expected = anomalies.select(*KEY, "counter", "score")
+    for feature in forest.FEATURES:
+        alone = forest.forest_scores(counters, ForestParams(features=(feature,)))
+        expected = expected.join(alone.selectExpr(*KEY, f"is_outlier AS unusual_{feature}"), KEY)
+    assert_same_rows(jobs.forest_anomaly_causes(spark, data_dir), expected)
+
+
 def test_daily_run_equals_the_detector_on_its_window(spark, data_dir, stored):
     window = read_counters(spark, data_dir).where("activity_date >= '2024-04-01'")
     expected = forest.forest_anomalies(window).where("is_anomaly").drop("passes_gate", "is_anomaly")
