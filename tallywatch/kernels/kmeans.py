@@ -65,9 +65,9 @@ def nearest(points, centers) -> np.ndarray:
     return _relative_distances(points, centers).argmin(axis=0)
 
 
-def cluster_sums(points, labels, k) -> np.ndarray:
+def cluster_sums(points, labels, k, weights=1.0) -> np.ndarray:
     """The vector sum of each of ``k`` clusters."""
-    return (labels == np.arange(k)[:, None]).astype(float) @ points
+    return ((labels == np.arange(k)[:, None]) * weights) @ points
 
 
 def choose_starts(points, weights, k, rng) -> np.ndarray:
@@ -88,7 +88,7 @@ def choose_starts(points, weights, k, rng) -> np.ndarray:
 
 def refine(points, weights, centers, max_iterations) -> tuple[np.ndarray, np.ndarray]:
     """Run Lloyd iterations; return each point's nearest centre and the non-empty centres."""
-    weighted, previous = points * weights[:, None], None
+    previous = None
     for iteration in itertools.count():
         labels = nearest(points, centers)
         sizes = np.bincount(labels, weights, len(centers))
@@ -98,7 +98,7 @@ def refine(points, weights, centers, max_iterations) -> tuple[np.ndarray, np.nda
             centers, sizes = centers[occupied], sizes[occupied]
         if iteration == max_iterations or labels.tobytes() == previous:
             return labels.astype(np.int32), centers
-        centers = cluster_sums(weighted, labels, len(sizes)) / sizes[:, None]
+        centers = cluster_sums(points, labels, len(sizes), weights) / sizes[:, None]
         previous = labels.tobytes()
 
 

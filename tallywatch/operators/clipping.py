@@ -7,9 +7,9 @@ clipped by Spark, a pass at a time, until it is stable or has become small enoug
 
 import itertools
 import math
-from collections import deque
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +32,22 @@ def clipped_activity_stats(
     counters: DataFrame, width: int = GATE_WIDTH, max_values_per_task: int = MAX_VALUES_PER_TASK
 ) -> DataFrame:
     """Per activity, what is left of its counters after clipping, and the ``rounds`` it took."""
-    rows = observed(counters)
-    histogram, rounds, results = rows.groupBy(*ACTIVITY, "counter").count(), 0, []
-    while True:
-        histogram = materialize(histogram, "histogram")
+    histogram = materialize(observed(counters).groupBy(*ACTIVITY, "counter").count(), "histogram")
+    stored = histogram.groupBy(*ACTIVITY).agg(F.sum("count").alias("stored_rows"))
+    results = []
+    for rounds in itertools.count():
         large = _summarize(histogram, width).where(F.col("values") > max_values_per_task)
+        large = materialize(large, "large-histograms")
         if large.isEmpty():
             results.append(_clip_in_task(histogram, width, rounds))
             break
-        large = materialize(large, "large-histograms")
         unstable = passes(F.col("kept_min")) | passes(F.col("kept_max"))
         marked = counted_join(histogram, large, ACTIVITY, by="counter", how="left")
         results.append(_clip_in_task(marked.where(F.col("gate").isNull()), width, rounds))
         results.append(_as_result(large.where(~unstable), rounds))
-        histogram = marked.where(unstable & ~passes(F.col("counter"))).select(*histogram.columns)
-        rounds += 1
+        kept = marked.where(unstable & ~passes(F.col("counter"))).select(*histogram.columns)
+        histogram = materialize(kept, "histogram")
 
-    stored = rows.groupBy(*ACTIVITY).count()
     return (
         reduce(DataFrame.unionByName, results)
         .join(stored, ACTIVITY)
@@ -56,7 +55,7 @@ def clipped_activity_stats(
             *ACTIVITY,
             "rounds",
             "kept_rows",
-            (F.col("count") - F.col("kept_rows")).alias("removed_rows"),
+            (F.col("stored_rows") - F.col("kept_rows")).alias("removed_rows"),
             "clipped_mean",
             "clipped_sd",
             "kept_min",
@@ -88,24 +87,20 @@ def _as_result(stable: DataFrame, rounds: int) -> DataFrame:
 
 def _clip_in_task(histogram: DataFrame, width: int, earlier_rounds: int) -> DataFrame:
     def clip(values, counts):
-        # Python's integers keep every sum and comparison exact.
-        kept = deque(zip(values.tolist(), counts.tolist()))
-        n = sum(count for _, count in kept)
-        total = sum(count * value for value, count in kept)
-        squares = sum(count * value**2 for value, count in kept)
+        # Running sums in Python's integers give the exact moments of any range of values.
+        terms = counts[:, None] * values.astype(object)[:, None] ** [0, 1, 2]
+        running = np.insert(terms.cumsum(axis=0), 0, 0, axis=0)
+        start, stop = 0, len(values)
         for rounds in itertools.count(earlier_rounds):
-            spread = n * squares - total * total
-            removed = []
-            while (n * kept[0][0] - total) ** 2 > width**2 * spread:
-                removed.append(kept.popleft())
-            while (n * kept[-1][0] - total) ** 2 > width**2 * spread:
-                removed.append(kept.pop())
-            if not removed:
-                return rounds, n, total / n, math.sqrt(spread) / n, kept[0][0], kept[-1][0]
-            for value, count in removed:
-                n, total, squares = n - count, total - count * value, squares - count * value**2
+            n, total, squares = running[stop] - running[start]
+            spread = n * squares - total**2
+            reach = math.isqrt(width**2 * spread)
+            low, high = -((reach - total) // n), (total + reach) // n
+            if low <= values[start] and values[stop - 1] <= high:
+                return rounds, n, total / n, math.sqrt(spread) / n, values[start], values[stop - 1]
+            start, stop = start + values[start:stop].searchsorted([low, high + 1])
 
     bins = F.sort_array(F.collect_list(F.struct("counter", "count")))
     packed = histogram.groupBy(*ACTIVITY).agg(bins.alias("bins"))
-    arguments = [F.col("bins.counter"), F.col("bins.count")]
+    arguments = [F.col("bins.counter").cast("array<bigint>"), F.col("bins.count")]
     return apply_kernel(packed, clip, arguments, RESULT_SCHEMA, consumes=["bins"])

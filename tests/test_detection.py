@@ -19,6 +19,7 @@ from tallywatch.sources.tables import read_counters, read_table
 from tests.support import brute_force
 from tests.support.building import counter_frame, day, series
 from tests.support.comparing import assert_same_rows, by_series, grouped, records, run_sql
+from tests.support.running import in_background
 
 QUESTION = ("model_type", "activity_id", "from_date")
 
@@ -87,12 +88,16 @@ def test_each_distinct_question_is_answered_once(requests, answers, stored):
 
 def test_batch_answers_equal_direct_calls(spark, data_dir, answers, forest_days, kmeans_days):
     counters = read_counters(spark, data_dir)
-    direct = {("isolation_tree", None): forest_days, ("k_means", None): kmeans_days}
+    today = date(2030, 1, 1)
+
+    def ask(model_type, from_date):
+        if from_date is None:
+            return forest_days if model_type == "isolation_tree" else kmeans_days
+        return by_series(detect(counters, model_type, None, (today - from_date).days, today))
+
+    with in_background(ask, {(model_type, start) for model_type, _, start in answers}) as futures:
+        direct = {question: future.result() for question, future in futures.items()}
     for (model_type, activity_id, from_date), rows in answers.items():
-        if (model_type, from_date) not in direct:
-            window = (date(2030, 1, 1) - from_date).days
-            found = detect(counters, model_type, None, window, today=date(2030, 1, 1))
-            direct[model_type, from_date] = by_series(found)
         for row in rows:
             days = direct[model_type, from_date].get((activity_id, row["scenario"]), [])
             assert row["anomaly_dates"] == flagged_dates(days)

@@ -14,6 +14,7 @@ from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import current_version, publish, publish_once, read_published
 from tallywatch.streaming.live_table import LiveTable
 from tests.support.comparing import assert_same_rows, records
+from tests.support.running import in_background
 
 # Each job's main table, and the condition under which a returned row belongs in it.
 MAIN_TABLES = {
@@ -52,13 +53,25 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in files)
 
 
+@pytest.fixture(scope="module")
+def reruns(spark, hostile_dir, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("reruns")
+
+    def run_twice(job):
+        (table, condition), folder = MAIN_TABLES[job], str(outputs / job.__name__)
+        first = job(spark, hostile_dir, folder).where(condition).toArrow()
+        job(spark, hostile_dir, folder)
+        return first, read_published(spark, f"{folder}/{table}")
+
+    with in_background(run_twice, [(job,) for job in MAIN_TABLES]) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("job", MAIN_TABLES, ids=lambda job: job.__name__)
-def test_a_rerun_gives_the_same_table(spark, hostile_dir, tmp_path, job):
-    table, condition = MAIN_TABLES[job]
-    first = job(spark, hostile_dir, str(tmp_path)).where(condition).toArrow()
-    job(spark, hostile_dir, str(tmp_path))
+def test_a_rerun_gives_the_same_table(reruns, job):
+    first, published = reruns[job,].result()
     assert first.num_rows
-    assert_same_rows(read_published(spark, f"{tmp_path}/{table}"), first)
+    assert_same_rows(published, first)
 
 
 def test_a_daily_run_replaces_only_its_own_date(spark, hostile_dir, tmp_path):
