@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result_table:
         publish(result, result_table)
     else:
-        result.show(truncate=False)
+        result.show(truncate=60)
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -24,7 +24,7 @@ def conform_activities(staged: DataFrame) -> DataFrame:
 
 
 def staging_rejects(staged: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Every staged row that is not in ``conformed``, with its file and the ``reason``."""
+    """Every staged row that is not in ``conformed``, with the ``reason`` and the row that won."""
     typed = _typed(staged)
     contested = conformed.where(F.col("source_rows") > 1).select(
         *KEY, F.col("staging_id").alias("kept_staging_id")
@@ -35,32 +35,30 @@ def staging_rejects(staged: DataFrame, conformed: DataFrame) -> DataFrame:
         .withColumn("reason", F.lit("duplicate_key"))
     )
     rejects = superseded.unionByName(typed.dropna(subset="reason"), allowMissingColumns=True)
-    return rejects.select("staging_id", "file_name", "reason", "kept_staging_id")
+    return rejects.select(*staged.columns, "reason", "kept_staging_id")
 
 
-def require_no_rejects(staged: DataFrame, rejects: DataFrame) -> None:
+def require_no_rejects(rejects: DataFrame) -> None:
     """Raise an error that names the first rejected row and its key, if there is one."""
-    first = rejects.orderBy("staging_id").first()
-    if first is not None:
-        row = staged.where(F.col("staging_id") == first.staging_id).first()
+    row = rejects.orderBy("staging_id").first()
+    if row is not None:
         raise RejectedRowError(
-            f"Row {first.staging_id} of {first.file_name} is rejected as {first.reason}: "
+            f"Row {row.staging_id} of {row.file_name} is rejected as {row.reason}: "
             f"key ({row.activity_text!r}, {row.scenario!r}, {row.date_text!r})"
         )
 
 
 def _typed(staged: DataFrame) -> DataFrame:
-    typed = staged.select(
-        "staging_id",
-        "file_name",
-        parse_integer(F.trim("activity_text"), "bigint").alias("activity_id"),
-        parse_scenario(F.col("scenario")).alias("scenario"),
-        parse_date(F.trim("date_text")).alias("activity_date"),
-        parse_integer(F.trim("counter_text"), "int").alias("counter"),
+    typed = staged.withColumns(
+        {
+            "activity_id": parse_integer(F.trim("activity_text"), "bigint"),
+            "activity_date": parse_date(F.trim("date_text")),
+            "counter": parse_integer(F.trim("counter_text"), "int"),
+        }
     )
     reason = first_problem(
         bad_activity=F.col("activity_id").isNull(),
-        bad_scenario=F.col("scenario").isNull(),
+        bad_scenario=parse_scenario(F.col("scenario")).isNull(),
         bad_date=F.col("activity_date").isNull(),
         bad_counter=F.col("counter").isNull(),
     )
