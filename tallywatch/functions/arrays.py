@@ -1,9 +1,17 @@
-"""Statistics over array columns, for rows that hold a whole series."""
+"""Expressions on array columns, for rows that hold a whole series."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, which Catalyst does not inline into later filters.
+
+    Inlined into a lambda, a statistic of an array would be recomputed for each of its elements.
+    """
+    return F.explode(F.array(value))
+
+
 def following(values: Column) -> Column:
     """The array without its first element; zipped with the original it pairs neighbours."""
     return F.slice(values, 2, F.size(values))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import following, nearest_rank, zip_named
+from tallywatch.functions.arrays import computed_once, following, nearest_rank, zip_named
 from tallywatch.functions.dates import days_spanned
 from tallywatch.kernels import forest as kernel
 from tallywatch.operators.features import LOOKBACK_DAYS, with_change_ratio
@@ -186,11 +186,10 @@ def fit_series(
         F.col("depth_limit"),
         random_seed(SERIES, params.seed + draw),
     ]
-    scored = apply_kernel(sized, fit, arguments, returns).withColumns(
-        {
-            "scores": F.transform("paths", isolation_score),
-            "gap_score": isolation_score(F.col("gap_path")),
-        }
+    scored = (
+        apply_kernel(sized, fit, arguments, returns)
+        .withColumn("scores", computed_once(F.transform("paths", isolation_score)))
+        .withColumn("gap_score", isolation_score(F.col("gap_path")))
     )
     return _with_threshold(scored, params)
 
@@ -267,6 +266,7 @@ def _with_threshold(series: DataFrame, params: ForestParams) -> DataFrame:
     vary = F.array_min("all_scores") < F.array_max("all_scores")
     return (
         series.withColumn("all_scores", F.concat("scores", gap_scores))
-        .withColumns({"score_threshold": threshold, "scores_vary": vary})
+        .withColumn("scores_vary", vary)
+        .withColumn("score_threshold", computed_once(threshold))
         .drop("all_scores")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions import moments
+from tallywatch.functions.arrays import computed_once
 from tallywatch.operators.series import date_spine, day_spans, observed
 from tallywatch.operators.sharding import SHARD, with_shard
 from tallywatch.schemas import ACTIVITY, KEY, SERIES
@@ -47,8 +48,7 @@ def derive_gate(
     return (
         groups.withColumns(inputs)
         .selectExpr("*", *(f"{formula} AS {step}" for step, formula in _GATE_STEPS.items()))
-        # Generating the column stops later filters from each inlining the whole derivation.
-        .withColumn(name, F.explode(F.array(F.expr(_GATE))))
+        .withColumn(name, computed_once(F.expr(_GATE)))
         .drop(*inputs, *_GATE_STEPS)
     )
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import nearest_rank, zip_named
+from tallywatch.functions.arrays import computed_once, nearest_rank, zip_named
 from tallywatch.kernels import kmeans as kernel
 from tallywatch.operators.encoding import FIELDS, encoded_series, known_values
 from tallywatch.operators.packing import apply_kernel, random_seed
@@ -146,7 +146,8 @@ def fit_series(
         return *summary, list(found.centers), np.bincount(found.labels, residuals)
 
     fitted = apply_to_points(series, fit, [random_seed(keys, params.seed)], returns)
-    return fitted.withColumn("size_threshold", size_threshold(F.col("sizes"), params))
+    threshold = computed_once(size_threshold(F.col("sizes"), params))
+    return fitted.withColumn("size_threshold", threshold)
 
 
 def label_by_centers(packed: DataFrame) -> DataFrame:
