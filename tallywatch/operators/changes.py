@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.parsing import first_problem
+from tallywatch.operators.series import near_dates_of
 from tallywatch.operators.sharding import drop_copies, sharded_join
 from tallywatch.schemas import KEY
 
@@ -81,6 +82,11 @@ def delete_activities(counters: DataFrame, changes: DataFrame) -> DataFrame:
     return counters.join(deleted, KEY, "left_anti")
 
 
+def stored_rows(counters: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table for a batch of distinct keys. Only their dates are read."""
+    return counters.where(near_dates_of(keys)).join(keys, KEY, "left_semi")
+
+
 def lookup_activities(lookups: DataFrame, counters: DataFrame) -> DataFrame:
     """Each lookup with whether its key is stored, and the counter."""
     stored = counters.select(*KEY, "counter", F.lit(True).alias("is_found"))

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import zip_named
-from tallywatch.functions.dates import days_spanned
+from tallywatch.functions.dates import date_literal, days_spanned
 from tallywatch.kernels import forest as kernel
-from tallywatch.operators.features import min_max_scaled
+from tallywatch.operators.features import min_max_scaled, with_change_ratio
 from tallywatch.operators.forest import (
     DEFAULTS,
     ForestParams,
@@ -21,8 +21,9 @@ from tallywatch.operators.forest import (
     pack_series,
 )
 from tallywatch.operators.packing import apply_kernel, pack_days
+from tallywatch.operators.series import fill_gaps
 from tallywatch.operators.sharding import spread
-from tallywatch.schemas import SERIES
+from tallywatch.schemas import KEY, SERIES
 
 FEATURE_LABELS = {"counter": "counter", "change_ratio": "ratio"}
 # A model row holds tens of kilobytes. Small row groups keep the batches of its readers small.
@@ -40,7 +41,7 @@ def fit_forest_models(
     series = pack_series(counters, params)
     series = series.withColumn("first_date", F.col("days")[0]["activity_date"])
     if train_until is not None:
-        limit = F.lit(train_until)
+        limit = date_literal(train_until)
         series = series.where(F.col("first_date") <= limit).withColumns(
             {
                 "days": F.filter("days", lambda day: day["activity_date"] <= limit),
@@ -99,6 +100,21 @@ def list_trees(models: DataFrame) -> DataFrame:
     )
 
 
+def last_training_days(models: DataFrame) -> DataFrame:
+    """The final counters that each model saw, which is all the history that new days need."""
+    return models.select(*SERIES, F.inline("last_days")).select(*KEY, "counter")
+
+
+def score_new_days(
+    counters: DataFrame, models: DataFrame, train_until: date, params: ForestParams = DEFAULTS
+) -> DataFrame:
+    """Score every filled day after ``train_until``. Earlier counters are not read."""
+    is_new = F.col("activity_date") > date_literal(train_until)
+    stored = counters.where(is_new).select(*KEY, "counter").union(last_training_days(models))
+    new_days = with_change_ratio(fill_gaps(stored), SERIES, params.lookback_days).where(is_new)
+    return score_days(new_days, models, params)
+
+
 def score_days(days: DataFrame, models: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
     """Score days that have a ``change_ratio`` with their series' forest, which stays as it is.
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arrays import computed_once
 from tallywatch.functions.dates import FIRST_DAY, LAST_DAY
 from tallywatch.functions.parsing import parse_integer
 from tallywatch.operators.series import observed
@@ -34,7 +35,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        requests.withColumn("from_day", from_day.cast("int"))
+        requests.withColumn("from_day", computed_once(from_day.cast("int")))
         .withColumn("status", status)
         .withColumn("from_day", F.when(F.col("status") == OK, F.col("from_day")))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import date_literal, days_spanned
@@ -46,6 +46,17 @@ def filter_recent_days(
     return counters.where(F.col("activity_date") >= date_literal(start)) if start else counters
 
 
+def near_dates_of(rows: DataFrame, margin_days: int = 0) -> Column:
+    """A condition for the date range of ``rows``, which is computed now.
+
+    Unlike a join it reaches the scan, so a table that lies in date order is mostly skipped.
+    """
+    first, last = rows.agg(F.min("activity_date"), F.max("activity_date")).first()
+    return F.col("activity_date").between(
+        F.date_sub(date_literal(first), margin_days), F.date_add(date_literal(last), margin_days)
+    )
+
+
 def in_date_order(keys: Sequence[str] = SERIES) -> WindowSpec:
     """The days of a series from first to last."""
     return Window.partitionBy(*keys).orderBy("activity_date")

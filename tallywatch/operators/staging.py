@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arrays import computed_once
 from tallywatch.functions.parsing import first_problem, parse_date, parse_integer, parse_scenario
 from tallywatch.operators.sharding import sharded_join
 from tallywatch.schemas import KEY
@@ -49,13 +50,12 @@ def require_no_rejects(rejects: DataFrame) -> None:
 
 
 def _typed(staged: DataFrame) -> DataFrame:
-    typed = staged.withColumns(
-        {
-            "activity_id": parse_integer(F.trim("activity_text"), "bigint"),
-            "activity_date": parse_date(F.trim("date_text")),
-            "counter": parse_integer(F.trim("counter_text"), "int"),
-        }
+    parsed = F.struct(
+        parse_integer(F.trim("activity_text"), "bigint").alias("activity_id"),
+        parse_date(F.trim("date_text")).alias("activity_date"),
+        parse_integer(F.trim("counter_text"), "int").alias("counter"),
     )
+    typed = staged.withColumn("parsed", computed_once(parsed)).select(*staged.columns, "parsed.*")
     reason = first_problem(
         bad_activity=F.col("activity_id").isNull(),
         bad_scenario=parse_scenario(F.col("scenario")).isNull(),

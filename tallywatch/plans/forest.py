@@ -14,9 +14,8 @@ from tallywatch.operators import (
     reports,
     shared_forest,
 )
-from tallywatch.operators.features import with_change_ratio
 from tallywatch.operators.forest_models import MODEL_FILE_OPTIONS
-from tallywatch.operators.series import fill_gaps, filter_recent_days
+from tallywatch.operators.series import filter_recent_days
 from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS, output_folder
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import read_counters, read_table
@@ -91,8 +90,7 @@ def forest_score_new_days(
     counters = read_counters(spark, data_dir)
     models = forest_models.fit_forest_models(counters, train_until=train_until)
     stored = publish(models, f"{output_folder(spark, output_dir)}/models", MODEL_FILE_OPTIONS)
-    new_days = with_change_ratio(fill_gaps(counters)).where(F.col("activity_date") > train_until)
-    return forest_models.score_days(new_days, stored)
+    return forest_models.score_new_days(counters, stored, train_until)
 
 
 def refresh_forest_anomalies(

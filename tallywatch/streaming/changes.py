@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions import moments
-from tallywatch.operators.changes import invalid_changes, latest_changes
+from tallywatch.operators.changes import invalid_changes, latest_changes, stored_rows
 from tallywatch.operators.gate import activity_gates, baseline_columns, derive_gate
 from tallywatch.schemas import ACTIVITY, COUNTER_SCHEMA, KEY
 from tallywatch.streaming.live_table import LiveTable
@@ -60,7 +60,7 @@ def keep_activity_stats(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new = copy.update(batch, batch_id, removed=F.col("counter").isNull())
-        old = copy.read(before=batch_id).join(new, KEY, "left_semi")
+        old = stored_rows(copy.read(before=batch_id), new)
         signed = new.withColumn("copies", F.lit(1)).unionByName(
             old.withColumn("copies", F.lit(-1)), allowMissingColumns=True
         )
@@ -77,5 +77,5 @@ def keep_activity_stats(
 
 def _as_baselines(gates: DataFrame) -> DataFrame:
     exact = F.struct(*(f"gate.{field}" for field in moments.FIELDS)).alias("moments")
-    stored_rows = F.col("gate.n").alias("stored_rows")
-    return gates.select(*ACTIVITY, stored_rows, *baseline_columns("activity"), exact)
+    size = F.col("gate.n").alias("stored_rows")
+    return gates.select(*ACTIVITY, size, *baseline_columns("activity"), exact)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.features import LOOKBACK_DAYS, with_change_ratio
-from tallywatch.operators.series import observed
+from tallywatch.operators.series import near_dates_of, observed
 from tallywatch.schemas import COUNTER_SCHEMA, KEY, SERIES
 from tallywatch.streaming.live_table import LiveTable
 from tallywatch.streaming.runner import LiveJob, maintain
@@ -34,6 +34,7 @@ def keep_change_ratios(
         )
         context = (
             table.read(before=batch_id)
+            .where(near_dates_of(arrived, lookback_days) | is_opening)
             .join(reach, SERIES)
             .where(is_near | is_opening)
             .select(*KEY, "counter", (day >= earliest).alias("is_affected"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.operators.changes import stored_rows
 from tallywatch.operators.gate import GATE_WIDTH, activity_gates, baseline_columns, direction
 from tallywatch.operators.increments import complete_increments, daily_increments
 from tallywatch.operators.series import in_date_order
@@ -47,10 +48,9 @@ def keep_gate_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as totals:
-            stored = counters.join(totals, KEY, "left_semi")
             days = (
                 sharded_join(totals, gates, ACTIVITY, by="scenario")
-                .join(stored, KEY, "left")
+                .join(stored_rows(counters, totals), KEY, "left")
                 .withColumn("counter", F.col("added") + F.zeroifnull("counter"))
                 .withColumn("direction", direction(F.col("counter")))
                 .select("*", *baseline_columns("activity"))

@@ -101,6 +101,9 @@ class LiveTable:
             return write_parquet(conformed, folder)
 
     def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
+            # The limit tells the optimizer that the frame is empty, so joins with it fall away.
+            return self.spark.createDataFrame([], self._file_schema()).limit(0)
         return self.spark.read.schema(self._file_schema()).parquet(*folders)
 
     def _file_schema(self) -> StructType:

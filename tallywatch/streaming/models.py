@@ -9,7 +9,12 @@ from tallywatch.operators import forest, kmeans
 from tallywatch.operators.encoding import calendar_series
 from tallywatch.operators.features import with_change_ratio
 from tallywatch.operators.forest import ForestParams
-from tallywatch.operators.forest_models import MODEL_FILE_OPTIONS, fit_forest_models, score_days
+from tallywatch.operators.forest_models import (
+    MODEL_FILE_OPTIONS,
+    fit_forest_models,
+    last_training_days,
+    score_days,
+)
 from tallywatch.operators.increments import daily_increments
 from tallywatch.operators.kmeans import KMeansParams
 from tallywatch.operators.kmeans_models import fit_kmeans_models
@@ -55,7 +60,6 @@ def keep_forest_scores(
             .agg(F.min(day).alias("earliest"))
             .join(models.select(*SERIES, "last_days"), SERIES)
         )
-        history = touched.select(*SERIES, F.inline("last_days")).select(*KEY, "counter")
         streamed = (
             totals.read()
             .join(touched, SERIES)
@@ -63,7 +67,7 @@ def keep_forest_scores(
             .where(day >= F.date_sub("earliest", params.lookback_days))
             .select(*KEY, "counter", (day >= F.col("earliest")).alias("is_affected"))
         )
-        days = streamed.unionByName(history, allowMissingColumns=True)
+        days = streamed.unionByName(last_training_days(touched), allowMissingColumns=True)
         affected = with_change_ratio(days, SERIES, params.lookback_days).where("is_affected")
         needed = models.join(changed, SERIES, "left_semi")
         table.update(score_days(affected, needed, params), batch_id)

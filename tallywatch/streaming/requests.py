@@ -7,9 +7,10 @@ from tallywatch.operators import detection
 from tallywatch.operators.detection import QUESTION
 from tallywatch.operators.sharding import counted_join
 from tallywatch.schemas import ACTIVITY
+from tallywatch.sources.scratch import materialize
 from tallywatch.streaming.changes import counter_copy, keep_counters
 from tallywatch.streaming.live_table import LiveTable
-from tallywatch.streaming.runner import LiveJob, cached, maintain
+from tallywatch.streaming.runner import LiveJob, maintain
 
 FINDINGS_SCHEMA = "rows_selected bigint, anomaly_count bigint, latest_anomaly date"
 ANSWERS_SCHEMA = f"request_id bigint, status string, from_date date, {FINDINGS_SCHEMA}"
@@ -33,10 +34,11 @@ def keep_answering(
         revision, rows = _pin(counters)
         is_current = F.col("revision") == revision
         known = summaries.read(before=batch_id).where(is_current)
-        with cached(detection.distinct_questions(batch).join(known, QUESTION, "left_anti")) as new:
-            wanted = counted_join(rows, new.select(*ACTIVITY), ACTIVITY, "scenario", "left_semi")
-            found = detection.summarize_answers(detection.answer_questions(new, wanted))
-            summaries.update(found.withColumn("revision", F.lit(revision)), batch_id)
+        unanswered = detection.distinct_questions(batch).join(known, QUESTION, "left_anti")
+        questions = materialize(unanswered, "questions")
+        wanted = counted_join(rows, questions.select(*ACTIVITY), ACTIVITY, "scenario", "left_semi")
+        found = detection.summarize_answers(detection.answer_questions(questions, wanted))
+        summaries.update(found.withColumn("revision", F.lit(revision)), batch_id)
         replies = detection.reply_to_requests(batch, summaries.read().where(is_current))
         table.update(replies, batch_id)
 
