@@ -58,6 +58,13 @@ def passes(counter: Column, gate: str = "gate") -> Column:
     return (counter < F.col(f"{gate}.low")) | (counter > F.col(f"{gate}.high"))
 
 
+def might_pass(counter: Column, source: Column, width: int | Column = GATE_WIDTH) -> Column:
+    """A cheap test on ``source`` moments that holds for every counter which passes their gate."""
+    n, total, squares = (source[field].cast("double") for field in moments.FIELDS)
+    # The slack is far wider than the rounding error of these sums of squares.
+    return ((counter * n - total) / width) ** 2 + total**2 >= n * squares * (1 - 1e-9)
+
+
 def direction(counter: Column) -> Column:
     """'high' or 'low' for a counter that passes the gate, otherwise null."""
     return F.when(counter > F.col("gate.high"), "high").when(counter < F.col("gate.low"), "low")

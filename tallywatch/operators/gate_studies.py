@@ -15,6 +15,7 @@ from tallywatch.operators.gate import (
     by_shard,
     derive_gate,
     join_gates,
+    might_pass,
     outliers_within,
     passes,
     shard_gates,
@@ -55,7 +56,8 @@ def weekday_outliers(counters: DataFrame, width: int = GATE_WIDTH) -> DataFrame:
 def gate_backtest(counters: DataFrame, window_days: int = 30, width: int = GATE_WIDTH) -> DataFrame:
     """The days that passed the gate of their activity's window ending on their own date.
 
-    The windows run over one row of moments per activity and date, never over the counters.
+    The windows run over one row of moments per activity and date, never over the counters. The
+    join back spreads a huge activity over its dates, and adaptive execution splits a huge date.
     """
     rows, counter, day = observed(counters), F.col("counter"), F.col("day_moments")
     dates = rows.groupBy(*ACTIVITY, "activity_date").agg(
@@ -74,10 +76,10 @@ def gate_backtest(counters: DataFrame, window_days: int = 30, width: int = GATE_
             "overall": up_to(Window.unboundedFollowing),
         }
     )
-    eventful = derive_gate(dates, F.col("gate"), width=width).where(
-        passes(F.col("lowest")) | passes(F.col("highest"))
-    )
-    gates = derive_gate(eventful, F.col("overall"), "overall", width)
+    extremes = [might_pass(F.col(name), F.col("gate"), width) for name in ("lowest", "highest")]
+    gates = dates.where(F.greatest(*extremes))
+    for name in ("gate", "overall"):
+        gates = derive_gate(gates, F.col(name), name, width)
     return (
         rows.join(gates.hint("shuffle_hash"), [*ACTIVITY, "activity_date"])
         .where(passes(counter))

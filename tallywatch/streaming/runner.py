@@ -4,6 +4,7 @@ Every streaming job takes an ``interval`` such as "1 minute" and then runs until
 Without one it works off the input that has arrived and ends, which suits a scheduler.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -76,12 +78,19 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        # A query copies the settings when it starts, so the caller's session can be restored.
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+    # A query copies the settings when it starts, so they are needed only until then.
+    with _state_defaults(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions import moments
 from tallywatch.operators.clipping import clipped_activity_stats
-from tallywatch.operators.gate import derive_gate, magnitude_gate
+from tallywatch.operators.gate import derive_gate, magnitude_gate, might_pass
 from tallywatch.plans.gate_sql import CLIPPED_ACTIVITY_STATS_SQL
 from tallywatch.sources.tables import read_counters
 from tests.support.building import counter_frame, day, series
@@ -35,7 +35,11 @@ def test_limits_equal_those_of_exact_arithmetic(spark, histograms):
     ]
     rows = [((n, Decimal(s), Decimal(q)), width) for n, s, q in groups for width in range(1, 5)]
     frame = spark.createDataFrame(rows, f"moments {moments.SCHEMA}, width int")
-    for row in records(derive_gate(frame, F.col("moments"), width=F.col("width"))):
+    source, width = F.col("moments"), F.col("width")
+    just_outside = [might_pass(F.expr(x), source, width) for x in ("gate.low - 1", "gate.high + 1")]
+    gates = derive_gate(frame, source, width=width).withColumn("is_kept", F.least(*just_outside))
+    for row in records(gates):
+        assert row["is_kept"]
         n, total, squares = map(int, row["moments"].values())
         spread, gate = n * squares - total**2, row["gate"]
         reach = math.isqrt(row["width"] ** 2 * spread)

@@ -3,13 +3,14 @@
 import math
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallywatch.plans import forest, ingestion, kmeans, maintenance, requests
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import materialize, scratch_folder
 from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import current_version, publish, publish_once, read_published
 from tallywatch.streaming.live_table import LiveTable
@@ -53,6 +54,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in files)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.master": master}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "example")
+
+
 @pytest.fixture(scope="module")
 def reruns(spark, hostile_dir, tmp_path_factory):
     outputs = tmp_path_factory.mktemp("reruns")

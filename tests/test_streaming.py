@@ -13,10 +13,12 @@ from tallywatch.operators.kmeans_models import fit_kmeans_models
 from tallywatch.plans import maintenance, streams
 from tallywatch.schemas import TABLE_SCHEMAS
 from tallywatch.sources.tables import read_counters, read_table, stream_table
+from tallywatch.sources.versions import read_published
 from tallywatch.streaming.changes import counter_copy
 from tallywatch.streaming.live_table import LiveTable
 from tallywatch.streaming.models import kmeans_model_table
 from tallywatch.streaming.requests import serve_live
+from tallywatch.streaming.runner import STATE_SETTINGS
 from tests.support import brute_force
 from tests.support.building import add_file, arrow_table, day, series, write_tables
 from tests.support.comparing import assert_same_rows, by_series, grouped, records, run_sql
@@ -93,6 +95,22 @@ def test_an_alert_opens_and_a_reversal_withdraws_it(spark, tmp_path):
     assert alerts_after(2, -400) == []
 
 
+def test_state_is_kept_off_the_heap_and_the_session_stays_as_it_was(spark, hostile_dir, tmp_path):
+    streams.stream_silences(spark, hostile_dir, str(tmp_path))
+    assert any(tmp_path.glob("silences/_checkpoint/state/**/*.changelog"))
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
+def test_a_repeated_question_is_answered_without_fitting_again(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", daily_activities=series([*STEADY, 900]))
+    for request_id, window in [(1, None), (2, "-0")]:
+        request = [(request_id, NOON, "isolation_tree", 1, window)]
+        add_file(data_dir, "anomaly_requests", arrow_table("anomaly_requests", request))
+        answers = streams.stream_detect_requests(spark, data_dir, str(tmp_path))
+    assert [row["latest_anomaly"] for row in records(answers)] == [day(len(STEADY))] * 2
+    assert read_published(spark, f"{tmp_path}/summaries").isEmpty()
+
+
 def test_a_running_service_answers_from_the_table_as_it_stands(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", daily_activities=series(STEADY))
     counters, folder = read_counters(spark, data_dir), str(tmp_path / "output")
