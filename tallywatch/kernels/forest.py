@@ -82,6 +82,7 @@ def tree_shapes(feature) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _layout(feature):
+    """The number of trees, and the positions of the inner nodes."""
     inner = np.flatnonzero(feature != LEAF)
     return len(feature) - 2 * len(inner), inner
 
@@ -95,6 +96,7 @@ def _descend(node, values, cuts, left):
 
 
 def _grow_block(points, samples, depth_limit, rng):
+    """Grow a tree per row of ``samples``; return the nodes and each point's summed path."""
     trees, size = samples.shape
     weight = samples.T.ravel()
     values = points.repeat(trees, axis=1)

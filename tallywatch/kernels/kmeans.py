@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Each starting centre is the best of this many draws.
 START_CANDIDATES = 3
+# A few multiples of 1 / GRID add up without rounding.
 GRID = 2.0**48
 
 

@@ -138,11 +138,6 @@ def has_candidate() -> Column:
     return stored_passes | ((missing_days() > 0) & passes(F.lit(0)))
 
 
-def feature_arrays(params: ForestParams) -> Column:
-    """The features of a packed series' stored days, as one array per feature."""
-    return F.array(*(F.col("days")[name].cast("array<double>") for name in params.features))
-
-
 def fit_series(
     series: DataFrame,
     params: ForestParams,
@@ -163,6 +158,7 @@ def fit_series(
         returns += ", node_features array<tinyint>, node_values array<double>"
 
     def fit(features, missing, sample_size, depth_limit, seed):
+        # The extra last point stands for all the missing days.
         points = np.zeros((len(features), len(features[0]) + 1))
         points[:, :-1] = features
         copies = np.ones(points.shape[1], np.int64)
@@ -176,11 +172,12 @@ def fit_series(
     sized = series.withColumns(
         {
             "sample_size": F.greatest(sample_size, F.lit(1)).cast("int"),
-            "depth_limit": F.length(F.bin("span_days")) - 1,
+            "depth_limit": F.length(F.bin("span_days")) - 1,  # floor(log2), without rounding
         }
     )
+    arrays = F.array(*(F.col(f"days.{name}").cast("array<double>") for name in params.features))
     arguments = [
-        feature_arrays(params) if only is None else F.when(only, feature_arrays(params)),
+        arrays if only is None else F.when(only, arrays),
         missing_days(),
         F.col("sample_size"),
         F.col("depth_limit"),

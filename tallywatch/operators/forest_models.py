@@ -13,7 +13,6 @@ from tallywatch.operators.features import min_max_scaled, with_change_ratio
 from tallywatch.operators.forest import (
     DEFAULTS,
     ForestParams,
-    feature_arrays,
     fit_series,
     is_outlier,
     isolation_score,
@@ -25,6 +24,7 @@ from tallywatch.operators.series import fill_gaps
 from tallywatch.operators.sharding import spread
 from tallywatch.schemas import KEY, SERIES
 
+MIN_TRAIN_DAYS = 2
 FEATURE_LABELS = {"counter": "counter", "change_ratio": "ratio"}
 # A model row holds tens of kilobytes. Small row groups keep the batches of its readers small.
 MODEL_FILE_OPTIONS = {"parquet.block.size": str(8 * 2**20)}
@@ -112,10 +112,10 @@ def score_new_days(
     is_new = F.col("activity_date") > date_literal(train_until)
     stored = counters.where(is_new).select(*KEY, "counter").union(last_training_days(models))
     new_days = with_change_ratio(fill_gaps(stored), SERIES, params.lookback_days).where(is_new)
-    return score_days(new_days, models, params)
+    return score_days(new_days, models)
 
 
-def score_days(days: DataFrame, models: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
+def score_days(days: DataFrame, models: DataFrame) -> DataFrame:
     """Score days that have a ``change_ratio`` with their series' forest, which stays as it is.
 
     A series with fewer than two training days has no score and no outliers.
@@ -124,12 +124,14 @@ def score_days(days: DataFrame, models: DataFrame, params: ForestParams = DEFAUL
     def walk(features, node_features, node_values):
         return (kernel.mean_paths(kernel.Forest(node_features, node_values), np.array(features)),)
 
-    is_trained = F.col("train_days") >= 2
-    series = pack_days(spread(days, SERIES), SERIES, "change_ratio").join(
-        models.drop("last_days", "feature_ranges"), SERIES, "left"
-    )
-    nodes = ["node_features", "node_values"]
-    arguments = [F.when(is_trained, feature_arrays(params)), *map(F.col, nodes)]
+    def values_of(feature: Column) -> Column:
+        is_counter = feature["feature"] == FEATURE_LABELS["counter"]
+        return F.when(is_counter, F.col("days.counter")).otherwise(F.col("days.change_ratio"))
+
+    packed = pack_days(spread(days, SERIES), SERIES, "change_ratio")
+    series = packed.join(models.drop("last_days"), SERIES, "left")
+    is_trained, nodes = F.col("train_days") >= MIN_TRAIN_DAYS, ["node_features", "node_values"]
+    arguments = [F.when(is_trained, F.transform("feature_ranges", values_of)), *map(F.col, nodes)]
     scored = apply_kernel(series, walk, arguments, "paths array<double>", consumes=nodes)
 
     unpacked = zip_named(day=F.col("days"), path=F.coalesce("paths", F.array()))

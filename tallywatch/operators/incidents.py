@@ -15,7 +15,7 @@ from tallywatch.operators.features import with_change_ratio
 from tallywatch.operators.gate import GATE_WIDTH, by_shard, deviating_spans, magnitude_gate
 from tallywatch.operators.series import day_spans, in_date_order, observed
 from tallywatch.operators.sharding import SHARD, sharded_join
-from tallywatch.schemas import ACTIVITY, KEY, SERIES
+from tallywatch.schemas import ACTIVITY, SERIES
 from tallywatch.sources.scratch import materialize
 
 
@@ -120,10 +120,11 @@ def top_spikes(counters: DataFrame, limit: int = 10) -> DataFrame:
     )
     order = [exact_ratio.desc(), "activity_date", "scenario"]
     sharpest = Window.partitionBy(*ACTIVITY).orderBy(*order)
+    day = ["scenario", "activity_date", "counter"]
     return (
         rises.withColumn("spike_rank", F.row_number().over(sharpest))
         .where(F.col("spike_rank") <= limit)
-        .select(*ACTIVITY, "spike_rank", *KEY[1:], "counter", "trailing_mean", "change_ratio")
+        .select(*ACTIVITY, "spike_rank", *day, "trailing_mean", "change_ratio")
     )
 
 

@@ -115,7 +115,8 @@ def apply_to_points(
     def call(counters, calendar, vocabulary, *others):
         return function(kernel.as_points(counters, calendar, vocabulary), *others)
 
-    inputs = [F.col("days.counter"), F.map_values("calendar"), known_values(), *arguments]
+    encoded_fields = F.expr("transform(map_keys(vocabulary), field -> calendar[field])")
+    inputs = [F.col("days.counter"), encoded_fields, known_values(), *arguments]
     return apply_kernel(packed, call, inputs, returns, ["calendar", *consumes])
 
 

@@ -36,13 +36,10 @@ def cluster_centers(models: DataFrame) -> DataFrame:
     )
 
 
-def assign_days(
-    counters: DataFrame, models: DataFrame, params: KMeansParams = DEFAULTS
-) -> DataFrame:
+def assign_days(counters: DataFrame, models: DataFrame) -> DataFrame:
     """Place each day in the nearest cluster of its series' model, which stays as it is.
 
     ``cluster_size`` counts training days. The days of a series without a model get nulls.
     """
-    series = calendar_series(counters, params.fields)
-    modelled = series.join(models.drop("squared_errors"), SERIES, "left")
+    modelled = calendar_series(counters).join(models.drop("squared_errors"), SERIES, "left")
     return clustered_days(label_by_centers(modelled), *SERIES)

@@ -52,21 +52,25 @@ def apply_kernel(
     names, carried = schema.names, len(kept)
     types = [to_arrow_type(field.dataType) for field in added]
 
-    def call(*cells):
-        return [None] * len(types) if any(cell is None for cell in cells) else kernel(*cells)
+    def extend(batch: pa.RecordBatch) -> pa.RecordBatch:
+        results = [
+            [None] * len(types) if any(cell is None for cell in row) else kernel(*row)
+            for row in zip(*(_cells(column) for column in batch.columns[carried:]))
+        ]
+        computed = [pa.array(values, kind) for values, kind in zip(zip(*results), types)]
+        return pa.record_batch([*batch.columns[:carried], *computed], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_RESULT_BATCH):
-                columns = batch.slice(start, ROWS_PER_RESULT_BATCH).columns
-                results = zip(*map(call, *map(_cells, columns[carried:])))
-                yield pa.record_batch([*columns[:carried], *map(pa.array, results, types)], names)
+                yield extend(batch.slice(start, ROWS_PER_RESULT_BATCH))
 
     inputs = [argument.alias(f"argument_{number}") for number, argument in enumerate(arguments)]
     return rows.select(*names[:carried], *inputs).mapInArrow(run, schema)
 
 
 def _cells(column: pa.Array):
+    """The column's value in each row, with innermost lists as views of one NumPy array."""
     if not pa.types.is_list(column.type):
         return column.to_pylist() if column.null_count else column.to_numpy()
     values, cells, start = _cells(column.flatten()), [], 0

@@ -2,7 +2,7 @@
 
 Rows are salted with a *shard*, a hash of something that tells the rows of a key apart. The other
 side of a join is repeated only for the shards that a key really occupies, so an ordinary key
-costs next to nothing, a hot one spreads over the whole cluster, and nothing is broadcast.
+costs next to nothing, a hot one spreads over the whole cluster, and no broadcast is needed.
 """
 
 from collections.abc import Iterator, Sequence

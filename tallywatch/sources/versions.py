@@ -27,12 +27,20 @@ def new_version(spark: SparkSession, table: str, label: str = "") -> Iterator[st
     file_system.create(marker, False).close()
 
 
+def version_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders of all the table's versions, complete or not, newest first."""
+    return [f"{table}/{name}" for _, name in sorted(_versions(spark, table), reverse=True)]
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a version was written to its end."""
+    file_system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    return file_system.exists(marker)
+
+
 def committed_versions(spark: SparkSession, table: str) -> Iterator[str]:
     """The folders of the table's complete versions, newest first."""
-    for _, name in sorted(_versions(spark, table), reverse=True):
-        file_system, marker = _locate(spark, f"{table}/{name}/{COMMIT_MARKER}")
-        if file_system.exists(marker):
-            yield f"{table}/{name}"
+    return (folder for folder in version_folders(spark, table) if is_committed(spark, folder))
 
 
 def is_published(spark: SparkSession, table: str) -> bool:
@@ -69,8 +77,13 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     file_system, path = _locate(spark, table)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    matches = (VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
+    if not file_system.exists(path):
+        return []
+    # A stream leaves thousands of versions, so their names are fetched from the JVM in one call.
+    apache = spark._jvm.org.apache
+    entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = apache.commons.lang3.ArrayUtils.toString(entries).strip("{}").split(",")
+    matches = (VERSION_NAME.fullmatch(entry.rpartition("/")[2]) for entry in listing)
     return [(int(match["number"]), match[0]) for match in matches if match]
 
 

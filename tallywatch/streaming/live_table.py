@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.sources.tables import write_parquet
-from tallywatch.sources.versions import committed_versions, is_published, new_version
+from tallywatch.sources.versions import (
+    committed_versions,
+    is_committed,
+    is_published,
+    new_version,
+    version_folders,
+)
 
 REMOVED = "is_removed"
 FULL, MERGED, DELTA = "full", "merged", "delta"
@@ -72,16 +78,16 @@ class LiveTable:
     def _layers(self, before: float = math.inf) -> tuple[list[str], list[str]]:
         """The last full version, if there is one, and the deltas on top of it, newest first."""
         deltas, is_covered = [], False
-        for folder in committed_versions(self.spark, self.path):
+        for folder in version_folders(self.spark, self.path):
             kind, batch_id = LABEL.search(folder).groups()
-            if int(batch_id) >= before:
+            is_needed = int(batch_id) < before and (kind == FULL or not is_covered)
+            if not (is_needed and is_committed(self.spark, folder)):
                 continue
             if kind == FULL:
                 return [folder], deltas
-            if not is_covered:
-                deltas.append(folder)
-            # Only the last version that a batch wrote counts.
-            before, is_covered = int(batch_id), is_covered or kind == MERGED
+            deltas.append(folder)
+            # Only a batch's last version counts, and a merged one covers all earlier deltas.
+            before, is_covered = int(batch_id), kind == MERGED
         return [], deltas
 
     def _newest(self, deltas: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from tallywatch.operators.encoding import calendar_series
 from tallywatch.operators.features import with_change_ratio
 from tallywatch.operators.forest import ForestParams
 from tallywatch.operators.forest_models import (
+    MIN_TRAIN_DAYS,
     MODEL_FILE_OPTIONS,
     fit_forest_models,
     last_training_days,
@@ -47,7 +48,7 @@ def keep_forest_scores(
     ratios of the days after it, so a batch scores again from its earliest day in each series.
     """
     spark = increments.sparkSession
-    fitted = fit_forest_models(counters, params).where(F.col("train_days") >= 2)
+    fitted = fit_forest_models(counters, params).where(F.col("train_days") >= MIN_TRAIN_DAYS)
     models = publish_once(fitted, f"{folder}/models", MODEL_FILE_OPTIONS)
     totals = LiveTable(spark, f"{folder}/totals", TOTALS_SCHEMA, KEY)
     table = LiveTable(spark, f"{folder}/scores", SCORES_SCHEMA, KEY)
@@ -70,7 +71,7 @@ def keep_forest_scores(
         days = streamed.unionByName(last_training_days(touched), allowMissingColumns=True)
         affected = with_change_ratio(days, SERIES, params.lookback_days).where("is_affected")
         needed = models.join(changed, SERIES, "left_semi")
-        table.update(score_days(affected, needed, params), batch_id)
+        table.update(score_days(affected, needed), batch_id)
 
     return maintain(table, daily_increments(increments), interval, apply_batch)
 
@@ -103,7 +104,7 @@ def keep_kmeans_models(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         needed = models.read(before=batch_id).join(batch, SERIES, "left_semi")
-        modelled = calendar_series(batch, params.fields).join(needed, SERIES, "left")
+        modelled = calendar_series(batch).join(needed, SERIES, "left")
         with cached(_absorb_days(modelled, params)) as absorbed:
             table.update(_arrivals(absorbed), batch_id)
             models.update(absorbed.dropna(subset="centers"), batch_id)
@@ -112,6 +113,8 @@ def keep_kmeans_models(
 
 
 def _absorb_days(series: DataFrame, params: KMeansParams) -> DataFrame:
+    """Replace each row's centres and sizes, and add what every day met, as arrays."""
+
     def absorb(points, centers, sizes, rare_rank):
         centers, sizes, met = np.array(centers), sizes.copy(), []
         for point in points:

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from tallywatch.operators.features import forest_features
-from tallywatch.operators.forest_models import score_days
+from tallywatch.operators.forest import ForestParams, forest_scores
+from tallywatch.operators.forest_models import fit_forest_models, score_days
 from tallywatch.plans import forest as jobs
 from tallywatch.plans import streams
 from tallywatch.plans.streams_sql import DAILY_COUNTERS_SQL
+from tallywatch.schemas import KEY
 from tallywatch.sources.tables import read_counters
 from tallywatch.sources.versions import read_published
 from tests.support import brute_force, laws
@@ -52,6 +54,14 @@ def test_stored_models_reproduce_the_detector(spark, data_dir, forest_days, tmp_
                 assert np.allclose(again, first, rtol=0, atol=1e-12)
 
 
+def test_a_model_knows_its_own_features(spark, hostile_dir):
+    counters, params = read_counters(spark, hostile_dir), ForestParams(features=("change_ratio",))
+    scored = score_days(forest_features(counters), fit_forest_models(counters, params))
+    direct = forest_scores(counters, params).selectExpr(*KEY, "score AS direct")
+    both = scored.dropna().join(direct, KEY).toArrow()
+    assert both.num_rows and np.allclose(both["score"], both["direct"], rtol=0, atol=1e-12)
+
+
 def test_new_days_are_scored_by_forests_of_the_training_days(spark, data_dir, stored):
     result, pairs = by_series(jobs.forest_score_new_days(spark, data_dir)), []
     assert result.keys() == {key for key, days in stored.items() if max(days) > TRAIN_UNTIL}

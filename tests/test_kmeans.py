@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.dates import CALENDAR_FIELDS
 from tallywatch.operators import kmeans, pooled_kmeans
 from tallywatch.operators.kmeans import KMeansParams
+from tallywatch.operators.kmeans_models import assign_days, fit_kmeans_models
 from tallywatch.operators.series_shapes import series_shape_clusters
 from tallywatch.plans import kmeans as jobs
 from tallywatch.sources.tables import read_counters
@@ -124,6 +125,13 @@ def test_sweep_rates_every_k_and_the_detector_can_use_the_best(spark, data_dir,
         assert {(r["best_k"], r["silhouette"]) for r in rows} == {(best["k"], best["silhouette"])}
 
 
+def test_a_model_knows_its_own_fields(spark, hostile_dir):
+    counters = read_counters(spark, hostile_dir)
+    params = KMeansParams(max_clusters=6, fields=("month_of_year", "day_of_week"))
+    assigned = assign_days(counters, fit_kmeans_models(counters, params))
+    assert by_series(assigned) == by_series(kmeans.kmeans_anomalies(counters, params))
+
+
 def test_new_days_join_the_clusters_of_the_training_days(spark, data_dir, stored):
     result = by_series(jobs.kmeans_assign_new_days(spark, data_dir))
     assert days_of(result) == stored
