@@ -87,6 +87,19 @@ def stored_rows(counters: DataFrame, keys: DataFrame) -> DataFrame:
     return counters.where(near_dates_of(keys)).join(keys, KEY, "left_semi")
 
 
+def change_outcomes(latest: DataFrame, counters: DataFrame) -> DataFrame:
+    """Each key's latest change, with whether it deletes the key and whether the table had it."""
+    stored = stored_rows(counters, latest).select(*KEY, F.lit(True).alias("was_stored"))
+    return latest.join(stored, KEY, "left").select(
+        *KEY,
+        "counter",
+        F.col("counter").isNull().alias("is_deleted"),
+        F.col("was_stored").isNotNull().alias("was_stored"),
+        "last_change_id",
+        "changed_at",
+    )
+
+
 def lookup_activities(lookups: DataFrame, counters: DataFrame) -> DataFrame:
     """Each lookup with whether its key is stored, and the counter."""
     stored = counters.select(*KEY, "counter", F.lit(True).alias("is_found"))

@@ -13,7 +13,7 @@ from tallywatch.operators.forest import ForestParams
 from tallywatch.operators.kmeans import KMeansParams
 from tallywatch.operators.requests import FOREST, KMEANS, OK, from_date, validate_requests
 from tallywatch.operators.series import filter_activity, filter_recent_days, observed
-from tallywatch.operators.sharding import sharded_join
+from tallywatch.operators.sharding import counted_join, sharded_join
 from tallywatch.schemas import ACTIVITY, SERIES
 
 QUESTION = ["model_type", *ACTIVITY, "from_day"]
@@ -69,11 +69,11 @@ def answer_questions(
 ) -> DataFrame:
     """The flagged dates per question and scenario, each from the question's own selection."""
     scope = ["request_id", "from_day"]
+    asked = counted_join(observed(counters), questions, ACTIVITY, by="scenario")
+    selected = asked.where(F.unix_date("activity_date") >= F.col("from_day"))
 
     def selection(model_type: str) -> DataFrame:
-        asked = questions.where(F.col("model_type") == model_type).drop("model_type")
-        rows = sharded_join(observed(counters), asked, ACTIVITY, by="scenario")
-        return rows.where(F.unix_date("activity_date") >= F.col("from_day"))
+        return selected.where(F.col("model_type") == model_type)
 
     def answers(model_type: str, findings: DataFrame, days_examined: Column) -> DataFrame:
         return findings.select(

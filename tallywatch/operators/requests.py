@@ -82,7 +82,8 @@ def requested_rows(requests: DataFrame, counters: DataFrame) -> DataFrame:
         F.sum("opened").over(so_far).alias("request_count"),
         F.min("first_opened").over(so_far).alias("first_request_id"),
     ).where(F.col("request_count") > 0)
-    return rows.join(demand, day).select(*KEY, "counter", "request_count", "first_request_id")
+    wanted = rows.join(demand.hint("merge"), day)
+    return wanted.select(*KEY, "counter", "request_count", "first_request_id")
 
 
 def _count_per_day(**frames: DataFrame) -> DataFrame:

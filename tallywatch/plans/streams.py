@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.operators.changes import change_outcomes
 from tallywatch.plans.defaults import TRAIN_UNTIL, output_folder
-from tallywatch.schemas import KEY
 from tallywatch.sources.tables import read_counters, stream_table
 from tallywatch.streaming import changes, features, increments, models, requests
 
@@ -51,15 +51,7 @@ def stream_apply_changes(
     """Keep a copy of the counter table current, and list what became of each changed key."""
     feed = stream_table(spark, data_dir, "activity_changes")
     counters, folder = read_counters(spark, data_dir), output_folder(spark, output_dir)
-    winners = changes.keep_counters(feed, counters, folder, interval).wait()
-    return winners.join(counters.select(*KEY, F.lit(True).alias("stored")), KEY, "left").select(
-        *KEY,
-        "counter",
-        F.col("counter").isNull().alias("is_deleted"),
-        F.col("stored").isNotNull().alias("was_stored"),
-        "last_change_id",
-        "changed_at",
-    )
+    return change_outcomes(changes.keep_counters(feed, counters, folder, interval).wait(), counters)
 
 
 def stream_activity_stats(

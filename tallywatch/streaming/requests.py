@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators import detection
 from tallywatch.operators.detection import QUESTION
-from tallywatch.operators.sharding import counted_join
-from tallywatch.schemas import ACTIVITY
-from tallywatch.sources.scratch import materialize
 from tallywatch.streaming.changes import counter_copy, keep_counters
 from tallywatch.streaming.live_table import LiveTable
 from tallywatch.streaming.runner import LiveJob, maintain
@@ -35,9 +32,7 @@ def keep_answering(
         is_current = F.col("revision") == revision
         known = summaries.read(before=batch_id).where(is_current)
         unanswered = detection.distinct_questions(batch).join(known, QUESTION, "left_anti")
-        questions = materialize(unanswered, "questions")
-        wanted = counted_join(rows, questions.select(*ACTIVITY), ACTIVITY, "scenario", "left_semi")
-        found = detection.summarize_answers(detection.answer_questions(questions, wanted))
+        found = detection.summarize_answers(detection.answer_questions(unanswered, rows))
         summaries.update(found.withColumn("revision", F.lit(revision)), batch_id)
         replies = detection.reply_to_requests(batch, summaries.read().where(is_current))
         table.update(replies, batch_id)

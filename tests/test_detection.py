@@ -1,6 +1,7 @@
 """The entry point: single questions, batches and streams of requests."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -12,6 +13,7 @@ from tallywatch.operators.detection import (
     reply_to_requests,
     summarize_answers,
 )
+from tallywatch.operators.sharding import counted_join
 from tallywatch.plans import requests as jobs
 from tallywatch.plans import streams
 from tallywatch.plans.requests_sql import REQUEST_OUTCOMES_SQL
@@ -103,6 +105,13 @@ def test_batch_answers_equal_direct_calls(spark, data_dir, answers, forest_days,
             assert row["anomaly_dates"] == flagged_dates(days)
 
 
+def test_too_many_questions_to_broadcast_get_the_same_answers(spark, hostile_dir, monkeypatch):
+    expected = jobs.detect_anomalies(spark, hostile_dir)
+    never_broadcast = partial(counted_join, max_broadcast_rows=0)
+    monkeypatch.setattr("tallywatch.operators.detection.counted_join", never_broadcast)
+    assert_same_rows(jobs.detect_anomalies(spark, hostile_dir), expected)
+
+
 def test_streamed_requests_summarize_the_batch_answers(spark, data_dir, requests, answers):
     result = grouped(streams.stream_detect_requests(spark, data_dir), "request_id")
     assert len(result) == len(requests)
