@@ -19,8 +19,9 @@ def refresh_forest_anomalies(
 ) -> DataFrame:
     """What ``forest_anomalies`` would give after the changes, plus which rows were ``refitted``.
 
-    ``results`` is an earlier output with the same ``params``. It holds the counters, so the
-    counter table is not read. Every series is gated again, as its activity's baseline may move.
+    ``results`` is the output of the detector or of an earlier refresh, with the same ``params``.
+    It holds the counters, so the counter table is not read. Every series is gated again, as its
+    activity's baseline may move.
     """
     touched = valid_changes(changes).select(*SERIES).distinct()
     compared = compare_changes(_stored(results.join(touched, SERIES, "left_semi")), changes)
@@ -34,7 +35,8 @@ def refresh_forest_anomalies(
 
     kept = results.join(changed.select(*SERIES).distinct(), SERIES, "left_anti")
     fresh = forest.scored_days(forest.fit_series(forest.pack_series(changed, params), params))
-    days = kept.select(*SCORE_COLUMNS, F.lit(False).alias("refitted")).unionByName(
+    refitted_before = F.col("refitted") if "refitted" in results.columns else F.lit(False)
+    days = kept.select(*SCORE_COLUMNS, refitted_before.alias("refitted")).unionByName(
         fresh.withColumn("refitted", F.lit(True))
     )
     gates = shard_gates(with_shard(_stored(kept).unionByName(changed)), width=params.gate_width)

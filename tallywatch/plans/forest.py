@@ -16,20 +16,18 @@ from tallywatch.operators import (
 )
 from tallywatch.operators.forest_models import MODEL_FILE_OPTIONS
 from tallywatch.operators.series import filter_recent_days
-from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS, output_folder
-from tallywatch.sources.scratch import materialize
+from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS
+from tallywatch.plans.outputs import ALL_DAYS, output_folder, publish_report, publish_verdicts
 from tallywatch.sources.tables import read_counters, read_table
-from tallywatch.sources.text_reports import write_text_report
 from tallywatch.sources.versions import publish, publish_once
 
 
 def forest_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every day of all history a verdict, and publish the ``flagged_days``."""
-    days = materialize(forest.forest_anomalies(read_counters(spark, data_dir)), "forest-days")
-    publish(days.where("is_anomaly"), f"{output_folder(spark, output_dir)}/flagged_days")
-    return days
+    """Give every day of all history a verdict, and publish ``all_days`` and ``flagged_days``."""
+    days = forest.forest_anomalies(read_counters(spark, data_dir))
+    return publish_verdicts(days, output_folder(spark, output_dir))
 
 
 def forest_anomalies_recent(
@@ -50,9 +48,7 @@ def forest_anomaly_report(
 ) -> DataFrame:
     """Render each series' flagged days as text, and publish the lines as ``report``."""
     findings = forest.forest_findings(read_counters(spark, data_dir))
-    lines = materialize(reports.forest_lines(findings), "report-lines")
-    write_text_report(lines, f"{output_folder(spark, output_dir)}/report")
-    return reports.report_bodies(lines)
+    return publish_report(reports.forest_lines(findings), output_folder(spark, output_dir))
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,15 +92,16 @@ def forest_score_new_days(
 def refresh_forest_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the pending changes into the stored ``results``, refitting only what they touch.
+    """Merge the pending changes into the tables that ``forest_anomalies`` published.
 
-    The verdicts on the unchanged table are computed on the first run and kept as ``baseline``.
+    Only changed series are fitted again. If ``output_dir`` holds no verdicts yet, those on the
+    unchanged counters are stored first.
     """
     folder = output_folder(spark, output_dir)
     unchanged = forest.forest_anomalies(read_counters(spark, data_dir))
-    baseline = publish_once(unchanged, f"{folder}/baseline")
+    stored = publish_once(unchanged, f"{folder}/{ALL_DAYS}")
     changes = read_table(spark, data_dir, "activity_changes")
-    return publish(forest_refresh.refresh_forest_anomalies(baseline, changes), f"{folder}/results")
+    return publish_verdicts(forest_refresh.refresh_forest_anomalies(stored, changes), folder)
 
 
 def forest_backtest(

@@ -10,23 +10,20 @@ from tallywatch.operators import kmeans, kmeans_models, pooled_kmeans, reports,
 from tallywatch.operators.features import calendar_features
 from tallywatch.operators.kmeans import VERDICT_COLUMNS, KMeansParams
 from tallywatch.operators.series import filter_recent_days
-from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS, output_folder
+from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS
+from tallywatch.plans.outputs import output_folder, publish_report, publish_verdicts
 from tallywatch.schemas import KEY
-from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import read_counters
-from tallywatch.sources.text_reports import write_text_report
 from tallywatch.sources.versions import publish
 
 
 def kmeans_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every stored day of all history a verdict, and publish the ``flagged_days``."""
-    clustered = materialize(kmeans.kmeans_anomalies(read_counters(spark, data_dir)), "kmeans-days")
+    """Give every stored day a verdict, and publish ``all_days`` and ``flagged_days``."""
+    days = calendar_features(kmeans.kmeans_anomalies(read_counters(spark, data_dir)))
     columns = [*KEY, "counter", "date_epoch", *CALENDAR_FIELDS, *VERDICT_COLUMNS]
-    days = calendar_features(clustered).select(*columns)
-    publish(days.where("is_anomaly"), f"{output_folder(spark, output_dir)}/flagged_days")
-    return days
+    return publish_verdicts(days.select(*columns), output_folder(spark, output_dir))
 
 
 def kmeans_anomalies_recent(
@@ -36,11 +33,10 @@ def kmeans_anomalies_recent(
     today: date = TODAY,
     window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
-    """The daily run: cluster the window alone, and publish ``flagged_days/<today>``."""
+    """The daily run: cluster the window alone, and publish its verdicts under today's date."""
     recent = filter_recent_days(read_counters(spark, data_dir), window_days, today)
-    days = materialize(kmeans.kmeans_anomalies(recent), "kmeans-days")
-    publish(days.where("is_anomaly"), f"{output_folder(spark, output_dir)}/flagged_days/{today}")
-    return days
+    days = kmeans.kmeans_anomalies(recent)
+    return publish_verdicts(days, output_folder(spark, output_dir), run_date=today)
 
 
 def kmeans_anomaly_report(
@@ -48,9 +44,7 @@ def kmeans_anomaly_report(
 ) -> DataFrame:
     """Render each series' flagged days as text, and publish the lines as ``report``."""
     findings = kmeans.kmeans_findings(read_counters(spark, data_dir))
-    lines = materialize(reports.kmeans_lines(findings), "report-lines")
-    write_text_report(lines, f"{output_folder(spark, output_dir)}/report")
-    return reports.report_bodies(lines)
+    return publish_report(reports.kmeans_lines(findings), output_folder(spark, output_dir))
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

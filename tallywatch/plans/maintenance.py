@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.operators import changes, increments, listing
-from tallywatch.plans.defaults import output_folder
+from tallywatch.plans.outputs import output_folder
 from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import publish
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.operators import detection, requests
-from tallywatch.plans.defaults import output_folder
+from tallywatch.plans.outputs import output_folder
 from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import publish
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.operators.changes import change_outcomes
-from tallywatch.plans.defaults import TRAIN_UNTIL, output_folder
+from tallywatch.plans.defaults import TRAIN_UNTIL
+from tallywatch.plans.outputs import output_folder
 from tallywatch.sources.tables import read_counters, stream_table
 from tallywatch.streaming import changes, features, increments, models, requests
 

@@ -20,7 +20,7 @@ from tests.support.running import in_background
 # Each job's main table, and the condition under which a returned row belongs in it.
 MAIN_TABLES = {
     forest.forest_anomalies: ("flagged_days", "is_anomaly"),
-    forest.refresh_forest_anomalies: ("results", "true"),
+    forest.refresh_forest_anomalies: ("all_days", "true"),
     kmeans.kmeans_anomalies: ("flagged_days", "is_anomaly"),
     kmeans.kmeans_anomalies_recent: ("flagged_days/2024-06-30", "is_anomaly"),
     requests.detect_anomalies: ("answers", "true"),
