@@ -17,6 +17,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataF
 
     A window over the whole table would run in one task. Here the rows are sorted by ranges and
     numbered within each, and the sizes of the ranges, one number per partition, give the offsets.
+    Since the order is total and the numbers are stored, a retried task cannot change them.
     """
     local_numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     numbered = materialize(rows.orderBy(*order).withColumns(local_numbers), "sorted")

@@ -17,7 +17,13 @@ from tallywatch.operators import (
 from tallywatch.operators.forest_models import MODEL_FILE_OPTIONS
 from tallywatch.operators.series import filter_recent_days
 from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS
-from tallywatch.plans.outputs import ALL_DAYS, output_folder, publish_report, publish_verdicts
+from tallywatch.plans.outputs import (
+    ALL_DAYS,
+    FLAGGED_DAYS,
+    output_folder,
+    publish_report,
+    publish_verdicts,
+)
 from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import publish, publish_once
 
@@ -40,7 +46,7 @@ def forest_anomalies_recent(
     """The daily run: examine the window alone, and publish ``flagged_days/<today>``."""
     recent = filter_recent_days(read_counters(spark, data_dir), window_days, today)
     flagged = forest.forest_candidates(recent).where("is_anomaly").drop("is_anomaly")
-    return publish(flagged, f"{output_folder(spark, output_dir)}/flagged_days/{today}")
+    return publish(flagged, f"{output_folder(spark, output_dir)}/{FLAGGED_DAYS}/{today}")
 
 
 def forest_anomaly_report(
@@ -82,10 +88,13 @@ def forest_score_new_days(
     output_dir: str | None = None,
     train_until: date = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Publish ``models`` of the days up to a date, and score the later days with them."""
-    counters = read_counters(spark, data_dir)
+    """Score the days after a date with forests trained on the days up to it.
+
+    The first run stores them as ``models/<train_until>``, and later runs only read them.
+    """
+    counters, folder = read_counters(spark, data_dir), output_folder(spark, output_dir)
     models = forest_models.fit_forest_models(counters, train_until=train_until)
-    stored = publish(models, f"{output_folder(spark, output_dir)}/models", MODEL_FILE_OPTIONS)
+    stored = publish_once(models, f"{folder}/models/{train_until}", MODEL_FILE_OPTIONS)
     return forest_models.score_new_days(counters, stored, train_until)
 
 

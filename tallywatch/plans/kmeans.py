@@ -14,7 +14,7 @@ from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS
 from tallywatch.plans.outputs import output_folder, publish_report, publish_verdicts
 from tallywatch.schemas import KEY
 from tallywatch.sources.tables import read_counters
-from tallywatch.sources.versions import publish
+from tallywatch.sources.versions import publish, publish_once
 
 
 def kmeans_anomalies(
@@ -71,10 +71,13 @@ def kmeans_assign_new_days(
     output_dir: str | None = None,
     train_until: date = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Publish ``models`` of the days up to a date, and place all days in their clusters."""
+    """Place all days in the clusters of the days up to a date.
+
+    The first run stores these as ``models/<train_until>``, and later runs only read them.
+    """
     counters, is_new = read_counters(spark, data_dir), F.col("activity_date") > train_until
     models = kmeans_models.fit_kmeans_models(counters.where(~is_new))
-    stored = publish(models, f"{output_folder(spark, output_dir)}/models")
+    stored = publish_once(models, f"{output_folder(spark, output_dir)}/models/{train_until}")
     return kmeans_models.assign_days(counters, stored).select(
         *KEY,
         "counter",

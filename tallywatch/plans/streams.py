@@ -94,7 +94,7 @@ def stream_detect_requests(
     """Answer detection requests as they arrive, each exactly once."""
     feed = stream_table(spark, data_dir, "anomaly_requests")
     counters, folder = read_counters(spark, data_dir), output_folder(spark, output_dir)
-    return requests.keep_answering(feed, counters, folder, interval).wait()
+    return requests.keep_answering(feed, counters, folder, interval).wait().drop("revision")
 
 
 def serve_live_requests(

@@ -3,6 +3,7 @@
 Every run writes a new numbered folder under the table's path and marks it as committed when it
 is done. Readers take the highest committed number. A rerun thus replaces the result, a stopped
 run leaves the previous one in force, and nothing is renamed or deleted, which suits object stores.
+A table can have any number of readers, but only one writer at a time.
 """
 
 import re

@@ -9,11 +9,9 @@ from tallywatch.streaming.changes import counter_copy, keep_counters
 from tallywatch.streaming.live_table import LiveTable
 from tallywatch.streaming.runner import LiveJob, maintain
 
-FINDINGS_SCHEMA = "rows_selected bigint, anomaly_count bigint, latest_anomaly date"
+FINDINGS_SCHEMA = "rows_selected bigint, anomaly_count bigint, latest_anomaly date, revision bigint"
 ANSWERS_SCHEMA = f"request_id bigint, status string, from_date date, {FINDINGS_SCHEMA}"
-SUMMARIES_SCHEMA = (
-    f"model_type string, activity_id bigint, from_day int, revision bigint, {FINDINGS_SCHEMA}"
-)
+SUMMARIES_SCHEMA = f"model_type string, activity_id bigint, from_day int, {FINDINGS_SCHEMA}"
 
 
 def keep_answering(
@@ -21,7 +19,8 @@ def keep_answering(
 ) -> LiveJob:
     """Add a row per request to the answers, from fixed counters or a live table as it stands.
 
-    Callers often repeat a question. Its models are fitted again only if the table has changed.
+    An answer's ``revision`` counts the batches of changes that it reflects. Callers often repeat a
+    question, and its models are fitted again only for a new revision.
     """
     spark = requests.sparkSession
     summaries = LiveTable(spark, f"{folder}/summaries", SUMMARIES_SCHEMA, QUESTION)
@@ -35,7 +34,7 @@ def keep_answering(
         found = detection.summarize_answers(detection.answer_questions(unanswered, rows))
         summaries.update(found.withColumn("revision", F.lit(revision)), batch_id)
         replies = detection.reply_to_requests(batch, summaries.read().where(is_current))
-        table.update(replies, batch_id)
+        table.update(replies.withColumn("revision", F.lit(revision)), batch_id)
 
     return maintain(table, requests, interval, apply_batch)
 

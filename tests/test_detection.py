@@ -134,7 +134,7 @@ def test_live_answers_use_the_changed_table(spark, data_dir):
     changed = apply_changes(read_counters(spark, data_dir), changes)
     asked = read_table(spark, data_dir, "anomaly_requests")
     summaries = summarize_answers(answer_questions(distinct_questions(asked), changed))
-    expected = reply_to_requests(asked, summaries)
+    expected = reply_to_requests(asked, summaries).selectExpr("*", "1L AS revision")
     assert_same_rows(streams.serve_live_requests(spark, data_dir), expected)
 
 

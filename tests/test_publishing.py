@@ -14,6 +14,7 @@ from tallywatch.sources.scratch import materialize, scratch_folder
 from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import current_version, publish, publish_once, read_published
 from tallywatch.streaming.live_table import LiveTable
+from tests.support.building import series, write_tables
 from tests.support.comparing import assert_same_rows, records
 from tests.support.running import in_background
 
@@ -103,6 +104,18 @@ def test_report_files_hold_each_line_once_and_in_order(spark, hostile_dir, tmp_p
     assert text.replace("<br>", "\n") == "<br>".join([*bodies, ""]).replace("<br>", "\n")
 
 
+@pytest.mark.parametrize("job", [forest.forest_score_new_days, kmeans.kmeans_assign_new_days])
+def test_a_later_run_applies_the_stored_models_to_more_days(spark, tmp_path, job):
+    rows = series([100, 103, 98, 101, 99] * 10, start=date(2024, 4, 20))
+    earlier, later = (
+        job(spark, write_tables(tmp_path / name, daily_activities=days), str(tmp_path))
+        for name, days in [("earlier", rows[:-1]), ("later", rows)]
+    )
+    assert_same_rows(later.where(F.col("activity_date") < rows[-1][2]), earlier)
+    assert later.count() == earlier.count() + 1
+    assert len(list(tmp_path.glob("models/2024-05-31/v*"))) == 1
+
+
 def test_written_and_quarantined_rows_make_up_the_staged_rows(spark, hostile_dir, tmp_path):
     written = ingestion.conform_activities(spark, hostile_dir, str(tmp_path))
     quarantined = read_published(spark, f"{tmp_path}/quarantine")

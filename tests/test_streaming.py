@@ -137,6 +137,7 @@ def test_a_running_service_answers_from_the_table_as_it_stands(spark, tmp_path):
         job.stop()
     answers = grouped(job.table.read(), "request_id")
     assert [answers[n,][0]["latest_anomaly"] for n in (1, 2)] == [None, day(30)]
+    assert answers[1,][0]["revision"] < answers[2,][0]["revision"]
 
 
 def test_arriving_days_move_their_nearest_center(spark, data_dir, tmp_path):
