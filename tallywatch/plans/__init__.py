@@ -1,5 +1,5 @@
 """Ready-made jobs: each takes a session and the folder of the input tables, and returns a frame.
 
-A job that writes tables puts them under ``output_dir``. Giving it the same folder again replaces
-the results of a batch job and resumes a streaming one. By default it gets a new scratch folder.
+A job that writes tables puts them under ``output_dir``, by default a new scratch folder. Given the
+same folder again, a batch job replaces its results and a streaming job resumes.
 """
