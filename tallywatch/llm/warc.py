@@ -107,6 +107,7 @@ def write_warc(pages: DataFrame, folder: str, params: ArchiveParams | None = Non
         .sortWithinPartitions("page")
         .mapInArrow(write, "archive string, bytes long")
     )
+    # Spark refuses an existing manifest before any task runs, so no archive is ever replaced.
     return write_parquet(written, f"{folder}/_manifest")
 
 
