@@ -43,7 +43,9 @@ _VARIETY_WORDS = 64
 _TAIL = 0.02
 _MIN_SCALE = 0.03
 _ODDNESS_BINS = 256
-_LEARNING_RATE, _STEPS, _WEIGHT_DECAY = 0.1, 300, 1e-5
+_LEARNING_RATE, _STEPS = 0.1, 300
+# Pulls the weights to 0, the more the fewer trusted texts show how far good ones can stray.
+_CAUTION = 0.15
 
 
 @dataclass(frozen=True)
@@ -98,18 +100,17 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from all ``docs`` as unlabelled, and from those in ``trusted_ids`` as good.
 
-    Texts of any length are read whole, and those without words teach nothing. A repeated trusted id
-    counts once and a null one is ignored; repeated documents count as often as they occur. Without
-    a trusted text nothing speaks against any text, and all that have words score 0.5.
+    Texts of any length are read whole, and those without words teach nothing. Repeated rows count
+    once, and a null id is never trusted. Without a trusted text, as in an empty table, nothing
+    speaks against any text, and all that have words score 0.5.
     """
     statistics = map_column(F.col(text_column).cast("binary"), _describe_all, "array<float>")
     described = docs.select(
         F.col(id_column).alias("id"),
         F.xxhash64(id_column, text_column).alias("draw"),
-        F.monotonically_increasing_id().alias("serial"),
         statistics.alias("statistics"),
     )
-    corpus = store(described.where(F.col("statistics").isNotNull()), "text-statistics")
+    corpus = store(described.where(F.col("statistics").isNotNull()).distinct(), "text-statistics")
     trusted = corpus.join(trusted_ids.select(F.col(id_column).alias("id")), "id", "left_semi")
     share = F.lit(params.max_trusted / max(trusted.count(), 1))
     positives = _matrix(bounded_sample(trusted, share, params.max_trusted)["statistics"])
@@ -126,7 +127,7 @@ def fit_quality_model(
         return pa.table({"index": np.arange(len(weights)), "total": weights * len(shard)})
 
     size = corpus.count()
-    shard = F.pmod(F.xxhash64("serial"), F.lit(math.ceil(size / params.texts_per_shard)))
+    shard = F.pmod(F.xxhash64("draw"), F.lit(math.ceil(size / params.texts_per_shard)))
     totals = (
         corpus.select(shard.alias("shard"), "draw", "statistics")
         .groupBy("shard")
@@ -151,7 +152,7 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
         unlabelled_score, unlabelled_slope = _mean_score(unlabelled, weights)
         negative_slope = unlabelled_slope - prior * positive_slope
         if unlabelled_score - prior * positive_score >= 0:
-            gradient = negative_slope - prior * positive_slope + _WEIGHT_DECAY * weights
+            gradient = negative_slope - prior * positive_slope + _CAUTION / len(positives) * weights
         else:
             gradient = -negative_slope
         momentum += 0.1 * (gradient - momentum)
