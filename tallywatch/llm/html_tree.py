@@ -117,7 +117,8 @@ class _PageParser(HTMLParser):
         name = _family(tag)
         if not self._open_counts[name]:
             return
-        if tag not in _BLOCKS and self._open[-1].name in _BLOCKS and not self._open[-1].is_furniture:
+        innermost = self._open[-1]
+        if tag not in _BLOCKS and innermost.name in _BLOCKS and not innermost.is_furniture:
             # An inline element that ends too late, as in <b><p>one</b> two, leaves the block open.
             self._open_counts[name] -= 1
             return

@@ -91,10 +91,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: int = 10) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, window_words: int = 10
+) -> DataFrame:
     """Count the words that each document shares with the benchmark, and the items it touches."""
     marked = mark_contamination(
         _texts(spark, data_dir),

@@ -79,7 +79,7 @@ def fit_language_model(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text", min_lead: float = 0.25
+    docs: DataFrame, model: LanguageModel, text_column: str = "text", min_lead: float = 0.5
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from each whole text.
 
