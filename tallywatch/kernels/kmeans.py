@@ -25,21 +25,25 @@ class Clustering(NamedTuple):
     silhouette: float | None = None
 
 
-def fit(points, max_clusters, max_iterations, rng, weights=None) -> Clustering:
+def fit(points, max_clusters, max_iterations, rng) -> Clustering:
     """Cluster with the largest k that the points allow."""
-    weights = np.ones(len(points)) if weights is None else weights
-    k = min(len(points), max_clusters)
-    starts = points if k == len(points) else choose_starts(points, weights, k, rng)
-    return Clustering(k, *refine(points, weights, starts, max_iterations))
+    starts = start(points, np.ones(len(points)), max_clusters, rng)
+    return Clustering(min(len(points), max_clusters), *refine(points, starts, max_iterations))
+
+
+def start(points, weights, max_clusters, rng) -> np.ndarray:
+    """Starting centres for the largest k that the points allow."""
+    if len(points) <= max_clusters:
+        return points
+    return choose_starts(points, weights, max_clusters, rng)
 
 
 def sweep(points, max_clusters, max_iterations, rng) -> list[Clustering]:
     """Fit and rate every k from 2 to the largest."""
-    weights = np.ones(len(points))
-    starts = choose_starts(points, weights, min(len(points), max_clusters), rng)
+    starts = choose_starts(points, np.ones(len(points)), min(len(points), max_clusters), rng)
     fits = []
     for k in range(2, len(starts) + 1):
-        labels, centers = refine(points, weights, starts[:k], max_iterations)
+        labels, centers = refine(points, starts[:k], max_iterations)
         fits.append(Clustering(k, labels, centers, *rate(points, labels)))
     return fits
 
@@ -67,9 +71,9 @@ def nearest(points, centers) -> np.ndarray:
     return _relative_distances(points, centers).argmin(axis=0)
 
 
-def cluster_sums(points, labels, k, weights=1.0) -> np.ndarray:
+def cluster_sums(points, labels, k) -> np.ndarray:
     """The vector sum of each of ``k`` clusters."""
-    return ((labels == np.arange(k)[:, None]) * weights) @ points
+    return (labels == np.arange(k)[:, None]).astype(float) @ points
 
 
 def choose_starts(points, weights, k, rng) -> np.ndarray:
@@ -88,19 +92,19 @@ def choose_starts(points, weights, k, rng) -> np.ndarray:
     return points[chosen]
 
 
-def refine(points, weights, centers, max_iterations) -> tuple[np.ndarray, np.ndarray]:
+def refine(points, centers, max_iterations) -> tuple[np.ndarray, np.ndarray]:
     """Run Lloyd iterations; return each point's nearest centre and the non-empty centres."""
     previous = None
     for iteration in itertools.count():
         labels = nearest(points, centers)
-        sizes = np.bincount(labels, weights, len(centers))
+        sizes = np.bincount(labels, minlength=len(centers))
         if np.count_nonzero(sizes) < len(sizes):
             occupied = sizes > 0
             labels = (occupied.cumsum() - 1)[labels]
             centers, sizes = centers[occupied], sizes[occupied]
         if iteration == max_iterations or labels.tobytes() == previous:
             return labels.astype(np.int32), centers
-        centers = cluster_sums(points, labels, len(sizes), weights) / sizes[:, None]
+        centers = cluster_sums(points, labels, len(sizes)) / sizes[:, None]
         previous = labels.tobytes()
 
 

@@ -1,16 +1,18 @@
 """The k-means detector with one model per activity, its scenarios pooled.
 
-Nothing bounds the size of an activity. One that fits a task is clustered there, like a series.
-A larger one is cut into blocks, and its Lloyd iterations run as Spark aggregations over all its
-rows. All large activities share these passes, and each drops out when it has settled.
+Every activity is clustered by the same rule. The starts are chosen among weighted representatives
+of all magnitudes of its counters, and Lloyd iterations over all its rows follow until no centre
+moves. Sums of integers are exact, so it makes no difference where that happens: an activity that
+fits a task is clustered there, and all larger ones share passes over blocks of their rows.
 """
 
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arrays import computed_once
 from tallywatch.functions.moments import EXACT
 from tallywatch.kernels import kmeans as kernel
 from tallywatch.operators import kmeans
@@ -24,37 +26,68 @@ from tallywatch.sources.scratch import materialize
 
 MAX_ROWS_PER_TASK = 100_000
 ROWS_PER_BLOCK = 2_000
-# A model takes about 20 kB.
+# A model takes about 10 kB.
 MAX_BROADCAST_MODELS = 2_000
-# An activity has settled when at most this share of its rows changed cluster in a pass.
-SETTLED_SHARE = 0.01
-# Starts come from one row per stratum: 4 magnitudes per doubling of the counter, times 128 lots.
-STRATA_PER_DOUBLING, LOTS_PER_STRATUM = 4, 128
+# Each magnitude, of which there are 4 per doubling, is represented by up to 128 random rows.
+MAGNITUDES_PER_DOUBLING, ROWS_PER_MAGNITUDE = 4, 128
 
 
 def activity_kmeans(
     counters: DataFrame, params: KMeansParams = DEFAULTS, max_rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
-    """Every stored row with its cluster in its activity's model and the verdict ``is_anomaly``."""
+    """Every stored row with its cluster in its activity's model and the verdict ``is_anomaly``.
+
+    ``max_rows_per_task`` only decides where the work is done, and never changes the result.
+    """
     if params.k_policy != "max":
         raise ValueError("Pooled models always use the largest k")
     rows = observed(counters).select(*KEY, "counter")
     large = rows.groupBy(*ACTIVITY).count().where(F.col("count") > max_rows_per_task)
     large = materialize(large, "large-activities")
     if large.isEmpty():
-        return _as_days(_fit_in_task(rows, params))
+        return _as_days(_fit_in_task(rows, params), params)
     sized = counted_join(rows, large, ACTIVITY, by="scenario", how="left")
-    small_days = _as_days(_fit_in_task(sized.where(F.col("count").isNull()), params))
-    return small_days.unionByName(_as_days(_fit_in_blocks(sized.dropna(subset="count"), params)))
+    in_task = _fit_in_task(sized.where(F.col("count").isNull()), params)
+    in_blocks = _fit_in_blocks(sized.dropna(subset="count"), params)
+    return _as_days(in_task, params).unionByName(_as_days(in_blocks, params))
+
+
+def _as_days(labelled: DataFrame, params: KMeansParams) -> DataFrame:
+    threshold = computed_once(kmeans.size_threshold(F.col("sizes"), params))
+    days = kmeans.clustered_days(labelled.withColumn("size_threshold", threshold), *ACTIVITY)
+    return days.select(*KEY, "counter", *VERDICT_COLUMNS)
 
 
-def _as_days(labelled: DataFrame) -> DataFrame:
-    return kmeans.clustered_days(labelled, *ACTIVITY).select(*KEY, "counter", *VERDICT_COLUMNS)
+def _with_lot(rows: DataFrame, params: KMeansParams) -> DataFrame:
+    """Add each row's ``magnitude``, and the ``ticket`` by which it may come to represent that."""
+    counter = F.col("counter").cast("double")
+    magnitude = F.signum(counter) * F.ceil(F.log2(F.abs(counter) + 1) * MAGNITUDES_PER_DOUBLING)
+    ticket = random_seed(KEY, params.seed)
+    return rows.withColumns({"magnitude": magnitude.cast("int"), "ticket": ticket})
 
 
 def _fit_in_task(rows: DataFrame, params: KMeansParams) -> DataFrame:
-    packed = with_calendar(pack_days(spread(rows, ACTIVITY), ACTIVITY, "scenario"), params.fields)
-    return kmeans.fit_series(with_vocabulary(packed), params, keys=ACTIVITY)
+    max_clusters, max_iterations = params.max_clusters, params.max_iterations
+
+    def fit(points, magnitudes, tickets, seed):
+        weights = np.zeros(len(points))
+        for magnitude in np.unique(magnitudes):
+            members = np.flatnonzero(magnitudes == magnitude)
+            chosen = members[np.argsort(tickets[members])[:ROWS_PER_MAGNITUDE]]
+            weights[chosen] = len(members) / len(chosen)
+        rng, chosen = np.random.default_rng(seed), weights > 0
+        starts = kernel.start(points[chosen], weights[chosen], max_clusters, rng)
+        labels, _ = kernel.refine(points, starts, max_iterations)
+        return labels, np.bincount(labels)
+
+    drawn = _with_lot(spread(rows, ACTIVITY), params)
+    packed = pack_days(drawn, ACTIVITY, "ticket", "magnitude", "scenario")
+    return kmeans.apply_to_points(
+        with_vocabulary(with_calendar(packed, params.fields)),
+        fit,
+        [F.col("days.magnitude"), F.col("days.ticket"), random_seed(ACTIVITY, params.seed)],
+        "labels array<int>, sizes array<bigint>",
+    )
 
 
 def _fit_in_blocks(rows: DataFrame, params: KMeansParams) -> DataFrame:
@@ -64,21 +97,17 @@ def _fit_in_blocks(rows: DataFrame, params: KMeansParams) -> DataFrame:
     blocks = with_calendar(materialize(packed, "blocks"), params.fields)
 
     moving, settled = materialize(_starting_models(rows, params), "centers"), []
-    for iteration in range(1, params.max_iterations + 1):
+    for iteration in range(params.max_iterations + 1):
         tallied = materialize(_tally(blocks, moving), "centers")
-        is_settled = F.col("is_settled") | F.lit(iteration == params.max_iterations)
-        settled.append(tallied.where(is_settled).drop("is_settled", "means"))
-        moving = tallied.where(~is_settled).select(
-            *ACTIVITY,
-            "vocabulary",
-            F.col("centers").alias("previous_centers"),
-            F.col("means").alias("centers"),
-        )
+        is_last = F.lit(iteration == params.max_iterations)
+        is_settled = is_last | (F.col("means") == F.col("centers"))
+        settled.append(tallied.where(is_settled).drop("means"))
+        moving = tallied.where(~is_settled).select(*ACTIVITY, "vocabulary", "means")
+        moving = moving.withColumnRenamed("means", "centers")
         if moving.isEmpty():
             break
 
-    models = reduce(DataFrame.unionByName, settled)
-    models = models.withColumn("size_threshold", kmeans.size_threshold(F.col("sizes"), params))
+    models = materialize(reduce(DataFrame.unionByName, settled), "centers")
     return kmeans.label_by_centers(_with_model(blocks, models))
 
 
@@ -87,77 +116,67 @@ def _with_model(blocks: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _starting_models(rows: DataFrame, params: KMeansParams) -> DataFrame:
-    """Cluster a weighted summary of each activity, in which no magnitude of counter is missing."""
-    max_clusters, max_iterations = params.max_clusters, params.max_iterations
+    max_clusters = params.max_clusters
 
     def start(points, weights, seed):
-        rng = np.random.default_rng(seed)
-        centers = list(kernel.fit(points, max_clusters, max_iterations, rng, weights).centers)
-        return centers, []
-
-    counter = F.col("counter").cast("double")
-    magnitude = F.signum(counter) * F.ceil(F.log2(F.abs(counter) + 1) * STRATA_PER_DOUBLING)
-    ticket = random_seed(KEY, params.seed)
-    summary = rows.groupBy(*ACTIVITY, magnitude, ticket % LOTS_PER_STRATUM).agg(
-        F.min_by("activity_date", ticket).alias("activity_date"),
-        F.min_by("counter", ticket).alias("counter"),
-        F.count("*").cast("double").alias("weight"),
+        return (list(kernel.start(points, weights, max_clusters, np.random.default_rng(seed))),)
+
+    drawn, stratum = _with_lot(rows, params), [*ACTIVITY, "magnitude"]
+    weight = F.greatest(F.count("*") / ROWS_PER_MAGNITUDE, F.lit(1.0))
+    place = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket"))
+    representatives = (
+        drawn.withColumn("place", place)
+        .where(F.col("place") <= ROWS_PER_MAGNITUDE)
+        .join(drawn.groupBy(*stratum).agg(weight.alias("weight")), stratum)
     )
-    packed = with_calendar(pack_days(summary, ACTIVITY, "weight"), params.fields)
+    packed = with_calendar(pack_days(representatives, ACTIVITY, "ticket", "weight"), params.fields)
     return kmeans.apply_to_points(
         packed.join(pooled_vocabulary(rows, ACTIVITY, params.fields), ACTIVITY),
         start,
         [F.col("days.weight"), random_seed(ACTIVITY, params.seed)],
-        "centers array<array<double>>, previous_centers array<array<double>>",
+        "centers array<array<double>>",
         consumes=["days"],
     )
 
 
 def _tally(blocks: DataFrame, models: DataFrame) -> DataFrame:
-    """Assign all rows to the ``centers``, and add the clusters' ``sizes`` and ``means``."""
+    """Assign all rows, and keep the ``centers`` that get any, with ``sizes`` and ``means``."""
 
-    def count_block(points, centers, previous_centers):
+    def count_block(points, centers):
         labels = kernel.nearest(points, np.array(centers))
-        before = kernel.nearest(points, np.array(previous_centers)) if previous_centers else -1
-        measures = np.column_stack([np.ones(len(points)), labels != before, points])
+        measures = np.column_stack([np.ones(len(points)), points])
         return (list(kernel.cluster_sums(measures, labels, len(centers)).astype(np.int64)),)
 
-    def in_order(position: str, value: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(position, value)))[value]
+    def in_order(position: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
 
-    model_columns = ["centers", "previous_centers"]
     parts = kmeans.apply_to_points(
         _with_model(blocks, models),
         count_block,
-        [F.col(name) for name in model_columns],
+        [F.col("centers")],
         "sums array<array<bigint>>",
-        consumes=["days", "vocabulary", *model_columns],
+        consumes=["days", "vocabulary", "centers"],
     )
-    # Each cluster's totals hold its size, its newcomers and then its vector sum.
-    totals = (
+    # Each cluster's totals hold its size and then its vector sum.
+    size = F.col("totals")[0]
+    mean = F.transform(F.slice("totals", 2, F.size("totals")), lambda total: total / size)
+    activities = (
         parts.select(*ACTIVITY, F.posexplode("sums").alias("cluster_id", "sums"))
         .select(*ACTIVITY, "cluster_id", F.posexplode("sums").alias("axis", "part"))
         .groupBy(*ACTIVITY, "cluster_id", "axis")
         .agg(F.sum(F.col("part").cast(EXACT)).cast("double").alias("total"))
         .repartition(*ACTIVITY)
         .groupBy(*ACTIVITY, "cluster_id")
-        .agg(in_order("axis", "total").alias("totals"))
-    )
-    size, newcomers = F.col("totals")[0], F.col("totals")[1]
-    activities = totals.groupBy(*ACTIVITY).agg(
-        in_order("cluster_id", "totals").alias("clusters"),
-        (F.sum(newcomers) <= F.sum(size) * SETTLED_SHARE).alias("is_settled"),
+        .agg(in_order("axis", F.col("total")).alias("totals"))
+        .where(size > 0)
+        .groupBy(*ACTIVITY)
+        .agg(
+            in_order("cluster_id", F.col("cluster_id")).alias("occupied"),
+            in_order("cluster_id", size.cast("bigint")).alias("sizes"),
+            in_order("cluster_id", mean).alias("means"),
+        )
     )
-
-    def mean(cluster: Column, center: Column) -> Column:
-        moved = F.transform(F.slice(cluster, 3, F.size(center)), lambda total: total / cluster[0])
-        return F.when(cluster[0] > 0, moved).otherwise(center)
-
+    centers = F.transform("occupied", lambda cluster_id: F.col("centers")[cluster_id])
     return activities.join(models, ACTIVITY).select(
-        *ACTIVITY,
-        "vocabulary",
-        "centers",
-        "is_settled",
-        F.transform("clusters", lambda cluster: cluster[0].cast("bigint")).alias("sizes"),
-        F.zip_with("clusters", "centers", mean).alias("means"),
+        *ACTIVITY, "vocabulary", centers.alias("centers"), "sizes", "means"
     )

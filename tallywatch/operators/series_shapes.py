@@ -1,32 +1,18 @@
-"""Cluster whole series by their weekly rhythm, to find odd series rather than odd days.
+"""Cluster whole series by their weekly rhythm, to find odd series rather than odd days."""
 
-The starting centres are the best of several fits to a bounded, weighted sample. Lloyd iterations
-over all profiles follow as Spark aggregations. A single MLlib fit takes more passes than that,
-depends on the partitioning, and can end with over twice the error.
-"""
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import days_spanned
-from tallywatch.kernels import kmeans as kernel
+from tallywatch.operators.global_kmeans import fit_global_kmeans, nearest_center
 from tallywatch.operators.kmeans import DEFAULTS, KMeansParams, size_threshold
-from tallywatch.operators.packing import random_fraction
+from tallywatch.operators.packing import random_seed
 from tallywatch.operators.series import observed
 from tallywatch.schemas import SERIES
 from tallywatch.sources.scratch import materialize
 
 WEEK = range(7)
-EVEN_SHARE = 1 / 7
 MIN_SPAN_DAYS = 28
-SAMPLE_SIZE = 10_000
-SAMPLE_FITS, SAMPLE_ITERATIONS = 5, 100
-# The iterations end once moving the centres would lower the squared error by less than this share.
-MIN_GAIN = 0.001
-# Decimal sums do not depend on the order in which partitions finish.
-SHARE = "decimal(18,15)"
 
 
 def weekly_profiles(counters: DataFrame, min_span_days: int = MIN_SPAN_DAYS) -> DataFrame:
@@ -53,69 +39,14 @@ def weekly_profiles(counters: DataFrame, min_span_days: int = MIN_SPAN_DAYS) ->
     )
 
 
-def series_shape_clusters(
-    counters: DataFrame, params: KMeansParams = DEFAULTS, sample_size: int = SAMPLE_SIZE
-) -> DataFrame:
+def series_shape_clusters(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
     """Every profile with its cluster in one model of all series, and whether that is rare."""
     profiles = materialize(weekly_profiles(counters), "weekly-profiles")
-    unevenness = F.aggregate("profile", F.lit(0.0), lambda total, x: total + (x - EVEN_SHARE) ** 2)
-    count, typical = profiles.agg(F.count("*"), F.avg(unevenness.cast(SHARE))).first()
-    means, typical = np.zeros((1, len(WEEK))), float(typical or 0)
-    if count:
-        importance = (1 + unevenness / (typical or 1)) / count
-        means = _starting_centers(profiles, importance, params, sample_size)
-    for _ in range(params.max_iterations):
-        centers = means
-        sizes, means = _tally(profiles, centers)
-        error = count * typical - sizes @ ((means - EVEN_SHARE) ** 2).sum(axis=1)
-        if sizes @ ((means - centers) ** 2).sum(axis=1) <= MIN_GAIN * abs(error):
-            break
+    points = profiles.select("profile", random_seed(SERIES, params.seed)).toDF("point", "ticket")
+    centers, sizes = fit_global_kmeans(points, params.max_clusters, params.max_iterations)
 
     all_sizes = F.lit(sizes.tolist()).cast("array<bigint>")
     size, threshold = all_sizes[F.col("cluster_id")], size_threshold(all_sizes, params)
-    return _with_cluster(profiles, centers).withColumns(
+    return profiles.withColumn("cluster_id", nearest_center("profile", centers)).withColumns(
         {"cluster_size": size, "size_threshold": threshold, "is_rare": size < threshold}
     )
-
-
-def _starting_centers(
-    profiles: DataFrame, importance: Column, params: KMeansParams, sample_size: int
-) -> np.ndarray:
-    """Fit a sample that favours uneven weeks, so that small odd groups are part of it.
-
-    The sample is a lightweight coreset (Bachem, Lucic and Krause, 2018).
-    """
-    ticket = random_fraction(SERIES, params.seed) / F.col("importance")
-    ranked = profiles.withColumn("importance", importance).withColumn("ticket", ticket)
-    # Thinning first keeps every partition from sending a whole sample to one task.
-    likely = ranked.where(F.col("ticket") <= 2 * sample_size)
-    sample = likely.orderBy("ticket").limit(sample_size).toArrow()
-
-    points = np.stack(sample["profile"].to_numpy())
-    last_ticket = sample["ticket"][-1].as_py() if len(points) == sample_size else np.inf
-    weights = 1 / np.minimum(1, sample["importance"].to_numpy() * last_ticket)
-    rng = np.random.default_rng(params.seed)
-    fits = (
-        kernel.fit(points, params.max_clusters, SAMPLE_ITERATIONS, rng, weights).centers
-        for _ in range(SAMPLE_FITS)
-    )
-    return min(fits, key=lambda centers: weights @ kernel.distances(points, centers).min(axis=0))
-
-
-def _tally(profiles: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The size and mean of each centre's cluster. An empty one keeps its centre."""
-    mean = F.array(*(F.avg(F.col("profile")[day].cast(SHARE)) for day in WEEK))
-    clusters = _with_cluster(profiles, centers).groupBy("cluster_id").agg(F.count("*"), mean)
-    sizes, means = np.zeros(len(centers), np.int64), centers.copy()
-    for cluster_id, size, shares in clusters.collect():
-        sizes[cluster_id], means[cluster_id] = size, shares
-    return sizes, means
-
-
-def _with_cluster(profiles: DataFrame, centers: np.ndarray) -> DataFrame:
-    @F.arrow_udf("int")
-    def nearest_center(profile: pa.Array) -> pa.Array:
-        points = profile.flatten().to_numpy().reshape(-1, len(WEEK))
-        return pa.array(kernel.nearest(points, centers), pa.int32())
-
-    return profiles.withColumn("cluster_id", nearest_center("profile"))

@@ -63,17 +63,24 @@ def assert_rare_clusters(rows, size="cluster_size", flag="is_anomaly"):
 
 
 def assert_good_clusterings(models, size="cluster_size", settled=0.98):
-    """Check each model's rows, and that the models have converged and beat a naive split."""
-    nearest = total = better = 0
+    """Check each model's rows, and that the models are good fits for their largest k."""
+    fits = []
     for rows in models:
         assert_rare_clusters(rows, size)
-        points, labels = brute_force.kmeans_points(rows), [row["cluster_id"] for row in rows]
-        k = min(len(rows), 20)
+        labels = [row["cluster_id"] for row in rows]
+        fits.append((brute_force.kmeans_points(rows), labels, min(len(rows), 20)))
+    assert_good_fits(fits, settled)
+
+
+def assert_good_fits(fits, settled=0.98):
+    """Check that clusterings of (points, labels, k) have converged and beat a naive split."""
+    nearest = total = better = 0
+    for points, labels, k in fits:
         assert len(set(labels)) <= k
         means = brute_force.cluster_means(points, labels)
         nearest += brute_force.nearest_own(points, labels, means)
-        total += len(rows)
+        total += len(points)
         error = brute_force.squared_error(points, labels)
         better += error <= brute_force.equal_runs_error(points, k) + 1e-6
     assert nearest >= settled * total
-    assert better >= 0.9 * len(models)
+    assert better >= 0.9 * len(fits)

@@ -106,6 +106,7 @@ def test_sweep_rates_every_k_and_the_detector_can_use_the_best(spark, data_dir,
     sweeps = by_series(jobs.k_sweep(spark, data_dir))
     chosen = by_series(jobs.kmeans_anomalies_best_k(spark, data_dir))
     assert days_of(chosen) == days_of(kmeans_days)
+    swept, winners = [], []
     for key, rows in chosen.items():
         laws.assert_rare_clusters(rows)
         fits = sorted(sweeps.get(key, []), key=lambda fit: fit["k"])
@@ -123,6 +124,10 @@ def test_sweep_rates_every_k_and_the_detector_can_use_the_best(spark, data_dir,
             assert fit["is_best"] == (fit is best)
         assert [row["cluster_id"] for row in rows] == best["assignments"]
         assert {(r["best_k"], r["silhouette"]) for r in rows} == {(best["k"], best["silhouette"])}
+        swept += [(points, fit["assignments"], fit["k"]) for fit in fits]
+        winners.append((points, best["assignments"], best["k"]))
+    laws.assert_good_fits(swept)
+    laws.assert_good_fits(winners)
 
 
 def test_a_model_knows_its_own_fields(spark, hostile_dir):
@@ -156,16 +161,16 @@ def test_new_days_join_the_clusters_of_the_training_days(spark, data_dir, stored
     assert nearest >= 0.98 * total > 0
 
 
-@pytest.mark.parametrize("max_rows_per_task", [pooled_kmeans.MAX_ROWS_PER_TASK, 60])
-def test_pooled_models_in_one_task_and_across_many(spark, data_dir, stored, max_rows_per_task):
-    counters = read_counters(spark, data_dir)
-    result = pooled_kmeans.activity_kmeans(counters, max_rows_per_task=max_rows_per_task).toArrow()
+def test_pooled_models_are_the_same_in_one_task_and_across_many(spark, data_dir, stored):
+    result = jobs.activity_kmeans(spark, data_dir).toArrow()
     assert days_of(by_series(result)) == stored
     assert result.num_rows == sum(map(len, stored.values()))
     laws.assert_good_clusterings(grouped(result, "activity_id").values(), settled=0.95)
+    divided = pooled_kmeans.activity_kmeans(read_counters(spark, data_dir), max_rows_per_task=5)
+    assert by_series(divided) == by_series(result)
 
 
-def test_a_large_activity_is_clustered_in_blocks_and_repeatably(spark):
+def test_a_large_activity_is_clustered_in_blocks_as_in_one_task(spark):
     rng = np.random.default_rng(0)
     rows = [
         row
@@ -174,8 +179,8 @@ def test_a_large_activity_is_clustered_in_blocks_and_repeatably(spark):
     ]
     counters = counter_frame(spark, [*rows, (1, "0", day(200), 2**31 - 1)])
     first, second = (
-        pooled_kmeans.activity_kmeans(frame, max_rows_per_task=1000).toArrow()
-        for frame in (counters, counters.repartition(7))
+        pooled_kmeans.activity_kmeans(frame, max_rows_per_task=limit).toArrow()
+        for frame, limit in [(counters, 10**6), (counters.repartition(7), 1000)]
     )
     assert by_series(first) == by_series(second)
     assert by_series(first)[1, "0"][-1]["is_anomaly"]
@@ -191,9 +196,19 @@ def assert_good_shape_clusters(rows):
     assert brute_force.squared_error(points, labels) <= 2 * best + 1e-12
 
 
-def test_profiles_beyond_the_starting_sample_are_clustered_well(spark, sample_dir):
-    counters = read_counters(spark, sample_dir)
-    assert_good_shape_clusters(records(series_shape_clusters(counters, sample_size=100)))
+def test_many_profiles_are_clustered_well_however_they_are_partitioned(spark, configure):
+    counters = spark.range(12_000 * 28).selectExpr(
+        "id div 28 AS activity_id",
+        "'web' AS scenario",
+        "date_from_unix_date(int(id % 28)) AS activity_date",
+        "int(pmod(hash(id), 20) + if(id % 7 = id div 28 % 9, 10 * (id div 28 % 4), 5)) AS counter",
+    )
+    together = series_shape_clusters(counters).toArrow()
+    assert together.num_rows == 12_000
+    assert_good_shape_clusters(records(together))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "5")
+    assert by_series(series_shape_clusters(counters.repartition(3))) == by_series(together)
 
 
 def test_series_are_clustered_by_their_weekly_profile(spark, data_dir, stored):
