@@ -10,8 +10,37 @@ from tallywatch.operators.gate import join_gates, shard_gates
 from tallywatch.operators.sharding import with_shard
 from tallywatch.schemas import KEY, SERIES
 from tallywatch.sources.scratch import materialize
+from tallywatch.sources.tables import write_parquet
+from tallywatch.sources.versions import current_version, new_version
 
 SCORE_COLUMNS = [*KEY, "counter", "is_filled", "score", "score_threshold"]
+_FEED_LABEL = "feed_"
+
+
+def refresh_published(
+    table: str, history: str, changes: DataFrame, params: ForestParams = DEFAULTS
+) -> DataFrame:
+    """Apply a feed to the published forest results in ``table``, after any number of other feeds.
+
+    The folder ``history`` keeps, for each version, the winning change of every key so far, deletes
+    included. An older change that comes in a later feed therefore loses. A version is named after
+    its feed, so that a rerun finds its work done and leaves ``refitted`` as it is.
+    """
+    spark, feed = changes.sparkSession, materialize(_winning_changes(changes), "feed")
+    count, checksum = feed.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    label, current = f"{_FEED_LABEL}{count}_{checksum}", current_version(spark, table)
+    results, current_name = spark.read.parquet(current), current.rpartition("/")[2]
+    if current_name.endswith(label):
+        return results
+
+    was_refreshed = _FEED_LABEL in current_name
+    earlier = spark.read.parquet(f"{history}/{current_name}") if was_refreshed else feed.limit(0)
+    contested = feed.unionByName(earlier.join(feed, KEY, "left_semi"))
+    with new_version(spark, table, label) as folder:
+        refreshed = write_parquet(refresh_forest_anomalies(results, contested, params), folder)
+        winners = _winning_changes(feed.unionByName(earlier))
+        write_parquet(winners, f"{history}/{folder.rpartition('/')[2]}")
+    return refreshed
 
 
 def refresh_forest_anomalies(
@@ -35,8 +64,7 @@ def refresh_forest_anomalies(
 
     kept = results.join(changed.select(*SERIES).distinct(), SERIES, "left_anti")
     fresh = forest.scored_days(forest.fit_series(forest.pack_series(changed, params), params))
-    refitted_before = F.col("refitted") if "refitted" in results.columns else F.lit(False)
-    days = kept.select(*SCORE_COLUMNS, refitted_before.alias("refitted")).unionByName(
+    days = kept.select(*SCORE_COLUMNS, F.lit(False).alias("refitted")).unionByName(
         fresh.withColumn("refitted", F.lit(True))
     )
     gates = shard_gates(with_shard(_stored(kept).unionByName(changed)), width=params.gate_width)
@@ -44,5 +72,12 @@ def refresh_forest_anomalies(
     return verdicts.select(*SCORE_COLUMNS, "passes_gate", "is_anomaly", "refitted")
 
 
+def _winning_changes(changes: DataFrame) -> DataFrame:
+    """The feed cut down to the one change that counts for each key."""
+    change = F.struct("changed_at", "change_id", "op", "counter")
+    latest = valid_changes(changes).groupBy(*KEY).agg(F.max(change).alias("latest"))
+    return latest.select(*KEY, "latest.*")
+
+
 def _stored(results: DataFrame) -> DataFrame:
     return results.where(~F.col("is_filled")).select(*KEY, "counter")

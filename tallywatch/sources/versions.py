@@ -83,8 +83,12 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     # A stream leaves thousands of versions, so their names are fetched from the JVM in one call.
     apache = spark._jvm.org.apache
     entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    listing = apache.commons.lang3.ArrayUtils.toString(entries).strip("{}").split(",")
-    matches = (VERSION_NAME.fullmatch(entry.rpartition("/")[2]) for entry in listing)
+    if not entries:
+        return []
+    # Each entry follows the folder's path, and ends with a comma or the list's closing brace.
+    listing = apache.commons.lang3.ArrayUtils.toString(entries)
+    names = listing.split(f"{entries[0].getParent().toString()}/")[1:]
+    matches = (VERSION_NAME.fullmatch(name[:-1]) for name in names)
     return [(int(match["number"]), match[0]) for match in matches if match]
 
 

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from tallywatch.plans import forest as jobs
 from tallywatch.schemas import KEY
 from tallywatch.sources.tables import read_counters, read_table
 from tests.support import brute_force, laws
-from tests.support.building import counter_frame, day, series
+from tests.support.building import counter_frame, day, series, write_tables
 from tests.support.comparing import assert_same_rows, by_series, grouped, records, run_sql
 
 STEADY = [100, 103, 98, 101, 99, 102, 97] * 8
@@ -191,6 +191,34 @@ def test_refresh_equals_a_fresh_run_and_marks_the_changed_series(spark, data_dir
         assert {row["refitted"] for row in rows} == {days != stored.get(key)}
 
 
+def test_refreshes_follow_each_other_and_late_changes_lose(spark, tmp_path):
+    counters = series(STEADY) + series(STEADY, activity_id=2)
+
+    def refresh(name, *changes):
+        feed = [
+            (made, datetime(2024, 7, made), op, activity_id, "web", day(9), counter)
+            for made, op, activity_id, counter in changes
+        ]
+        data_dir = write_tables(tmp_path / name, daily_activities=counters, activity_changes=feed)
+        result = by_series(jobs.refresh_forest_anomalies(spark, data_dir, str(tmp_path)))
+        return [(rows[9]["counter"], rows[9]["refitted"]) for _, rows in sorted(result.items())]
+
+    assert refresh("first", (5, "save", 1, 500)) == [(500, True), (STEADY[9], False)]
+    assert refresh("second", (6, "delete", 2, None)) == [(500, False), (0, True)]
+    assert refresh("rerun", (6, "delete", 2, None)) == [(500, False), (0, True)]
+    assert refresh("late", (2, "save", 1, 9), (3, "save", 2, 9)) == [(500, False), (0, False)]
+    assert refresh("newer", (7, "save", 2, 70)) == [(500, False), (70, True)]
+
+
+def test_a_long_series_is_scored_like_by_a_plain_forest(spark):
+    values = np.random.default_rng(0).poisson([50, 60, 55, 52, 58, 20, 15] * 80).tolist()
+    values[300], values[400:403] = 400, [None] * 3
+    (rows,) = by_series(forest.forest_anomalies(counter_frame(spark, series(values)))).values()
+    points = brute_force.forest_points(value or 0 for value in values)
+    expected = brute_force.expected_scores(points, trees=400)
+    laws.assert_near_expectation(zip((row["score"] for row in rows), expected, strict=True))
+
+
 def test_shared_forest_scores_all_series_alike(spark, data_dir):
     shared = jobs.shared_forest_scores(spark, data_dir)
     inputs = shared.columns[:5]
