@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def gate_backtest(counters: DataFrame, window_days: int = 30, width: int = GATE_
     for name in ("gate", "overall"):
         gates = derive_gate(gates, F.col(name), name, width)
     return (
-        rows.join(gates.hint("shuffle_hash"), [*ACTIVITY, "activity_date"])
+        rows.join(gates, [*ACTIVITY, "activity_date"])
         .where(passes(counter))
         .select(
             *KEY,
@@ -98,38 +99,36 @@ def gate_sensitivity(
 ) -> DataFrame:
     """Per activity, window and width, the rows selected and how many lie above and below."""
 
-    def from_date(window_days: int) -> Column:
-        return date_literal(window_start(window_days, today))
-
-    def selected(start: Column) -> Column:
+    def selected(window_days: int) -> Column:
+        start = date_literal(window_start(window_days, today))
         return F.when(start.isNull() | (F.col("activity_date") >= start), F.col("counter"))
 
-    rows = by_shard(observed(counters))
-    names = {f"window_{number}": days for number, days in enumerate(dict.fromkeys(windows))}
-    selections = [
-        F.struct(
-            F.lit(days).alias("window_days"),
-            from_date(days).alias("from_date"),
-            F.col(name).alias("gate"),
+    def counts(number: int, window_days: int, width: int) -> Column:
+        counter, limits = selected(window_days), F.col("limits")[number]
+        return F.struct(
+            F.lit(window_days).alias("window_days"),
+            F.lit(width).alias("multiplier"),
+            F.count(counter).alias("rows_selected"),
+            F.count_if(counter > limits["high"]).alias("high_rows"),
+            F.count_if(counter < limits["low"]).alias("low_rows"),
         )
-        for name, days in names.items()
-    ]
-    values = {name: selected(from_date(days)) for name, days in names.items()}
+
+    rows, windows, widths = by_shard(observed(counters)), sorted(set(windows)), sorted(set(widths))
+    values = {f"window_{number}": selected(days) for number, days in enumerate(windows)}
     settings = (
         shard_moments(rows, ACTIVITY, **values)
-        .select(*ACTIVITY, SHARD, F.inline(F.array(*selections)))
-        .withColumn("multiplier", F.explode(F.lit(sorted(set(widths)))))
+        .select(*ACTIVITY, SHARD, F.posexplode(F.array(*values)).alias("window_no", "gate"))
+        .withColumn("width", F.explode(F.lit(widths)))
     )
-    gates = derive_gate(settings, F.col("gate"), width=F.col("multiplier"))
-    counter = selected(F.col("from_date"))
+    # Each counter meets one row that holds the limits of all settings.
+    limits = F.sort_array(F.collect_list(F.struct("window_no", "width", "gate.low", "gate.high")))
+    gates = derive_gate(settings, F.col("gate"), width=F.col("width"))
+    outcomes = [counts(number, *pair) for number, pair in enumerate(product(windows, widths))]
     return (
-        join_gates(rows, gates)
-        .groupBy(*ACTIVITY, "window_days", "multiplier")
-        .agg(
-            F.count(counter).alias("rows_selected"),
-            F.count_if(counter > F.col("gate.high")).alias("high_rows"),
-            F.count_if(counter < F.col("gate.low")).alias("low_rows"),
-        )
+        join_gates(rows, gates.groupBy(*ACTIVITY, SHARD).agg(limits.alias("limits")))
+        .groupBy(*ACTIVITY)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(*ACTIVITY, F.inline("outcomes"))
     )
 
 
