@@ -5,6 +5,7 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from tallywatch.plans import (
     features,
@@ -14,30 +15,42 @@ from tallywatch.plans import (
     ingestion,
     kmeans,
     maintenance,
+    nightly,
     requests,
     streams,
 )
 from tallywatch.session import session_builder
 from tallywatch.sources.versions import publish
 
-JOB_MODULES = (forest, kmeans, requests, gate, incidents, features, ingestion, maintenance, streams)
+JOB_MODULES = (
+    nightly,
+    forest,
+    kmeans,
+    requests,
+    gate,
+    incidents,
+    features,
+    ingestion,
+    maintenance,
+    streams,
+)
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Every job by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("tallywatch", description="Find anomalous days in counters.")
+    parser = argparse.ArgumentParser("tallywatch", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.set_defaults(job=job)
@@ -47,9 +60,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_table = options.pop("job"), options.pop("result")
     result = job(session_builder(f"tallywatch {job.__name__}").getOrCreate(), **options)
     if result_table:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.parsing import first_problem
 from tallywatch.operators.series import near_dates_of
-from tallywatch.operators.sharding import drop_copies, sharded_join
+from tallywatch.operators.sharding import sharded_join
 from tallywatch.schemas import KEY
 
 SAVE, DELETE = "save", "delete"
@@ -29,7 +29,7 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """Each change that cannot be applied, once, with the ``reason``."""
     invalid = changes.withColumn("reason", change_problem()).dropna(subset="reason")
-    return drop_copies(invalid, "change_id")
+    return invalid.dropDuplicates(["change_id"])
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

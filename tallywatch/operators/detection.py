@@ -1,22 +1,16 @@
-"""The entry point: run the detector that a caller names, for one question or for a whole batch."""
+"""The entry point for one question: run the detector that a caller names."""
 
 import re
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch.operators import forest, kmeans
-from tallywatch.operators.encoding import with_calendar, with_vocabulary
 from tallywatch.operators.features import calendar_features
 from tallywatch.operators.forest import ForestParams
 from tallywatch.operators.kmeans import KMeansParams
-from tallywatch.operators.requests import FOREST, KMEANS, OK, from_date, validate_requests
-from tallywatch.operators.series import filter_activity, filter_recent_days, observed
-from tallywatch.operators.sharding import counted_join, sharded_join
-from tallywatch.schemas import ACTIVITY, SERIES
-
-QUESTION = ["model_type", *ACTIVITY, "from_day"]
+from tallywatch.operators.requests import FOREST, KMEANS
+from tallywatch.operators.series import filter_activity, filter_recent_days
 
 
 def detect(
@@ -53,83 +47,3 @@ def detect(
     else:
         days = calendar_features(kmeans.kmeans_anomalies(selected, kmeans_params))
     return days.where("is_anomaly").drop("is_anomaly")
-
-
-def distinct_questions(requests: DataFrame) -> DataFrame:
-    """What the valid requests ask, each question once and under the lowest of its request ids."""
-    valid = validate_requests(requests).where(F.col("status") == OK)
-    return valid.groupBy(*QUESTION).agg(F.min("request_id").alias("request_id"))
-
-
-def answer_questions(
-    questions: DataFrame,
-    counters: DataFrame,
-    forest_params: ForestParams = forest.DEFAULTS,
-    kmeans_params: KMeansParams = kmeans.DEFAULTS,
-) -> DataFrame:
-    """The flagged dates per question and scenario, each from the question's own selection."""
-    scope = ["request_id", "from_day"]
-    asked = counted_join(observed(counters), questions, ACTIVITY, by="scenario")
-    selected = asked.where(F.unix_date("activity_date") >= F.col("from_day"))
-
-    def selection(model_type: str) -> DataFrame:
-        return selected.where(F.col("model_type") == model_type)
-
-    def answers(model_type: str, findings: DataFrame, days_examined: Column) -> DataFrame:
-        return findings.select(
-            *scope,
-            F.lit(model_type).alias("model_type"),
-            *SERIES,
-            F.size("days").alias("rows_selected"),
-            days_examined.cast("bigint").alias("days_examined"),
-            F.col("anomalies.activity_date").alias("anomaly_dates"),
-        )
-
-    by_forest = forest.forest_findings(selection(FOREST), forest_params, scope)
-    by_kmeans = kmeans.kmeans_findings(selection(KMEANS), kmeans_params, scope)
-    return answers(FOREST, by_forest, F.col("span_days")).unionByName(
-        answers(KMEANS, by_kmeans, F.size("days"))
-    )
-
-
-def summarize_answers(answers: DataFrame) -> DataFrame:
-    """Per question, the rows that it selected, the number of flagged days and the latest one."""
-    return answers.groupBy(*QUESTION).agg(
-        F.sum("rows_selected").alias("rows_selected"),
-        F.sum(F.size("anomaly_dates")).alias("anomaly_count"),
-        F.max(F.array_max("anomaly_dates")).alias("latest_anomaly"),
-    )
-
-
-def reply_to_requests(requests: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Each request's status and, if it is valid, its summary; an empty selection gives zeros."""
-    answered = sharded_join(validate_requests(requests), summaries, QUESTION, "request_id", "left")
-    counts = [
-        F.when(F.col("status") == OK, F.zeroifnull(name)).alias(name)
-        for name in ("rows_selected", "anomaly_count")
-    ]
-    return answered.select("request_id", "status", from_date(), *counts, "latest_anomaly")
-
-
-def detector_agreement(
-    counters: DataFrame,
-    forest_params: ForestParams = forest.DEFAULTS,
-    kmeans_params: KMeansParams = kmeans.DEFAULTS,
-) -> DataFrame:
-    """Per series, the dates that each detector flags, and the share of them that both do.
-
-    The second detector works on the series as the first packed them, without another shuffle.
-    """
-    series = with_calendar(forest.forest_findings(counters, forest_params), kmeans_params.fields)
-    fitted = kmeans.fit_series(with_vocabulary(series), kmeans_params)
-    dates = fitted.select(
-        *SERIES,
-        F.size("days").cast("bigint").alias("stored_days"),
-        F.col("anomalies.activity_date").alias("forest_dates"),
-        kmeans.rare_days()["activity_date"].alias("kmeans_dates"),
-    )
-    common = F.array_intersect("forest_dates", "kmeans_dates")
-    either = F.array_union("forest_dates", "kmeans_dates")
-    return dates.withColumns(
-        {"common_dates": common, "agreement": F.try_divide(F.size(common), F.size(either))}
-    )

@@ -19,6 +19,7 @@ from tallywatch.operators.sharding import spread
 from tallywatch.schemas import KEY, SERIES
 
 FIELDS = tuple(CALENDAR_FIELDS)
+_CYCLES = {"day_of_week": 7, "day_of_month": 31, "month_of_year": 12, "quarter_of_year": 4}
 
 
 def with_calendar(packed: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -27,12 +28,9 @@ def with_calendar(packed: DataFrame, fields: Sequence[str] = FIELDS) -> DataFram
     return packed.withColumn("calendar", F.map_from_arrays(F.lit(list(fields)), F.array(*values)))
 
 
-def calendar_series(
-    counters: DataFrame, fields: Sequence[str] = FIELDS, scope: Sequence[str] = ()
-) -> DataFrame:
+def calendar_series(counters: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per series with its stored ``days`` and their ``calendar``."""
-    keys = [*scope, *SERIES]
-    return with_calendar(pack_days(spread(observed(counters), keys), keys), fields)
+    return with_calendar(pack_days(spread(observed(counters), SERIES), SERIES), fields)
 
 
 def with_vocabulary(packed: DataFrame) -> DataFrame:
@@ -44,11 +42,19 @@ def with_vocabulary(packed: DataFrame) -> DataFrame:
     return packed.withColumn("vocabulary", F.expr(vocabulary))
 
 
-def encoded_series(
-    counters: DataFrame, fields: Sequence[str] = FIELDS, scope: Sequence[str] = ()
-) -> DataFrame:
+def encoded_series(counters: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per series with its ``days``, ``calendar`` and ``vocabulary``."""
-    return with_vocabulary(calendar_series(counters, fields, scope))
+    return with_vocabulary(calendar_series(counters, fields))
+
+
+def standard_vocabulary(fields: Sequence[str] = FIELDS) -> Column:
+    """A vocabulary for a series without history: all values of the fields that recur."""
+
+    def levels(field: str) -> Column:
+        values = f"sequence(1, {_CYCLES.get(field, 1)})"
+        return F.expr(f"transform({values}, v -> struct(v AS feature_value, 0L AS frequency))")
+
+    return F.map_from_arrays(F.lit(list(fields)), F.array(*map(levels, fields)))
 
 
 def pooled_vocabulary(days: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -24,21 +24,36 @@ def with_change_ratio(
     series = Window.partitionBy(*keys).orderBy(F.unix_date("activity_date"))
     age = F.datediff("activity_date", F.first("activity_date").over(series))
     preceding = F.sum("counter").over(series.rangeBetween(-lookback_days, -1))
-    trailing_mean = F.zeroifnull(F.try_divide("trailing_sum", "trailing_days"))
+    trailing_mean = _quotient(F.col("trailing_sum"), F.col("trailing_days"))
     return days.withColumns(
         {
             "trailing_days": F.least(age, F.lit(lookback_days)),
             "trailing_sum": F.coalesce(preceding, F.lit(0)),
         }
     ).withColumns(
-        {
-            "trailing_mean": trailing_mean,
-            # Adding 0.0 turns the -0.0 of a zero counter after a negative week into 0.0.
-            "change_ratio": F.zeroifnull(F.try_divide("counter", trailing_mean)) + 0.0,
-        }
+        {"trailing_mean": trailing_mean, "change_ratio": _quotient(F.col("counter"), trailing_mean)}
     )
 
 
+def restarted_ratios(days: Column, lookback_days: int = LOOKBACK_DAYS) -> Column:
+    """The tail of a packed series, with the change ratios that it would have on its own.
+
+    Only its opening days looked back beyond the cut, so only theirs are computed again.
+    """
+    opening = F.slice(days, 1, lookback_days)
+
+    def restarted(day: Column) -> Column:
+        def age_of(other: Column) -> Column:
+            return F.datediff(day["activity_date"], other["activity_date"])
+
+        preceding = F.filter(opening, lambda other: age_of(other).between(1, lookback_days))
+        total = F.aggregate(preceding["counter"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+        trailing_mean = _quotient(total, F.least(age_of(days[0]), F.lit(lookback_days)))
+        return day.withField("change_ratio", _quotient(day["counter"], trailing_mean))
+
+    return F.concat(F.transform(opening, restarted), F.slice(days, lookback_days + 1, F.size(days)))
+
+
 def min_max_scaled(value: Column, low: Column, high: Column) -> Column:
     """The value's place between ``low`` (0) and ``high`` (1); 0 if they are equal."""
     low = low.cast("double")
@@ -67,3 +82,8 @@ def calendar_features(counters: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Add the date's midnight as ``date_epoch``, and its five calendar fields."""
     fields = {name: field("activity_date") for name, field in CALENDAR_FIELDS.items()}
     return counters.withColumns({"date_epoch": epoch_seconds("activity_date", time_zone), **fields})
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    # Adding 0.0 turns the -0.0 of a zero counter after a negative week into 0.0.
+    return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0)) + 0.0

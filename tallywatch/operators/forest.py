@@ -84,16 +84,14 @@ def forest_candidates(
     return days.select("*", *baseline_columns("activity")).drop("gate", "passes_gate")
 
 
-def forest_findings(
-    counters: DataFrame, params: ForestParams = DEFAULTS, scope: Sequence[str] = ()
-) -> DataFrame:
+def forest_findings(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
     """One row per series: its stored ``days``, its ``span_days`` and its ``anomalies`` by date.
 
     A series without a day that passes the gate is not fitted.
     """
-    series = fit_series(gated_series(counters, params, scope), params, only=has_candidate())
+    series = fit_series(gated_series(counters, params), params, only=has_candidate())
     anomalies = F.coalesce(days_where(is_anomaly), F.array())
-    return series.select(*scope, *SERIES, "days", "span_days", anomalies.alias("anomalies"))
+    return series.select(*SERIES, "days", "span_days", anomalies.alias("anomalies"))
 
 
 def forest_scores(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
@@ -116,17 +114,28 @@ def pack_series(counters: DataFrame, params: ForestParams) -> DataFrame:
     return _pack(spread(observed(counters), SERIES), SERIES, params)
 
 
-def gated_series(counters: DataFrame, params: ForestParams, scope: Sequence[str] = ()) -> DataFrame:
-    """The packed series, each with the ``gate`` of its activity.
+def gated_series(
+    counters: DataFrame,
+    params: ForestParams,
+    scope: Sequence[str] = (),
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """The packed series, each with the ``gate`` of its activity. Days keep the ``carried`` columns.
 
     One shuffle by activity and shard serves the features, the packing, the gates and their join.
     """
     pool = [*scope, *ACTIVITY]
     rows = spread(with_shard(observed(counters)), [*pool, SHARD])
-    series = _pack(rows, [*scope, *SERIES, SHARD], params)
+    series = _pack(rows, [*scope, *SERIES, SHARD], params, *carried)
     return join_gates(series, shard_gates(rows, pool, params.gate_width), pool)
 
 
+def with_span(packed: DataFrame) -> DataFrame:
+    """Add ``span_days``, the number of dates from the first of a row's days to its last."""
+    first, last = (F.element_at("days", end)["activity_date"] for end in (1, -1))
+    return packed.withColumn("span_days", days_spanned(first, last))
+
+
 def missing_days() -> Column:
     """The number of days that a packed series lacks."""
     return F.col("span_days") - F.size("days")
@@ -237,10 +246,9 @@ def scored_days(series: DataFrame, *carried: str, **per_day: Column) -> DataFram
     )
 
 
-def _pack(rows: DataFrame, keys: Sequence[str], params: ForestParams) -> DataFrame:
-    packed = pack_days(with_change_ratio(rows, keys, params.lookback_days), keys, "change_ratio")
-    first, last = (F.element_at("days", end)["activity_date"] for end in (1, -1))
-    return packed.withColumn("span_days", days_spanned(first, last))
+def _pack(rows: DataFrame, keys: Sequence[str], params: ForestParams, *carried: str) -> DataFrame:
+    days = with_change_ratio(rows, keys, params.lookback_days)
+    return with_span(pack_days(days, keys, "change_ratio", *carried))
 
 
 def _zip_days(**extra: Column) -> Column:

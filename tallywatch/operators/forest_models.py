@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import zip_named
-from tallywatch.functions.dates import date_literal, days_spanned
+from tallywatch.functions.dates import date_literal
 from tallywatch.kernels import forest as kernel
 from tallywatch.operators.features import min_max_scaled, with_change_ratio
 from tallywatch.operators.forest import (
@@ -30,24 +30,13 @@ FEATURE_LABELS = {"counter": "counter", "change_ratio": "ratio"}
 MODEL_FILE_OPTIONS = {"parquet.block.size": str(8 * 2**20)}
 
 
-def fit_forest_models(
-    counters: DataFrame, params: ForestParams = DEFAULTS, train_until: date | None = None
-) -> DataFrame:
+def fit_forest_models(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
     """One row per series with its complete forest, threshold, feature ranges and last days.
 
-    With ``train_until``, a series is filled first and then cut, so a gap that reaches across
-    that date contributes its earlier days. Cuts are stored in the features' own units.
+    Cuts are stored in the features' own units.
     """
     series = pack_series(counters, params)
     series = series.withColumn("first_date", F.col("days")[0]["activity_date"])
-    if train_until is not None:
-        limit = date_literal(train_until)
-        series = series.where(F.col("first_date") <= limit).withColumns(
-            {
-                "days": F.filter("days", lambda day: day["activity_date"] <= limit),
-                "span_days": F.least("span_days", days_spanned("first_date", limit)),
-            }
-        )
     kept = F.least(F.size("days"), F.lit(params.lookback_days))
     return fit_series(series, params, keep_trees=True).select(
         *SERIES,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.parsing import first_problem
-from tallywatch.operators.sharding import drop_copies
 from tallywatch.schemas import KEY, SERIES
 
 REQUIRED = [*SERIES, "occurred_at", "amount"]
@@ -24,8 +23,10 @@ def incomplete_increments(increments: DataFrame) -> DataFrame:
 def daily_increments(increments: DataFrame) -> DataFrame:
     """Per key, the hits ``added`` by its increments, redeliveries aside. Works on streams too."""
     is_late = F.to_date("received_at") > F.col("activity_date")
+    # Rows with one id are copies. A stream need only remember the ids, and a batch is faster whole.
     return (
-        drop_copies(complete_increments(increments), "increment_id")
+        complete_increments(increments)
+        .dropDuplicates(["increment_id"] if increments.isStreaming else None)
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("increments"),

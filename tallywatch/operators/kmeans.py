@@ -67,12 +67,10 @@ def kmeans_anomalies(counters: DataFrame, params: KMeansParams = DEFAULTS) -> Da
     return days.select(*SERIES, "activity_date", "counter", *rating, *VERDICT_COLUMNS)
 
 
-def kmeans_findings(
-    counters: DataFrame, params: KMeansParams = DEFAULTS, scope: Sequence[str] = ()
-) -> DataFrame:
-    """One row per ``scope`` and series: its stored ``days`` and its ``anomalies`` by date."""
-    fitted = fit_series(encoded_series(counters, params.fields, scope), params)
-    return fitted.select(*scope, *SERIES, "days", rare_days().alias("anomalies"))
+def kmeans_findings(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
+    """One row per series: its stored ``days`` and its ``anomalies`` by date."""
+    fitted = fit_series(encoded_series(counters, params.fields), params)
+    return fitted.select(*SERIES, "days", rare_days().alias("anomalies"))
 
 
 def k_sweep(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
@@ -92,6 +90,7 @@ def k_sweep(counters: DataFrame, params: KMeansParams = DEFAULTS) -> DataFrame:
         sweep,
         [random_seed(SERIES, params.seed)],
         "assignments array<array<int>>, squared_error array<double>, silhouette array<double>",
+        consumes=["days", "vocabulary"],
     )
     best = F.array_position("silhouette", F.array_max("silhouette")) - 1
     fits = F.arrays_zip("assignments", "squared_error", "silhouette")
@@ -120,13 +119,7 @@ def apply_to_points(
     return apply_kernel(packed, call, inputs, returns, ["calendar", *consumes])
 
 
-def fit_series(
-    series: DataFrame,
-    params: KMeansParams,
-    *,
-    keys: Sequence[str] = SERIES,
-    keep_centers: bool = False,
-) -> DataFrame:
+def fit_series(series: DataFrame, params: KMeansParams, *, keep_centers: bool = False) -> DataFrame:
     """Cluster the days of each packed row that has a vocabulary.
 
     Adds each day's cluster as ``labels``, the ``sizes`` of the non-empty clusters and the
@@ -146,7 +139,7 @@ def fit_series(
         residuals = ((points - found.centers[found.labels]) ** 2).sum(axis=1)
         return *summary, list(found.centers), np.bincount(found.labels, residuals)
 
-    fitted = apply_to_points(series, fit, [random_seed(keys, params.seed)], returns)
+    fitted = apply_to_points(series, fit, [random_seed(SERIES, params.seed)], returns)
     threshold = computed_once(size_threshold(F.col("sizes"), params))
     return fitted.withColumn("size_threshold", threshold)
 

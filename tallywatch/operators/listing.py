@@ -10,6 +10,7 @@ from tallywatch.schemas import KEY
 from tallywatch.sources.scratch import materialize
 
 PAGE_SIZE = 20
+DEFAULT_ORDER = ("counter,desc",)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -35,10 +36,17 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataF
 
 
 def page_activities(
-    counters: DataFrame, page_size: int = PAGE_SIZE, order: Sequence[Column | str] | None = None
+    counters: DataFrame, page_size: int = PAGE_SIZE, order: Sequence[str] = DEFAULT_ORDER
 ) -> DataFrame:
-    """Every row with its page and place on it, both from 0, and the totals of the listing."""
-    positioned, total_rows = with_position(counters, _total_order(order, page_size))
+    """Every row with its page and place on it, both from 0, and the totals of the listing.
+
+    Each entry of ``order`` is a column, optionally followed by ``,asc`` or ``,desc``. Nulls count
+    as smallest, and the key breaks ties.
+    """
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    sort_keys = [_sort_key(entry, counters.columns) for entry in order]
+    positioned, total_rows = with_position(counters, [*sort_keys, *KEY])
     position = F.col("position")
     return positioned.select(
         *counters.columns,
@@ -49,19 +57,8 @@ def page_activities(
     )
 
 
-def fetch_page(
-    counters: DataFrame,
-    page_no: int,
-    page_size: int = PAGE_SIZE,
-    order: Sequence[Column | str] | None = None,
-) -> DataFrame:
-    """One page near the top of the listing, found without sorting the whole table."""
-    ordered = counters.orderBy(*_total_order(order, page_size))
-    return ordered.offset(page_no * page_size).limit(page_size)
-
-
-def _total_order(order: Sequence[Column | str] | None, page_size: int) -> list[Column | str]:
-    """The caller's order, by default the largest counters first, with the key to break ties."""
-    if page_size < 1:
-        raise ValueError("page_size must be at least 1")
-    return [*([F.desc_nulls_last("counter")] if order is None else order), *KEY]
+def _sort_key(entry: str, columns: Sequence[str]) -> Column:
+    name, _, direction = entry.partition(",")
+    if name not in columns or direction not in ("", "asc", "desc"):
+        raise ValueError(f"Cannot sort by {entry!r}; name one of {columns}, then ',asc' or ',desc'")
+    return F.desc(name) if direction == "desc" else F.asc(name)

@@ -17,25 +17,22 @@ KMEANS_LINE = (
 LINE_SEPARATOR = "<br>"
 
 
-def forest_lines(findings: DataFrame) -> DataFrame:
-    """Each series of the forest's findings with its ``lines`` in date order."""
+def forest_line(day: Column) -> Column:
+    """The line for one of the forest's anomalies in the row's series."""
+    date_text = day["activity_date"].cast("string")
+    return F.format_string(FOREST_LINE, *SERIES, date_text, day["counter"], day["score"])
 
-    def line(day: Column) -> Column:
-        date_text = day["activity_date"].cast("string")
-        return F.format_string(FOREST_LINE, *SERIES, date_text, day["counter"], day["score"])
 
-    return _lines(findings, line)
+def kmeans_line(day: Column) -> Column:
+    """The line for one of the k-means anomalies in the row's series."""
+    fields = [epoch_seconds, *CALENDAR_FIELDS.values()]
+    calendar = [field(day["activity_date"]) for field in fields]
+    return F.format_string(KMEANS_LINE, day["counter"], *SERIES, *calendar)
 
 
-def kmeans_lines(findings: DataFrame) -> DataFrame:
-    """Each series of the k-means findings with its ``lines`` in date order."""
-
-    def line(day: Column) -> Column:
-        fields = [epoch_seconds, *CALENDAR_FIELDS.values()]
-        calendar = [field(day["activity_date"]) for field in fields]
-        return F.format_string(KMEANS_LINE, day["counter"], *SERIES, *calendar)
-
-    return _lines(findings, line)
+def series_lines(findings: DataFrame, line: Callable[[Column], Column]) -> DataFrame:
+    """Each series of a detector's findings with its ``lines`` in date order."""
+    return findings.select(*SERIES, F.transform("anomalies", line).alias("lines"))
 
 
 def report_bodies(lines: DataFrame) -> DataFrame:
@@ -45,7 +42,3 @@ def report_bodies(lines: DataFrame) -> DataFrame:
         F.size("lines").cast("bigint").alias("anomaly_count"),
         F.array_join("lines", LINE_SEPARATOR).alias("body"),
     )
-
-
-def _lines(findings: DataFrame, line: Callable[[Column], Column]) -> DataFrame:
-    return findings.select(*SERIES, F.transform("anomalies", line).alias("lines"))

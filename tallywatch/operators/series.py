@@ -46,15 +46,13 @@ def filter_recent_days(
     return counters.where(F.col("activity_date") >= date_literal(start)) if start else counters
 
 
-def near_dates_of(rows: DataFrame, margin_days: int = 0) -> Column:
+def near_dates_of(rows: DataFrame) -> Column:
     """A condition for the date range of ``rows``, which is computed now.
 
     Unlike a join it reaches the scan, so a table that lies in date order is mostly skipped.
     """
     first, last = rows.agg(F.min("activity_date"), F.max("activity_date")).first()
-    return F.col("activity_date").between(
-        F.date_sub(date_literal(first), margin_days), F.date_add(date_literal(last), margin_days)
-    )
+    return F.col("activity_date").between(date_literal(first), date_literal(last))
 
 
 def in_date_order(keys: Sequence[str] = SERIES) -> WindowSpec:

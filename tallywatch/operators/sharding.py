@@ -5,10 +5,8 @@ side of a join is repeated only for the shards that a key really occupies, so an
 costs next to nothing, a hot one spreads over the whole cluster, and no broadcast is needed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,25 +44,17 @@ def counted_join(
     return sharded_join(rows, lookup, on, by, how)
 
 
-def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per id, where rows with the same id are copies. Works on streams too.
-
-    On a stream Spark would send every copy to its id's task, so each task first thins its own.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    if not rows.isStreaming:
-        return rows.distinct()
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([id_column])
-
-
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of CPU-heavy work.
 
     The partition count is explicit because adaptive execution merges partitions by their bytes,
     which says little about the cost of fitting models.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(partition_count(rows), *keys)
+
+
+def partition_count(rows: DataFrame) -> int:
+    """How many partitions the session's shuffles start with."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(settings.get("spark.sql.shuffle.partitions")), int(initial or 1))

@@ -3,19 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import computed_once
 from tallywatch.functions.parsing import first_problem, parse_date, parse_integer, parse_scenario
 from tallywatch.operators.sharding import sharded_join
 from tallywatch.schemas import KEY
+from tallywatch.sources.scratch import materialize
 
 
 class RejectedRowError(ValueError):
     """A staged row is invalid or repeats a key, and the load is strict."""
 
 
-def conform_activities(staged: DataFrame) -> DataFrame:
-    """One typed row per valid key. Of several staged rows for a key, the last loaded wins."""
-    valid = _typed(staged).where(F.col("reason").isNull())
+def type_rows(staged: DataFrame) -> DataFrame:
+    """Add the typed values, or the ``reason`` against them. The text is parsed once and stored."""
+    typed = staged.withColumns(
+        {
+            "activity_id": parse_integer(F.trim("activity_text"), "bigint"),
+            "activity_date": parse_date(F.trim("date_text")),
+            "counter": parse_integer(F.trim("counter_text"), "int"),
+        }
+    )
+    reason = first_problem(
+        bad_activity=F.col("activity_id").isNull(),
+        bad_scenario=parse_scenario(F.col("scenario")).isNull(),
+        bad_date=F.col("activity_date").isNull(),
+        bad_counter=F.col("counter").isNull(),
+    )
+    return materialize(typed.withColumn("reason", reason), "typed-staging")
+
+
+def conform_activities(typed: DataFrame) -> DataFrame:
+    """One row per valid key. Of several typed rows for a key, the last loaded wins."""
+    valid = typed.where(F.col("reason").isNull())
     return valid.groupBy(*KEY).agg(
         F.max_by("counter", "staging_id").alias("counter"),
         F.max("staging_id").alias("staging_id"),
@@ -24,9 +42,8 @@ def conform_activities(staged: DataFrame) -> DataFrame:
     )
 
 
-def staging_rejects(staged: DataFrame, conformed: DataFrame) -> DataFrame:
+def staging_rejects(typed: DataFrame, conformed: DataFrame) -> DataFrame:
     """Every staged row that is not in ``conformed``, with the ``reason`` and the row that won."""
-    typed = _typed(staged)
     contested = conformed.where(F.col("source_rows") > 1).select(
         *KEY, F.col("staging_id").alias("kept_staging_id")
     )
@@ -36,7 +53,8 @@ def staging_rejects(staged: DataFrame, conformed: DataFrame) -> DataFrame:
         .withColumn("reason", F.lit("duplicate_key"))
     )
     rejects = superseded.unionByName(typed.dropna(subset="reason"), allowMissingColumns=True)
-    return rejects.select(*staged.columns, "reason", "kept_staging_id")
+    as_staged = typed.drop("activity_id", "activity_date", "counter").columns
+    return rejects.select(*as_staged, "kept_staging_id")
 
 
 def require_no_rejects(rejects: DataFrame) -> None:
@@ -47,19 +65,3 @@ def require_no_rejects(rejects: DataFrame) -> None:
             f"Row {row.staging_id} of {row.file_name} is rejected as {row.reason}: "
             f"key ({row.activity_text!r}, {row.scenario!r}, {row.date_text!r})"
         )
-
-
-def _typed(staged: DataFrame) -> DataFrame:
-    parsed = F.struct(
-        parse_integer(F.trim("activity_text"), "bigint").alias("activity_id"),
-        parse_date(F.trim("date_text")).alias("activity_date"),
-        parse_integer(F.trim("counter_text"), "int").alias("counter"),
-    )
-    typed = staged.withColumn("parsed", computed_once(parsed)).select(*staged.columns, "parsed.*")
-    reason = first_problem(
-        bad_activity=F.col("activity_id").isNull(),
-        bad_scenario=parse_scenario(F.col("scenario")).isNull(),
-        bad_date=F.col("activity_date").isNull(),
-        bad_counter=F.col("counter").isNull(),
-    )
-    return typed.withColumn("reason", reason)

@@ -15,7 +15,7 @@ from tallywatch.operators import (
     shared_forest,
 )
 from tallywatch.operators.forest_models import MODEL_FILE_OPTIONS
-from tallywatch.operators.series import filter_recent_days
+from tallywatch.operators.series import filter_activity, filter_recent_days
 from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS
 from tallywatch.plans.outputs import (
     ALL_DAYS,
@@ -50,11 +50,18 @@ def forest_anomalies_recent(
 
 
 def forest_anomaly_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    activity_id: int | None = None,
+    window_days: int = 0,
+    today: date = TODAY,
 ) -> DataFrame:
     """Render each series' flagged days as text, and publish the lines as ``report``."""
-    findings = forest.forest_findings(read_counters(spark, data_dir))
-    return publish_report(reports.forest_lines(findings), output_folder(spark, output_dir))
+    counters = filter_activity(read_counters(spark, data_dir), activity_id)
+    findings = forest.forest_findings(filter_recent_days(counters, window_days, today))
+    lines = reports.series_lines(findings, reports.forest_line)
+    return publish_report(lines, output_folder(spark, output_dir))
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +100,7 @@ def forest_score_new_days(
     The first run stores them as ``models/<train_until>``, and later runs only read them.
     """
     counters, folder = read_counters(spark, data_dir), output_folder(spark, output_dir)
-    models = forest_models.fit_forest_models(counters, train_until=train_until)
+    models = forest_models.fit_forest_models(counters.where(F.col("activity_date") <= train_until))
     stored = publish_once(models, f"{folder}/models/{train_until}", MODEL_FILE_OPTIONS)
     return forest_models.score_new_days(counters, stored, train_until)
 
@@ -104,13 +111,14 @@ def refresh_forest_anomalies(
     """Merge the pending changes into the tables that ``forest_anomalies`` published.
 
     Only changed series are fitted again. If ``output_dir`` holds no verdicts yet, those on the
-    unchanged counters are stored first.
+    unchanged counters are stored first. Later runs may bring further feeds, late changes included.
     """
     folder = output_folder(spark, output_dir)
-    unchanged = forest.forest_anomalies(read_counters(spark, data_dir))
-    stored = publish_once(unchanged, f"{folder}/{ALL_DAYS}")
-    changes = read_table(spark, data_dir, "activity_changes")
-    return publish_verdicts(forest_refresh.refresh_forest_anomalies(stored, changes), folder)
+    table, changes = f"{folder}/{ALL_DAYS}", read_table(spark, data_dir, "activity_changes")
+    publish_once(forest.forest_anomalies(read_counters(spark, data_dir)), table)
+    days = forest_refresh.refresh_published(table, f"{folder}/applied_changes", changes)
+    publish(days.where("is_anomaly"), f"{folder}/{FLAGGED_DAYS}")
+    return days
 
 
 def forest_backtest(

@@ -9,7 +9,7 @@ from tallywatch.functions.dates import CALENDAR_FIELDS
 from tallywatch.operators import kmeans, kmeans_models, pooled_kmeans, reports, series_shapes
 from tallywatch.operators.features import calendar_features
 from tallywatch.operators.kmeans import VERDICT_COLUMNS, KMeansParams
-from tallywatch.operators.series import filter_recent_days
+from tallywatch.operators.series import filter_activity, filter_recent_days
 from tallywatch.plans.defaults import TODAY, TRAIN_UNTIL, WINDOW_DAYS
 from tallywatch.plans.outputs import output_folder, publish_report, publish_verdicts
 from tallywatch.schemas import KEY
@@ -40,11 +40,18 @@ def kmeans_anomalies_recent(
 
 
 def kmeans_anomaly_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    activity_id: int | None = None,
+    window_days: int = 0,
+    today: date = TODAY,
 ) -> DataFrame:
     """Render each series' flagged days as text, and publish the lines as ``report``."""
-    findings = kmeans.kmeans_findings(read_counters(spark, data_dir))
-    return publish_report(reports.kmeans_lines(findings), output_folder(spark, output_dir))
+    counters = filter_activity(read_counters(spark, data_dir), activity_id)
+    findings = kmeans.kmeans_findings(filter_recent_days(counters, window_days, today))
+    lines = reports.series_lines(findings, reports.kmeans_line)
+    return publish_report(lines, output_folder(spark, output_dir))
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that change and query the counter table in bulk. The source is never modified."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.operators import changes, increments, listing
@@ -55,7 +57,12 @@ def lookup_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_activities(
-    spark: SparkSession, data_dir: str, page_size: int = listing.PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    page_size: int = listing.PAGE_SIZE,
+    order: Sequence[str] = listing.DEFAULT_ORDER,
+    page_no: int | None = None,
 ) -> DataFrame:
-    """List the whole table in pages, largest counters first."""
-    return listing.page_activities(read_counters(spark, data_dir), page_size)
+    """List the whole table or one page of it, in an order such as 'scenario counter,desc'."""
+    pages = listing.page_activities(read_counters(spark, data_dir), page_size, order)
+    return pages if page_no is None else pages.where(pages["page_no"] == page_no)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.operators import detection, requests
+from tallywatch.operators import comparison, detection, questions, requests, responses
 from tallywatch.plans.outputs import output_folder
+from tallywatch.sources.database import Database, read_database
 from tallywatch.sources.tables import read_counters, read_table
-from tallywatch.sources.versions import publish
+from tallywatch.sources.versions import new_version, publish
 
 
 def detect(
@@ -24,6 +25,35 @@ def detect(
     return detection.detect(counters, model_type, activity_id, window_days, today)
 
 
+def respond(
+    spark: SparkSession,
+    source: str,
+    model_type: str,
+    activity_id: int,
+    window_days: str = "0",
+    today: date | None = None,
+) -> DataFrame:
+    """Answer one question with the response code and the text that its caller receives.
+
+    The ``source`` is a folder of tables, or a JDBC address whose login comes from the settings
+    ``spark.tallywatch.jdbc.user`` and ``.password``.
+    """
+    today = today or date.today()
+    request = spark.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(today).cast("timestamp_ntz").alias("requested_at"),
+        F.lit(model_type).cast("string").alias("model_type"),
+        F.lit(activity_id).cast("bigint").alias("activity_id"),
+        F.lit(window_days).cast("string").alias("window_days"),
+    )
+    if source.startswith("jdbc:"):
+        counters = read_database(spark, Database(source), activity_id, today=today)
+    else:
+        counters = read_counters(spark, source)
+    lines = responses.response_lines(responses.route_requests(request), counters)
+    return responses.response_texts(lines).drop("request_id")
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every request, resolve its window and tell how much data it selects."""
     asked = read_table(spark, data_dir, "anomaly_requests")
@@ -44,19 +74,45 @@ def detect_anomalies(
     asked = read_table(spark, data_dir, "anomaly_requests")
     refused = requests.validate_requests(asked).where(F.col("status") != requests.OK)
     publish(refused.drop("from_day"), f"{folder}/refused_requests")
-    questions = detection.distinct_questions(asked)
-    answers = detection.answer_questions(questions, read_counters(spark, data_dir)).select(
+    distinct = questions.distinct_questions(asked)
+    answers = questions.answer_questions(distinct, read_counters(spark, data_dir)).select(
         "request_id",
         "model_type",
         "activity_id",
         requests.from_date(),
         "scenario",
         "days_examined",
-        "anomaly_dates",
+        F.col("anomalies.activity_date").alias("anomaly_dates"),
     )
     return publish(answers, f"{folder}/answers")
 
 
+def request_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give every request its response code and text; requests that ask the same share them.
+
+    The texts are published as JSON files in ``responses``, and ``routes`` tells which response
+    each request got.
+    """
+    folder = output_folder(spark, output_dir)
+    asked = read_table(spark, data_dir, "anomaly_requests")
+    routed = publish(responses.route_requests(asked), f"{folder}/routes")
+    lines = responses.response_lines(routed, read_counters(spark, data_dir))
+    with new_version(spark, f"{folder}/responses") as version:
+        responses.response_texts(lines).write.json(version)
+    return lines
+
+
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both detectors, and show per series which days they both confirm."""
-    return detection.detector_agreement(read_counters(spark, data_dir))
+    return comparison.detector_agreement(read_counters(spark, data_dir))
+
+
+def detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plant a spike or an outage in every series, and publish the share found as ``recall``."""
+    folder = output_folder(spark, output_dir)
+    trials = comparison.detector_recall(read_counters(spark, data_dir))
+    trials = publish(trials, f"{folder}/recall_trials")
+    publish(comparison.recall_shares(trials), f"{folder}/recall")
+    return trials

@@ -80,10 +80,13 @@ def stream_kmeans_update(
     interval: str | None = None,
     train_until: date = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Move each series' centres as later days arrive, and flag those that land in rare clusters."""
-    is_new = F.col("activity_date") > train_until
-    feed = stream_table(spark, data_dir, "daily_activities").where(is_new)
-    history = read_counters(spark, data_dir).where(~is_new)
+    """Move each series' centres as days arrive, and flag those that land in rare clusters.
+
+    The first run fits the models to the days up to ``train_until`` that are stored by then. Every
+    other day counts as an arrival, also one with an earlier date that comes later.
+    """
+    feed = stream_table(spark, data_dir, "daily_activities")
+    history = read_counters(spark, data_dir).where(F.col("activity_date") <= train_until)
     folder = output_folder(spark, output_dir)
     return models.keep_kmeans_models(feed, history, folder, interval).wait()
 
@@ -93,15 +96,26 @@ def stream_detect_requests(
 ) -> DataFrame:
     """Answer detection requests as they arrive, each exactly once."""
     feed = stream_table(spark, data_dir, "anomaly_requests")
-    counters, folder = read_counters(spark, data_dir), output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    counters = changes.counter_copy(read_counters(spark, data_dir), folder)
     return requests.keep_answering(feed, counters, folder, interval).wait().drop("revision")
 
 
 def serve_live_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    requests_table: str = "anomaly_requests",
 ) -> DataFrame:
-    """Answer detection requests from a table that saves and deletes keep changing."""
-    asked = stream_table(spark, data_dir, "anomaly_requests")
+    """Answer detection requests from a table that saves and deletes keep changing.
+
+    The order of arrival decides, as it does for a database: an answer reflects every change that
+    had been applied when its request was picked up, and no later one. ``requested_at`` only fixes
+    the request's window, and ``changed_at`` only ranks the changes of one key. A run without an
+    ``interval`` applies all waiting changes before it picks up the waiting requests.
+    """
+    asked = stream_table(spark, data_dir, requests_table)
     feed = stream_table(spark, data_dir, "activity_changes")
     counters, folder = read_counters(spark, data_dir), output_folder(spark, output_dir)
     return requests.serve_live(asked, feed, counters, folder, interval).wait()

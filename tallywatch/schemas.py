@@ -12,13 +12,15 @@ KEY = [*SERIES, "activity_date"]
 SERIES_SCHEMA = "activity_id bigint, scenario string"
 KEY_SCHEMA = f"{SERIES_SCHEMA}, activity_date date"
 COUNTER_SCHEMA = f"{KEY_SCHEMA}, counter int"
+REQUEST_SCHEMA = (
+    "request_id bigint, requested_at timestamp_ntz, model_type string, activity_id bigint, "
+    "window_days string"
+)
 
 TABLE_SCHEMAS = {
     "daily_activities": COUNTER_SCHEMA,
-    "anomaly_requests": (
-        "request_id bigint, requested_at timestamp_ntz, model_type string, activity_id bigint, "
-        "window_days string"
-    ),
+    "anomaly_requests": REQUEST_SCHEMA,
+    "live_requests": REQUEST_SCHEMA,
     "activity_staging": (
         "staging_id bigint, file_name string, activity_text string, scenario string, "
         "date_text string, counter_text string"

@@ -16,6 +16,8 @@ COLUMN_NAMES = {
     "Counter": "counter",
 }
 COLUMN_TYPES = "Activity_ID bigint, Scenario string, Date date, Counter int"
+# Spark hides the values of settings with "password" in their name from its logs.
+LOGIN_SETTINGS = {name: f"spark.tallywatch.jdbc.{name}" for name in ("user", "password")}
 ROWS_PER_FETCH = 10_000
 # Without a window, the reads are balanced for a table that reaches this far back.
 TYPICAL_HISTORY_DAYS = 1_000
@@ -29,7 +31,7 @@ class Database:
         url: The JDBC address.
         table: The counter table.
         connections: The most connections to use at once.
-        options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
+        options: Further options of Spark's JDBC source, which override the ``LOGIN_SETTINGS``.
     """
 
     url: str
@@ -52,6 +54,7 @@ def read_database(
     """
     today = today or date.today()
     lower, upper = sorted([window_start(window_days or TYPICAL_HISTORY_DAYS, today), today])
+    login = {name: spark.conf.get(setting, None) for name, setting in LOGIN_SETTINGS.items()}
     options = {
         "url": database.url,
         "dbtable": database.table,
@@ -61,6 +64,7 @@ def read_database(
         "lowerBound": lower.isoformat(),
         "upperBound": upper.isoformat(),
         "numPartitions": database.connections,
+        **{name: value for name, value in login.items() if value is not None},
         **database.options,
     }
     stored = spark.read.format("jdbc").options(**options).load()

@@ -4,13 +4,16 @@ Spark's state holds the winning change of every key, deletes included, so that a
 arrives later cannot bring a key back.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions import moments
-from tallywatch.operators.changes import invalid_changes, latest_changes, stored_rows
+from tallywatch.operators.changes import invalid_changes, latest_changes
 from tallywatch.operators.gate import activity_gates, baseline_columns, derive_gate
-from tallywatch.schemas import ACTIVITY, COUNTER_SCHEMA, KEY
+from tallywatch.schemas import ACTIVITY, COUNTER_SCHEMA, KEY, SERIES
+from tallywatch.sources.buckets import Bucketing
 from tallywatch.streaming.live_table import LiveTable
 from tallywatch.streaming.runner import LiveJob, append_to_files, maintain
 
@@ -22,9 +25,13 @@ BASELINES_SCHEMA = (
 )
 
 
-def counter_copy(counters: DataFrame, folder: str) -> LiveTable:
-    """The live copy of the counter table in ``folder``, made from ``counters`` on first use."""
-    table = LiveTable(counters.sparkSession, f"{folder}/counters", COPY_SCHEMA, KEY)
+def counter_copy(counters: DataFrame, folder: str, by: Sequence[str] = ACTIVITY) -> LiveTable:
+    """The live copy of the counter table in ``folder``, made from ``counters`` on first use.
+
+    It is laid out for lookups ``by`` some columns, which must be the same on every use.
+    """
+    spark = counters.sparkSession
+    table = LiveTable(spark, f"{folder}/counters", COPY_SCHEMA, KEY, bucketing=Bucketing(by))
     table.seed(counters.withColumn("last_change_id", F.lit(None)))
     return table
 
@@ -50,24 +57,27 @@ def keep_counters(
 def keep_activity_stats(
     changes: DataFrame, counters: DataFrame, folder: str, interval: str | None = None
 ) -> LiveJob:
-    """Keep each activity's baseline current without reading its other counters again.
+    """Keep each activity's baseline current without adding up its other counters again.
 
-    A batch takes the replaced values out of the exact moments and puts the new ones in.
+    A batch looks the replaced values up in the buckets of their series, takes them out of the
+    exact moments and puts the new ones in.
     """
-    copy = counter_copy(counters, folder)
-    table = LiveTable(changes.sparkSession, f"{folder}/baselines", BASELINES_SCHEMA, ACTIVITY)
+    spark, copy = changes.sparkSession, counter_copy(counters, folder, by=SERIES)
+    path, by_activity = f"{folder}/baselines", Bucketing(ACTIVITY, rows_per_page=128)
+    table = LiveTable(spark, path, BASELINES_SCHEMA, ACTIVITY, bucketing=by_activity)
     table.seed(_as_baselines(activity_gates(copy.read(before=0))))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new = copy.update(batch, batch_id, removed=F.col("counter").isNull())
-        old = stored_rows(copy.read(before=batch_id), new)
+        old = copy.read(before=batch_id, near=new).join(new, KEY, "left_semi")
         signed = new.withColumn("copies", F.lit(1)).unionByName(
             old.withColumn("copies", F.lit(-1)), allowMissingColumns=True
         )
         shifts = signed.groupBy(*ACTIVITY).agg(
             moments.of(F.col("counter"), F.col("copies")).alias("moments")
         )
-        previous = table.read(before=batch_id).select(*ACTIVITY, F.col("moments").alias("previous"))
+        baselines = table.read(before=batch_id, near=new)
+        previous = baselines.select(*ACTIVITY, F.col("moments").alias("previous"))
         current = moments.combined(F.col("previous"), F.col("moments"))
         gates = derive_gate(shifts.join(previous, ACTIVITY, "left"), current)
         table.update(_as_baselines(gates), batch_id, removed=F.col("stored_rows") == 0)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.features import LOOKBACK_DAYS, with_change_ratio
-from tallywatch.operators.series import near_dates_of, observed
+from tallywatch.operators.series import observed
 from tallywatch.schemas import COUNTER_SCHEMA, KEY, SERIES
+from tallywatch.sources.buckets import Bucketing
 from tallywatch.streaming.live_table import LiveTable
 from tallywatch.streaming.runner import LiveJob, maintain
 
@@ -23,7 +24,8 @@ def keep_change_ratios(
     A batch revises just what it can affect: the week after its own days, and a series' opening
     week, whose means are taken over more days once the series turns out to begin earlier.
     """
-    table = LiveTable(counters.sparkSession, f"{folder}/change_ratios", RATIOS_SCHEMA, KEY)
+    spark, path = counters.sparkSession, f"{folder}/change_ratios"
+    table = LiveTable(spark, path, RATIOS_SCHEMA, KEY, bucketing=Bucketing(SERIES))
     day, earliest = F.col("activity_date"), F.col("earliest")
     is_opening = F.col("trailing_days") < lookback_days
     is_near = day.between(F.date_sub(earliest, lookback_days), F.date_add("latest", lookback_days))
@@ -33,8 +35,7 @@ def keep_change_ratios(
             F.min(day).alias("earliest"), F.max(day).alias("latest")
         )
         context = (
-            table.read(before=batch_id)
-            .where(near_dates_of(arrived, lookback_days) | is_opening)
+            table.read(before=batch_id, near=arrived)
             .join(reach, SERIES)
             .where(is_near | is_opening)
             .select(*KEY, "counter", (day >= earliest).alias("is_affected"))

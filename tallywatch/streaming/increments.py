@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.changes import stored_rows
 from tallywatch.operators.gate import GATE_WIDTH, activity_gates, baseline_columns, direction
 from tallywatch.operators.increments import complete_increments, daily_increments
 from tallywatch.operators.series import in_date_order
 from tallywatch.operators.sharding import sharded_join
 from tallywatch.schemas import ACTIVITY, KEY, KEY_SCHEMA, SERIES, SERIES_SCHEMA
-from tallywatch.sources.versions import publish_once
-from tallywatch.streaming.live_table import LiveTable
+from tallywatch.sources.buckets import Bucketing
+from tallywatch.streaming.changes import counter_copy
+from tallywatch.streaming.live_table import LiveTable, seeded_table
 from tallywatch.streaming.runner import LiveJob, cached, maintain
 
 COUNTERS_SCHEMA = f"{KEY_SCHEMA}, counter bigint, increments bigint, late_increments bigint"
@@ -41,16 +41,17 @@ def keep_gate_alerts(
 ) -> LiveJob:
     """Keep an alert open for as long as a day's running total lies outside its activity's gate.
 
-    The gates come from the stored counters when the job first starts, and stay fixed.
+    The stored counters and their gates are taken when the job first starts, and stay fixed.
     """
-    gates = publish_once(activity_gates(counters, width), f"{folder}/gates")
+    stored, by_activity = counter_copy(counters, folder, by=SERIES), Bucketing(ACTIVITY, 128)
+    gates = seeded_table(activity_gates(stored.read(), width), f"{folder}/gates", by_activity)
     table = LiveTable(increments.sparkSession, f"{folder}/alerts", ALERTS_SCHEMA, KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as totals:
             days = (
-                sharded_join(totals, gates, ACTIVITY, by="scenario")
-                .join(stored_rows(counters, totals), KEY, "left")
+                sharded_join(totals, gates.read(near=totals), ACTIVITY, by="scenario")
+                .join(stored.read(near=totals), KEY, "left")
                 .withColumn("counter", F.col("added") + F.zeroifnull("counter"))
                 .withColumn("direction", direction(F.col("counter")))
                 .select("*", *baseline_columns("activity"))
@@ -74,14 +75,14 @@ def keep_silences(
     if longer_than < timedelta(days=1):
         raise ValueError("Silences shorter than a day cannot be told from daily extremes")
     spark = increments.sparkSession
-    heard = LiveTable(spark, f"{folder}/heard", HEARD_SCHEMA, KEY)
+    heard = LiveTable(spark, f"{folder}/heard", HEARD_SCHEMA, KEY, bucketing=Bucketing(SERIES))
     table = LiveTable(spark, f"{folder}/silences", SILENCES_SCHEMA, SERIES)
     pause = F.col("resumed_at") - F.col("silent_from")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         touched = heard.update(batch, batch_id)
         neighbours = (
-            heard.read()
+            heard.read(near=touched)
             .join(touched, SERIES, "left_semi")
             .withColumnRenamed("first_at", "resumed_at")
             .withColumn("silent_from", F.lag("last_at").over(in_date_order()))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.sources.buckets import BUCKET, Bucketing
 from tallywatch.sources.tables import write_parquet
 from tallywatch.sources.versions import (
     committed_versions,
@@ -33,13 +34,17 @@ REWRITE_SHARE = 0.1
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table at ``path`` with the columns of ``schema``. Rows with one ``key`` change together."""
+    """A table at ``path`` with the columns of ``schema``. Rows with one ``key`` change together.
+
+    A table that batches look things up in has a ``bucketing`` by a part of its key.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
     max_deltas: int = 20
+    bucketing: Bucketing | None = None
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless an earlier run already has."""
@@ -54,21 +59,25 @@ class LiveTable:
         written = self._write(rows, DELTA, batch_id, removed)
         full, deltas = self._layers()
         if len(deltas) >= self.max_deltas:
-            merged = self._write(self._newest(deltas), MERGED, batch_id, F.col(REMOVED))
+            changed = self._newest([self._scan(delta) for delta in deltas])
+            merged = self._write(changed, MERGED, batch_id, F.col(REMOVED))
             if merged.count() > REWRITE_SHARE * self._scan(*full).count():
                 self._write(self.read(), FULL, batch_id)
         return written
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those that the batch ``before`` found."""
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the batch ``before`` found.
+
+        With ``near``, only the buckets of those rows are read. They can hold other keys as well.
+        """
         full, deltas = self._layers(before)
-        if not deltas:
-            return self._scan(*full).drop(REMOVED)
-        changed = self._newest(deltas)
-        rows = changed.where(~F.col(REMOVED))
-        if full:
-            rows = rows.unionByName(self._scan(*full).join(changed, list(self.key), "left_anti"))
-        return rows.drop(REMOVED)
+        wanted = self.bucketing.near(near) if near is not None and full + deltas else F.lit(True)
+        rows = self._scan(*full).where(wanted)
+        if deltas:
+            changed = self._newest([self._scan(delta).where(wanted) for delta in deltas])
+            untouched = rows.join(changed, list(self.key), "left_anti")
+            rows = changed.where(~F.col(REMOVED)).unionByName(untouched)
+        return rows.drop(REMOVED, BUCKET)
 
     def batches_applied(self) -> int:
         """How many batches the table reflects. Passed to ``read``, it pins this state."""
@@ -90,11 +99,11 @@ class LiveTable:
             before, is_covered = int(batch_id), kind == MERGED
         return [], deltas
 
-    def _newest(self, deltas: list[str]) -> DataFrame:
+    def _newest(self, deltas: list[DataFrame]) -> DataFrame:
         """For each key, the rows of the newest delta that has it."""
         if len(deltas) == 1:
-            return self._scan(*deltas)
-        parts = (self._scan(delta).withColumn("age", F.lit(n)) for n, delta in enumerate(deltas))
+            return deltas[0]
+        parts = (delta.withColumn("age", F.lit(age)) for age, delta in enumerate(deltas))
         newest = F.min("age").over(Window.partitionBy(*self.key))
         stacked = reduce(DataFrame.unionByName, parts).withColumn("newest", newest)
         return stacked.where("age = newest").drop("age", "newest")
@@ -102,9 +111,11 @@ class LiveTable:
     def _write(
         self, rows: DataFrame, kind: str, batch_id: int, removed: Column | bool = False
     ) -> DataFrame:
-        conformed = rows.withColumn(REMOVED, F.lit(removed)).to(self._file_schema())
+        rows, options = rows.withColumn(REMOVED, F.lit(removed)).to(self._file_schema()), None
+        if self.bucketing:
+            rows, options = self.bucketing.arrange(rows), self.bucketing.file_options()
         with new_version(self.spark, self.path, f"{kind}_{batch_id}") as folder:
-            return write_parquet(conformed, folder)
+            return write_parquet(rows, folder, options).drop(BUCKET)
 
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
@@ -113,4 +124,13 @@ class LiveTable:
         return self.spark.read.schema(self._file_schema()).parquet(*folders)
 
     def _file_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, {REMOVED} boolean")
+        bucket = f", {BUCKET} int" if self.bucketing else ""
+        return StructType.fromDDL(f"{self.schema}, {REMOVED} boolean{bucket}")
+
+
+def seeded_table(rows: DataFrame, path: str, bucketing: Bucketing) -> LiveTable:
+    """The table at ``path``, keyed by what it is looked up by and made of ``rows`` on first use."""
+    schema = rows.schema.toNullable().toDDL()
+    table = LiveTable(rows.sparkSession, path, schema, bucketing.by, bucketing=bucketing)
+    table.seed(rows)
+    return table

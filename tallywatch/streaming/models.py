@@ -1,28 +1,31 @@
 """Apply models that were trained on history to days as they arrive."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import percentile_rank, zip_named
+from tallywatch.functions.arrays import computed_once, zip_named
 from tallywatch.operators import forest, kmeans
-from tallywatch.operators.encoding import calendar_series
+from tallywatch.operators.encoding import encoded_series, standard_vocabulary, with_calendar
 from tallywatch.operators.features import with_change_ratio
 from tallywatch.operators.forest import ForestParams
 from tallywatch.operators.forest_models import (
     MIN_TRAIN_DAYS,
-    MODEL_FILE_OPTIONS,
     fit_forest_models,
     last_training_days,
     score_days,
 )
 from tallywatch.operators.increments import daily_increments
 from tallywatch.operators.kmeans import KMeansParams
-from tallywatch.operators.kmeans_models import fit_kmeans_models
+from tallywatch.operators.packing import pack_days
+from tallywatch.operators.series import observed
+from tallywatch.operators.sharding import spread
 from tallywatch.schemas import COUNTER_SCHEMA, KEY, KEY_SCHEMA, SERIES
-from tallywatch.sources.versions import publish_once
-from tallywatch.streaming.live_table import LiveTable
-from tallywatch.streaming.runner import LiveJob, cached, maintain
+from tallywatch.sources.buckets import Bucketing
+from tallywatch.streaming.live_table import LiveTable, seeded_table
+from tallywatch.streaming.runner import LiveJob, append_to_files, cached, maintain
 
 TOTALS_SCHEMA = f"{KEY_SCHEMA}, counter bigint"
 SCORES_SCHEMA = (
@@ -33,6 +36,8 @@ ARRIVALS_SCHEMA = (
     f"{COUNTER_SCHEMA}, cluster_id int, distance double, cluster_size bigint, "
     "size_threshold bigint, is_anomaly boolean"
 )
+# A model takes tens of kilobytes, so a lookup should bring few others with it.
+MODEL_BUCKETING = Bucketing(SERIES, rows_per_page=16)
 
 
 def keep_forest_scores(
@@ -49,20 +54,21 @@ def keep_forest_scores(
     """
     spark = increments.sparkSession
     fitted = fit_forest_models(counters, params).where(F.col("train_days") >= MIN_TRAIN_DAYS)
-    models = publish_once(fitted, f"{folder}/models", MODEL_FILE_OPTIONS)
-    totals = LiveTable(spark, f"{folder}/totals", TOTALS_SCHEMA, KEY)
+    forests = seeded_table(fitted, f"{folder}/models", MODEL_BUCKETING)
+    totals = LiveTable(spark, f"{folder}/totals", TOTALS_SCHEMA, KEY, bucketing=Bucketing(SERIES))
     table = LiveTable(spark, f"{folder}/scores", SCORES_SCHEMA, KEY)
     day = F.col("activity_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changed = totals.update(batch.withColumnRenamed("added", "counter"), batch_id)
+        models = forests.read(near=changed)
         touched = (
             changed.groupBy(*SERIES)
             .agg(F.min(day).alias("earliest"))
             .join(models.select(*SERIES, "last_days"), SERIES)
         )
         streamed = (
-            totals.read()
+            totals.read(near=changed)
             .join(touched, SERIES)
             .where(day > F.element_at("last_days", -1)["activity_date"])
             .where(day >= F.date_sub("earliest", params.lookback_days))
@@ -79,15 +85,18 @@ def keep_forest_scores(
 def kmeans_model_table(
     history: DataFrame, folder: str, params: KMeansParams = kmeans.DEFAULTS
 ) -> LiveTable:
-    """The live k-means models in ``folder``, fitted to ``history`` on first use."""
-    models = fit_kmeans_models(history, params).select(*SERIES, "vocabulary", "centers", "sizes")
-    table = LiveTable(history.sparkSession, f"{folder}/models", models.schema.toDDL(), SERIES)
-    table.seed(models)
-    return table
+    """The live k-means models in ``folder``, fitted to ``history`` on first use.
+
+    Each model lists the ``dates`` that it has taken in.
+    """
+    fitted = kmeans.fit_series(encoded_series(history, params.fields), params, keep_centers=True)
+    dates = F.col("days.activity_date").alias("dates")
+    models = fitted.select(*SERIES, dates, "vocabulary", "centers", "sizes")
+    return seeded_table(models, f"{folder}/models", MODEL_BUCKETING)
 
 
 def keep_kmeans_models(
-    new_days: DataFrame,
+    days: DataFrame,
     history: DataFrame,
     folder: str,
     interval: str | None = None,
@@ -95,29 +104,54 @@ def keep_kmeans_models(
 ) -> LiveJob:
     """Let each arriving day join its nearest cluster and move that centre (MacQueen, 1967).
 
+    Every day that a model has not taken in yet is absorbed once, however late it comes. While a
+    model has fewer clusters than it may, as for a new series, a day opens one and is not judged.
+    Days without a counter go to ``quarantine``.
+
     The job's table gives each day's cluster with the size and threshold it met on arrival. Days
-    are taken in date order, so batch boundaries matter only for days that come out of order. The
-    vocabularies stay fixed, and the days of a series without history get nulls.
+    are taken in date order, so batch boundaries matter only for days that come out of order.
     """
     models = kmeans_model_table(history, folder, params)
-    table = LiveTable(new_days.sparkSession, f"{folder}/arrivals", ARRIVALS_SCHEMA, KEY)
+    table = LiveTable(days.sparkSession, f"{folder}/arrivals", ARRIVALS_SCHEMA, KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        needed = models.read(before=batch_id).join(batch, SERIES, "left_semi")
-        modelled = calendar_series(batch).join(needed, SERIES, "left")
-        with cached(_absorb_days(modelled, params)) as absorbed:
+        series = _unseen_days(batch, models.read(before=batch_id, near=batch), params)
+        with cached(_absorb_days(series, params)) as absorbed:
             table.update(_arrivals(absorbed), batch_id)
-            models.update(absorbed.dropna(subset="centers"), batch_id)
-
-    return maintain(table, new_days, interval, apply_batch)
+            models.update(absorbed, batch_id)
+
+    job = maintain(table, observed(days), interval, apply_batch)
+    quarantine = append_to_files(days.where("counter IS NULL"), f"{folder}/quarantine", interval)
+    return LiveJob(table, [*job.queries, quarantine])
+
+
+def _unseen_days(batch: DataFrame, models: DataFrame, params: KMeansParams) -> DataFrame:
+    """Each series with its model, which may be blank, and the ``days`` that are new to that."""
+    blank = {name: F.coalesce(name, F.array()) for name in ("dates", "centers", "sizes")}
+    vocabulary = F.coalesce("vocabulary", standard_vocabulary(params.fields))
+    unseen = F.filter("days", lambda day: F.array_contains("new_dates", day["activity_date"]))
+    series = (
+        pack_days(spread(batch, SERIES), SERIES)
+        .join(models, SERIES, "left")
+        .withColumns({**blank, "vocabulary": vocabulary})
+        .withColumn("new_dates", computed_once(F.array_except("days.activity_date", "dates")))
+        .where(F.size("new_dates") > 0)
+        .withColumns({"days": unseen, "dates": F.concat("dates", "new_dates")})
+    )
+    return with_calendar(series.drop("new_dates"), params.fields)
 
 
 def _absorb_days(series: DataFrame, params: KMeansParams) -> DataFrame:
     """Replace each row's centres and sizes, and add what every day met, as arrays."""
-
-    def absorb(points, centers, sizes, rare_rank):
-        centers, sizes, met = np.array(centers), sizes.copy(), []
-        for point in points:
+    max_clusters, rare_percentile = params.max_clusters, params.rare_percentile
+
+    def absorb(points, centers, sizes):
+        opening, joining = np.split(points, [max(max_clusters - len(sizes), 0)])
+        met = [(len(sizes) + number, 0.0, 0, None) for number in range(len(opening))]
+        centers = np.array([*centers, *opening])
+        sizes = np.append(sizes, np.ones(len(opening), np.int64))
+        rare_rank = math.ceil(len(sizes) * rare_percentile / 100)
+        for point in joining:
             offsets = point - centers
             squared = np.einsum("ij,ij->i", offsets, offsets)
             cluster = squared.argmin()
@@ -127,11 +161,10 @@ def _absorb_days(series: DataFrame, params: KMeansParams) -> DataFrame:
             centers[cluster] += offsets[cluster] / sizes[cluster]
         return list(centers), sizes, *zip(*met)
 
-    rare_rank = percentile_rank(F.col("sizes"), params.rare_percentile)
     return kmeans.apply_to_points(
         series,
         absorb,
-        [F.col("centers"), F.col("sizes"), rare_rank],
+        [F.col("centers"), F.col("sizes")],
         "centers array<array<double>>, sizes array<bigint>, cluster_id array<int>, "
         "distance array<double>, cluster_size array<bigint>, size_threshold array<bigint>",
         consumes=["centers", "sizes"],

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators import detection
-from tallywatch.operators.detection import QUESTION
+from tallywatch.operators import questions
+from tallywatch.operators.questions import QUESTION
+from tallywatch.schemas import ACTIVITY
+from tallywatch.sources.buckets import Bucketing
 from tallywatch.streaming.changes import counter_copy, keep_counters
 from tallywatch.streaming.live_table import LiveTable
-from tallywatch.streaming.runner import LiveJob, maintain
+from tallywatch.streaming.runner import LiveJob, cached, maintain
 
 FINDINGS_SCHEMA = "rows_selected bigint, anomaly_count bigint, latest_anomaly date, revision bigint"
 ANSWERS_SCHEMA = f"request_id bigint, status string, from_date date, {FINDINGS_SCHEMA}"
@@ -15,26 +17,28 @@ SUMMARIES_SCHEMA = f"model_type string, activity_id bigint, from_day int, {FINDI
 
 
 def keep_answering(
-    requests: DataFrame, counters: DataFrame | LiveTable, folder: str, interval: str | None = None
+    requests: DataFrame, counters: LiveTable, folder: str, interval: str | None = None
 ) -> LiveJob:
-    """Add a row per request to the answers, from fixed counters or a live table as it stands.
+    """Add a row per request to the answers, from a ``counter_copy`` as it then stands.
 
     An answer's ``revision`` counts the batches of changes that it reflects. Callers often repeat a
-    question, and its models are fitted again only for a new revision.
+    question, and its models are fitted again only for a new revision. A batch reads the counters
+    of just the activities that its new questions name.
     """
-    spark = requests.sparkSession
-    summaries = LiveTable(spark, f"{folder}/summaries", SUMMARIES_SCHEMA, QUESTION)
+    spark, path = requests.sparkSession, f"{folder}/summaries"
+    summaries = LiveTable(spark, path, SUMMARIES_SCHEMA, QUESTION, bucketing=Bucketing(ACTIVITY))
     table = LiveTable(spark, f"{folder}/answers", ANSWERS_SCHEMA, ["request_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        revision, rows = _pin(counters)
-        is_current = F.col("revision") == revision
-        known = summaries.read(before=batch_id).where(is_current)
-        unanswered = detection.distinct_questions(batch).join(known, QUESTION, "left_anti")
-        found = detection.summarize_answers(detection.answer_questions(unanswered, rows))
-        summaries.update(found.withColumn("revision", F.lit(revision)), batch_id)
-        replies = detection.reply_to_requests(batch, summaries.read().where(is_current))
-        table.update(replies.withColumn("revision", F.lit(revision)), batch_id)
+        revision = counters.batches_applied()
+        with cached(batch) as asked:
+            known = summaries.read(before=batch_id, near=asked).where(F.col("revision") == revision)
+            new = questions.distinct_questions(asked).join(known, QUESTION, "left_anti")
+            answers = questions.answer_questions(new, counters.read(before=revision, near=new))
+            found = questions.summarize_answers(answers).withColumn("revision", F.lit(revision))
+            found = summaries.update(found, batch_id).select(*known.columns)
+            replies = questions.reply_to_requests(asked, known.union(found))
+            table.update(replies.withColumn("revision", F.lit(revision)), batch_id)
 
     return maintain(table, requests, interval, apply_batch)
 
@@ -48,19 +52,13 @@ def serve_live(
 ) -> LiveJob:
     """Answer requests from a copy of the counters that a stream of changes keeps current.
 
-    An answer sees whole batches of changes only, and is never revised. A run without an
-    ``interval`` first applies the changes that have arrived, and then turns to the requests.
+    An answer sees whole batches of changes only, and is never revised, not even if its request is
+    delivered again. A run without an ``interval`` first applies the changes that have arrived, and
+    then turns to the requests.
     """
     following = keep_counters(changes, counters, folder, interval)
     if interval is None:
         following.wait()
-    answering = keep_answering(requests, counter_copy(counters, folder), folder, interval)
+    first_deliveries = requests.dropDuplicates(["request_id"])
+    answering = keep_answering(first_deliveries, counter_copy(counters, folder), folder, interval)
     return LiveJob(answering.table, [*following.queries, *answering.queries])
-
-
-def _pin(counters: DataFrame | LiveTable) -> tuple[int, DataFrame]:
-    """A number that changes whenever the counters do, and the counters that belong to it."""
-    if isinstance(counters, DataFrame):
-        return 0, counters
-    revision = counters.batches_applied()
-    return revision, counters.read(before=revision)

@@ -1,25 +1,29 @@
 """The entry point: single questions, batches and streams of requests."""
 
+import json
 from datetime import date
-from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tallywatch.operators.changes import apply_changes
-from tallywatch.operators.detection import (
+from tallywatch.operators.detection import detect
+from tallywatch.operators.questions import (
     answer_questions,
-    detect,
     distinct_questions,
     reply_to_requests,
     summarize_answers,
 )
-from tallywatch.operators.sharding import counted_join
+from tallywatch.operators.responses import UNKNOWN_MODEL_LINE, response_texts
 from tallywatch.plans import requests as jobs
 from tallywatch.plans import streams
+from tallywatch.plans.forest import forest_anomaly_report
+from tallywatch.plans.kmeans import kmeans_anomaly_report
 from tallywatch.plans.requests_sql import REQUEST_OUTCOMES_SQL
 from tallywatch.sources.tables import read_counters, read_table
+from tallywatch.sources.versions import current_version, read_published
 from tests.support import brute_force
-from tests.support.building import counter_frame, day, series
+from tests.support.building import counter_frame, day, series, write_tables
 from tests.support.comparing import assert_same_rows, by_series, grouped, records, run_sql
 from tests.support.running import in_background
 
@@ -105,11 +109,58 @@ def test_batch_answers_equal_direct_calls(spark, data_dir, answers, forest_days,
             assert row["anomaly_dates"] == flagged_dates(days)
 
 
-def test_too_many_questions_to_broadcast_get_the_same_answers(spark, hostile_dir, monkeypatch):
-    expected = jobs.detect_anomalies(spark, hostile_dir)
-    never_broadcast = partial(counted_join, max_broadcast_rows=0)
-    monkeypatch.setattr("tallywatch.operators.detection.counted_join", never_broadcast)
-    assert_same_rows(jobs.detect_anomalies(spark, hostile_dir), expected)
+def test_too_many_questions_to_broadcast_get_the_same_answers(spark, hostile_dir):
+    asked = distinct_questions(read_table(spark, hostile_dir, "anomaly_requests"))
+    counters = read_counters(spark, hostile_dir)
+    shuffled = answer_questions(asked, counters, max_broadcast_rows=0)
+    assert_same_rows(shuffled, answer_questions(asked, counters))
+
+
+def test_every_request_gets_one_response(spark, data_dir, requests, answers, tmp_path):
+    lines = jobs.request_responses(spark, data_dir, str(tmp_path))
+    responses = grouped(lines.orderBy("line_no"), "request_id")
+    expected, first_ids, routes = {}, {}, {}
+    for request in sorted(requests, key=lambda request: request["request_id"]):
+        own, question = request["request_id"], tuple(request[name] for name in QUESTION)
+        routes[own] = first_ids.setdefault(question, own) if request["status"] == "ok" else own
+        expected[routes[own],] = request["status"], answers.get(question, [])
+    assert responses.keys() == expected.keys()
+    assert dict(row[:2] for row in read_published(spark, f"{tmp_path}/routes").collect()) == routes
+
+    for (response_id,), rows in responses.items():
+        status, answer = expected[response_id,]
+        assert [row["line_no"] for row in rows] == list(range(1, len(rows) + 1))
+        assert {(row["request_count"], row["response_code"]) for row in rows} == {
+            (list(routes.values()).count(response_id), 400 if status == "bad_request" else 200)
+        }
+        scenarios = sorted(found["scenario"] for found in answer for _ in found["anomaly_dates"])
+        if status == "ok" and scenarios:
+            pairs = zip(scenarios, rows, strict=True)
+            assert all(f"scenario={scenario}, date=" in row["line"] for scenario, row in pairs)
+        else:
+            message = UNKNOWN_MODEL_LINE if status == "unknown_model" else ""
+            assert [row["line"] for row in rows] == [message]
+
+    texts = {key[0]: "<br>".join(row["line"] for row in rows) for key, rows in responses.items()}
+    files = Path(current_version(spark, f"{tmp_path}/responses")).glob("part-*")
+    written = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert {part["request_id"]: part["text"] for part in written} == texts
+    parts = grouped(response_texts(lines, lines_per_part=2).orderBy("part_no"), "request_id")
+    assert {key[0]: "".join(row["text"] for row in rows) for key, rows in parts.items()} == texts
+
+
+@pytest.mark.parametrize(
+    ("model_type", "report"),
+    [("isolation_tree", forest_anomaly_report), ("k_means", kmeans_anomaly_report)],
+)
+def test_a_direct_response_is_the_report_on_its_selection(spark, tmp_path, model_type, report):
+    values = [100 + number * number % 23 for number in range(300)]
+    values[20] = values[280] = 900
+    data_dir = write_tables(tmp_path, daily_activities=series(values) + series(values, 2))
+    (body,) = report(spark, data_dir, activity_id=2, window_days=200, today=day(299)).collect()
+    (response,) = jobs.respond(spark, data_dir, model_type, 2, "200", day(299)).collect()
+    assert (response.response_code, response.text) == (200, body.body)
+    assert response.text.count("counter=900") == 1 and "activityId=1" not in response.text
 
 
 def test_streamed_requests_summarize_the_batch_answers(spark, data_dir, requests, answers):

@@ -17,6 +17,7 @@ from tallywatch.schemas import KEY
 from tallywatch.sources.tables import read_counters
 from tallywatch.sources.versions import read_published
 from tests.support import brute_force, laws
+from tests.support.building import series, write_tables
 from tests.support.comparing import by_series, records, run_sql
 
 TRAIN_UNTIL = date(2024, 5, 31)
@@ -67,16 +68,18 @@ def test_new_days_are_scored_by_forests_of_the_training_days(spark, data_dir, st
     assert result.keys() == {key for key, days in stored.items() if max(days) > TRAIN_UNTIL}
     for key, rows in result.items():
         days = brute_force.filled(stored[key])
-        points, known = brute_force.forest_points(days.values()), len(days) - len(rows)
+        points = brute_force.forest_points(days.values())
+        training = brute_force.within({key: stored[key]}, last=TRAIN_UNTIL).get(key)
+        known = len(brute_force.filled(training)) if training else 0
         assert [row["activity_date"] for row in rows] == [day for day in days if day > TRAIN_UNTIL]
-        assert [(row["counter"], row["change_ratio"]) for row in rows] == points[known:]
+        assert [(row["counter"], row["change_ratio"]) for row in rows] == points[-len(rows) :]
         assert {row["train_days"] for row in rows} == {known}
         if known < 2:
             verdicts = {(row["score"], row["score_threshold"], row["is_outlier"]) for row in rows}
             assert verdicts == {(None, None, False)}
         elif known <= laws.MAX_DAYS_FOR_EXPECTATION:
             expected = brute_force.expected_scores(points[:known], points)
-            pairs += zip((row["score"] for row in rows), expected[known:])
+            pairs += zip((row["score"] for row in rows), expected[-len(rows) :])
             threshold = expected[:known].mean() + 2 * expected[:known].std()
             assert rows[0]["score_threshold"] == pytest.approx(threshold, abs=0.1)
             if known > 2:
@@ -84,6 +87,16 @@ def test_new_days_are_scored_by_forests_of_the_training_days(spark, data_dir, st
     laws.assert_near_expectation(pairs, worst=0.15, typical=0.05)
 
 
+def test_a_later_counter_does_not_change_a_model(spark, tmp_path):
+    training = series([100, 103, 98, 101, 99] * 4, start=date(2024, 5, 1))
+    models = []
+    for name, later in [("without", []), ("with", series([7], start=date(2024, 6, 9)))]:
+        data_dir = write_tables(tmp_path / name, daily_activities=training + later)
+        jobs.forest_score_new_days(spark, data_dir, data_dir)
+        models.append(records(read_published(spark, f"{data_dir}/models/{TRAIN_UNTIL}")))
+    assert models[0] == models[1] != []
+
+
 def test_streamed_days_are_scored_by_forests_of_the_history(spark, data_dir, stored, forest_days):
     streamed = defaultdict(dict)
     for row in records(run_sql(DAILY_COUNTERS_SQL, data_dir)):
@@ -100,7 +113,11 @@ def test_streamed_days_are_scored_by_forests_of_the_history(spark, data_dir, sto
         assert [row["activity_date"] for row in rows] == sorted(streamed[key])
         assert [(row["counter"], row["change_ratio"]) for row in rows] == new_points
         assert {row["score_threshold"] for row in rows} == {forest_days[key][0]["score_threshold"]}
+        scores_vary = len({row["score"] for row in forest_days[key]}) > 1
+        for row in rows:
+            assert row["is_outlier"] == (scores_vary and row["score"] > row["score_threshold"])
         if known <= laws.MAX_DAYS_FOR_EXPECTATION:
             expected = brute_force.expected_scores(points[:known], new_points)
             pairs += zip((row["score"] for row in rows), expected)
+    assert {row["is_outlier"] for rows in result.values() for row in rows} == {False, True}
     laws.assert_near_expectation(pairs, worst=0.15, typical=0.05)

@@ -9,10 +9,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallywatch.plans import forest, ingestion, kmeans, maintenance, requests
+from tallywatch.plans import forest, ingestion, kmeans, maintenance, nightly, requests
 from tallywatch.sources.scratch import materialize, scratch_folder
 from tallywatch.sources.tables import read_counters, read_table
-from tallywatch.sources.versions import current_version, publish, publish_once, read_published
+from tallywatch.sources.versions import (
+    current_version,
+    publish,
+    publish_once,
+    read_published,
+    version_folders,
+)
 from tallywatch.streaming.live_table import LiveTable
 from tests.support.building import series, write_tables
 from tests.support.comparing import assert_same_rows, records
@@ -25,6 +31,7 @@ MAIN_TABLES = {
     kmeans.kmeans_anomalies: ("flagged_days", "is_anomaly"),
     kmeans.kmeans_anomalies_recent: ("flagged_days/2024-06-30", "is_anomaly"),
     requests.detect_anomalies: ("answers", "true"),
+    nightly.nightly_detection: ("flagged_days/2024-07-07", "forest_anomaly OR kmeans_anomaly"),
     ingestion.conform_activities: ("counters", "true"),
     maintenance.upsert_activities: ("counters", "true"),
     maintenance.delete_activities: ("counters", "true"),
@@ -49,6 +56,12 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     assert ids(publish_once(spark.range(1), table)) == [5, 6]
 
 
+def test_a_comma_in_the_path_makes_no_version(spark, tmp_path):
+    table = f"{tmp_path}/v7,b/table"
+    publish(spark.range(1), table)
+    assert version_folders(spark, table) == [f"{table}/v000001"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "example").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

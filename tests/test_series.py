@@ -8,9 +8,10 @@ import pytest
 from tallywatch.operators import features, incidents, listing
 from tallywatch.operators.series import fill_gaps, filter_recent_days
 from tallywatch.plans import features as jobs
+from tallywatch.plans.maintenance import page_activities
 from tallywatch.plans.maintenance_sql import PAGE_ACTIVITIES_SQL
 from tallywatch.sources.tables import read_counters
-from tests.support.building import counter_frame, day, series
+from tests.support.building import counter_frame, day, series, write_tables
 from tests.support.comparing import assert_same_rows, by_series, grouped, records, run_sql
 
 GAPPY = [10, 12, None, 11, None, None, 13, 9, 60, 10]
@@ -53,8 +54,20 @@ def test_pages_are_numbered_across_many_ranges(spark, hostile_dir, configure):
     counters = read_counters(spark, hostile_dir)
     pages = listing.page_activities(counters)
     assert_same_rows(pages, run_sql(PAGE_ACTIVITIES_SQL, hostile_dir))
-    third = pages.where("page_no = 2").orderBy("page_position").select(counters.columns)
-    assert listing.fetch_page(counters, 2).collect() == third.collect()
+
+
+def test_a_caller_chooses_the_order_and_the_page(spark, tmp_path):
+    rows = series([5, 7, 5], scenario="a") + series([6], scenario="b") + [(1, "b", day(1), None)]
+    data_dir = write_tables(tmp_path, daily_activities=rows)
+
+    def listed(**options):
+        pages = page_activities(spark, data_dir, page_size=2, **options)
+        return [row[:4] for row in pages.orderBy("page_no", "page_position").collect()]
+
+    assert listed(order=["scenario,desc", "counter"]) == [rows[at] for at in (4, 3, 0, 2, 1)]
+    assert listed(page_no=1) == [rows[0], rows[2]]
+    with pytest.raises(ValueError, match="Cannot sort by"):
+        listed(order=["counter,sideways"])
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir"])

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from tallywatch.operators.staging import RejectedRowError
 from tallywatch.plans import ingestion
+from tallywatch.plans.requests import respond
 from tallywatch.sources import json_saves, snapshots
-from tallywatch.sources.database import COLUMN_NAMES, Database, read_database
+from tallywatch.sources.database import COLUMN_NAMES, LOGIN_SETTINGS, Database, read_database
 from tallywatch.sources.tables import read_counters
 from tallywatch.sources.versions import current_version, is_published, read_published
 from tests.support.building import counter_frame, day, series, table_frame, write_tables
@@ -73,6 +74,31 @@ def test_database_rows_come_back_unchanged(
     assert_same_rows(selected, read_counters(spark, hostile_dir).where(condition))
 
 
+def test_jobs_log_in_with_the_configured_user(spark, configure, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    # The user and the password are made up for this test.
+    url, login = f"jdbc:derby:memory:{uuid.uuid4().hex}", {"user": "owner", "password": "made-up"}
+    rows = counter_frame(spark, series([10, 11, 12] * 10 + [90, 10, 11]))
+    options = {"createTableColumnTypes": "Scenario VARCHAR(9)", **login}
+    rows.toDF(*COLUMN_NAMES).write.jdbc(f"{url};create=true", Database.table, properties=options)
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+    statement = connect(url, *login.values()).createStatement()
+    statement.execute("CALL SYSCS_UTIL.SYSCS_CREATE_USER('owner', 'made-up')")
+    # Derby asks for logins from its next start on, and reports a shutdown by throwing.
+    with pytest.raises(Exception, match="shutdown"):
+        connect(f"{url};shutdown=true", *login.values())
+
+    with pytest.raises(Exception, match="(?i)authentication|connect"):
+        ingestion.scan_database(spark, url)
+    for name, value in login.items():
+        configure(LOGIN_SETTINGS[name], value)
+    ingestion.scan_database(spark, url, str(tmp_path), today=day(32), window_days=2)
+    recent = rows.where(rows.activity_date >= day(30))
+    assert_same_rows(read_published(spark, f"{tmp_path}/counters"), recent)
+    text = respond(spark, url, "isolation_tree", 1, today=day(32)).first().text
+    assert text.startswith("activityId=1, scenario=web, date=2024-01-31, counter=90, score=0.")
+
+
 def test_the_database_filters_and_several_connections_read(spark, database):
     plan = physical_plan(read_database(spark, database, 7, 30, TODAY))
     assert "*EqualTo(Activity_ID,7)" in plan and "*GreaterThanOrEqual(Date,2024-05-31)" in plan

@@ -2,6 +2,7 @@
 
 import time
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -149,13 +150,15 @@ def test_arriving_days_move_their_nearest_center(spark, data_dir, tmp_path):
     assert {k: [row["activity_date"] for row in rows] for k, rows in arrivals.items()} == {
         key: list(days) for key, days in later.items()
     }
-    assert moved.keys() == trained.keys()
-    for key, rows in arrivals.items():
-        if key not in trained:
-            assert {(row["cluster_id"], row["is_anomaly"]) for row in rows} == {(None, False)}
-            continue
+    assert moved.keys() == trained.keys() | arrivals.keys()
+    for key in arrivals.keys() & trained.keys():
+        rows = arrivals[key]
         centers, sizes = np.array(trained[key][0]["centers"]), trained[key][0]["sizes"]
         for row, point in zip(rows, brute_force.kmeans_points(rows, training[key])):
+            if len(sizes) < 20:
+                assert (row["cluster_id"], row["is_anomaly"]) == (len(sizes), False)
+                centers, sizes = np.vstack([centers, point]), [*sizes, 1]
+                continue
             cluster, distances = row["cluster_id"], np.linalg.norm(centers - point, axis=1)
             assert [row["distance"], distances[cluster]] == pytest.approx([distances.min()] * 2)
             assert row["cluster_size"] == sizes[cluster]
@@ -180,3 +183,45 @@ def test_centers_move_once_per_day_across_a_crash(spark, hostile_dir, tmp_path):
     run_and_crash(job, spark, data_dir, output_dir, after_writing="models")
     deliver("activity_date > '2024-06-20'")
     assert_same_rows(job(spark, data_dir, output_dir), job(spark, hostile_dir))
+
+
+def test_late_days_and_new_series_are_absorbed_once_across_a_crash(spark, tmp_path):
+    job, output_dir = streams.stream_kmeans_update, str(tmp_path / "output")
+    values = [100 + 10 * (number % 19) for number in range(140)]
+    history = series([*values[:50], 5000, None, *values[50:]])
+    data_dir = write_tables(tmp_path / "data", daily_activities=history)
+    assert job(spark, data_dir, output_dir).isEmpty()
+
+    late = [(1, "web", day(51), 9999), (1, "web", day(-1), None)]
+    fresh = series([9000, *values, 9001], scenario="new", start=date(2024, 6, 1))
+    add_file(data_dir, "daily_activities", arrow_table("daily_activities", late + fresh[:10]))
+    run_and_crash(job, spark, data_dir, output_dir, after_writing="models")
+    add_file(data_dir, "daily_activities", arrow_table("daily_activities", fresh[10:]))
+    arrivals = by_series(job(spark, data_dir, output_dir))
+
+    assert [(row["counter"], row["is_anomaly"]) for row in arrivals[1, "web"]] == [(9999, True)]
+    assert [row["cluster_id"] for row in arrivals[1, "new"][:20]] == list(range(20))
+    assert len(arrivals[1, "new"]) == len(fresh) and arrivals[1, "new"][-1]["is_anomaly"]
+    models = by_series(kmeans_model_table(read_counters(spark, data_dir), output_dir).read())
+    absorbed = {key[1]: sum(model["sizes"]) for key, (model,) in models.items()}
+    assert absorbed == {"web": len(history) + 1, "new": len(fresh)}
+    assert spark.read.parquet(f"{output_dir}/quarantine").collect() == late[1:]
+
+
+def test_live_answers_follow_the_order_of_arrival_across_a_crash(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", daily_activities=series(STEADY))
+    job = partial(streams.serve_live_requests, requests_table="live_requests")
+
+    def deliver(request_ids, *changes):
+        asked = [(number, NOON, "isolation_tree", 1, None) for number in request_ids]
+        add_file(data_dir, "live_requests", arrow_table("live_requests", asked))
+        add_file(data_dir, "activity_changes", arrow_table("activity_changes", changes))
+
+    deliver([1, 1])
+    job(spark, data_dir, str(tmp_path))
+    deliver([2], (1, datetime(2024, 7, 2), "save", 1, "web", day(30), 900))
+    run_and_crash(job, spark, data_dir, str(tmp_path), after_writing="answers")
+    job(spark, data_dir, str(tmp_path))
+    deliver([2, 3], (2, datetime(2024, 7, 3), "save", 1, "web", day(30), 100))
+    answers = job(spark, data_dir, str(tmp_path)).select("request_id", "revision", "latest_anomaly")
+    assert sorted(answers.collect()) == [(1, 1, None), (2, 2, day(30)), (3, 3, None)]
