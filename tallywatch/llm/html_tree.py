@@ -109,7 +109,9 @@ class _PageParser(HTMLParser):
             in_article = element.in_article or "article" in kinds
             element = Element(element, tag, in_article, element.in_main or "main" in kinds)
             self.elements.append(element)
-        is_furniture = outer.is_furniture or _is_furniture(tag, attributes, element)
+        # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
+        inherits = outer.is_furniture and tag != "main"
+        is_furniture = inherits or _is_furniture(tag, attributes, element)
         self._open.append(_OpenTag(_family(tag), element, is_furniture))
         self._open_counts[_family(tag)] += 1
 

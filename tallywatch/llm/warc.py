@@ -72,6 +72,7 @@ def write_warc(pages: DataFrame, folder: str, params: ArchiveParams | None = Non
     gives a folder without archives.
 
     A file gets its name only when it is complete, and a repeated task writes the same file again.
+    Executors write through PyArrow, so the folder must lie on storage that it can reach too.
     """
     params = params or ArchiveParams()
     payload = or_empty("html").cast("binary")
@@ -143,7 +144,7 @@ def _archive_count(payloads: DataFrame, params: ArchiveParams) -> int:
 
 
 def _write_file(folder: str, name: str, records: Iterator[bytes], params: ArchiveParams) -> int:
-    storage, base = pyarrow.fs.FileSystem.from_uri(folder)
+    storage, base = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
     storage.create_dir(base)
     unfinished = f"{base}/.{name}.{uuid.uuid4().hex}.open"
     with storage.open_output_stream(unfinished, compression=None) as file:

@@ -67,6 +67,7 @@ def test_odd_pages(spark):
         ("<ul><li class=ad>a<li>b<ul><li>c</ul><li>d</ul>", ["b", "c", "d"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("<b><p>one</b> two</p></div></span><![odd]>x", ["one two", "x"]),
+        ("<form>search<main><p>x</main>send</form>y", ["x", "y"]),
         ("<h2 id=related-work>Related work</h2>", ["Related work"]),
     ],
 )
