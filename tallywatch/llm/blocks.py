@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tallywatch.llm.batches import runs
 from tallywatch.llm.storage import store
@@ -62,7 +63,7 @@ class Corpus:
                 for start, end in runs(batch["block"].to_numpy()):
                     yield from compute(_block(batch[start:end])).to_batches()
 
-        return self._texts().mapInArrow(apply, schema)
+        return self.rows.select("block", "address", "text").mapInArrow(apply, schema)
 
     def revisit(
         self, notes: DataFrame, compute: Callable[[Block, pa.Table], pa.Table], schema: str
@@ -72,12 +73,11 @@ class Corpus:
         def apply(rows: pa.Table, block_notes: pa.Table) -> pa.Table:
             return compute(_block(rows), block_notes)
 
-        blocks = self._texts().groupBy("block")
-        return blocks.cogroup(notes.groupBy("block")).applyInArrow(apply, schema)
+        return self.beside(notes).applyInArrow(apply, schema)
 
-    def _texts(self) -> DataFrame:
-        text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-        return self.rows.select("block", "address", text.alias("text"))
+    def beside(self, notes: DataFrame) -> PandasCogroupedOps:
+        """Pair each block's rows with its notes. A plan shuffles the rows once for all its uses."""
+        return self.rows.groupBy("block").cogroup(notes.groupBy("block"))
 
 
 def address_rows(rows: DataFrame) -> Corpus:
@@ -150,4 +150,5 @@ def _block(rows: pa.Table | pa.RecordBatch) -> Block:
     rows = rows.sort_by("address")
     number = rows["block"][0].as_py()
     offsets = rows["address"].to_numpy() - (number << BLOCK_BITS)
-    return Block(number, offsets, rows["text"].to_pylist())
+    texts = rows["text"].cast(pa.large_binary()).to_pylist()
+    return Block(number, offsets, [text or b"" for text in texts])

@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallywatch.llm.batches import list_array
 from tallywatch.llm.blocks import BLOCK_BITS, Corpus, address_rows, answer, parcels, unpack
 from tallywatch.llm.columns import ROW, wrap
-from tallywatch.llm.storage import store
 
 OFFSET = np.dtype(np.uint32)
 WINDOW = np.dtype([("digest", np.uint64, (2,)), ("offset", OFFSET)])
@@ -63,25 +64,21 @@ def merge_windows(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
 
 def with_spans(corpus: Corpus, starts: DataFrame, width: int) -> DataFrame:
     """The corpus' rows with the ``spans`` that the windows at the answered offsets cover."""
+    added = StructType.fromDDL("spans array<struct<start: int, end: int>>")
+    schema = StructType([*corpus.rows.schema, *added])
+    arrow_schema = to_arrow_schema(schema)
 
     def locate(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        addresses = np.sort(rows["address"].to_numpy())
-        offsets = addresses - (rows["block"][0].as_py() << BLOCK_BITS)
+        rows = rows.sort_by("address")
+        offsets = rows["address"].to_numpy() - (rows["block"][0].as_py() << BLOCK_BITS)
         first, end = merge_windows(unpack(answers, OFFSET), width)
         owner = np.searchsorted(offsets, first, side="right") - 1
         bounds = [(edge - offsets[owner]).astype(np.int32) for edge in (first, end)]
-        owners, counts = np.unique(owner, return_counts=True)
-        spans = list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), counts)
-        return pa.table({"address": addresses[owners], "spans": spans})
-
-    spans = (
-        corpus.rows.select("block", "address")
-        .groupBy("block")
-        .cogroup(starts.groupBy("block"))
-        .applyInArrow(locate, "address long, spans array<struct<start: int, end: int>>")
-    )
-    joined = corpus.rows.join(store(spans, "spans"), "address", "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+        spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        by_row = list_array(spans, np.bincount(owner, minlength=len(rows)))
+        return rows.append_column("spans", by_row).cast(arrow_schema)
+
+    return corpus.beside(starts).applyInArrow(locate, schema)
 
 
 def _group(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
