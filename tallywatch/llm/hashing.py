@@ -7,6 +7,7 @@ from tallywatch.llm.batches import ranges
 
 # Odd multipliers of SplitMix64.
 _GOLDEN, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_RANGES_AT_ONCE = 2**16
 
 
 def window_hashes(
@@ -44,5 +45,10 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 def range_digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The 128-bit digest of each ``text[start:end]``, as rows of two integers."""
-    pieces = map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.uint64).reshape(-1, 2)
+    digests = np.empty((len(starts), 2), np.uint64)
+    for first in range(0, len(starts), _RANGES_AT_ONCE):
+        part = slice(first, first + _RANGES_AT_ONCE)
+        pieces = map(text.__getitem__, map(slice, starts[part].tolist(), ends[part].tolist()))
+        packed = b"".join(map(xxhash.xxh3_128_digest, pieces))
+        digests[part] = np.frombuffer(packed, np.uint64).reshape(-1, 2)
+    return digests

@@ -29,6 +29,7 @@ from tallywatch.llm.storage import store
 
 SUFFIXES_PER_BUCKET = 200_000
 _DRAWS_PER_BUCKET = 32
+_POSITIONS_PER_BATCH = 2**15
 
 _TRIPLE = ("string", "position", "symbol0", "symbol1", "symbol2")
 _SUFFIX = ("string", "position", "symbol0", "symbol1", "rank0", "rank1", "rank2")
@@ -37,6 +38,7 @@ _RANKS = "string long, position long, rank long"
 _SHIFT = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
 
 Records = dict[str, np.ndarray]
+Expansion = Callable[[Records, np.ndarray], Records]
 
 
 @dataclass(frozen=True)
@@ -72,30 +74,30 @@ def _rank_suffixes(strings: DataFrame, level: _Level) -> DataFrame:
     return _merge(store(strings.join(_gather(sampled, "ranks"), "string"), "ranks"), level)
 
 
-def _sampled_positions(length: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sampled positions, and the place of each in the string of names.
+def _places(positions: np.ndarray, length: int, depth: int) -> np.ndarray:
+    """Where sampled positions lie in the string of names.
 
     That string lists the positions with remainder 1, then enough zeros to end any comparison, then
-    those with remainder 2. It includes a position past the end, so it is never empty.
+    those with remainder 2.
     """
-    positions = np.flatnonzero(np.arange(length + 2) % 3)
-    return positions, positions // 3 + (positions % 3 == 2) * (length // 3 + 1 + depth)
+    return positions // 3 + (positions % 3 == 2) * (length // 3 + 1 + depth)
 
 
 def _name_triples(strings: DataFrame, level: _Level) -> DataFrame:
     """Rank the sampled triples, equal ones alike and the triple of zeros as zero."""
 
-    def triples(row: Records) -> Records:
-        positions, places = _sampled_positions(len(row["symbols"]), level.depth)
-        padded = np.pad(row["symbols"], (0, 4))
-        symbols = {f"symbol{shift}": padded[positions + shift] for shift in range(3)}
+    def triples(row: Records, positions: np.ndarray) -> Records:
+        # Position 0 is never sampled. Taking one past the end instead gives every string a name.
+        sampled = positions[positions % 3 < 2] + 1
+        places = _places(sampled, len(row["symbols"]), level.depth)
+        symbols = {f"symbol{shift}": _at(row["symbols"], sampled + shift) for shift in range(3)}
         return {"string": np.full(len(places), row["string"]), "position": places, **symbols}
 
     drawn = np.sort(_triple_keys(_draw(strings, triples, _TRIPLE, level.below().symbols)))
     splitters = drawn[_DRAWS_PER_BUCKET::_DRAWS_PER_BUCKET]
 
-    def route(row: Records) -> Records:
-        records = triples(row)
+    def route(row: Records, positions: np.ndarray) -> Records:
+        records = triples(row, positions)
         keys = _triple_keys(records)
         below, up_to = (np.searchsorted(splitters, keys, side) for side in ("left", "right"))
         # A hot triple becomes a splitter. Its copies all get one name, so they need not meet.
@@ -114,28 +116,28 @@ def _merge(strings: DataFrame, level: _Level) -> DataFrame:
     """Rank all suffixes from the ranks of the sampled ones. The top level also compares them."""
     compares = "depths" in strings.columns
 
-    def suffixes(row: Records) -> Records:
-        length = len(row["symbols"])
-        positions, places = _sampled_positions(length, level.depth)
-        ranks, padded = np.zeros(length + 2, np.int64), np.pad(row["symbols"], (0, 1))
-        ranks[positions] = row["ranks"][places]
+    def suffixes(row: Records, positions: np.ndarray) -> Records:
+        def ranks(shifted: np.ndarray) -> np.ndarray:
+            places = _places(shifted, len(row["symbols"]), level.depth)
+            return _at(row["ranks"], places) * (shifted % 3 > 0)
+
         return (
-            {"string": np.full(length, row["string"]), "position": np.arange(length)}
-            | {f"symbol{shift}": padded[shift : length + shift] for shift in range(2)}
-            | {f"rank{shift}": ranks[shift : length + shift] for shift in range(3)}
+            {"string": np.full(len(positions), row["string"]), "position": positions}
+            | {f"symbol{shift}": _at(row["symbols"], positions + shift) for shift in range(2)}
+            | {f"rank{shift}": ranks(positions + shift) for shift in range(3)}
         )
 
     drawn = _draw(strings, suffixes, _SUFFIX, level.symbols)
     splitters = _take(drawn, _merged_order(drawn)[_DRAWS_PER_BUCKET::_DRAWS_PER_BUCKET])
 
-    def route(row: Records) -> Records:
-        records = suffixes(row)
-        buckets = _count_smaller(splitters, records)
+    def route(row: Records, positions: np.ndarray) -> Records:
+        buckets = _count_smaller(splitters, suffixes(row, positions))
         # A splitter ends one bucket and starts the next, so that all neighbours meet.
         own = np.flatnonzero(splitters["string"] == row["string"])
-        buckets[splitters["position"][own]] = own
-        sent = np.concatenate([records["position"], splitters["position"][own]])
-        records = _take(records, sent) | {"bucket": np.concatenate([buckets, own + 1])}
+        own = own[np.isin(splitters["position"][own], positions)]
+        buckets[splitters["position"][own] - positions[0]] = own
+        sent = np.concatenate([positions, splitters["position"][own]])
+        records = suffixes(row, sent) | {"bucket": np.concatenate([buckets, own + 1])}
         if compares:
             depths = np.minimum(row["depths"][sent], len(row["symbols"]) - sent)
             records["prefix"] = list_array(row["symbols"][ranges(sent, depths)], depths)
@@ -207,30 +209,30 @@ def _compare_adjacent(prefixes: pa.ChunkedArray) -> np.ndarray:
     return np.maximum(np.pad(common, (1, 0)), np.pad(common, (0, 1)))
 
 
-def _draw(
-    strings: DataFrame, expand: Callable[[Records], Records], names: tuple[str, ...], total: int
-) -> Records:
+def _draw(strings: DataFrame, expand: Expansion, names: tuple[str, ...], total: int) -> Records:
     """A few random records for each bucket that ``total`` records need, to pick splitters from."""
     buckets = bucket_count(strings.sparkSession, total, SUFFIXES_PER_BUCKET)
     share = buckets * _DRAWS_PER_BUCKET / total
 
-    def draw(row: Records) -> Records:
-        records = expand(row)
-        chances = np.random.default_rng(row["string"]).random(len(records["position"]))
-        return _take(records, chances < share)
+    def draw(row: Records, positions: np.ndarray) -> Records:
+        records, rng = expand(row, positions), np.random.default_rng([row["string"], positions[0]])
+        return _take(records, rng.random(len(records["position"])) < share)
 
     return _records(_expand(strings, draw, _longs(*names)).toArrow(), names)
 
 
-def _expand(strings: DataFrame, expand: Callable[[Records], Records], schema: str) -> DataFrame:
-    """Turn each string's arrays into rows."""
+def _expand(strings: DataFrame, expand: Expansion, schema: str) -> DataFrame:
+    """Turn each string's arrays into rows, a bounded range of positions at a time."""
     arrays = [name for name in strings.columns if name != "string"]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, string in enumerate(batch["string"].to_pylist()):
                 row = {name: batch[name][index].values.to_numpy() for name in arrays}
-                yield pa.record_batch(expand(row | {"string": string}))
+                length, row["string"] = len(row["symbols"]), string
+                for start in range(0, length, _POSITIONS_PER_BATCH):
+                    positions = np.arange(start, min(start + _POSITIONS_PER_BATCH, length))
+                    yield pa.record_batch(expand(row, positions))
 
     return strings.mapInArrow(apply, schema)
 
@@ -253,6 +255,11 @@ def _triple_keys(triples: Records) -> np.ndarray:
     return symbols.astype(">i8").view("S24").ravel()
 
 
+def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at some positions, with zeros past the end."""
+    return values.take(positions, mode="clip") * (positions < len(values))
+
+
 def _first_rank(bucket: pa.Table) -> int:
     return (bucket["bucket"][0].as_py() << 32) + 1
 

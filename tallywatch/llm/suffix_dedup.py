@@ -26,10 +26,11 @@ from tallywatch.llm.storage import store
 from tallywatch.llm.suffix_array import sort_suffixes
 
 _STRINGS = "string long, symbols array<long>, depths array<long>, records binary"
-_VERDICTS = (
-    "block long, records binary, "
-    "candidates array<struct<phrase: long, first: long, last: long, is_open: boolean>>"
-)
+_CANDIDATE = "phrase: long, context: long, first: long, last: long, is_open: boolean"
+_VERDICTS = f"block long, records binary, candidates array<struct<{_CANDIDATE}>>"
+# Only text with a very short period has this many cuts in a window. Its suffixes are compared no
+# further, which bounds their size, and the exact check decides their windows.
+_MAX_DEPTH = 27
 
 
 def remove_repeated_bytes(
@@ -98,12 +99,13 @@ def _spell_string(answers: pa.Table, min_bytes: int, spacing: int) -> pa.Table:
     run_ends = np.append(breaks, len(found))[np.searchsorted(breaks, index, side="right")]
     enough = np.searchsorted(phrases.ends(found, spacing), offsets + min_bytes) + 1
     symbols = (found["digest"][:, 0] >> np.uint64(2)).astype(np.int64) + 1
+    depths = np.minimum(np.minimum(enough, run_ends) - index, _MAX_DEPTH)
     size = [len(found) + len(breaks)]
     return pa.table(
         {
             "string": answers["block"][:1],
             "symbols": list_array(np.insert(symbols, breaks, 0), size),
-            "depths": list_array(np.insert(np.minimum(enough, run_ends) - index, breaks, 0), size),
+            "depths": list_array(np.insert(depths, breaks, 0), size),
             "records": [np.insert(found, breaks, np.zeros((), PHRASE)).tobytes()],
         }
     )
@@ -114,23 +116,35 @@ def _judge_suffixes(string: pa.Table, suffixes: pa.Table, min_bytes: int, spacin
 
     A window belongs to the first cut in it. It can repeat only if it ends before the first phrase
     that the cut's suffix shares with no other. Such windows are *open* if they would remove more
-    than the certain ones do.
+    than the certain ones do. Where whole phrases span all windows of a cut, a hash of those is its
+    ``context``, and cuts with one context have the same windows.
     """
     found = unpack(string, PHRASE)
     shared = np.zeros(len(found), np.int64)
     np.maximum.at(shared, suffixes["position"].to_numpy(), suffixes["shared"].to_numpy())
-    matched = np.flatnonzero(shared)
-    heads, tails = found[matched], found[matched + shared[matched] - 1]
+    matched, shared = np.flatnonzero(shared), shared[shared > 0]
+    heads, tails = found[matched], found[matched + shared - 1]
     cuts, last_whole = heads["offset"].astype(np.int64), phrases.ends(tails, spacing) - min_bytes
-    certain = np.concatenate([cuts[last_whole >= cuts], last_whole[last_whole >= cuts]])
+    is_certain = last_whole >= cuts
+    certain = np.concatenate([cuts[is_certain], last_whole[is_certain]])
 
-    first, last = cuts - heads["before"], np.minimum(cuts, last_whole + tails["beyond"])
+    first = cuts - heads["before"]
+    last = np.where(shared < _MAX_DEPTH, np.minimum(cuts, last_whole + tails["beyond"]), cuts)
     span_starts, span_ends = repeats.merge_windows(certain, min_bytes)
     covered_until = np.append(0, span_ends)[np.searchsorted(span_starts, first, side="right")]
-    candidates = pa.StructArray.from_arrays(
-        [heads["digest"][:, 0].astype(np.int64), first, last, covered_until < last + min_bytes],
-        ["phrase", "first", "last", "is_open"],
-    ).filter(first <= last)
+    is_open = covered_until < last + min_bytes
+
+    has_context = is_certain & ~is_open & (np.append(0, found["step"])[matched] > 0)
+    spelled = found["digest"].tobytes()
+    contexts = range_digests(spelled, 8 * (matched - 1), 8 * (matched + shared))[:, 0]
+    fields = {
+        "phrase": heads["digest"][:, 0].astype(np.int64),
+        "context": pa.array(contexts.astype(np.int64), mask=~has_context),
+        "first": first,
+        "last": last,
+        "is_open": is_open,
+    }
+    candidates = pa.record_batch(fields).to_struct_array().filter(first <= last)
     return pa.table(
         {
             "block": string["string"],
@@ -155,7 +169,11 @@ def _check_edges(corpus: Corpus, verdicts: DataFrame, min_bytes: int) -> DataFra
 
     candidates = verdicts.select("block", F.inline("candidates"))
     open_phrases = store(candidates.where("is_open").select("phrase").distinct(), "open-phrases")
-    wanted = candidates.join(open_phrases, "phrase", "left_semi").select("block", "first", "last")
+    related = store(candidates.join(open_phrases, "phrase", "left_semi"), "edge-candidates")
+    # The windows of a context are covered already, so one cut with it is enough as a witness.
+    witnesses = related.where("context IS NOT NULL").dropDuplicates(["phrase", "context"])
+    wanted = related.where("context IS NULL").union(witnesses).select("block", "first", "last")
+    wanted = store(wanted, "edge-windows")
     return repeats.keep_repeated(corpus.revisit(wanted, digest, PARCELS), repeats.WINDOW, "offset")
 
 
