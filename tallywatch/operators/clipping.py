@@ -19,7 +19,7 @@ from tallywatch.operators.packing import apply_kernel
 from tallywatch.operators.series import observed
 from tallywatch.operators.sharding import counted_join
 from tallywatch.schemas import ACTIVITY
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import distill, materialize
 
 MAX_VALUES_PER_TASK = 250_000
 RESULT_SCHEMA = (
@@ -32,6 +32,10 @@ def clipped_activity_stats(
     counters: DataFrame, width: int = GATE_WIDTH, max_values_per_task: int = MAX_VALUES_PER_TASK
 ) -> DataFrame:
     """Per activity, what is left of its counters after clipping, and the ``rounds`` it took."""
+    return distill(lambda: _clip(counters, width, max_values_per_task), "clipped-stats")
+
+
+def _clip(counters: DataFrame, width: int, max_values_per_task: int) -> DataFrame:
     histogram = materialize(observed(counters).groupBy(*ACTIVITY, "counter").count(), "histogram")
     stored = histogram.groupBy(*ACTIVITY).agg(F.sum("count").alias("stored_rows"))
     results = []

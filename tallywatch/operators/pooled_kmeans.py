@@ -22,7 +22,7 @@ from tallywatch.operators.packing import pack_days, random_seed
 from tallywatch.operators.series import observed
 from tallywatch.operators.sharding import counted_join, spread
 from tallywatch.schemas import ACTIVITY, KEY
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import distill, materialize
 
 MAX_ROWS_PER_TASK = 100_000
 ROWS_PER_BLOCK = 2_000
@@ -95,8 +95,13 @@ def _fit_in_blocks(rows: DataFrame, params: KMeansParams) -> DataFrame:
     keys = [*ACTIVITY, "block"]
     packed = pack_days(spread(rows.withColumn("block", block), keys), keys, "scenario")
     blocks = with_calendar(materialize(packed, "blocks"), params.fields)
+    models = distill(lambda: _iterate(blocks, _starting_models(rows, params), params), "models")
+    return kmeans.label_by_centers(_with_model(blocks, models))
+
 
-    moving, settled = materialize(_starting_models(rows, params), "centers"), []
+def _iterate(blocks: DataFrame, starts: DataFrame, params: KMeansParams) -> DataFrame:
+    """Run the passes, from which each activity drops out once its centres stand still."""
+    moving, settled = materialize(starts, "centers"), []
     for iteration in range(params.max_iterations + 1):
         tallied = materialize(_tally(blocks, moving), "centers")
         is_last = F.lit(iteration == params.max_iterations)
@@ -106,9 +111,7 @@ def _fit_in_blocks(rows: DataFrame, params: KMeansParams) -> DataFrame:
         moving = moving.withColumnRenamed("means", "centers")
         if moving.isEmpty():
             break
-
-    models = materialize(reduce(DataFrame.unionByName, settled), "centers")
-    return kmeans.label_by_centers(_with_model(blocks, models))
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _with_model(blocks: DataFrame, models: DataFrame) -> DataFrame:

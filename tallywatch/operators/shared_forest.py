@@ -11,7 +11,7 @@ from tallywatch.operators.forest import DEFAULTS, ForestParams, isolation_score
 from tallywatch.operators.packing import random_fraction
 from tallywatch.operators.sharding import spread
 from tallywatch.schemas import KEY, SERIES
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import distill, materialize
 
 SCALED_FEATURES = {"counter": "scaled_counter", "change_ratio": "scaled_ratio"}
 SAMPLE_SIZE = 256
@@ -21,12 +21,7 @@ def shared_forest_scores(
     counters: DataFrame, params: ForestParams = DEFAULTS, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """Score every filled day with one forest on the features as scaled within each series."""
-    features = [SCALED_FEATURES[name] for name in params.features]
-    days = forest_features(spread(counters, SERIES), params.lookback_days)
-    days = materialize(days.select(*KEY, *SCALED_FEATURES.values()), "scaled-features")
-    points = _even_sample(days, features, params.trees * sample_size, params.seed)
-    scored = materialize(_with_score(days, features, points, params, sample_size), "shared-scores")
-
+    scored = distill(lambda: _scored_days(counters, params, sample_size), "shared-scores")
     summary = scored.agg(
         (F.avg("score") + params.score_width * F.stddev_pop("score")).alias("limit"),
         F.min("score").alias("lowest"),
@@ -39,6 +34,14 @@ def shared_forest_scores(
     )
 
 
+def _scored_days(counters: DataFrame, params: ForestParams, sample_size: int) -> DataFrame:
+    features = [SCALED_FEATURES[name] for name in params.features]
+    days = forest_features(spread(counters, SERIES), params.lookback_days)
+    days = materialize(days.select(*KEY, *SCALED_FEATURES.values()), "scaled-features")
+    points = _even_sample(days, features, params.trees * sample_size, params.seed)
+    return _with_score(days, features, points, params, sample_size)
+
+
 def _even_sample(days: DataFrame, features: list[str], size: int, seed: int) -> np.ndarray:
     """The features of ``size`` random days, which is as many as all the trees together can use."""
     ticket = random_fraction(KEY, seed)

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.sources.tables import write_parquet
+from tallywatch.sources.tables import locate, write_parquet
+
+# The folders that the innermost running ``distill`` has made so far.
+_INTERMEDIATES: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -13,9 +18,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/tallywatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, in a form that outlives any executor."""
-    return write_parquet(frame, scratch_folder(frame.sparkSession, purpose))
+    folder = scratch_folder(frame.sparkSession, purpose)
+    stored = write_parquet(frame, folder, options)
+    _INTERMEDIATES.get([]).append(folder)
+    return stored
+
+
+def distill(
+    build: Callable[[], DataFrame],
+    purpose: str,
+    keep: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
+    """Keep the frame that ``build`` returns, then remove the tables that it made on the way."""
+    made: list[str] = []
+    outer = _INTERMEDIATES.set(made)
+    try:
+        frame = build()
+    finally:
+        _INTERMEDIATES.reset(outer)
+    kept = keep(frame, purpose)
+    for folder in made:
+        file_system, path = locate(frame.sparkSession, folder)
+        file_system.delete(path, True)
+    return kept
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -32,3 +32,9 @@ def write_parquet(
     """Write a frame to a folder that does not exist yet, and return it as read back."""
     frame.write.options(**(options or {})).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects, which cover local, HDFS and cloud storage."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

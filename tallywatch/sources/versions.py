@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.sources.tables import write_parquet
+from tallywatch.sources.tables import locate, write_parquet
 
 COMMIT_MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)(-.+)?")
@@ -24,7 +24,7 @@ def new_version(spark: SparkSession, table: str, label: str = "") -> Iterator[st
     number = 1 + max((number for number, _ in _versions(spark, table)), default=0)
     folder = f"{table}/v{number:06d}" + (f"-{label}" if label else "")
     yield folder
-    file_system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{COMMIT_MARKER}")
     file_system.create(marker, False).close()
 
 
@@ -35,7 +35,7 @@ def version_folders(spark: SparkSession, table: str) -> list[str]:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a version was written to its end."""
-    file_system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{COMMIT_MARKER}")
     return file_system.exists(marker)
 
 
@@ -77,7 +77,7 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    file_system, path = _locate(spark, table)
+    file_system, path = locate(spark, table)
     if not file_system.exists(path):
         return []
     # A stream leaves thousands of versions, so their names are fetched from the JVM in one call.
@@ -90,9 +90,3 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     names = listing.split(f"{entries[0].getParent().toString()}/")[1:]
     matches = (VERSION_NAME.fullmatch(name[:-1]) for name in names)
     return [(int(match["number"]), match[0]) for match in matches if match]
-
-
-def _locate(spark: SparkSession, location: str):
-    """Hadoop's file system and path objects, which cover local, HDFS and cloud storage."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -60,8 +60,11 @@ def test_each_feed_overrides_the_one_before(spark, tmp_path):
     ]
 
 
-def test_the_nightly_verdicts_are_those_of_the_two_detectors(spark, data_dir, tmp_path):
-    days = nightly_detection(spark, data_dir, str(tmp_path))
+def test_a_run_and_its_rerun_give_the_verdicts_of_the_two_detectors(spark, small_dir, tmp_path):
+    days = nightly_detection(spark, small_dir, str(tmp_path))
+    nightly_detection(spark, small_dir, str(tmp_path))
+    flagged = read_published(spark, f"{tmp_path}/flagged_days/2024-07-07")
+    assert_same_rows(flagged, days.where("forest_anomaly OR kmeans_anomaly"))
     recent = read_published(spark, f"{tmp_path}/counters")
     recent = recent.where(recent.activity_date >= date(2024, 4, 8)).drop("source")
     assert_same_rows(days.drop("source"), separate_verdicts(recent))

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallywatch.plans import forest, ingestion, kmeans, maintenance, nightly, requests
-from tallywatch.sources.scratch import materialize, scratch_folder
+from tallywatch.plans import forest, ingestion, kmeans, maintenance, requests
+from tallywatch.sources.scratch import distill, materialize, scratch_folder
 from tallywatch.sources.tables import read_counters, read_table
 from tallywatch.sources.versions import (
     current_version,
@@ -31,7 +31,6 @@ MAIN_TABLES = {
     kmeans.kmeans_anomalies: ("flagged_days", "is_anomaly"),
     kmeans.kmeans_anomalies_recent: ("flagged_days/2024-06-30", "is_anomaly"),
     requests.detect_anomalies: ("answers", "true"),
-    nightly.nightly_detection: ("flagged_days/2024-07-07", "forest_anomaly OR kmeans_anomaly"),
     ingestion.conform_activities: ("counters", "true"),
     maintenance.upsert_activities: ("counters", "true"),
     maintenance.delete_activities: ("counters", "true"),
@@ -68,6 +67,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in files)
 
 
+def test_only_the_tables_made_on_the_way_to_a_result_are_removed(spark):
+    given, made = materialize(spark.range(3), "given"), []
+
+    def build():
+        inner = distill(lambda: materialize(given, "innermost"), "inner")
+        made.extend(inner.inputFiles())
+        return inner
+
+    assert ids(distill(build, "result")) == ids(given) == [0, 1, 2]
+    assert made and not any(Path(name.removeprefix("file:")).exists() for name in made)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(getCheckpointDir=lambda: None)
