@@ -4,10 +4,12 @@ Cheap filters come first, so that the costly ones see fewer documents. Each stag
 written as Parquet and read back, so a lost executor costs at most a part of one stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.llm import stages
-from tallywatch.llm.storage import store
+from tallywatch.llm.storage import store_result
 
 STAGES = [
     ("quality_classifier", stages.keep_good_documents),
@@ -22,5 +24,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in a folder."""
     docs = stages.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(partial(stage, spark, docs, sf_dir), name)
     return docs

@@ -84,6 +84,11 @@ def _with_leaders(
     """Wrapped rows with the ``size`` of their set and the ``leader`` of their component."""
     text = or_empty(text_column)
     rows = wrap(docs, id=F.col(id_column), text=text, text_key=sha256(text))
+    led = store_result(lambda: _text_leaders(rows, params), "text-leaders")
+    return lookup_join(rows, led, "text_key", "left")
+
+
+def _text_leaders(rows: DataFrame, params: JoinParams) -> DataFrame:
     corpus = address_rows(
         rows.groupBy("text_key").agg(F.min("id").alias("id"), F.first("text").alias("text"))
     )
@@ -93,8 +98,7 @@ def _with_leaders(
     texts = store(_labelled(texts.join(sets.drop("shingles"), "node"), roots), "labelled-texts")
     contender = F.struct(F.isnull("id").alias("is_nameless"), "id", "text_key")
     leaders = texts.groupBy("label").agg(F.min(contender).alias("leader"))
-    led = lookup_join(texts, leaders, "label").select("text_key", "size", "leader")
-    return lookup_join(rows, led, "text_key", "left")
+    return lookup_join(texts, leaders, "label").select("text_key", "size", "leader")
 
 
 def _components(paths: DataFrame, params: JoinParams) -> DataFrame:

@@ -1,12 +1,11 @@
 """Intermediate tables on shared storage, and joins against them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.sources.scratch import scratch_folder
-from tallywatch.sources.tables import write_parquet
+from tallywatch.sources.scratch import distill, materialize
 
 # For rows of fixed width, up to about a hundred bytes.
 MAX_BROADCAST_ROWS = 100_000
@@ -30,11 +29,16 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     previous = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return write_parquet(frame, scratch_folder(spark, purpose), _PARQUET_OPTIONS)
+        return materialize(frame, purpose, _PARQUET_OPTIONS)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, previous)
 
 
+def store_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the frame that ``build`` returns, and remove the tables that it stored on the way."""
+    return distill(build, purpose, store)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
