@@ -12,7 +12,7 @@ members of the home's largest component. So no link is lost, and a hot group cos
 Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than a
 shingle is one shingle. A null text or one without words has none and is linked with nothing.
 Repeated rows are copies of each other. A null id names a component only if it has no other id. An
-empty table gives an empty result.
+empty table gives an empty result. Texts of any length are read whole, and other columns pass.
 """
 
 from dataclasses import dataclass
@@ -27,10 +27,12 @@ from tallywatch.llm.columns import or_empty, sha256, unwrap, wrap
 from tallywatch.llm.components import connected_components
 from tallywatch.llm.prefix_tree import PrefixTree
 from tallywatch.llm.shingle_sets import ordered_paths, shingle_sets
-from tallywatch.llm.storage import lookup_join, store
+from tallywatch.llm.storage import lookup_join, store, store_result
+from tallywatch.operators.sharding import spread
 
 # What a set adds to the load of a chunk besides its tokens. This bounds the sets in a chunk.
 _LOAD_PER_SET = 200
+_CELL = ("home", "cell")
 
 
 @dataclass(frozen=True)
@@ -189,15 +191,9 @@ def _links(cells: DataFrame, paths: DataFrame, percent: int) -> DataFrame:
         roots = _tree(cell).connect(labels, percent)
         return pa.table({"node": labels[roots < labels], "root": roots[roots < labels]})
 
-    sets = cells.select("home", "cell", "node", "label").join(paths, "node")
-    # Adaptive execution would merge partitions by their bytes, which understate this work.
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        sets.select("home", "cell", "label", "size", "path.holders", "path.token", "path.weight")
-        .repartition(partitions, "home", "cell")
-        .groupBy("home", "cell")
-        .applyInArrow(join, "node long, root long")
-    )
+    sets = cells.select(*_CELL, "node", "label").join(paths, "node")
+    sets = sets.select(*_CELL, "label", "size", "path.holders", "path.token", "path.weight")
+    return spread(sets, _CELL).groupBy(*_CELL).applyInArrow(join, "node long, root long")
 
 
 def _tree(cell: pa.Table) -> PrefixTree:
