@@ -6,6 +6,7 @@ knowledge of a site's markup; what the markup does declare, such as ``nav`` or `
 honoured as well, because a page's own comments and rotating adverts do not recur.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -49,7 +50,7 @@ def extract_main_text(
     Markup may be broken and of any length or depth; a null or empty html gives an empty text. A
     page whose url is null or names no host has no template. Pages with the same main text count
     once, so copies and repeated rows never turn their article into template. An empty table gives
-    an empty result.
+    an empty result. Other columns pass through, and one called ``text`` is replaced.
     """
     host = F.regexp_extract(F.lower(url_column), _HOST, 1)
     rows = wrap(
@@ -89,7 +90,7 @@ def _templates(rows: DataFrame, params: TemplateParams) -> DataFrame:
 
 def _key(element: Element) -> int:
     """The subtree's hash, with its lowest bit telling whether the markup calls it content."""
-    return element.subtree & ~1 | (element.in_article or element.in_main)
+    return element.subtree & ~1 | element.is_content
 
 
 def _is_in_article() -> Column:
@@ -109,12 +110,10 @@ def _main_texts(pages: pa.StructArray) -> pa.Array:
     texts = []
     for page in pages.to_pylist():
         elements, blocks = parse_page(page["html"].decode("utf-8-sig", "replace"))
-        template, deleted = set(page["template"] or ()), set()
-        for element in elements:
-            if _key(element) in template or element.parent in deleted:
-                deleted.add(element)
-        kept = [block.text for block in _main_blocks(blocks) if block.element not in deleted]
-        texts.append("\n".join(kept))
+        template = set(page["template"] or ())
+        deleted = _with_descendants({one for one in elements if _key(one) in template}, elements)
+        kept = [block for block in _main_blocks(blocks) if block.element not in deleted]
+        texts.append("\n".join(block.text for block in _story(elements, kept)))
     return pa.array(texts, pa.string())
 
 
@@ -125,3 +124,27 @@ def _main_blocks(blocks: list[TextBlock]) -> list[TextBlock]:
         or [block for block in blocks if block.element.in_main]
         or [block for block in blocks if block.link_share <= _MAX_LINK_SHARE]
     )
+
+
+def _story(elements: list[Element], blocks: list[TextBlock]) -> list[TextBlock]:
+    """Where no markup names the article, the smallest element with its headline and its body.
+
+    The body is the element whose own paragraphs hold the most text. Without a headline all stays.
+    """
+    headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
+    if headline is None or headline.is_content:
+        return blocks
+    weights: Counter[Element] = Counter()
+    for block in blocks:
+        weights[block.element.parent or block.element] += len(block.text)
+    around_body = set(weights.most_common(1)[0][0].lineage())
+    story = next(element for element in headline.parent.lineage() if element in around_body)
+    inside = _with_descendants({story}, elements)
+    return [block for block in blocks if block.element in inside]
+
+
+def _with_descendants(chosen: set[Element], elements: list[Element]) -> set[Element]:
+    for element in elements:
+        if element.parent in chosen:
+            chosen.add(element)
+    return chosen

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -55,6 +56,18 @@ class Element:
     content: list[str] = field(default_factory=list)
     subtree: int | None = None
 
+    @property
+    def is_content(self) -> bool:
+        """Whether the markup declares the element part of the page's own content."""
+        return self.in_article or self.in_main
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, innermost first."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
 
 @dataclass(frozen=True)
 class TextBlock:
@@ -176,8 +189,10 @@ def _family(tag: str) -> str:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], element: Element) -> bool:
-    in_content = element.in_article or element.in_main
-    if tag in _FURNITURE_TAGS or (tag == "header" and not in_content):
+    if tag in _FURNITURE_TAGS or (tag == "header" and not element.is_content):
+        return True
+    # The HTML standard marks up a reader's comment as an article inside the article.
+    if tag == "article" and element.parent.in_article:
         return True
     if not attributes.keys() - {"href"}:
         return False
@@ -186,7 +201,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], element: Element) -> boo
     names = set() if tag in _HEADINGS or tag == "main" else set(re.findall("[a-z]+", labels))
     return bool(
         names & _FURNITURE_NAMES
-        or ("header" in labels.split() and not in_content)
+        or ("header" in labels.split() and not element.is_content)
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"

@@ -45,9 +45,12 @@ def test_odd_pages(spark):
     cases = [
         (None, ""),
         ("", ""),
-        ("﻿plain  text", "plain text"),
+        ("\ufeffplain  text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<p>before</p><main><p>{long}</p></main>", long),
+        ("<div><h1>Title</h1><p>The story</p></div><div><p>Nice!</p></div>", "Title\nThe story"),
+        ("<div><h1>Title</h1></div><div><p>The story</div>End", "Title\nThe story\nEnd"),
+        ("<article><p>The story</p><article>Nice!</article></article>", "The story"),
         ("<ul><li><a href=/>Home</a></ul><p>See <a href=/>this</a> page.", "See this page."),
     ]
     extract(spark, [(f"http://{at}.example/", *case) for at, case in enumerate(cases)])
