@@ -3,6 +3,7 @@
 Each operator has a module of its own, and ``jobs`` binds them to the corpus tables. Nothing else
 in the library depends on this package.
 
-All operators accept any extra columns and pass them through. An input column that has the name of
-an output column is replaced by it; no other name can clash.
+All operators read texts of any length whole, and accept extra columns of any name. Those that
+return documents pass the extra columns through, except one that has the name of an output column,
+which is replaced by it.
 """

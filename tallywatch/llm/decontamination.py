@@ -9,7 +9,8 @@ start, the document's length says whether it fits, and what is left is compared
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A null
 text has no words, and an item without words matches nothing. An item with a null id hits words but
 is not listed. Items with one id count once; repeated documents each get their row. An empty
-benchmark leaves every document clean, and an empty corpus gives an empty result.
+benchmark leaves every document clean, and an empty corpus gives an empty result. Texts of any
+length are searched whole, and other columns pass through unless an output replaces them.
 """
 
 from dataclasses import dataclass

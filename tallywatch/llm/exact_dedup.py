@@ -6,7 +6,8 @@ shuffled, and none of those holds more than ``1 / (counters + 1)`` of the rows.
 
 Texts are equal if they are identical after lower-casing A to Z, and null counts as empty. Of equal
 texts the row with the largest id stays. A null id is smaller than any other, and of rows that tie
-for the largest id exactly one stays. An empty table gives an empty result.
+for the largest id exactly one stays. An empty table gives an empty result. Texts of any length are
+hashed whole, and other columns, whatever their names, play no part.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -86,7 +86,8 @@ def identify_languages(
     A text is ambiguous if the runner-up's score is within ``min_lead``; a tie goes to the language
     that sorts first. A null text or one without a letter is ``und`` with score 0 and ambiguous, and
     so is every text if the model knows no language. Rows are judged one by one, so repeated rows
-    get equal results and an empty table gives an empty one.
+    get equal results and an empty table gives an empty one. Other columns pass through unless an
+    output replaces them.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

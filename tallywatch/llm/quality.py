@@ -102,7 +102,7 @@ def fit_quality_model(
 
     Texts of any length are read whole, and those without words teach nothing. Repeated rows count
     once, and a null id is never trusted. Without a trusted text, as in an empty table, nothing
-    speaks against any text, and all that have words score 0.5.
+    speaks against any text, and all that have words score 0.5. Other columns play no part.
     """
     statistics = map_column(F.col(text_column).cast("binary"), _describe_all, "array<float>")
     described = docs.select(

@@ -1,4 +1,10 @@
-"""The steps of corpus preparation. Each takes (spark, docs, data_dir) and returns documents."""
+"""The steps of corpus preparation. Each takes (spark, docs, data_dir) and returns documents.
+
+Kept rows are unchanged, with any extra columns, and an empty table stays empty. The quality filter
+drops null and blank texts. Where they do arrive, exact deduplication keeps one empty text and the
+later steps keep all. Both deduplications keep one of repeated or tied rows, and prefer any id to
+null. Texts of any length are read whole.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

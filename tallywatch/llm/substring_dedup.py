@@ -33,7 +33,8 @@ def remove_repeated_windows(
     the end excluded). ``cells_per_window`` sizes the sketch and never changes the result.
 
     A null text stays null and has no words. A text shorter than a window is left alone. Repeated
-    rows are copies of each other, and an empty table gives an empty result.
+    rows are copies of each other, and an empty table gives an empty result. Texts of any length are
+    read whole, and other columns pass through unless an output replaces them.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
