@@ -8,9 +8,11 @@ Scoring such pairs with 0 and all others with minus infinity lets Viterbi find e
 
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
 import sentencepiece
 
 SPACE_MARK = "▁"
@@ -20,6 +22,7 @@ _PIECE_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
+_REMEMBERED_PAIRS = 2**17
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
 
@@ -41,10 +44,13 @@ class PieceModel:
         self.normalize, self.unknown_id = processor.normalize, processor.unk_id()
         self.adds_leading_space = processor.normalize("a").startswith(SPACE_MARK)
         self._pieces = processor.id_to_piece(list(range(len(self._kinds))))
-        self._ids, self._byte_ids = self._of_kind(_NORMAL), self._of_kind(_BYTE)
-        self._scores = {piece: processor.get_score(index) for piece, index in self._ids.items()}
+        ids, self._byte_ids = self._of_kind(_NORMAL), self._of_kind(_BYTE)
+        self._packed = {piece: array("i", [index]).tobytes() for piece, index in ids.items()}
+        self._scores = {piece: processor.get_score(index) for piece, index in ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self.unfinished = {piece[:end] for piece in self._ids for end in range(1, len(piece))}
+        self.unfinished = {piece[:end] for piece in ids for end in range(1, len(piece))}
+        self.is_unspanned = _unspanned_byte_pairs(ids)
+        self._is_stable = lru_cache(_REMEMBERED_PAIRS)(self._merges_back)
 
     def score(self, previous: str, piece: str) -> float:
         """The score of ``piece`` after ``previous``, which is empty at the start of a text."""
@@ -52,14 +58,14 @@ class PieceModel:
             return -math.inf
         if not self._is_bpe:
             return self._scores.get(piece, self._unknown_score)
-        expected = [previous, piece] if previous else [piece]
-        return 0.0 if self._merge(previous + piece) == expected else -math.inf
+        return 0.0 if self._is_stable(previous, piece) else -math.inf
 
     def packed_ids(self, piece: str) -> bytes:
         """The 32-bit id of a piece. An unknown character falls back to its bytes if it can."""
-        if piece in self._ids or not self._byte_ids:
-            return array("i", [self._ids.get(piece, self.unknown_id)]).tobytes()
-        return array("i", [self._byte_ids[f"<0x{byte:02X}>"] for byte in piece.encode()]).tobytes()
+        if piece in self._packed:
+            return self._packed[piece]
+        ids = [self._byte_ids.get(f"<0x{byte:02X}>") for byte in piece.encode()]
+        return array("i", ids if self._byte_ids else [self.unknown_id]).tobytes()
 
     def surfaces(self) -> list[bytes]:
         """The text that each id stands for."""
@@ -74,9 +80,9 @@ class PieceModel:
     def _of_kind(self, kind: int) -> dict[str, int]:
         return {self._pieces[index]: index for index, own in enumerate(self._kinds) if own == kind}
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge the best neighbours, the leftmost of equally good ones, until none is a piece."""
-        symbols, score, never = list(text), self._scores.get, -math.inf
+    def _merges_back(self, previous: str, piece: str) -> bool:
+        """Whether merging the best neighbours, the leftmost of equals first, gives these pieces."""
+        symbols, score, never = list(previous + piece), self._scores.get, -math.inf
         gains = [score(left + right, never) for left, right in pairwise(symbols)]
         while gains and (best := max(gains)) > never:
             at = gains.index(best)
@@ -85,7 +91,15 @@ class PieceModel:
             for changed in (at - 1, at):
                 if 0 <= changed < len(gains):
                     gains[changed] = score(symbols[changed] + symbols[changed + 1], never)
-        return symbols
+        return symbols == ([previous, piece] if previous else [piece])
+
+
+def _unspanned_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """A table of the two bytes that meet in no piece and in no character."""
+    data = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)
+    is_unspanned = np.ones((256, 256), bool)
+    is_unspanned[data[:-1], data[1:]] = is_unspanned[:, 0x80:0xC0] = False
+    return is_unspanned
 
 
 def _type_of(message: bytes) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywatch.llm.batches import list_array, map_column
+from tallywatch.llm.lockstep import LockstepSearch
 from tallywatch.llm.piece_model import PieceModel
 from tallywatch.llm.viterbi import StreamingViterbi
 
@@ -56,7 +57,11 @@ class _Codec:
         self._model_file = model_file
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._encode_one(text or b"") for text in texts.to_pylist()]
+        normalised = [self._model.normalize(text or b"") for text in texts.to_pylist()]
+        words, counts = self._split(normalised)
+        distinct = words.dictionary_encode()
+        packed = list_array(self._search.encode(distinct.dictionary).take(distinct.indices), counts)
+        encoded = [self._unpack(ids) for ids in pc.binary_join(packed, b"").to_pylist()]
         lists = list_array(np.concatenate(encoded), [len(ids) for ids in encoded])
         return pc.if_else(texts.is_valid(), lists, None)
 
@@ -71,9 +76,21 @@ class _Codec:
         ]
         return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
-    def _encode_one(self, text: bytes) -> np.ndarray:
-        normalised = self._model.normalize(text.decode(errors="replace"))
-        ids = np.frombuffer(self._search.encode(normalised), np.int32)
+    def _split(self, texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
+        """Cut texts into words wherever no piece can span two characters, and count each text's.
+
+        All paths converge at such a cut, so equal words need to be searched only once.
+        """
+        data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._model.is_unspanned.take(data[:-1] * np.uint16(256) + data[1:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return words, np.diff(np.searchsorted(cuts, bounds))
+
+    def _unpack(self, packed: bytes) -> np.ndarray:
+        ids = np.frombuffer(packed, np.int32)
         # A run of unknown characters is a single unknown piece.
         unknown = ids == self._model.unknown_id
         return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1])) if unknown.any() else ids
@@ -83,8 +100,8 @@ class _Codec:
         return PieceModel(self._model_file)
 
     @cached_property
-    def _search(self) -> StreamingViterbi:
-        return StreamingViterbi(self._model)
+    def _search(self) -> LockstepSearch:
+        return LockstepSearch(StreamingViterbi(self._model))
 
     @cached_property
     def _surfaces(self) -> pa.Array:

@@ -10,38 +10,27 @@ and most characters cost a single lookup.
 """
 
 import math
-from os.path import commonprefix
-from typing import NamedTuple
+from itertools import chain
 
 from tallywatch.llm.piece_model import PieceModel
 
-# These two bound the memory of the remembered steps to about a hundred megabytes.
+END = ""
+# These two bound the memory of the remembered steps to about 150 MB.
 MAX_REMEMBERED_STEPS = 400_000
 _MAX_REMEMBERED_TEXT = 48
 
-
-class _Path(NamedTuple):
-    """The best way from the last commit to a boundary."""
-
-    score: float = 0.0
-    first_piece: str = ""
-    last_piece: str = ""
-    previous: "_Path | None" = None
-
-    def pieces(self) -> list[str]:
-        path, found = self, []
-        while path.previous is not None:
-            found.append(path.last_piece)
-            path = path.previous
-        return found[::-1]
-
-
+# The best way from the last commit to a boundary: its score, its first and its last piece, and the
+# path before the last piece. Plain tuples, because millions are made.
+_Path = tuple[float, str, str, "_Path | None"]
+_EMPTY_PATH: _Path = (0.0, "", "", None)
 # The surviving boundaries, oldest first: the text read since each, and the path to it.
-_Survivors = list[tuple[str, _Path]]
+_Survivors = tuple[tuple[str, _Path], ...]
+# The ids that a character commits, and the state after it.
+_Step = tuple[bytes, "_Window"]
 
 
 class _Window(dict):
-    """A state of the search. It maps a character to the ids it commits and to the next state."""
+    """A state of the search, which maps the next character to the step that it causes."""
 
     __slots__ = ("survivors", "uncommitted")
 
@@ -56,21 +45,24 @@ class StreamingViterbi:
 
     def encode(self, text: str) -> bytearray:
         """The ids of the best segmentation, as 32-bit integers."""
-        ids, window = bytearray(), self._window("")
-        for character in text:
-            try:
-                committed, window = window[character]
-            except KeyError:
-                committed, window = self._step(window, character)
+        ids, window = bytearray(), self.start()
+        for character in chain(text, [END]):
+            committed, window = window.get(character) or self.step(window, character)
             ids += committed
-        return ids + self._packed(window.survivors[-1][1].pieces())
-
-    def _step(self, window: _Window, character: str) -> tuple[bytes, _Window]:
-        survivors = self._extend(window.survivors, character)
-        if len({path.first_piece for _, path in survivors}) == 1:
-            paths = [path.pieces() for _, path in survivors]
-            agreed = commonprefix(paths)
-            step = self._packed(agreed), self._window("".join(paths[-1][len(agreed) :]))
+        return ids
+
+    def start(self) -> _Window:
+        """The state before the first character."""
+        return self._window("")
+
+    def step(self, window: _Window, character: str) -> _Step:
+        """Read a character, or the ``END``, where only the path to the last boundary survives."""
+        if character in window:
+            return window[character]
+        survivors = window.survivors
+        survivors = survivors[-1:] if character == END else self._extend(survivors, character)
+        if len({first_piece for _, (_, first_piece, _, _) in survivors}) == 1:
+            step = self._commit(survivors)
         else:
             uncommitted = (window.uncommitted + character)[: _MAX_REMEMBERED_TEXT + 1]
             step = b"", self._window(uncommitted, survivors)
@@ -80,21 +72,30 @@ class StreamingViterbi:
 
     def _extend(self, survivors: _Survivors, character: str) -> _Survivors:
         """Find the best path to the new boundary, and drop those that no piece can leave from."""
-        best, alive = _Path(-math.inf), []
+        best, best_score, alive = None, -math.inf, []
         for read, path in survivors:
-            piece = read + character
-            score = path.score + self._model.score(path.last_piece, piece)
-            if score > best.score:
-                best = _Path(score, path.first_piece or piece, piece, path)
+            piece, (score, first_piece, last_piece, _) = read + character, path
+            score += self._model.score(last_piece, piece)
+            if score > best_score:
+                best, best_score = (score, first_piece or piece, piece, path), score
             if piece in self._model.unfinished:
                 alive.append((piece, path))
-        return [*alive, ("", best)]
+        return (*alive, ("", best))
+
+    def _commit(self, survivors: _Survivors) -> _Step:
+        """Commit the pieces before the last boundary that all surviving paths run through."""
+        paths, agreed = [_pieces(path) for _, path in survivors], 0
+        for pieces in zip(*paths):
+            if len(set(pieces)) > 1:
+                break
+            agreed += 1
+        return self._packed(paths[-1][:agreed]), self._window("".join(paths[-1][agreed:]))
 
     def _window(self, uncommitted: str, survivors: _Survivors | None = None) -> _Window:
         if uncommitted in self._windows:
             return self._windows[uncommitted]
         if survivors is None:
-            survivors = [("", _Path())]
+            survivors = (("", _EMPTY_PATH),)
             for character in uncommitted:
                 survivors = self._extend(survivors, character)
         window = _Window()
@@ -103,7 +104,7 @@ class StreamingViterbi:
             self._windows[uncommitted] = window
         return window
 
-    def _remember(self, window: _Window, character: str, step: tuple[bytes, _Window]) -> None:
+    def _remember(self, window: _Window, character: str, step: _Step) -> None:
         window[character] = step
         self._steps += 1
         if self._steps > self._capacity:
@@ -112,4 +113,12 @@ class StreamingViterbi:
             self._windows, self._steps = {}, 0
 
     def _packed(self, pieces: list[str]) -> bytes:
-        return b"".join(map(self._model.packed_ids, pieces))
+        return b"".join([*map(self._model.packed_ids, pieces)])
+
+
+def _pieces(path: _Path) -> list[str]:
+    found = []
+    while path[3] is not None:
+        _, _, piece, path = path
+        found.append(piece)
+    return found[::-1]
