@@ -20,18 +20,14 @@ def sentencepiece_tokens(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Encode every document to SentencePiece ids, and tell whether they decode to its text."""
-    model_file = sentence_pieces.read_model(model_path)
-    return (
-        _texts(spark, data_dir)
-        .withColumn("token_ids", sentence_pieces.encode("text", model_file))
-        .withColumn("decoded", sentence_pieces.decode("token_ids", model_file))
-        .select(
-            "doc_id",
-            "token_ids",
-            F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
-            F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-        )
+    trip = sentence_pieces.round_trip("text", sentence_pieces.read_model(model_path))
+    coded = _texts(spark, data_dir).withColumn("trip", trip)
+    return coded.select(
+        "doc_id",
+        F.col("trip.ids").alias("token_ids"),
+        F.coalesce(F.array_size("trip.ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        F.col("trip.decoded").eqNullSafe(F.col("text")).alias("round_trip"),
     )
 
 

@@ -5,6 +5,7 @@ library, for unigram and for BPE models. Both directions work row by row, withou
 repeated rows get equal results and an empty table gives an empty one.
 """
 
+import gc
 import os
 from functools import cached_property
 from pathlib import Path
@@ -35,9 +36,7 @@ def encode(text: Column | str, model_file: bytes) -> Column:
 
     Strings such as ``<s>`` are ordinary text.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    codec = _Codec(model_file)
-    return map_column(text.cast("binary"), codec.encode, "array<int>")
+    return map_column(_column(text).cast("binary"), _Codec(model_file).encode, "array<int>")
 
 
 def decode(ids: Column | str, model_file: bytes) -> Column:
@@ -46,8 +45,17 @@ def decode(ids: Column | str, model_file: bytes) -> Column:
     This undoes ``encode`` up to the model's normalisation. The format writes a space as U+2581, so
     that character itself comes back as a space.
     """
-    ids = F.col(ids) if isinstance(ids, str) else ids
-    return map_column(ids, _Codec(model_file).decode, "string")
+    return map_column(_column(ids), _Codec(model_file).decode, "string")
+
+
+def round_trip(text: Column | str, model_file: bytes) -> Column:
+    """The ``ids`` of a text and the text ``decoded`` from them, in one visit to Python."""
+    result_type = "struct<ids: array<int>, decoded: string>"
+    return map_column(_column(text).cast("binary"), _Codec(model_file).round_trip, result_type)
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
 
 
 class _Codec:
@@ -76,6 +84,10 @@ class _Codec:
         ]
         return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _split(self, texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
         """Cut texts into words wherever no piece can span two characters, and count each text's.
 
@@ -101,6 +113,8 @@ class _Codec:
 
     @cached_property
     def _search(self) -> LockstepSearch:
+        # The states of an earlier task in this worker form cycles, and would otherwise linger.
+        gc.collect()
         return LockstepSearch(StreamingViterbi(self._model))
 
     @cached_property
