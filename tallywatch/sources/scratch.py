@@ -3,14 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Callable
-from contextvars import ContextVar
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.sources.tables import locate, write_parquet
 
-# The folders that the innermost running ``distill`` has made so far.
-_INTERMEDIATES: ContextVar[list[str]] = ContextVar("intermediates")
+# For each thread and each ``distill`` that it is inside of, the folders made there so far.
+_INTERMEDIATES: dict[int, list[list[str]]] = {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -22,7 +22,8 @@ def materialize(frame: DataFrame, purpose: str, options: dict[str, str] | None =
     """Compute a frame once and cut its lineage, in a form that outlives any executor."""
     folder = scratch_folder(frame.sparkSession, purpose)
     stored = write_parquet(frame, folder, options)
-    _INTERMEDIATES.get([]).append(folder)
+    if scopes := _INTERMEDIATES.get(get_ident()):
+        scopes[-1].append(folder)
     return stored
 
 
@@ -32,12 +33,12 @@ def distill(
     keep: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> DataFrame:
     """Keep the frame that ``build`` returns, then remove the tables that it made on the way."""
-    made: list[str] = []
-    outer = _INTERMEDIATES.set(made)
+    scopes = _INTERMEDIATES.setdefault(get_ident(), [])
+    scopes.append([])
     try:
         frame = build()
     finally:
-        _INTERMEDIATES.reset(outer)
+        made = scopes.pop()
     kept = keep(frame, purpose)
     for folder in made:
         file_system, path = locate(frame.sparkSession, folder)
