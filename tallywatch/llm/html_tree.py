@@ -4,10 +4,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 import xxhash
 
+from tallywatch.llm.html_tokens import END, START, parse_attributes, tokens
+
 # Elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that begin and end a block of text.
@@ -28,8 +29,8 @@ _ENDED_BY = {
 }
 # Elements and ARIA roles that never hold the text of an article.
 _FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form iframe menu nav noscript object script select
-    style svg template textarea title video""".split()
+    """aside audio button canvas dialog footer form iframe menu nav noscript object select svg
+    template video""".split()
 )
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
@@ -84,8 +85,7 @@ def parse_page(html: str) -> tuple[list[Element], list[TextBlock]]:
     Whatever the markup itself declares to be furniture is left out.
     """
     parser = _PageParser()
-    parser.feed(html)
-    parser.close()
+    parser.read(html)
     return [element for element in parser.elements if element.subtree is not None], parser.blocks
 
 
@@ -96,9 +96,8 @@ class _OpenTag:
     is_furniture: bool
 
 
-class _PageParser(HTMLParser):
+class _PageParser:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.elements: list[Element] = []
         self.blocks: list[TextBlock] = []
         self._open = [_OpenTag("", Element(None, ""), False)]
@@ -106,17 +105,29 @@ class _PageParser(HTMLParser):
         self._run: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        for kind, value, attributes in tokens(html):
+            if kind == START:
+                self._start(value, parse_attributes(attributes))
+            elif kind == END:
+                self._end(value)
+            else:
+                self._add_text(value)
+        while len(self._open) > 1:
+            self._pop()
+        self._end_run()
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end_implied(tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         outer = self._open[-1]
         if tag in _BLOCKS and not outer.is_furniture:
             self._end_run()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        element, attributes = outer.element, {name: (value or "").lower() for name, value in attrs}
+        element = outer.element
         if tag in _BLOCKS:
             kinds = (tag, attributes.get("role"))
             in_article = element.in_article or "article" in kinds
@@ -128,7 +139,7 @@ class _PageParser(HTMLParser):
         self._open.append(_OpenTag(_family(tag), element, is_furniture))
         self._open_counts[_family(tag)] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         name = _family(tag)
         if not self._open_counts[name]:
             return
@@ -140,24 +151,14 @@ class _PageParser(HTMLParser):
         while self._pop() != name:
             pass
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self._open[-1].is_furniture:
             self._run.append(data)
             self._linked += len(data.strip()) if self._open_counts["a"] else 0
 
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        while len(self._open) > 1:
-            self._pop()
-        self._end_run()
-
     def _end_implied(self, tag: str) -> None:
         while (current := self._open[-1].element.tag) == "p" or current in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(current)
+            self._end(current)
 
     def _pop(self) -> str:
         closed = self._open[-1]

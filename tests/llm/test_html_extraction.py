@@ -71,13 +71,20 @@ def test_odd_pages(spark):
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("<b><p>one</b> two</p></div></span><![odd]>x", ["one two", "x"]),
         ("<form>search<main><p>x</main>send</form>y", ["x", "y"]),
+        ("<svg/><P title='a>b'>x<br/>&#" + "9" * 5000 + ";", ["x \ufffd"]),
         ("<h2 id=related-work>Related work</h2>", ["Related work"]),
     ],
+    ids=lambda value: str(value)[:30],
 )
 def test_markup_is_read_like_a_browser_would(page, blocks):
     assert [block.text for block in parse_page(page)[1]] == blocks
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<a b='", "<![", "</", "<script>"])
+def test_unfinished_markup_reaches_to_the_end_of_the_page(opening):
+    assert [block.text for block in parse_page("1 < 2" + opening * 200_000)[1]] == ["1 < 2"]
+
+
 def test_the_job_returns_exactly_the_articles(spark, sample_dir):
     expected = []
     for page_id, url, page in read_rows(sample_dir, "pages", "page_id", "url", "html"):
