@@ -34,7 +34,7 @@ _BYTE_KINDS = (
     "\n",
 )
 _IS_OF_KIND = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_KINDS], float)
-_STATISTICS = len(_BYTE_KINDS) + 4
+_STATISTICS = len(_BYTE_KINDS) + 5
 # Shares are taken as if a text had this many more ordinary words, so a short one proves little.
 _SHRINK_WORDS = 10
 _VARIETY_WORDS = 64
@@ -208,7 +208,7 @@ def _describe_all(texts: pa.Array) -> pa.Array:
 
 
 def _describe(text: bytes) -> list[float] | None:
-    """The shares of the byte kinds, three kinds of repetition, and the length of the words."""
+    """Shares of byte kinds, of three kinds of repetition and of bare marks, and word length."""
     words = text.split()
     if not words:
         return None
@@ -218,5 +218,6 @@ def _describe(text: bytes) -> list[float] | None:
     stutters = sum(map(operator.eq, words, words[1:]))
     repeated_words = sum(len(part) - len(set(part)) for part in stretches)
     repeated_pairs = sum(len(part) - 1 - len(set(zip(part, part[1:]))) for part in stretches)
-    repetition = [count / n_words for count in (stutters, repeated_words, repeated_pairs)]
-    return [*(kinds / n_bytes), *repetition, math.log(n_bytes / n_words)]
+    bare_marks = len(words) - len(text.translate(None, string.punctuation.encode()).split())
+    shares = [count / n_words for count in (stutters, repeated_words, repeated_pairs, bare_marks)]
+    return [*(kinds / n_bytes), *shares, math.log(n_bytes / n_words)]
