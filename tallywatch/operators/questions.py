@@ -13,7 +13,7 @@ from tallywatch.operators import forest, kmeans
 from tallywatch.operators.encoding import with_calendar, with_vocabulary
 from tallywatch.operators.features import restarted_ratios, with_change_ratio
 from tallywatch.operators.forest import ForestParams
-from tallywatch.operators.gate import shard_gates
+from tallywatch.operators.gate import join_gates, shard_gates
 from tallywatch.operators.kmeans import KMeansParams
 from tallywatch.operators.packing import pack_days
 from tallywatch.operators.requests import (
@@ -66,7 +66,7 @@ def answer_questions(
         shards = gates.groupBy(*_SHARD_KEY)
         own = F.collect_list(F.when(F.col("model_type") == model_type, question))
         asked = shards.agg(own.alias("questions")).withColumn("model_type", F.lit(model_type))
-        return _distinct_tails(series.join(asked, _SHARD_KEY))
+        return _distinct_tails(join_gates(series, asked))
 
     rated = with_change_ratio(rows, keys, forest_params.lookback_days)
     by_forest = _by_forest(tails(FOREST, pack_days(rated, keys, "change_ratio")), forest_params)
