@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.batches import list_array, ranges
@@ -93,8 +93,8 @@ def _name_triples(strings: DataFrame, level: _Level) -> DataFrame:
         symbols = {f"symbol{shift}": _at(row["symbols"], sampled + shift) for shift in range(3)}
         return {"string": np.full(len(places), row["string"]), "position": places, **symbols}
 
-    drawn = np.sort(_triple_keys(_draw(strings, triples, _TRIPLE, level.below().symbols)))
-    splitters = drawn[_DRAWS_PER_BUCKET::_DRAWS_PER_BUCKET]
+    drawn = _draw(strings, triples, _TRIPLE, level.below().symbols)
+    splitters = np.sort(_triple_keys(_evenly_spaced(drawn, "symbol0", "symbol1", "symbol2")))
 
     def route(row: Records, positions: np.ndarray) -> Records:
         records = triples(row, positions)
@@ -127,8 +127,11 @@ def _merge(strings: DataFrame, level: _Level) -> DataFrame:
             | {f"rank{shift}": ranks(positions + shift) for shift in range(3)}
         )
 
+    # Unsampled suffixes have no rank of their own, so these keys sort each kind by itself.
+    follower = F.when(F.col("position") % 3 == 0, F.col("rank1"))
     drawn = _draw(strings, suffixes, _SUFFIX, level.symbols)
-    splitters = _take(drawn, _merged_order(drawn)[_DRAWS_PER_BUCKET::_DRAWS_PER_BUCKET])
+    chosen = _evenly_spaced(drawn, "rank0", "symbol0", follower, "string", "position")
+    splitters = _take(chosen, _merged_order(chosen))
 
     def route(row: Records, positions: np.ndarray) -> Records:
         buckets = _count_smaller(splitters, suffixes(row, positions))
@@ -209,8 +212,8 @@ def _compare_adjacent(prefixes: pa.ChunkedArray) -> np.ndarray:
     return np.maximum(np.pad(common, (1, 0)), np.pad(common, (0, 1)))
 
 
-def _draw(strings: DataFrame, expand: Expansion, names: tuple[str, ...], total: int) -> Records:
-    """A few random records for each bucket that ``total`` records need, to pick splitters from."""
+def _draw(strings: DataFrame, expand: Expansion, names: tuple[str, ...], total: int) -> DataFrame:
+    """A few random records for each bucket that ``total`` records need."""
     buckets = bucket_count(strings.sparkSession, total, SUFFIXES_PER_BUCKET)
     share = buckets * _DRAWS_PER_BUCKET / total
 
@@ -218,7 +221,14 @@ def _draw(strings: DataFrame, expand: Expansion, names: tuple[str, ...], total:
         records, rng = expand(row, positions), np.random.default_rng([row["string"], positions[0]])
         return _take(records, rng.random(len(records["position"])) < share)
 
-    return _records(_expand(strings, draw, _longs(*names)).toArrow(), names)
+    return _expand(strings, draw, _longs(*names))
+
+
+def _evenly_spaced(drawn: DataFrame, *order: Column | str) -> Records:
+    """Sort the draws, and collect just one of them for each bucket."""
+    numbered = drawn.orderBy(*order).withColumn("number", F.monotonically_increasing_id())
+    chosen = numbered.where(F.col("number") % _DRAWS_PER_BUCKET == 0)
+    return _records(chosen.toArrow(), tuple(drawn.columns))
 
 
 def _expand(strings: DataFrame, expand: Expansion, schema: str) -> DataFrame:

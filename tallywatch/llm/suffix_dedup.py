@@ -22,7 +22,7 @@ from tallywatch.llm.blocks import PARCELS, Block, Corpus, unpack
 from tallywatch.llm.columns import unwrap
 from tallywatch.llm.hashing import range_digests
 from tallywatch.llm.phrases import PHRASE
-from tallywatch.llm.storage import store
+from tallywatch.llm.storage import store, store_result
 from tallywatch.llm.suffix_array import sort_suffixes
 
 _STRINGS = "string long, symbols array<long>, depths array<long>, records binary"
@@ -44,29 +44,34 @@ def remove_repeated_bytes(
     which is binary because a span can end inside a character.
 
     A null text counts as empty. Repeated rows are copies of each other, and an empty table gives
-    an empty result.
+    an empty result. Texts of any length are read whole, and other columns pass through unless an
+    output replaces them.
     """
     if min_bytes < 4:
         raise ValueError("min_bytes must be at least 4")
     # Any string of four spacings holds a whole phrase.
     spacing = min(min_bytes // 4, phrases.MAX_SPACING)
     corpus = repeats.address_documents(docs, text_column)
-    strings = store(_phrase_strings(corpus, min_bytes, spacing), "phrase-strings")
+    verdicts = store_result(lambda: _suffix_verdicts(corpus, min_bytes, spacing), "suffix-verdicts")
+    starts = verdicts.select("block", "records").union(_check_edges(corpus, verdicts, min_bytes))
+    return unwrap(
+        repeats.with_spans(corpus, starts, min_bytes),
+        {text_column: F.col("text"), "removed_spans": F.col("spans"), "kept_bytes": _kept_bytes()},
+    )
+
+
+def _suffix_verdicts(corpus: Corpus, min_bytes: int, spacing: int) -> DataFrame:
+    """Per block, the windows that the suffix array proves to repeat, and those that may."""
 
     def judge(string: pa.Table, suffixes: pa.Table) -> pa.Table:
         return _judge_suffixes(string, suffixes, min_bytes, spacing)
 
-    verdicts = store(
+    strings = store(_phrase_strings(corpus, min_bytes, spacing), "phrase-strings")
+    return (
         strings.select("string", "records")
         .groupBy("string")
         .cogroup(sort_suffixes(strings).drop("rank").groupBy("string"))
-        .applyInArrow(judge, _VERDICTS),
-        "suffix-verdicts",
-    )
-    starts = verdicts.select("block", "records").union(_check_edges(corpus, verdicts, min_bytes))
-    return unwrap(
-        repeats.with_spans(corpus, starts, min_bytes),
-        {text_column: F.col("text"), "removed_spans": F.col("spans"), "kept_bytes": _kept_bytes()},
+        .applyInArrow(judge, _VERDICTS)
     )
 
 
@@ -167,14 +172,17 @@ def _check_edges(corpus: Corpus, verdicts: DataFrame, min_bytes: int) -> DataFra
         digests = range_digests(b"".join(block.texts), starts, starts + min_bytes)
         return repeats.parcels_by_digest(block.number, repeats.windows(digests, offsets), buckets)
 
+    wanted = store_result(lambda: _edge_windows(verdicts), "edge-windows")
+    return repeats.keep_repeated(corpus.revisit(wanted, digest, PARCELS), repeats.WINDOW, "offset")
+
+
+def _edge_windows(verdicts: DataFrame) -> DataFrame:
     candidates = verdicts.select("block", F.inline("candidates"))
     open_phrases = store(candidates.where("is_open").select("phrase").distinct(), "open-phrases")
     related = store(candidates.join(open_phrases, "phrase", "left_semi"), "edge-candidates")
     # The windows of a context are covered already, so one cut with it is enough as a witness.
     witnesses = related.where("context IS NOT NULL").dropDuplicates(["phrase", "context"])
-    wanted = related.where("context IS NULL").union(witnesses).select("block", "first", "last")
-    wanted = store(wanted, "edge-windows")
-    return repeats.keep_repeated(corpus.revisit(wanted, digest, PARCELS), repeats.WINDOW, "offset")
+    return related.where("context IS NULL").union(witnesses).select("block", "first", "last")
 
 
 def _kept_bytes() -> Column:
