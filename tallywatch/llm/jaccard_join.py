@@ -56,8 +56,9 @@ def near_duplicate_components(
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
     component = F.when(F.col("size") > 0, F.col("leader.id")).otherwise(F.col("id"))
+    rows, texts = _rows_and_texts(docs, id_column, text_column, params)
     return unwrap(
-        _with_leaders(docs, id_column, text_column, params),
+        lookup_join(rows, texts, "text_key", "left"),
         {"n_shingles": F.col("size"), "component_id": component},
     )
 
@@ -71,23 +72,20 @@ def drop_near_duplicates(
     """One row of each component, unchanged: that with the smallest id."""
     has_words = or_empty(text_column).rlike(r"[^\x20\x09-\x0D]")
     place = F.row_number().over(Window.partitionBy("text_key").orderBy(F.asc_nulls_last("id")))
-    leaders = (
-        _with_leaders(docs.where(has_words), id_column, text_column, params)
-        .where("text_key = leader.text_key AND id <=> leader.id")
-        .withColumn("place", place)
-        .where("place = 1")
-    )
+    rows, texts = _rows_and_texts(docs.where(has_words), id_column, text_column, params)
+    # Copies are thinned before the shuffle, which then serves the join as well.
+    firsts = rows.withColumn("place", place).where("place = 1")
+    leaders = firsts.join(texts.where("text_key = leader.text_key"), "text_key", "left_semi")
     return unwrap(leaders).union(docs.where(~has_words))
 
 
-def _with_leaders(
+def _rows_and_texts(
     docs: DataFrame, id_column: str, text_column: str, params: JoinParams
-) -> DataFrame:
-    """Wrapped rows with the ``size`` of their set and the ``leader`` of their component."""
+) -> tuple[DataFrame, DataFrame]:
+    """Wrapped rows, and per ``text_key`` its set's ``size`` and its component's ``leader``."""
     text = or_empty(text_column)
     rows = wrap(docs, id=F.col(id_column), text=text, text_key=sha256(text))
-    led = store_result(lambda: _text_leaders(rows, params), "text-leaders")
-    return lookup_join(rows, led, "text_key", "left")
+    return rows, store_result(lambda: _text_leaders(rows, params), "text-leaders")
 
 
 def _text_leaders(rows: DataFrame, params: JoinParams) -> DataFrame:
