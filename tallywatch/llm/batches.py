@@ -12,12 +12,21 @@ SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 1024
 
 
-def map_column(column: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply ``compute`` to slices of a column. The other columns stay in the JVM."""
+def map_column(
+    column: Column,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    finish: Callable[[], None] = lambda: None,
+) -> Column:
+    """Apply ``compute`` to slices of a column, and call ``finish`` at the end of each task.
+
+    The other columns stay in the JVM.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
+        finish()
 
     # Declared non-deterministic only so that a filter on the result does not compute it again.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)

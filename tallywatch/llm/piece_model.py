@@ -22,7 +22,7 @@ _PIECE_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
-_REMEMBERED_PAIRS = 2**17
+_REMEMBERED_PAIRS = 2**16
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
 

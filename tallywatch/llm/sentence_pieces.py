@@ -36,7 +36,8 @@ def encode(text: Column | str, model_file: bytes) -> Column:
 
     Strings such as ``<s>`` are ordinary text.
     """
-    return map_column(_column(text).cast("binary"), _Codec(model_file).encode, "array<int>")
+    codec = _Codec(model_file)
+    return map_column(_column(text).cast("binary"), codec.encode, "array<int>", codec.release)
 
 
 def decode(ids: Column | str, model_file: bytes) -> Column:
@@ -50,8 +51,8 @@ def decode(ids: Column | str, model_file: bytes) -> Column:
 
 def round_trip(text: Column | str, model_file: bytes) -> Column:
     """The ``ids`` of a text and the text ``decoded`` from them, in one visit to Python."""
-    result_type = "struct<ids: array<int>, decoded: string>"
-    return map_column(_column(text).cast("binary"), _Codec(model_file).round_trip, result_type)
+    codec, result_type = _Codec(model_file), "struct<ids: array<int>, decoded: string>"
+    return map_column(_column(text).cast("binary"), codec.round_trip, result_type, codec.release)
 
 
 def _column(column: Column | str) -> Column:
@@ -88,6 +89,13 @@ class _Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
+    def release(self) -> None:
+        """Free the search now. Its states form cycles, and would linger in the reused worker."""
+        vars(self).pop("_search", None)
+        vars(self).pop("_model", None)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
     def _split(self, texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
         """Cut texts into words wherever no piece can span two characters, and count each text's.
 
@@ -113,8 +121,6 @@ class _Codec:
 
     @cached_property
     def _search(self) -> LockstepSearch:
-        # The states of an earlier task in this worker form cycles, and would otherwise linger.
-        gc.collect()
         return LockstepSearch(StreamingViterbi(self._model))
 
     @cached_property
