@@ -168,6 +168,9 @@ def _check_edges(corpus: Corpus, verdicts: DataFrame, min_bytes: int) -> DataFra
         offsets = np.sort(ranges(first, last - first + 1))
         sizes = np.array([len(text) for text in block.texts])
         owner = np.searchsorted(block.offsets, offsets, side="right") - 1
+        # Where the depth limit ended a comparison, a candidate can run past the end of its text.
+        fits = offsets + min_bytes <= (block.offsets + sizes)[owner]
+        offsets, owner = offsets[fits], owner[fits]
         starts = offsets + (np.cumsum(sizes) - sizes - block.offsets)[owner]
         digests = range_digests(b"".join(block.texts), starts, starts + min_bytes)
         return repeats.parcels_by_digest(block.number, repeats.windows(digests, offsets), buckets)

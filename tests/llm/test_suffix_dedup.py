@@ -31,6 +31,8 @@ def boundary_cases():
         (28, "x" * 70_000),
         (29, f"{'y' * 400}.{'z' * 401}.{'uv' * 200}u.{'st' * 201}"),
     ]
+    for copy in range(8):
+        rows += [(50 + copy, f"{prose(copy, 50)}{'q' * 350}"), (60 + copy, passage)]
     for length in range(396, 405):
         piece = prose(length, 100)[:length]
         rows += [(length, f"{prose(-length, 40)}({piece})"), (-length, f"[{piece}]{length}")]
