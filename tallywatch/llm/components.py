@@ -7,7 +7,8 @@ task ever holds the neighbours of a node, and a chain shrinks in logarithmically
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.storage import lookup_join, store
+from tallywatch.llm.joins import lookup_join
+from tallywatch.llm.storage import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.columns import ascii_lower, or_empty, sha256, unwrap, wrap
-from tallywatch.llm.storage import lookup_join, store
+from tallywatch.llm.joins import attach, lookup_join, salted_join
+from tallywatch.llm.storage import store
 
 # Anything but ASCII controls, spaces and punctuation.
 _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
@@ -31,7 +32,7 @@ class MatchParams:
 
     window_words: int = 10
     shingle_words: int = 3
-    # A benchmark whose windows take more memory than this is shuffled instead of broadcast.
+    # Windows or hits that take more memory than this are shuffled instead of broadcast.
     max_broadcast_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
@@ -59,14 +60,16 @@ def mark_contamination(
         .agg(F.sort_array(F.collect_set("position")).alias("hit_words"))
     )
     items = (
-        found.join(windows.select("window_key", "item_id"), "window_key")
+        lookup_join(found, windows.select("window_key", "item_id"), "window_key")
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     text = or_empty(text_column)
     rows = wrap(docs, text_key=sha256(text), n_words=F.regexp_count(text, F.lit(_WORD)))
+    hits = hit_words.join(items, "text_key")
+    hit_bytes = 128 + 4 * F.size("hit_words") + 8 * F.octet_length(F.col("item_ids").cast("string"))
     return unwrap(
-        rows.join(store(hit_words.join(items, "text_key"), "hits"), "text_key", "left"),
+        attach(rows, hits, "text_key", hit_bytes, params.max_broadcast_bytes),
         {
             "n_words": F.col("n_words").cast("long"),
             "hit_words": F.coalesce("hit_words", F.array()),
@@ -119,30 +122,42 @@ def _occurrences(
     row_bytes = F.octet_length(F.array_join("window", " ")) + 16 * F.size("window") + 96
     size, widths = windows.agg(F.sum(row_bytes), F.collect_set("width")).first()
     is_small = (size or 0) <= params.max_broadcast_bytes
-    side = F.broadcast if is_small else lambda frame: frame
     shingles = _document_shingles(docs, text_column, sorted(widths) or [1], params)
-
-    tokens = _window_shingles(windows, params)
-    vocabulary = store(tokens.select("shingle").distinct(), "item-shingles")
-    counts = shingles.join(side(vocabulary), "shingle", "left_semi").groupBy("shingle").count()
-    prefixes = store(_rarest_shingles(tokens, counts), "prefixes")
-
-    # Before a shuffle, each shingle drops the words that no window around it can reach.
-    skipped = F.greatest(F.col("position") - params.window_words + 1, F.lit(0))
-    nearby = {"skipped": skipped, "words": F.slice("words", skipped + 1, 2 * params.window_words)}
-    probes = shingles.withColumns({"skipped": F.lit(0)} if is_small else nearby)
+    join = _join_by_broadcast if is_small else _join_by_shuffle
 
     start, length = F.col("position") - F.col("offset"), F.size("window")
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     stretch = F.slice("words", start - F.col("skipped") + 1, length)
     return (
-        probes.join(side(prefixes), "shingle")
+        join(shingles, _window_shingles(windows, params), params)
         .where(F.when(fits, stretch == F.col("window")))
         .select("text_key", "window_key", start.alias("start"), length.alias("length"))
         .distinct()
     )
 
 
+def _join_by_broadcast(shingles: DataFrame, tokens: DataFrame, params: MatchParams) -> DataFrame:
+    """Meet the windows' prefixes where the documents lie."""
+    vocabulary = F.broadcast(store(tokens.select("shingle").distinct(), "item-shingles"))
+    counts = shingles.join(vocabulary, "shingle", "left_semi").groupBy("shingle").count()
+    prefixes = store(_rarest_shingles(tokens, counts), "prefixes")
+    return shingles.withColumn("skipped", F.lit(0)).join(F.broadcast(prefixes), "shingle")
+
+
+def _join_by_shuffle(shingles: DataFrame, tokens: DataFrame, params: MatchParams) -> DataFrame:
+    """Meet the prefixes of a large benchmark, with the frequent shingles salted."""
+    counts = store(shingles.groupBy("shingle").count(), "shingle-counts")
+    prefixes = store(_rarest_shingles(tokens, counts), "prefixes")
+    return salted_join(_with_nearby_words(shingles, params), prefixes, "shingle", counts=counts)
+
+
+def _with_nearby_words(shingles: DataFrame, params: MatchParams) -> DataFrame:
+    """Drop the words that no window around a shingle can reach; ``skipped`` lay before them."""
+    skipped = F.greatest(F.col("position") - params.window_words + 1, F.lit(0))
+    nearby = F.slice("words", skipped + 1, 2 * params.window_words)
+    return shingles.withColumns({"skipped": skipped, "words": nearby})
+
+
 def _document_shingles(
     docs: DataFrame, text_column: str, widths: list[int], params: MatchParams
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallywatch.llm.batches import map_column
 from tallywatch.llm.columns import or_empty, unwrap, wrap
 from tallywatch.llm.html_tree import Element, TextBlock, hash_parts, parse_page
-from tallywatch.llm.storage import lookup_join, store
+from tallywatch.llm.joins import attach, lookup_join
+from tallywatch.llm.storage import store
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 # Stands for a page as a whole among its subtrees, whose hashes are never negative.
@@ -58,12 +59,9 @@ def extract_main_text(
         host=F.when(host != "", F.xxhash64(host)),
         html=or_empty(html_column).cast("binary"),
     )
-    templates = store(_templates(rows.where("host IS NOT NULL"), params), "templates")
-    size = templates.agg(F.sum(64 + 8 * F.size("template"))).first()[0] or 0
-    if size <= params.max_broadcast_bytes:
-        templates = F.broadcast(templates)
-    text = map_column(F.struct("html", "template"), _main_texts, "string")
-    return unwrap(rows.join(templates, "host", "left"), {"text": text})
+    templates = _templates(rows.where("host IS NOT NULL"), params)
+    rows = attach(rows, templates, "host", 64 + 8 * F.size("template"), params.max_broadcast_bytes)
+    return unwrap(rows, {"text": map_column(F.struct("html", "template"), _main_texts, "string")})
 
 
 def _templates(rows: DataFrame, params: TemplateParams) -> DataFrame:

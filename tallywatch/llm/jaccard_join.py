@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from tallywatch.llm.blocks import address_rows
 from tallywatch.llm.columns import or_empty, sha256, unwrap, wrap
 from tallywatch.llm.components import connected_components
+from tallywatch.llm.joins import lookup_join
 from tallywatch.llm.prefix_tree import PrefixTree
 from tallywatch.llm.shingle_sets import ordered_paths, shingle_sets
-from tallywatch.llm.storage import lookup_join, store, store_result
+from tallywatch.llm.storage import store, store_result
 from tallywatch.operators.sharding import spread
 
 # What a set adds to the load of a chunk besides its tokens. This bounds the sets in a chunk.

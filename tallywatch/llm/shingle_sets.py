@@ -15,7 +15,8 @@ from tallywatch.llm import count_min
 from tallywatch.llm.batches import list_array
 from tallywatch.llm.blocks import Block, Corpus
 from tallywatch.llm.hashing import window_hashes
-from tallywatch.llm.storage import lookup_join, store
+from tallywatch.llm.joins import lookup_join
+from tallywatch.llm.storage import store
 
 
 def shingle_sets(corpus: Corpus, shingle_words: int, percent: int) -> DataFrame:
@@ -58,7 +59,7 @@ def ordered_paths(sets: DataFrame, percent: int) -> DataFrame:
     backwards = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("token"))
     entry = F.struct("holders", "token", "weight", "remaining")
     paths = (
-        lookup_join(held, tokens, "shingle")
+        lookup_join(held, tokens, "shingle", counted_in="holders")
         .groupBy("node", "size", "holders", "token")
         .agg(F.count("*").alias("weight"))
         .withColumn("remaining", F.sum("weight").over(backwards))

@@ -1,15 +1,11 @@
-"""Intermediate tables on shared storage, and joins against them."""
+"""Intermediate tables on shared storage."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallywatch.sources.scratch import distill, materialize
 
-# For rows of fixed width, up to about a hundred bytes.
-MAX_BROADCAST_ROWS = 100_000
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows can be megabytes long, so the writer must look at its buffers early and keep them small.
 _PARQUET_OPTIONS = {
@@ -37,17 +33,3 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
 def store_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Store the frame that ``build`` returns, and remove the tables that it stored on the way."""
     return distill(build, purpose, store)
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with a narrow ``lookup`` that has one row per key.
-
-    The lookup is stored and counted. A small one is broadcast. A large one is shuffled afresh,
-    which lets adaptive execution split the hot keys; it cannot do so next to an aggregation.
-    """
-    lookup = store(lookup, "lookup")
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        lookup = F.broadcast(lookup)
-    return rows.join(lookup, on if isinstance(on, str) else list(on), how)

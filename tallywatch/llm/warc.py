@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywatch.llm.batches import SLICE_BYTES, SLICE_ROWS, slices
 from tallywatch.llm.columns import or_empty, sha256
-from tallywatch.llm.storage import lookup_join, store
+from tallywatch.llm.joins import lookup_join, salted_join
+from tallywatch.llm.storage import store
 from tallywatch.llm.warc_format import Headers, format_record, read_archive, write_archive
 from tallywatch.sources.tables import write_parquet
 
@@ -85,9 +86,10 @@ def write_warc(pages: DataFrame, folder: str, params: ArchiveParams | None = Non
         ),
         "payloads",
     )
-    shared = payloads.where((F.col("pages") > 1) & (F.col("size") >= params.min_revisit_bytes))
+    original = F.when(F.col("size") >= params.min_revisit_bytes, F.col("original"))
+    shared = payloads.where("pages > 1").select("digest", "pages", original.alias("original"))
     stores_payload = F.col("original").isNull() | (F.col("original") == F.col("page"))
-    records = lookup_join(rows, shared.select("digest", "original"), "digest", "left").select(
+    records = lookup_join(rows, shared, "digest", "left", counted_in="pages").select(
         "page",
         "url",
         "original",
@@ -131,9 +133,9 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
 def restore_pages(records: DataFrame) -> DataFrame:
     """The (page_id, url, html) behind the rows of ``read_warc``, with revisits resolved."""
     responses = records.where("record_type = 'response'")
-    revisits = records.where("record_type = 'revisit'").drop("payload")
+    revisits = store(records.where("record_type = 'revisit'").drop("payload"), "revisits")
     originals = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
-    resolved = responses.unionByName(revisits.join(originals, "refers_to_record", "left"))
+    resolved = responses.unionByName(salted_join(revisits, originals, "refers_to_record", "left"))
     return resolved.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallywatch.llm import jobs
+from tallywatch.llm import jobs, joins
 from tallywatch.llm.components import connected_components
 from tallywatch.llm.jaccard_join import JoinParams, drop_near_duplicates, near_duplicate_components
 from tallywatch.llm.prefix_tree import PrefixTree
@@ -38,6 +38,14 @@ def test_whole_and_divided_homes_give_the_same_components(spark, chunk_load):
     assert {(2, 0, 2), (5, 1, 4), (309, 76, 300), (401, 40, 400), (403, 41, 403)} <= set(found)
 
 
+def test_salted_lookups_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    rows = related_documents() + [(500 + copy, prose("copied", 20)) for copy in range(40)]
+    result = near_duplicate_components(frame(spark, rows))
+    found = collect(result, "doc_id", "n_shingles", "component_id")
+    assert found == ordered(brute_force.components(rows))
+
+
 def test_one_row_of_each_component_stays(spark):
     stayed = collect(drop_near_duplicates(frame(spark, odd_documents())), "doc_id")
     wanted = [1, 2, 3, 4, 6, 7, 8, 9, 9, None, None, -(2**62), 2**62]

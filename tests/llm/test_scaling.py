@@ -4,10 +4,9 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.llm import jobs, repeats, stages, storage
+from tallywatch.llm import jobs, repeats, stages
 from tallywatch.llm.blocks import BLOCK_BITS, address_rows
 from tallywatch.llm.substring_dedup import remove_repeated_windows
 from tallywatch.sources import scratch
@@ -50,14 +49,3 @@ def test_a_hot_window_spreads_over_the_buckets():
     sent = pa.concat_tables(repeats.parcels_by_digest(block, hot, 50) for block in range(200))
     loads = np.bincount(sent["bucket"], [len(parcel) for parcel in sent["records"].to_pylist()])
     assert loads.max() < 0.1 * loads.sum()
-
-
-@pytest.mark.parametrize("limit, is_broadcast", [(10, True), (9, False)])
-def test_a_lookup_is_broadcast_only_within_its_limit(
-    spark, configure, monkeypatch, limit, is_broadcast
-):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", limit)
-    joined = storage.lookup_join(spark.range(50), spark.range(10), "id")
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-    assert joined.count() == 10
