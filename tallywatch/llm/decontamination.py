@@ -1,10 +1,11 @@
 """Find benchmark passages in documents with a prefix-filtered set join, in built-in functions.
 
 An item is cut into windows of consecutive words, and a shorter item is one window. A stretch of a
-document contains a window only if it has all the window's shingles. With shingles ordered by their
-rarity in the corpus, the prefix that such a stretch must share is therefore one shingle long, and
-only that rarest shingle is joined. Its position in the window says where the stretch would have to
-start, the document's length says whether it fits, and what is left is compared word for word.
+document contains a window if it has enough of the window's shingles, by default all. With shingles
+ordered by their rarity in the corpus, a stretch that may lack ``k`` of them must have one of the
+first ``k + 1``, and only that prefix is joined. A shingle's position in the window says where the
+stretch would have to start, the document's length says whether it fits, and what is left is
+compared word for word.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A null
 text has no words, and an item without words matches nothing. An item with a null id hits words but
@@ -28,16 +29,23 @@ _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 @dataclass(frozen=True)
 class MatchParams:
-    """What counts as a match. Only ``window_words`` affects the result."""
+    """A stretch matches a window if it has ``percent`` of its shingles, each in its place.
+
+    At 100 the two are equal word for word, and ``shingle_words`` does not affect the result. Less
+    also finds passages in which some words were replaced.
+    """
 
     window_words: int = 10
     shingle_words: int = 3
+    percent: int = 100
     # Windows or hits that take more memory than this are shuffled instead of broadcast.
     max_broadcast_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.window_words:
             raise ValueError("shingle_words must lie between 1 and window_words")
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must lie between 1 and 100")
 
 
 def mark_contamination(
@@ -110,7 +118,7 @@ def _item_windows(benchmark: DataFrame, params: MatchParams) -> DataFrame:
         .select("item_id", F.slice("words", F.col("start"), params.window_words).alias("window"))
         .distinct()
         .withColumn("window_key", sha256(F.array_join("window", " ")))
-        .withColumn("width", F.least(F.size("window"), F.lit(params.shingle_words)))
+        .withColumn("width", _width(params))
     )
     return store(windows, "item-windows")
 
@@ -120,7 +128,8 @@ def _occurrences(
 ) -> DataFrame:
     """Each distinct (text_key, window_key, start, length) at which a window occurs in a text."""
     row_bytes = F.octet_length(F.array_join("window", " ")) + 16 * F.size("window") + 96
-    size, widths = windows.agg(F.sum(row_bytes), F.collect_set("width")).first()
+    prefix_bytes = row_bytes * _prefix_length(params)
+    size, widths = windows.agg(F.sum(prefix_bytes), F.collect_set("width")).first()
     is_small = (size or 0) <= params.max_broadcast_bytes
     shingles = _document_shingles(docs, text_column, sorted(widths) or [1], params)
     join = _join_by_broadcast if is_small else _join_by_shuffle
@@ -130,7 +139,7 @@ def _occurrences(
     stretch = F.slice("words", start - F.col("skipped") + 1, length)
     return (
         join(shingles, _window_shingles(windows, params), params)
-        .where(F.when(fits, stretch == F.col("window")))
+        .where(F.when(fits, _contains(stretch, params)))
         .select("text_key", "window_key", start.alias("start"), length.alias("length"))
         .distinct()
     )
@@ -140,14 +149,17 @@ def _join_by_broadcast(shingles: DataFrame, tokens: DataFrame, params: MatchPara
     """Meet the windows' prefixes where the documents lie."""
     vocabulary = F.broadcast(store(tokens.select("shingle").distinct(), "item-shingles"))
     counts = shingles.join(vocabulary, "shingle", "left_semi").groupBy("shingle").count()
-    prefixes = store(_rarest_shingles(tokens, counts), "prefixes")
-    return shingles.withColumn("skipped", F.lit(0)).join(F.broadcast(prefixes), "shingle")
+    prefixes = F.broadcast(store(_prefixes(tokens, counts, params), "prefixes"))
+    if params.percent < 100:
+        # Shingles are counted outside generated code, where each row is a copy of all its words.
+        return _with_nearby_words(shingles, params).join(prefixes, "shingle")
+    return shingles.withColumn("skipped", F.lit(0)).join(prefixes, "shingle")
 
 
 def _join_by_shuffle(shingles: DataFrame, tokens: DataFrame, params: MatchParams) -> DataFrame:
     """Meet the prefixes of a large benchmark, with the frequent shingles salted."""
     counts = store(shingles.groupBy("shingle").count(), "shingle-counts")
-    prefixes = store(_rarest_shingles(tokens, counts), "prefixes")
+    prefixes = store(_prefixes(tokens, counts, params), "prefixes")
     return salted_join(_with_nearby_words(shingles, params), prefixes, "shingle", counts=counts)
 
 
@@ -177,18 +189,46 @@ def _document_shingles(
 def _window_shingles(windows: DataFrame, params: MatchParams) -> DataFrame:
     return (
         windows.dropDuplicates(["window_key"])
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("width"))))
+        .withColumn("offset", F.explode(_offsets(params)))
         .withColumn("shingle", _shingle("window", F.col("offset"), F.col("width"), params))
     )
 
 
-def _rarest_shingles(tokens: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each window's prefix. A window with a shingle that the corpus lacks cannot occur."""
+def _prefixes(tokens: DataFrame, counts: DataFrame, params: MatchParams) -> DataFrame:
+    """The rarest shingles of each window, but for those that the corpus lacks."""
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
     return (
         tokens.join(counts, "shingle", "left")
         .groupBy("window_key", "window")
-        .agg(F.min(rarity).alias("rarest"))
-        .where("rarest.count > 0")
-        .select("window_key", "window", "rarest.shingle", "rarest.offset")
+        .agg(F.sort_array(F.collect_list(rarity)).alias("by_rarity"))
+        .select("window_key", "window", F.inline(F.slice("by_rarity", 1, _prefix_length(params))))
+        .where("count > 0")
+        .drop("count")
     )
+
+
+def _width(params: MatchParams) -> Column:
+    """The words in each shingle of ``window``."""
+    return F.least(F.size("window"), F.lit(params.shingle_words))
+
+
+def _offsets(params: MatchParams) -> Column:
+    """Where the shingles of ``window`` start."""
+    return F.sequence(F.lit(0), F.size("window") - _width(params))
+
+
+def _prefix_length(params: MatchParams) -> Column:
+    """One more than the shingles of ``window`` that a match may lack."""
+    return F.floor(F.size(_offsets(params)) * (100 - params.percent) / 100).cast("int") + 1
+
+
+def _contains(stretch: Column, params: MatchParams) -> Column:
+    """Whether a stretch of the length of ``window`` has enough of its shingles."""
+    if params.percent == 100:
+        return stretch == F.col("window")
+
+    def differs(offset: Column) -> Column:
+        own, wanted = (F.slice(words, offset + 1, _width(params)) for words in (stretch, "window"))
+        return own != wanted
+
+    return F.size(F.filter(_offsets(params), differs)) < _prefix_length(params)

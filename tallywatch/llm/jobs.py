@@ -92,13 +92,13 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(
-    spark: SparkSession, data_dir: str, window_words: int = 10
+    spark: SparkSession, data_dir: str, window_words: int = 10, percent: int = 100
 ) -> DataFrame:
     """Count the words that each document shares with the benchmark, and the items it touches."""
     marked = mark_contamination(
         _texts(spark, data_dir),
         read_corpus_table(spark, data_dir, "benchmark"),
-        params=MatchParams(window_words, min(window_words, MatchParams.shingle_words)),
+        params=MatchParams(window_words, min(window_words, MatchParams.shingle_words), percent),
     )
     item_names = F.sort_array(F.col("item_ids").cast("array<string>"))
     return marked.select(

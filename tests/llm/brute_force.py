@@ -62,17 +62,40 @@ def components(rows, width=5, percent=75):
     return [(row[0], len(own), smallest.get(label)) for row, own, label in zip(rows, sets, labels)]
 
 
-def contamination(rows, items, width=10):
-    """(id, number of words, hit positions, item ids) for rows of (id, text)."""
+def words_of(text):
+    return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", utf8(text).lower()))
 
-    def words_of(text):
-        return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", utf8(text).lower()))
 
+def window_owners(items, width):
+    """For each window of words, the items that have it."""
     owners = {}
     for item_id, text in items:
         words = words_of(text)
         for at in range(max(len(words) - width, 0) + 1 if words else 0):
             owners.setdefault(words[at : at + width], set()).add(item_id)
+    return owners
+
+
+def partial_contamination(rows, items, width, shingle_words, percent):
+    """As ``contamination``, by laying every window on every stretch and counting equal shingles."""
+    owners, results = window_owners(items, width), []
+    for doc_id, text in rows:
+        words, hits, found = words_of(text), set(), set()
+        for window, ids in owners.items():
+            size = min(shingle_words, len(window))
+            parts = [slice(at, at + size) for at in range(len(window) - size + 1)]
+            for at in range(len(words) - len(window) + 1):
+                stretch = words[at : at + len(window)]
+                if 100 * sum(stretch[one] == window[one] for one in parts) >= percent * len(parts):
+                    hits.update(range(at, at + len(window)))
+                    found.update(ids)
+        results.append((doc_id, len(words), sorted(hits), sorted(found - {None})))
+    return results
+
+
+def contamination(rows, items, width=10):
+    """(id, number of words, hit positions, item ids) for rows of (id, text)."""
+    owners = window_owners(items, width)
     results, lengths = [], {len(window) for window in owners}
     for doc_id, text in rows:
         words, hits, found = words_of(text), set(), set()

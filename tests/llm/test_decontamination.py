@@ -44,6 +44,18 @@ def test_broadcast_and_shuffled_joins_find_every_occurrence(spark, configure, pa
     assert (20, 14, list(range(14)), [9, 10]) in found and (22, 19, [], []) in found
 
 
+@pytest.mark.parametrize("params", [MatchParams(10, 3, 50), MatchParams(50, 1, 80, 0)])
+def test_a_lower_threshold_finds_passages_with_replaced_words(spark, params):
+    edits = [(0,), (6,), (13,), (3, 10), (6, 7), (2, 6, 11), (1, 4, 7, 10)]
+    edited = [["other" if at in edit else QUESTION[at] for at in range(14)] for edit in edits]
+    rows = ROWS + [(30 + number, " ".join(words)) for number, words in enumerate(edited)]
+    marked = mark_contamination(frame(spark, rows), benchmark(spark), params=params)
+    found = collect(marked, "doc_id", "n_words", "hit_words", "item_ids")
+    settings = params.window_words, params.shingle_words, params.percent
+    assert found == ordered(brute_force.partial_contamination(rows, ITEMS, *settings))
+    assert (31, 14, list(range(14)), [9, 10]) in found and (36, 14, [], []) in found
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     clean = [(row[0],) for row in brute_force.contamination(ROWS, ITEMS) if not row[2]]
     stayed = drop_contaminated(frame(spark, ROWS), benchmark(spark))
