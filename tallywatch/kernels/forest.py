@@ -88,6 +88,13 @@ def mean_paths(forest: Forest, points) -> np.ndarray:
     return paths
 
 
+def with_whole_cuts(forest: Forest, feature: int) -> Forest:
+    """Round a feature's cuts up, except in the roots. Whole numbers keep their paths."""
+    is_rounded = forest.feature == feature
+    is_rounded[: _layout(forest.feature)[0]] = False
+    return Forest(forest.feature, np.where(is_rounded, np.ceil(forest.value), forest.value))
+
+
 def tree_shapes(feature) -> tuple[np.ndarray, np.ndarray]:
     """The depth and the number of leaves of each tree."""
     trees, _ = _layout(feature)

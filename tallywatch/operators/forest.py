@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallywatch.functions.arrays import computed_once, following, nearest_rank, zip_named
 from tallywatch.functions.dates import days_spanned
@@ -109,9 +110,11 @@ def forest_scores(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataF
     )
 
 
-def pack_series(counters: DataFrame, params: ForestParams) -> DataFrame:
+def pack_series(
+    counters: DataFrame, params: ForestParams, partitions: int | None = None
+) -> DataFrame:
     """One row per series with the features of its stored ``days``, and its ``span_days``."""
-    return _pack(spread(observed(counters), SERIES), SERIES, params)
+    return _pack(spread(observed(counters), SERIES, partitions), SERIES, params)
 
 
 def gated_series(
@@ -165,6 +168,10 @@ def fit_series(
     returns = "paths array<double>, gap_path double, typical_path double"
     if keep_trees:
         returns += ", node_features array<tinyint>, node_values array<double>"
+    # Random digits do not compress, and those after the point decide nothing for whole numbers.
+    day = series.schema["days"].dataType.elementType
+    kinds = [day[name].dataType for name in params.features] if keep_trees else []
+    whole_features = [number for number, kind in enumerate(kinds) if isinstance(kind, IntegralType)]
 
     def training(features, missing, sample_size, depth_limit, seed):
         # The extra last point stands for all the missing days.
@@ -179,6 +186,8 @@ def fit_series(
         trainings = [training(*call) for call in calls]
         typical = kernel.typical_path(np.array([own.sample_size for own in trainings]))
         for (forest, paths), path in zip(kernel.grow_many(trainings, trees, keep_trees), typical):
+            for feature in whole_features:
+                forest = kernel.with_whole_cuts(forest, feature)
             yield paths[:-1], paths[-1], path, *(forest or ())
 
     sample_size = F.floor((F.col("span_days") * params.sample_percent + 50) / 100)

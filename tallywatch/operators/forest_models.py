@@ -1,5 +1,6 @@
 """Isolation forests as tables, to be stored and applied to days that arrive later."""
 
+import math
 from datetime import date
 
 import numpy as np
@@ -21,21 +22,31 @@ from tallywatch.operators.forest import (
 )
 from tallywatch.operators.packing import apply_kernel, pack_days
 from tallywatch.operators.series import fill_gaps
-from tallywatch.operators.sharding import spread
+from tallywatch.operators.sharding import partition_count, spread
 from tallywatch.schemas import KEY, SERIES
 
 MIN_TRAIN_DAYS = 2
 FEATURE_LABELS = {"counter": "counter", "change_ratio": "ratio"}
 # A model row holds tens of kilobytes. Small row groups keep the batches of its readers small.
-MODEL_FILE_OPTIONS = {"parquet.block.size": str(8 * 2**20)}
+MODEL_FILE_OPTIONS = {"parquet.block.size": str(8 * 2**20), "compression": "zstd"}
+# So many models are sorted in memory when a part of their table is written or joined.
+MODELS_PER_PART = 2_000
 
 
-def fit_forest_models(counters: DataFrame, params: ForestParams = DEFAULTS) -> DataFrame:
+def model_parts(counters: DataFrame) -> int:
+    """Into how many parts the models of these counters are divided."""
+    series = counters.select(*SERIES).distinct().count()
+    return max(partition_count(counters), math.ceil(series / MODELS_PER_PART))
+
+
+def fit_forest_models(
+    counters: DataFrame, params: ForestParams = DEFAULTS, partitions: int | None = None
+) -> DataFrame:
     """One row per series with its complete forest, threshold, feature ranges and last days.
 
     Cuts are stored in the features' own units.
     """
-    series = pack_series(counters, params)
+    series = pack_series(counters, params, partitions)
     series = series.withColumn("first_date", F.col("days")[0]["activity_date"])
     kept = F.least(F.size("days"), F.lit(params.lookback_days))
     return fit_series(series, params, keep_trees=True).select(

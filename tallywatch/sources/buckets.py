@@ -19,6 +19,11 @@ BUCKETS = 2**20
 MAX_LISTED_BUCKETS = 20_000
 # A list of up to ten values is checked against each page, a longer one against each row group.
 _SHORT_LIST, _MAX_LISTS = 10, 50
+# Where every file spans all buckets, Bloom filters tell which of the files to skip.
+BUCKET_FILTER_OPTIONS = {
+    f"parquet.bloom.filter.enabled#{BUCKET}": "true",
+    f"parquet.bloom.filter.expected.ndv#{BUCKET}": "2000",
+}
 
 
 @dataclass(frozen=True)
@@ -28,13 +33,17 @@ class Bucketing:
     by: Sequence[str]
     rows_per_page: int = 1024
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the bucket."""
+        return rows.withColumn(BUCKET, self._bucket())
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the bucket, and order the rows for writing so that each file has a range of them.
 
         The series of a table that is looked up by activity are dealt over all files instead, since
         one activity can be huge. Parquet's dictionaries then tell which files to skip.
         """
-        rows, files = rows.withColumn(BUCKET, self._bucket()), partition_count(rows)
+        rows, files = self.with_bucket(rows), partition_count(rows)
         if "scenario" in rows.columns and "scenario" not in self.by:
             gathered = rows.repartition(BUCKET, "scenario")
         else:

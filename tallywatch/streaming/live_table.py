@@ -7,7 +7,7 @@ they are merged, and the table is written in full only once a fair share of it h
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.sources.buckets import BUCKET, Bucketing
+from tallywatch.sources.buckets import BUCKET, BUCKET_FILTER_OPTIONS, Bucketing
+from tallywatch.sources.clustered import read_clustered, write_clustered
 from tallywatch.sources.tables import write_parquet
 from tallywatch.sources.versions import (
     committed_versions,
@@ -36,7 +37,8 @@ REWRITE_SHARE = 0.1
 class LiveTable:
     """A table at ``path`` with the columns of ``schema``. Rows with one ``key`` change together.
 
-    A table that batches look things up in has a ``bucketing`` by a part of its key.
+    A table that batches look things up in has a ``bucketing`` by a part of its key. If it
+    ``is_clustered``, its seed can be joined on the key without a shuffle.
     """
 
     spark: SparkSession
@@ -45,6 +47,7 @@ class LiveTable:
     key: Sequence[str]
     max_deltas: int = 20
     bucketing: Bucketing | None = None
+    is_clustered: bool = False
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless an earlier run already has."""
@@ -121,6 +124,8 @@ class LiveTable:
         if not folders:
             # The limit tells the optimizer that the frame is empty, so joins with it fall away.
             return self.spark.createDataFrame([], self._file_schema()).limit(0)
+        if self.is_clustered:
+            return read_clustered(self.spark, *folders, self.key, self._file_schema())
         return self.spark.read.schema(self._file_schema()).parquet(*folders)
 
     def _file_schema(self) -> StructType:
@@ -134,3 +139,25 @@ def seeded_table(rows: DataFrame, path: str, bucketing: Bucketing) -> LiveTable:
     table = LiveTable(rows.sparkSession, path, schema, bucketing.by, bucketing=bucketing)
     table.seed(rows)
     return table
+
+
+def clustered_table(
+    build: Callable[[int], DataFrame],
+    count_parts: Callable[[], int],
+    path: str,
+    bucketing: Bucketing,
+    options: dict[str, str],
+) -> LiveTable:
+    """Like ``seeded_table``, for rows so large that neither writing nor joining may shuffle them.
+
+    ``build`` makes the rows in a given number of partitions by their key.
+    """
+    sketch = build(1)
+    spark, schema = sketch.sparkSession, sketch.schema.toNullable().toDDL()
+    if not is_published(spark, path):
+        parts = count_parts()
+        rows = bucketing.with_bucket(build(parts).withColumn(REMOVED, F.lit(False)))
+        options = bucketing.file_options() | BUCKET_FILTER_OPTIONS | options
+        with new_version(spark, path, f"{FULL}_{SEED_BATCH}") as folder:
+            write_clustered(rows, folder, bucketing.by, parts, [BUCKET], options)
+    return LiveTable(spark, path, schema, bucketing.by, bucketing=bucketing, is_clustered=True)

@@ -1,6 +1,7 @@
 """Apply models that were trained on history to days as they arrive."""
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,8 +14,10 @@ from tallywatch.operators.features import with_change_ratio
 from tallywatch.operators.forest import ForestParams
 from tallywatch.operators.forest_models import (
     MIN_TRAIN_DAYS,
+    MODEL_FILE_OPTIONS,
     fit_forest_models,
     last_training_days,
+    model_parts,
     score_days,
 )
 from tallywatch.operators.increments import daily_increments
@@ -24,7 +27,7 @@ from tallywatch.operators.series import observed
 from tallywatch.operators.sharding import spread
 from tallywatch.schemas import COUNTER_SCHEMA, KEY, KEY_SCHEMA, SERIES
 from tallywatch.sources.buckets import Bucketing
-from tallywatch.streaming.live_table import LiveTable, seeded_table
+from tallywatch.streaming.live_table import LiveTable, clustered_table, seeded_table
 from tallywatch.streaming.runner import LiveJob, append_to_files, cached, maintain
 
 TOTALS_SCHEMA = f"{KEY_SCHEMA}, counter bigint"
@@ -52,9 +55,14 @@ def keep_forest_scores(
     The forests are fitted and stored when the job first starts. A late increment also changes the
     ratios of the days after it, so a batch scores again from its earliest day in each series.
     """
-    spark = increments.sparkSession
-    fitted = fit_forest_models(counters, params).where(F.col("train_days") >= MIN_TRAIN_DAYS)
-    forests = seeded_table(fitted, f"{folder}/models", MODEL_BUCKETING)
+
+    def fitted(parts: int) -> DataFrame:
+        models = fit_forest_models(counters, params, parts)
+        return models.where(F.col("train_days") >= MIN_TRAIN_DAYS)
+
+    spark, path = increments.sparkSession, f"{folder}/models"
+    count_parts = partial(model_parts, counters)
+    forests = clustered_table(fitted, count_parts, path, MODEL_BUCKETING, MODEL_FILE_OPTIONS)
     totals = LiveTable(spark, f"{folder}/totals", TOTALS_SCHEMA, KEY, bucketing=Bucketing(SERIES))
     table = LiveTable(spark, f"{folder}/scores", SCORES_SCHEMA, KEY)
     day = F.col("activity_date")
@@ -76,8 +84,7 @@ def keep_forest_scores(
         )
         days = streamed.unionByName(last_training_days(touched), allowMissingColumns=True)
         affected = with_change_ratio(days, SERIES, params.lookback_days).where("is_affected")
-        needed = models.join(changed, SERIES, "left_semi")
-        table.update(score_days(affected, needed), batch_id)
+        table.update(score_days(affected, models), batch_id)
 
     return maintain(table, daily_increments(increments), interval, apply_batch)
 
