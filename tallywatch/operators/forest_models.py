@@ -24,6 +24,8 @@ from tallywatch.operators.packing import apply_kernel, pack_days
 from tallywatch.operators.series import fill_gaps
 from tallywatch.operators.sharding import partition_count, spread
 from tallywatch.schemas import KEY, SERIES
+from tallywatch.sources.clustered import read_clustered, write_clustered
+from tallywatch.sources.versions import current_version, is_published, new_version
 
 MIN_TRAIN_DAYS = 2
 FEATURE_LABELS = {"counter": "counter", "change_ratio": "ratio"}
@@ -33,6 +35,19 @@ MODEL_FILE_OPTIONS = {"parquet.block.size": str(8 * 2**20), "compression": "zstd
 MODELS_PER_PART = 2_000
 
 
+def publish_forest_models_once(
+    counters: DataFrame, table: str, params: ForestParams = DEFAULTS
+) -> DataFrame:
+    """The models in ``table``, fitted on first use. A join by series leaves them where they lie."""
+    spark = counters.sparkSession
+    if not is_published(spark, table):
+        parts = model_parts(counters)
+        with new_version(spark, table) as folder:
+            models = fit_forest_models(counters, params, parts)
+            write_clustered(models, folder, SERIES, parts, SERIES, MODEL_FILE_OPTIONS)
+    return read_clustered(spark, current_version(spark, table), SERIES)
+
+
 def model_parts(counters: DataFrame) -> int:
     """Into how many parts the models of these counters are divided."""
     series = counters.select(*SERIES).distinct().count()

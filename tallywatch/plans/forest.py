@@ -100,8 +100,8 @@ def forest_score_new_days(
     The first run stores them as ``models/<train_until>``, and later runs only read them.
     """
     counters, folder = read_counters(spark, data_dir), output_folder(spark, output_dir)
-    models = forest_models.fit_forest_models(counters.where(F.col("activity_date") <= train_until))
-    stored = publish_once(models, f"{folder}/models/{train_until}", MODEL_FILE_OPTIONS)
+    history = counters.where(F.col("activity_date") <= train_until)
+    stored = forest_models.publish_forest_models_once(history, f"{folder}/models/{train_until}")
     return forest_models.score_new_days(counters, stored, train_until)
 
 

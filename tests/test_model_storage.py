@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallywatch.kernels import forest as kernel
+from tallywatch.plans import forest as jobs
 from tallywatch.plans import streams
 from tallywatch.sources.clustered import read_clustered, write_clustered
 from tallywatch.streaming.live_table import LiveTable
@@ -55,3 +56,10 @@ def test_whole_cuts_keep_the_roots_and_the_paths_of_unseen_counters():
     assert np.array_equal(whole.value[:100], exact.value[:100])
     assert not (whole.value[100:][whole.feature[100:] == 0] % 1).any()
     assert np.array_equal(kernel.mean_paths(whole, points), kernel.mean_paths(exact, points))
+
+
+def test_scoring_new_days_does_not_shuffle_forests_on_any_run(spark, tables):
+    first, again = (jobs.forest_score_new_days(spark, tables, tables) for _ in range(2))
+    for scored in (first, again):
+        assert_trees_stay_in_place(physical_plan(scored))
+    assert sorted(first.collect()) == sorted(again.collect()) != []
