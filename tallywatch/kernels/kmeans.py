@@ -13,6 +13,8 @@ import numpy as np
 START_CANDIDATES = 3
 # A few multiples of 1 / GRID add up without rounding.
 GRID = 2.0**48
+# The most distances that the fits of a sweep hold at once.
+SWEEP_DISTANCES = 100_000
 
 
 class Clustering(NamedTuple):
@@ -39,12 +41,15 @@ def start(points, weights, max_clusters, rng) -> np.ndarray:
 
 
 def sweep(points, max_clusters, max_iterations, rng) -> list[Clustering]:
-    """Fit and rate every k from 2 to the largest."""
+    """Fit and rate every k from 2 to the largest, for points with whole coordinates."""
     starts = choose_starts(points, np.ones(len(points)), min(len(points), max_clusters), rng)
-    fits = []
-    for k in range(2, len(starts) + 1):
-        labels, centers = refine(points, starts[:k], max_iterations)
-        fits.append(Clustering(k, labels, centers, *rate(points, labels)))
+    ks, step = np.arange(2, len(starts) + 1), max(1, SWEEP_DISTANCES // (len(starts) * len(points)))
+    fits, norms = [], _norms(points)
+    for first in range(0, len(ks), step):
+        some = ks[first : first + step]
+        refined = _refine_prefixes(points, starts[: some[-1]], some, max_iterations)
+        for k, (labels, centers, sums) in zip(some.tolist(), refined):
+            fits.append(Clustering(k, labels, centers, *_rate(points, labels, sums[:, 1:], norms)))
     return fits
 
 
@@ -78,11 +83,16 @@ def cluster_sums(points, labels, k) -> np.ndarray:
 
 def choose_starts(points, weights, k, rng) -> np.ndarray:
     """Up to ``k`` distinct, well-spread points. Every prefix is a start for a smaller ``k``."""
-    norms, closest = _norms(points), np.inf
+    norms, closest, (factors, squares) = _norms(points), np.inf, _center_terms(points)
+    counters, rest = points[:, 0], points[:, 1:].T
     chosen, odds = [], weights.cumsum()
     for draws in rng.random((k, START_CANDIDATES)):
         candidates = odds.searchsorted(draws * odds[-1], side="right")
-        trials = np.minimum(_relative_distances(points, points[candidates]) + norms, closest)
+        trials = counters - counters.take(candidates)[:, None]
+        trials *= trials
+        trials += factors.take(candidates, axis=0) @ rest
+        trials += squares.take(candidates, axis=0)
+        trials = np.minimum(trials + norms, closest)
         best = (trials @ weights).argmin()
         chosen.append(candidates[best])
         closest = np.abs(trials[best])
@@ -114,10 +124,64 @@ def rate(points, labels) -> tuple[float, float | None]:
     A point's mean squared distance to a cluster is its distance to the cluster's mean plus the
     cluster's variance, so no pairs of points are formed.
     """
+    sums = cluster_sums(points[:, 1:], labels, labels.max() + 1)
+    return _rate(points, labels, sums, _norms(points))
+
+
+def _refine_prefixes(points, starts, ks, max_iterations):
+    """What ``refine`` makes of the first k starts, for each k, and the clusters' vector sums.
+
+    The fits advance together. A step books only the points that moved, which is exact for whole
+    numbers, and measures again only the centres that these left or joined.
+    """
+    (size, width), slots = points.shape, len(starts)
+    in_use = np.arange(slots) < ks[:, None]
+    apart = np.where(in_use[:, None], _relative_distances(points, starts).T.copy(), np.inf)
+    centers, labels = np.tile(starts, (len(ks), 1)), apart.argmin(axis=2)
+    columns = (points == 0).argsort(axis=1, kind="stable")
+    columns = columns[:, : np.count_nonzero(points, axis=1).max()].copy()
+    values = np.take_along_axis(points, columns, axis=1)
+    sums, sizes = np.zeros(centers.shape), np.zeros(len(centers), np.intp)
+
+    def book(operation, point, cluster):
+        places = cluster[:, None] * width + columns.take(point, axis=0)
+        operation.at(sums.ravel(), places.ravel(), values.take(point, axis=0).ravel())
+        counts = np.bincount(cluster, minlength=len(sizes))
+        operation(sizes, counts, out=sizes)
+        return counts
+
+    active = np.arange(len(ks))
+    book(np.add, np.tile(np.arange(size), len(ks)), (labels + active[:, None] * slots).ravel())
+    touched = np.flatnonzero(in_use)
+    for _ in range(max_iterations):
+        counts = sizes.take(touched)
+        centers[touched] = means = sums.take(touched, axis=0) / np.maximum(counts, 1)[:, None]
+        measured = _relative_distances(points, means)
+        measured[counts == 0] = np.inf
+        apart[touched // slots, :, touched % slots] = measured
+        before = labels.ravel().copy()
+        for number in active.tolist():
+            apart[number].argmin(axis=1, out=labels[number])
+        moved = np.flatnonzero(labels.ravel() != before)
+        if not len(moved):
+            break
+        owner, point = np.divmod(moved, size)
+        left = book(np.subtract, point, owner * slots + before.take(moved))
+        joined = book(np.add, point, owner * slots + labels.take(moved))
+        touched, active = (left + joined).nonzero()[0], np.bincount(owner).nonzero()[0]
+
+    for number, occupied in enumerate(sizes.reshape(-1, slots) > 0):
+        kept = number * slots + occupied.nonzero()[0]
+        renumbered = occupied.cumsum(dtype=np.int32) - 1
+        yield renumbered.take(labels[number]), centers.take(kept, axis=0), sums.take(kept, axis=0)
+
+
+def _rate(points, labels, sums, norms):
+    """``rate``, given the clusters' ``sums`` and the points' ``norms`` without the counter."""
     sizes = np.bincount(labels)
     own = labels * len(labels) + np.arange(len(labels))
-    rest = cluster_sums(points[:, 1:], labels, len(sizes)) / sizes[:, None]
-    to_mean = np.vecdot(rest, rest)[:, None] - 2 * rest @ points[:, 1:].T + _norms(points)
+    rest = sums / sizes[:, None]
+    to_mean = np.vecdot(rest, rest)[:, None] - 2 * rest @ points[:, 1:].T + norms
     # Counting from a member keeps the digits of a tight cluster of very large counters.
     origins = np.empty(len(sizes))
     origins[labels] = points[:, 0]
@@ -145,14 +209,20 @@ def _relative_distances(points, centers):
     in rounding error once counters reach the millions. On the grid, the product with one-hot
     points is exact, so ties fall the same way on every processor and for any number of points.
     """
-    rest = centers[:, 1:].copy()
+    factors, squares = _center_terms(centers)
     result = points[:, 0] - centers[:, :1]
     result *= result
-    result += (np.rint(rest * GRID) * (-2 / GRID)) @ points[:, 1:].T
-    result += (rest * rest).sum(axis=1, keepdims=True)
+    result += factors @ points[:, 1:].T
+    result += squares
     return result
 
 
+def _center_terms(centers):
+    """Without the first coordinate: -2 times each centre, on the grid, and its squared length."""
+    rest = centers[:, 1:].copy()
+    return np.rint(rest * GRID) * (-2 / GRID), (rest * rest).sum(axis=1, keepdims=True)
+
+
 def _norms(points):
     """Squared lengths without the first coordinate."""
     return np.vecdot(points[:, 1:], points[:, 1:])
