@@ -45,7 +45,8 @@ def publish_forest_models_once(
         with new_version(spark, table) as folder:
             models = fit_forest_models(counters, params, parts)
             write_clustered(models, folder, SERIES, parts, SERIES, MODEL_FILE_OPTIONS)
-    return read_clustered(spark, current_version(spark, table), SERIES)
+    schema = fit_forest_models(counters, params).schema.toNullable()
+    return read_clustered(spark, current_version(spark, table), SERIES, schema)
 
 
 def model_parts(counters: DataFrame) -> int:
