@@ -24,6 +24,13 @@ def of(value: Column, copies: Column | None = None) -> Column:
     return _struct(n, F.sum(exact * copies), F.sum(exact * exact * copies))
 
 
+def of_ints(value: Column) -> Column:
+    """What ``of`` gives for up to four billion 32-bit values, without a decimal for each row."""
+    square = value.cast("bigint") * value
+    upper, lower = F.sum(F.shiftright(square, 31)), F.sum(square.bitwiseAND(2**31 - 1))
+    return _struct(F.count(value), F.sum(value).cast(EXACT), upper.cast(EXACT) * 2**31 + lower)
+
+
 def pooled(moments: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function if ``over`` is given: the sum of several moments."""
     sums = [F.sum(moments[field]) for field in FIELDS]

@@ -185,18 +185,32 @@ def _stacked(arrays, dtype) -> np.ndarray:
     return result
 
 
+def _alternate(left, right) -> np.ndarray:
+    """The values of two arrays in turns, as the children of a level's inner nodes are listed."""
+    both = np.empty(2 * len(left), left.dtype)
+    both[::2], both[1::2] = left, right
+    return both
+
+
 def _choose_cuts(low, high, varies, inner, draws):
     """The feature and the cut of each inner node, from two uniform draws for each."""
     (features, nodes), (pick, position) = low.shape, draws
     chosen = (pick * features).astype(np.intp)
     chosen ^= ~varies.take(chosen * nodes + inner)  # Take the other where this one is constant.
     place = chosen * nodes + inner
-    low, high = low.take(place), high.take(place)
+    low, high = gather(low, place), gather(high, place)
     cut = low + position * (high - low)
     # Between neighbouring floats the cut can collapse onto the low end and split nothing.
     return chosen, np.where(cut > low, cut, high)
 
 
+def _draw(group, bounds, tree) -> np.ndarray:
+    """Two uniform draws for each inner node, from the training that its ``tree`` belongs to."""
+    ends = tree.searchsorted(bounds).tolist()
+    draws = [own.rng.random((2, end - at)) for own, at, end in zip(group, ends, ends[1:])]
+    return np.concatenate(draws, axis=1)
+
+
 def _grow_by_sets(sets: PointSets, group, samples, keep_trees):
     """What ``_grow_by_cells`` gives for each training, with work per node instead of per cell.
 
@@ -207,43 +221,45 @@ def _grow_by_sets(sets: PointSets, group, samples, keep_trees):
     owner, routes = np.arange(len(group)).repeat(counts), [np.arange(len(weight)) << height]
     members = sets.pack(np.split(weight > 0, bounds[1:-1]))
     taken = np.zeros(weight.shape, np.uint8 if height <= 8 else np.uint16)
-    words, cloud, splits, start = np.arange(sets.words)[:, None], owner, [], 0
+    words = np.arange(len(owner) * sets.words).reshape(len(owner), -1)
+    cloud, stored_at, splits, start = owner, np.arange(len(owner)), [], 0
     for below in reversed(range(height)):
         low, high = sets.extremes(members, cloud)
         varies = high > low
-        inner = (varies[0] | varies[-1]).nonzero()[0]
+        inner = gather(varies[0] | varies[-1], stored_at).nonzero()[0]
         if not len(inner):
             taken <<= below + 1
             break
-        route, cloud = routes[-1].take(inner), cloud.take(inner)
-        tree = route >> height
-        ends = tree.searchsorted(bounds).tolist()
-        draws = [own.rng.random((2, end - at)) for own, at, end in zip(group, ends, ends[1:])]
-        chosen, cut = _choose_cuts(low, high, varies, inner, np.concatenate(draws, axis=1))
+        route, places = gather(routes[-1], inner), gather(stored_at, inner)
+        tree, cloud = route >> height, gather(cloud, places)
+        chosen, cut = _choose_cuts(low, high, varies, places, _draw(group, bounds, tree))
         splits.append((start + inner, chosen, cut))
         start += len(routes[-1])
         # The deepest nodes are never measured, so they need only the last listing.
-        parents = gather(members if below else members[-1:], inner, axis=2)
-        members, cloud = sets.split(parents, cloud, chosen, cut), cloud.repeat(2)
-        routes.append(route.repeat(2))
-        routes[-1][1::2] += 1 << below
+        parents = members if below else members[-1:]
+        members = sets.split(parents, places, sets.rank(cloud * sets.features + chosen, cut))
+        cloud = np.concatenate([cloud, cloud])
+        stored_at = _alternate(*np.arange(len(cloud)).reshape(2, -1))
+        routes.append(_alternate(route, route + (1 << below)))
         # The nodes of a level share no points, so adding their sets unites them.
-        turning = np.zeros(len(owner) * sets.words, np.uint64)
-        np.add.at(turning, (tree * sets.words + words).ravel(), members[-1].ravel()[1::2])
+        turning = np.zeros(words.size, np.uint64)
+        np.add.at(turning, gather(words, tree, axis=0).ravel(), members[-1, len(inner) :].ravel())
         taken += taken
-        taken += sets.unpack(turning.reshape(-1, sets.words))
-
-    depth = np.arange(len(routes), dtype=np.int8).repeat([len(route) for route in routes])
-    reached, routes = taken + routes[0][:, None], np.concatenate(routes)
-    feature, value = np.full(len(depth), LEAF, np.int8), np.empty(len(depth))
-    for inner, chosen, cut in splits:
-        feature[inner], value[inner] = chosen, cut
-    sizes, path = np.zeros(len(owner) << height, np.int64), np.empty(len(owner) << height)
+        taken += sets.unpack(turning)
+
+    reached, path = taken + routes[0][:, None], np.empty(len(owner) << height)
+    sizes = np.zeros(len(path), np.int64)
     np.add.at(sizes, reached.ravel(), weight.ravel())
-    leaves = np.flatnonzero(feature == LEAF)
-    ends = routes.take(leaves)
     typical = typical_path(np.arange(max(own.sample_size for own in group) + 1))
-    path[ends] = value[leaves] = depth.take(leaves) + typical.take(sizes.take(ends))
+    # A left child has its parent's route, so the last level to claim a route is that of its leaf.
+    for level, route in enumerate(routes):
+        path[route] = gather(level + typical, gather(sizes, route))
+    if keep_trees:
+        depth = np.arange(len(routes), dtype=np.int8).repeat([len(route) for route in routes])
+        routes = np.concatenate(routes)
+        feature, value = np.full(len(depth), LEAF, np.int8), gather(path, routes)
+        for inner, chosen, cut in splits:
+            feature[inner], value[inner] = chosen, cut
 
     grown = []
     for own, first, stop in zip(group, bounds, bounds[1:]):

@@ -1,6 +1,6 @@
 """Sets of points as bits, so that a tree node is split and measured 64 points at a time.
 
-An array of sets has the shape ``(listings, words, sets)``. It lists each set's points once per
+An array of sets has the shape ``(listings, sets, words)``. It lists each set's points once per
 feature, in that feature's order, which makes the first and the last bit the feature's extremes.
 A last listing follows the points' own order.
 """
@@ -8,77 +8,104 @@ A last listing follows the points' own order.
 import numpy as np
 
 WORD = 64
+# With so many slots of equal width per value, most cuts fall into a slot that holds no value.
+SLOTS_PER_VALUE = 32
 _ONE = np.uint64(1)
 
 
-def gather(values, places, axis=None) -> np.ndarray:
+def gather(values, places, axis=None, out=None) -> np.ndarray:
     """``take`` for places that are known to exist, which is a third faster without the check."""
-    return values.take(places, axis, mode="wrap")
+    return values.take(places, axis, out, mode="wrap")
 
 
-class PointSets:
-    """Sets within several *clouds* of finite points, given as ``(clouds, features, points)``.
+class SortedPoints:
+    """Several *clouds* of finite points, given as ``(clouds, features, points)``.
 
-    The tables grow with the square of a cloud's size.
+    ``values`` holds a sorted *line* for each feature of each cloud, one after the other.
     """
 
     def __init__(self, points):
         self.features, self.size = points.shape[1:]
+        self.orders = points.argsort(axis=2)
+        lines = np.take_along_axis(points, self.orders, axis=2).reshape(-1, self.size)
+        self.values, line = lines.ravel(), np.arange(len(lines)).repeat(self.size)
+        # Complex numbers sort by their real part first, so one search serves every line.
+        self._keys = line + 1j * self.values
+        reach = SLOTS_PER_VALUE * self.size // 2
+        self._scales = (reach - 1) / np.maximum(np.abs(lines).max(axis=1), 1)
+        self._zeros = (2.0 * np.arange(len(lines)) + 1) * reach
+        steps = np.diff(self._slots(line, self.values), prepend=-1)
+        self._first_in_slot = np.arange(points.size).repeat(steps)
+
+    def rank(self, line, cut) -> np.ndarray:
+        """Where in ``values`` each line reaches its cut, which may not exceed its highest value."""
+        rank = gather(self._first_in_slot, self._slots(line, cut))
+        later = (gather(self.values, rank) < cut).nonzero()[0]
+        rank[later] = self._keys.searchsorted(gather(line, later) + 1j * gather(cut, later))
+        return rank
+
+    def _slots(self, line, values):
+        return (values * gather(self._scales, line) + gather(self._zeros, line)).astype(np.intp)
+
+
+class PointSets(SortedPoints):
+    """Sets within the clouds. The tables grow with the square of a cloud's size."""
+
+    def __init__(self, points):
+        super().__init__(points)
         self.words = -(-self.size // WORD)
-        self._orders = points.argsort(axis=2)
-        self._sorted = np.take_along_axis(points, self._orders, axis=2).ravel()
-        # Complex numbers sort by their real part first, so one search serves every feature.
-        self._keys = np.arange(points.size) // self.size + 1j * self._sorted
         self._starts = np.arange(self.features)[:, None] * self.size
         self._numbers = np.arange(self.words, dtype=np.min_scalar_type(self.words))[:, None]
 
-        ranks = self._orders.argsort(axis=2).swapaxes(0, 1)
-        listed = [np.take_along_axis(own[:, None], self._orders, axis=2) for own in ranks]
-        word, bit = np.divmod(np.reshape([*listed, self._orders], (-1, points.size)), WORD)
-        steps = np.zeros((len(word), self.words, points.size), np.uint64)
-        np.put_along_axis(steps, word[:, None], _ONE << bit[:, None].astype(np.uint64), axis=1)
+        ranks = self.orders.argsort(axis=2).swapaxes(0, 1)
+        listed = [np.take_along_axis(own[:, None], self.orders, axis=2) for own in ranks]
+        places = np.ravel([*listed, self.orders])
+        steps = np.zeros((len(places) // self.size, self.size, self.words), np.uint64)
+        bits = _ONE << (places & (WORD - 1)).astype(np.uint64)
+        steps.put(np.arange(len(places)) * self.words + places // WORD, bits)
         # For each of the sorted values, the set of the points that come before it.
-        self._before = steps.reshape(-1, self.size).cumsum(axis=1).reshape(steps.shape)
-        self._before -= steps
+        before = np.zeros_like(steps)
+        steps[:, :-1].cumsum(axis=1, out=before[:, 1:])
+        self._before = before.reshape(-1, points.size, self.words)
 
     def pack(self, chosen) -> np.ndarray:
         """A set per row of each cloud's mask. Other points appear in the last listing only."""
-        ordered = [mask.take(order, axis=1) for mask, order in zip(chosen, self._orders)]
-        bits = np.zeros((sum(map(len, ordered)), self.features + 1, self.words * WORD), bool)
-        np.concatenate(ordered, out=bits[:, :-1, : self.size])
-        bits[:, -1, : self.size] = True
-        return np.packbits(bits, axis=2, bitorder="little").view("<u8").transpose(1, 2, 0).copy()
+        ordered = [gather(mask.T.copy(), order, axis=0) for mask, order in zip(chosen, self.orders)]
+        bits = np.zeros((self.features + 1, sum(map(len, chosen)), self.words * WORD), bool)
+        bits[:-1, :, : self.size] = np.concatenate(ordered, axis=2).swapaxes(1, 2)
+        bits[-1, :, : self.size] = True
+        return np.packbits(bits, bitorder="little").view("<u8").reshape(len(bits), -1, self.words)
 
     def unpack(self, listings) -> np.ndarray:
-        """A 0 or 1 per point for listings whose words lie along the last axis."""
-        as_bytes = listings.astype("<u8", copy=False).view(np.uint8)
-        return np.unpackbits(as_bytes, axis=-1, count=self.size, bitorder="little")
+        """A row with a 0 or 1 per point for each of the listings."""
+        bits = np.unpackbits(listings.astype("<u8", copy=False).view(np.uint8), bitorder="little")
+        return bits.reshape(-1, self.words * WORD)[:, : self.size]
 
     def extremes(self, sets, cloud) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest values in non-empty sets, each as ``(features, sets)``."""
         first = last = self._starts + cloud * (self.features * self.size)
-        low = high = sets[:-1, 0]
+        low = high = sets[:-1, :, 0]
         if self.words > 1:
-            occupied, count = (sets[:-1] != 0).view(np.uint8), len(cloud)
+            occupied = (sets[:-1] != 0).view(np.uint8).swapaxes(1, 2).copy()
             head = (self.words - 1 - (occupied * self._numbers[::-1]).max(axis=1)).astype(np.intp)
             tail = (occupied * self._numbers).max(axis=1).astype(np.intp)
-            places = np.arange(self.features)[:, None] * sets[0].size + np.arange(count)
-            low, high = gather(sets, head * count + places), gather(sets, tail * count + places)
+            places = np.arange(0, occupied.size, self.words).reshape(head.shape)
+            low, high = gather(sets, places + head), gather(sets, places + tail)
             first, last = first + head * WORD, last + tail * WORD
         lowest_bit = np.bitwise_count(~low & (low - _ONE))
         # A float's exponent is its highest bit. Clearing the next one keeps it from rounding up.
         highest_bit = ((high & ~(high >> _ONE)).astype(float).view(np.int64) >> 52) - 1023
-        return gather(self._sorted, first + lowest_bit), gather(self._sorted, last + highest_bit)
+        return gather(self.values, first + lowest_bit), gather(self.values, last + highest_bit)
 
-    def split(self, sets, cloud, feature, cut) -> np.ndarray:
-        """For each set in turn, its points below the ``cut`` of its ``feature``, then the rest.
+    def split(self, sets, places, rank) -> np.ndarray:
+        """The points before a ``rank`` of each of the sets at ``places``, then all the rests.
 
-        The sets may lack their leading listings. No cut may exceed its feature's highest value.
+        The sets may lack their leading listings.
         """
-        rank = self._keys.searchsorted(cloud * self.features + feature + 1j * cut)
-        lower = gather(self._before[-len(sets) :], rank, axis=2)
-        lower &= sets
-        halves = np.empty(2 * sets.size, np.uint64)
-        halves[::2] = lower.ravel()
-        np.bitwise_xor(sets.ravel(), lower.ravel(), out=halves[1::2])
-        return halves.reshape(*sets.shape[:2], -1)
+        halves = np.empty((len(sets), 2, len(places), self.words), np.uint64)
+        for listing, before, (lower, upper) in zip(sets, self._before[-len(sets) :], halves):
+            gather(listing, places, axis=0, out=upper)
+            gather(before, rank, axis=0, out=lower)
+            lower &= upper
+            upper ^= lower
+        return halves.reshape(len(sets), -1, self.words)

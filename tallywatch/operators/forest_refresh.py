@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatch.functions import moments
 from tallywatch.operators import forest
 from tallywatch.operators.changes import compare_changes, valid_changes
 from tallywatch.operators.forest import DEFAULTS, ForestParams
-from tallywatch.operators.gate import join_gates, shard_gates
-from tallywatch.operators.sharding import with_shard
-from tallywatch.schemas import KEY, SERIES
+from tallywatch.operators.gate import derive_gate, join_gates, keyed_moments
+from tallywatch.operators.sharding import SHARD, with_shard
+from tallywatch.schemas import ACTIVITY, KEY, SERIES
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import write_parquet
 from tallywatch.sources.versions import current_version, new_version
@@ -62,16 +63,38 @@ def refresh_forest_anomalies(
         "changed-series",
     )
 
-    kept = results.join(changed.select(*SERIES).distinct(), SERIES, "left_anti")
     fresh = forest.scored_days(forest.fit_series(forest.pack_series(changed, params), params))
-    days = kept.select(*SCORE_COLUMNS, F.lit(False).alias("refitted")).unionByName(
-        fresh.withColumn("refitted", F.lit(True))
-    )
-    gates = shard_gates(with_shard(_stored(kept).unionByName(changed)), width=params.gate_width)
-    verdicts = forest.with_verdict(join_gates(with_shard(days), gates))
+    gates = _current_gates(_both_versions(_stored(results), changed), params.gate_width)
+    # Outdated days leave with the join of the gates, which spares them a shuffle of their own.
+    days = join_gates(with_shard(_both_versions(results.select(*SCORE_COLUMNS), fresh)), gates)
+    is_changed = F.array_contains("changed_scenarios", F.col("scenario")).eqNullSafe(True)
+    verdicts = forest.with_verdict(days.where(F.col("refitted") | ~is_changed))
     return verdicts.select(*SCORE_COLUMNS, "passes_gate", "is_anomaly", "refitted")
 
 
+def _both_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("refitted", F.lit(False)).unionByName(
+        new.withColumn("refitted", F.lit(True))
+    )
+
+
+def _current_gates(counters: DataFrame, width: int) -> DataFrame:
+    """Each shard's ``changed_scenarios``, and its gate from the newest version of every series."""
+    own = keyed_moments(counters, F.col("counter")).alias("gate")
+    versions = with_shard(counters.groupBy(*SERIES, "refitted").agg(own))
+    series = (
+        versions.repartition(*ACTIVITY, SHARD)
+        .groupBy(*SERIES, SHARD)
+        .agg(F.max_by("gate", "refitted").alias("gate"), F.max("refitted").alias("refitted"))
+    )
+    shards = series.groupBy(*ACTIVITY, SHARD).agg(
+        moments.pooled(F.col("gate")).alias("gate"),
+        F.collect_list(F.when(F.col("refitted"), F.col("scenario"))).alias("changed_scenarios"),
+    )
+    whole_activity = moments.pooled(F.col("gate"), Window.partitionBy(*ACTIVITY))
+    return derive_gate(shards, whole_activity, width=width)
+
+
 def _winning_changes(changes: DataFrame) -> DataFrame:
     """The feed cut down to the one change that counts for each key."""
     change = F.struct("changed_at", "change_id", "op", "counter")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tallywatch.functions import moments
 from tallywatch.functions.arrays import computed_once
@@ -87,12 +88,18 @@ def by_shard(rows: DataFrame) -> DataFrame:
     return with_shard(rows.where(F.isnotnull("activity_id"))).repartition(*ACTIVITY, SHARD)
 
 
+def keyed_moments(rows: DataFrame, value: Column) -> Column:
+    """Aggregate: the moments of ``value`` over the rows of a series or shard that have a key."""
+    keyed = F.when(F.isnotnull("scenario") & F.isnotnull("activity_date"), value)
+    is_int = rows.select(value).schema[0].dataType == IntegerType()
+    return moments.of_ints(keyed) if is_int else moments.of(keyed)
+
+
 def shard_moments(sharded: DataFrame, pool: Sequence[str], **values: Column) -> DataFrame:
     """The moments of ``values`` per ``pool``, repeated for every shard that the pool occupies."""
     # Using the whole key keeps this branch from being pruned to other columns than the rows that
     # it will be joined with. Spark then runs their scan and shuffle once for both.
-    has_key = F.isnotnull("scenario") & F.isnotnull("activity_date")
-    sums = [moments.of(F.when(has_key, value)).alias(name) for name, value in values.items()]
+    sums = [keyed_moments(sharded, value).alias(name) for name, value in values.items()]
     parts, whole_pool = sharded.groupBy(*pool, SHARD).agg(*sums), Window.partitionBy(*pool)
     return parts.withColumns({name: moments.pooled(F.col(name), whole_pool) for name in values})
 

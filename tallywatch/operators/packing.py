@@ -8,6 +8,7 @@ group of ``applyInPandas``.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 ROWS_PER_RESULT_BATCH = 64
 # Enough rows for a kernel to find series of like length, and work on those together.
 ROWS_PER_CALL = 512
+# Just under the largest block by which glibc's allocator adapts its limits.
+REUSED_BYTES = 30 * 2**20
 
 
 def pack_days(counters: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
@@ -80,6 +83,7 @@ def apply_joint_kernel(
         return pa.record_batch([*batch.columns[:carried], *computed], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for batch in batches:
             for start in range(0, batch.num_rows, rows_per_call):
                 extended = extend(batch.slice(start, rows_per_call))
@@ -90,6 +94,15 @@ def apply_joint_kernel(
     return rows.select(*names[:carried], *inputs).mapInArrow(run, schema)
 
 
+def _reuse_freed_memory() -> None:
+    """Spare a kernel's short-lived arrays a page fault for every few thousand bytes.
+
+    glibc returns freed memory to the system unless it has seen a larger block being freed (see
+    ``M_MMAP_THRESHOLD`` in mallopt(3)). This one is never written to, so it occupies no memory.
+    """
+    np.empty(REUSED_BYTES, np.uint8)
+
+
 def _cells(column: pa.Array):
     """The column's value in each row, with innermost lists as views of one NumPy array."""
     if not pa.types.is_list(column.type):
