@@ -14,7 +14,11 @@ START_CANDIDATES = 3
 # A few multiples of 1 / GRID add up without rounding.
 GRID = 2.0**48
 # The most distances that the fits of a sweep hold at once.
-SWEEP_DISTANCES = 100_000
+SWEEP_DISTANCES = 400_000
+# From so many distances on, it pays to measure centres that several fits share only once.
+SHARED_DISTANCES = 6_000
+# Far more than rounding the means of 32-bit counters can move a silhouette.
+RATING_SLACK = 1e-3
 # Series of like length choose their starts side by side, up to so many points.
 GROUP_POINTS = 4_000
 
@@ -37,19 +41,11 @@ def fit(points, max_clusters, max_iterations, rng) -> Clustering:
 
 def fit_many(series, max_clusters, max_iterations, rngs) -> list[Clustering]:
     """What ``fit`` gives for each series of points from ``as_points`` with its generator."""
-    fits, groups = [None] * len(series), []
-    for number in sorted(range(len(series)), key=lambda number: len(series[number])):
-        points = series[number]
-        if len(points) <= max_clusters or not _sums_exactly(points):
-            fits[number] = fit(points, max_clusters, max_iterations, rngs[number])
-        elif groups and (len(groups[-1]) + 1) * len(points) <= GROUP_POINTS:
-            groups[-1].append(number)
-        else:
-            groups.append([number])
-    for group in groups:
-        members, own_rngs = [series[at] for at in group], [rngs[at] for at in group]
-        for number, starts in zip(group, _choose_starts_jointly(members, max_clusters, own_rngs)):
-            fits[number] = Clustering(max_clusters, *refine(series[number], starts, max_iterations))
+    drawing = [number for number, points in enumerate(series) if len(points) > max_clusters]
+    starts, fits = _choose_many_starts(series, drawing, max_clusters, rngs), []
+    for number, points in enumerate(series):
+        refined = refine(points, starts.get(number, points), max_iterations)
+        fits.append(Clustering(min(len(points), max_clusters), *refined))
     return fits
 
 
@@ -63,21 +59,18 @@ def start(points, weights, max_clusters, rng) -> np.ndarray:
 def sweep(points, max_clusters, max_iterations, rng) -> list[Clustering]:
     """Fit and rate every k from 2 to the largest, for points with whole coordinates."""
     starts = choose_starts(points, np.ones(len(points)), min(len(points), max_clusters), rng)
-    ks, step = np.arange(2, len(starts) + 1), max(1, SWEEP_DISTANCES // (len(starts) * len(points)))
-    fits, norms = [], _norms(points)
-    for first in range(0, len(ks), step):
-        some = ks[first : first + step]
-        refined = _refine_prefixes(points, starts[: some[-1]], some, max_iterations)
-        for k, (labels, centers, sums) in zip(some.tolist(), refined):
-            fits.append(Clustering(k, labels, centers, *_rate(points, labels, sums[:, 1:], norms)))
-    return fits
+    return _sweep_from(points, starts, max_iterations, np.inf)
 
 
-def fit_best(points, max_clusters, max_iterations, rng) -> Clustering:
-    """The fit with the highest silhouette, or a single cluster for a single point."""
-    fits = sweep(points, max_clusters, max_iterations, rng)
-    rated = [found for found in fits if found.silhouette is not None]
-    return max(rated, key=lambda found: found.silhouette) if rated else fit(points, 1, 1, rng)
+def fit_best(series, max_clusters, max_iterations, rngs) -> list[Clustering]:
+    """Each series' best-rated fit of its ``sweep``, or a single cluster for a single point."""
+    starts, best = _choose_many_starts(series, range(len(series)), max_clusters, rngs), []
+    for number, (points, rng) in enumerate(zip(series, rngs)):
+        slack = RATING_SLACK if np.abs(points[:, 0]).max() <= 2**31 else np.inf
+        fits = _sweep_from(points, starts[number], max_iterations, slack)
+        rated = [found for found in fits if found.silhouette is not None]
+        best.append(max(rated or [fit(points, 1, 1, rng)], key=lambda found: found.silhouette))
+    return best
 
 
 def as_points(counters, calendar, vocabulary) -> np.ndarray:
@@ -155,23 +148,42 @@ def _sums_exactly(points) -> bool:
     return largest_sum < 2**52 and (counters == np.rint(counters)).all()
 
 
+def _choose_many_starts(series, numbers, k, rngs) -> dict[int, np.ndarray]:
+    """``choose_starts`` for the series with the given ``numbers``, side by side where possible."""
+    starts, groups = {}, []
+    for number in sorted(numbers, key=lambda number: len(series[number])):
+        points, size = series[number], len(series[number])
+        if not _sums_exactly(points):
+            starts[number] = choose_starts(points, np.ones(size), min(size, k), rngs[number])
+        elif groups and (len(groups[-1]) + 1) * size <= GROUP_POINTS:
+            groups[-1].append(number)
+        else:
+            groups.append([number])
+    for group in groups:
+        members, own_rngs = [series[at] for at in group], [rngs[at] for at in group]
+        starts.update(zip(group, _choose_starts_jointly(members, k, own_rngs)))
+    return starts
+
+
 def _choose_starts_jointly(series, k, rngs) -> list[np.ndarray]:
     """``choose_starts`` for several unweighted series, padded with points that are never drawn."""
     size, width = np.max([points.shape for points in series], axis=0)
     counters, closest = np.zeros((2, len(series), size))
-    rest = np.zeros((len(series), width - 1, size), np.float32)
+    is_set = np.zeros((len(series), size, -(-width // 64) * 64), bool)
     for number, points in enumerate(series):
         counters[number, : len(points)], closest[number, : len(points)] = points[:, 0], np.inf
-        rest[number, : points.shape[1] - 1, : len(points)] = points[:, 1:].T
-    norms, odds = rest.sum(axis=1), (closest > 0).cumsum(axis=1)
-    each, chosen, found = np.arange(len(series)), [], 0
+        is_set[number, : len(points), 1 : points.shape[1]] = points[:, 1:]
+    # The squared distance between vectors of 0 and 1 is the number of bits in which they differ.
+    words = np.packbits(is_set, axis=2).view(np.uint64).transpose(2, 0, 1).copy()
+    each, chosen, found, odds = np.arange(len(series)), [], 0, (closest > 0).cumsum(axis=1)
     for draws in np.stack([rng.random((k, START_CANDIDATES)) for rng in rngs], axis=1):
         found = found + (odds[:, -1] > 0)
         candidates = (odds[:, None] > (draws * odds[:, -1:])[..., None]).argmax(axis=2)
-        trials = counters[:, None] - counters[each[:, None], candidates, None]
+        places = (candidates + each[:, None] * size)[..., None]
+        trials = counters[:, None] - counters.take(places)
         trials *= trials
-        shared = rest[each[:, None], :, candidates] @ rest
-        trials += norms[:, None] + norms[each[:, None], candidates, None] - 2 * shared
+        for word in words:
+            trials += np.bitwise_count(word[:, None] ^ word.take(places))
         np.minimum(trials, closest[:, None], out=trials)
         best = trials.sum(axis=2).argmin(axis=1)
         chosen.append(candidates[each, best])
@@ -180,52 +192,120 @@ def _choose_starts_jointly(series, k, rngs) -> list[np.ndarray]:
     return [points[own[:count]] for points, own, count in zip(series, np.transpose(chosen), found)]
 
 
+def _sweep_from(points, starts, max_iterations, slack) -> list[Clustering]:
+    """Fit and rate every k; return at least the fits within ``slack`` of the best silhouette."""
+    ks, step = np.arange(2, len(starts) + 1), max(1, SWEEP_DISTANCES // (len(starts) * len(points)))
+    fits, norms = [], _norms(points)
+    for first in range(0, len(ks), step):
+        some = ks[first : first + step]
+        clusters, centers, sums, sizes, apart = _refine_prefixes(
+            points, starts[: some[-1]], some, max_iterations
+        )
+        ratings, ends = _rough_silhouettes(clusters, sizes, apart, norms, some), some.cumsum()
+        for number in np.flatnonzero(ratings >= ratings.max() - slack):
+            k = int(some[number])
+            kept = ends[number] - k + sizes[ends[number] - k : ends[number]].nonzero()[0]
+            renumbered = np.empty(len(sizes), np.int32)
+            renumbered[kept] = np.arange(len(kept))
+            labels = renumbered.take(clusters[number])
+            rating = _rate(points, labels, sums.take(kept, axis=0)[:, 1:], norms)
+            fits.append(Clustering(k, labels, centers.take(kept, axis=0), *rating))
+    return fits
+
+
 def _refine_prefixes(points, starts, ks, max_iterations):
-    """What ``refine`` makes of the first k starts, for each k, and the clusters' vector sums.
+    """What ``refine`` makes of the first k starts, for each k, with all clusters numbered through.
 
-    The fits advance together. A step books only the points that moved, which is exact for whole
-    numbers, and measures again only the centres that these left or joined.
+    Returns each point's cluster in each fit, and for each cluster its centre, vector sum and size
+    and the relative distances to its mean. The fits advance together. A step books only the points
+    that moved, which is exact for whole numbers, and measures again only the centres that these
+    left or joined.
     """
-    (size, width), slots = points.shape, len(starts)
-    in_use = np.arange(slots) < ks[:, None]
-    apart = np.where(in_use[:, None], _relative_distances(points, starts).T.copy(), np.inf)
-    centers, labels = np.tile(starts, (len(ks), 1)), apart.argmin(axis=2)
-    columns = (points == 0).argsort(axis=1, kind="stable")
-    columns = columns[:, : np.count_nonzero(points, axis=1).max()].copy()
-    values = np.take_along_axis(points, columns, axis=1)
+    (size, width), firsts = points.shape, ks.cumsum() - ks
+    origins = np.arange(ks.sum()) - firsts.repeat(ks)
+    centers, to_starts = starts.take(origins, axis=0), _relative_distances(points, starts)
+    clusters, closest = np.zeros((len(starts), size), np.intp), to_starts[0]
+    for slot in range(1, len(starts)):
+        clusters[slot] = np.where(to_starts[slot] < closest, slot, clusters[slot - 1])
+        closest = np.minimum(closest, to_starts[slot])
+    clusters = clusters.take(ks - 1, axis=0) + firsts[:, None]
+    columns, values = _nonzero_entries(points)
     sums, sizes = np.zeros(centers.shape), np.zeros(len(centers), np.intp)
 
     def book(operation, point, cluster):
-        places = cluster[:, None] * width + columns.take(point, axis=0)
-        operation.at(sums.ravel(), places.ravel(), values.take(point, axis=0).ravel())
+        places = columns.take(point, axis=1) + cluster * width
+        operation.at(sums.ravel(), places.ravel(), values.take(point, axis=1).ravel())
         counts = np.bincount(cluster, minlength=len(sizes))
         operation(sizes, counts, out=sizes)
         return counts
 
-    active = np.arange(len(ks))
-    book(np.add, np.tile(np.arange(size), len(ks)), (labels + active[:, None] * slots).ravel())
-    touched = np.flatnonzero(in_use)
-    for _ in range(max_iterations):
+    each, active, touched = np.arange(size), np.arange(len(ks)), np.arange(len(centers))
+    book(np.add, np.tile(each, len(ks)), clusters.ravel())
+    apart, rivals = np.empty((len(centers), size)), np.empty(clusters.shape)
+    blocks, flat, own_places = np.split(apart, firsts[1:]), apart.ravel(), clusters * size + each
+    choices = (firsts[:, None] + np.minimum(np.arange(len(starts)), ks[:, None] - 1)) * size
+    for iteration in itertools.count():
         counts = sizes.take(touched)
-        centers[touched] = means = sums.take(touched, axis=0) / np.maximum(counts, 1)[:, None]
-        measured = _relative_distances(points, means)
-        measured[counts == 0] = np.inf
-        apart[touched // slots, :, touched % slots] = measured
-        before = labels.ravel().copy()
-        for number in active.tolist():
-            apart[number].argmin(axis=1, out=labels[number])
-        moved = np.flatnonzero(labels.ravel() != before)
+        means = sums.take(touched, axis=0) / np.maximum(counts, 1)[:, None]
+        apart[touched] = _shared_distances(points, means)
+        apart[touched[counts == 0]] = np.inf
+        if iteration == max_iterations:
+            break
+        centers[touched] = means
+        places = own_places.take(active, axis=0)
+        own, flat[places] = flat.take(places), np.inf
+        for rival, number in zip(rivals, active.tolist()):
+            np.minimum.reduce(blocks[number], out=rival)
+        flat[places] = own
+        owner, point = np.divmod((rivals[: len(active)] <= own).ravel().nonzero()[0], size)
+        owner = active.take(owner)
+        slots = flat.take(choices.take(owner, axis=0) + point[:, None]).argmin(axis=1)
+        old, new = clusters[owner, point], firsts.take(owner) + slots
+        moved = (old != new).nonzero()[0]
         if not len(moved):
             break
-        owner, point = np.divmod(moved, size)
-        left = book(np.subtract, point, owner * slots + before.take(moved))
-        joined = book(np.add, point, owner * slots + labels.take(moved))
-        touched, active = (left + joined).nonzero()[0], np.bincount(owner).nonzero()[0]
-
-    for number, occupied in enumerate(sizes.reshape(-1, slots) > 0):
-        kept = number * slots + occupied.nonzero()[0]
-        renumbered = occupied.cumsum(dtype=np.int32) - 1
-        yield renumbered.take(labels[number]), centers.take(kept, axis=0), sums.take(kept, axis=0)
+        owner, point, old, new = owner[moved], point[moved], old[moved], new[moved]
+        clusters[owner, point], own_places[owner, point] = new, new * size + point
+        changes = book(np.subtract, point, old) + book(np.add, point, new)
+        touched, active = changes.nonzero()[0], np.bincount(owner).nonzero()[0]
+    return clusters, centers, sums, sizes, apart
+
+
+def _nonzero_entries(points):
+    """The numbers and values of non-zero coordinates, as ``(entries, points)`` padded with 0."""
+    point, column = np.divmod(np.flatnonzero(points != 0), points.shape[1])
+    counts = np.bincount(point, minlength=len(points))
+    entry = np.arange(len(point)) - (counts.cumsum() - counts).take(point)
+    values = np.zeros((counts.max(), len(points)))
+    columns = np.zeros(values.shape, np.intp)
+    columns[entry, point], values[entry, point] = column, points[point, column]
+    return columns, values
+
+
+def _shared_distances(points, centers):
+    """``_relative_distances`` for the centres of several fits, many of which are equal."""
+    if len(points) * len(centers) < SHARED_DISTANCES:
+        return _relative_distances(points, centers)
+    order = centers[:, 0].argsort()
+    ordered, is_new = centers.take(order, axis=0), np.ones(len(centers), bool)
+    (ordered[1:] != ordered[:-1]).any(axis=1, out=is_new[1:])
+    rows = (is_new.cumsum() - 1).take(order.argsort())
+    return _relative_distances(points, ordered[is_new]).take(rows, axis=0)
+
+
+def _rough_silhouettes(clusters, sizes, apart, norms, ks):
+    """Each fit's silhouette but for its last digits, or minus infinity. Uses up ``apart``."""
+    places, members = clusters * len(norms) + np.arange(len(norms)), sizes.take(clusters)
+    to_mean, firsts = apart.take(places) + norms, ks.cumsum() - ks
+    variances = np.bincount(clusters.ravel(), to_mean.ravel(), len(sizes)) / np.maximum(sizes, 1)
+    within = (to_mean + variances.take(clusters)) * members / np.maximum(members - 1, 1)
+    apart += variances[:, None]
+    apart.ravel()[places] = np.inf
+    between = np.array([apart[at : at + k].min(axis=0) for at, k in zip(firsts, ks)]) + norms
+    larger, is_split = np.maximum(within, between), members[:, :1] < len(norms)
+    counted = (members > 1) & (larger > 0) & is_split
+    scores = np.divide(between - within, larger, out=np.zeros(larger.shape), where=counted)
+    return np.where(is_split[:, 0], scores.mean(axis=1), -np.inf)
 
 
 def _rate(points, labels, sums, norms):

@@ -142,12 +142,8 @@ def fit_series(series: DataFrame, params: KMeansParams, *, keep_centers: bool =
     def fit(calls):
         points = [kernel.as_points(*encoded) for *encoded, _ in calls]
         rngs = [np.random.default_rng(seed) for *_, seed in calls]
-        limits = max_clusters, max_iterations
-        if is_swept:
-            fits = [kernel.fit_best(own, *limits, rng) for own, rng in zip(points, rngs)]
-        else:
-            fits = kernel.fit_many(points, *limits, rngs)
-        return map(describe, points, fits)
+        fit_all = kernel.fit_best if is_swept else kernel.fit_many
+        return map(describe, points, fit_all(points, max_clusters, max_iterations, rngs))
 
     inputs = [*_point_inputs(), random_seed(SERIES, params.seed)]
     fitted = apply_joint_kernel(series, fit, inputs, returns, ["calendar"], SERIES_PER_CALL)
