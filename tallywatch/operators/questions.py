@@ -5,6 +5,8 @@ selects the tail of that array. Questions that select the same days of a series
 while each keeps the gate of its own selection.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,15 +64,19 @@ def answer_questions(
     question = F.struct("request_id", "from_day", F.struct("gate.low", "gate.high").alias("gate"))
     keys = [*SERIES, SHARD]
 
-    def tails(model_type: str, series: DataFrame) -> DataFrame:
+    def tails(model_type: str, pack: Callable[[DataFrame], DataFrame]) -> DataFrame:
         shards = gates.groupBy(*_SHARD_KEY)
         own = F.collect_list(F.when(F.col("model_type") == model_type, question))
         asked = shards.agg(own.alias("questions")).withColumn("model_type", F.lit(model_type))
-        return _distinct_tails(join_gates(series, asked))
+        return _distinct_tails(join_gates(pack(_within_reach(rows, asked)), asked))
+
+    def pack_rated(days: DataFrame) -> DataFrame:
+        rated = with_change_ratio(days, keys, forest_params.lookback_days)
+        return pack_days(rated, keys, "change_ratio")
 
-    rated = with_change_ratio(rows, keys, forest_params.lookback_days)
-    by_forest = _by_forest(tails(FOREST, pack_days(rated, keys, "change_ratio")), forest_params)
-    return by_forest.unionByName(_by_kmeans(tails(KMEANS, pack_days(rows, keys)), kmeans_params))
+    by_forest = _by_forest(tails(FOREST, pack_rated), forest_params)
+    by_kmeans = _by_kmeans(tails(KMEANS, lambda days: pack_days(days, keys)), kmeans_params)
+    return by_forest.unionByName(by_kmeans)
 
 
 def summarize_answers(answers: DataFrame) -> DataFrame:
@@ -118,6 +124,13 @@ def _select_rows(
     return rows, rows.join(asked, _SHARD_KEY).where(is_selected)
 
 
+def _within_reach(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows that any of their shard's ``questions`` selects. Others need not be packed."""
+    reach = asked.select(*_SHARD_KEY, F.array_min("questions.from_day").alias("from_day"))
+    is_selected = F.unix_date("activity_date") >= F.col("from_day")
+    return join_gates(rows, reach).where(is_selected).drop("from_day")
+
+
 def _distinct_tails(series: DataFrame) -> DataFrame:
     """A row for each different selection of a series' ``days``, with its own ``questions``."""
 
