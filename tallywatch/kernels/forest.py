@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallywatch.kernels.point_sets import WORD, PointSets, gather
+from tallywatch.kernels.point_sets import WORD, PointSets, SortedPoints, gather
 
 LEAF = -1
 EULER_GAMMA = 0.5772156649
@@ -161,7 +161,8 @@ def _grow_blocks(group, trees, keep_trees):
     """For each block of trees, the nodes and the summed paths of every training in the group."""
     blocks, left = [_block_trees(own) for own in group], np.full(len(group), trees)
     first, points = group[0], _stacked([own.points[None] for own in group], float)
-    sets = PointSets(points) if _suits_sets(first) else None
+    by_runs = len(first.points) == 1 and not keep_trees
+    clouds = (SortedPoints if by_runs else PointSets)(points) if _suits_sets(first) else None
     while left.any():
         counts = np.minimum(blocks, left)
         left -= counts
@@ -169,10 +170,12 @@ def _grow_blocks(group, trees, keep_trees):
             own.rng.multivariate_hypergeometric(own.copies, own.sample_size, count, method="count")
             for own, count in zip(group, counts.tolist())
         ]
-        if sets:
-            yield _grow_by_sets(sets, group, samples, keep_trees)
-        else:
+        if not clouds:
             yield [_grow_by_cells(first.points, samples[0], first.depth_limit, first.rng)]
+        elif by_runs:
+            yield _grow_by_runs(clouds, group, samples)
+        else:
+            yield _grow_by_sets(clouds, group, samples, keep_trees)
 
 
 def _stacked(arrays, dtype) -> np.ndarray:
@@ -271,6 +274,47 @@ def _grow_by_sets(sets: PointSets, group, samples, keep_trees):
     return grown
 
 
+def _grow_by_runs(clouds: SortedPoints, group, samples):
+    """The paths of ``_grow_by_sets`` for a single feature, where a node needs no set.
+
+    With each tree's cells in the feature's order, a node is the run from a start to a stop.
+    """
+    counts, size, orders = [len(own) for own in samples], clouds.size, clouds.orders[:, 0]
+    owner, bounds = np.arange(len(group)).repeat(counts), np.cumsum([0, *counts])
+    padded = np.split(_stacked(samples, np.int64), bounds[1:-1])
+    weight = np.concatenate([gather(own, order, axis=1) for own, order in zip(padded, orders)])
+    is_sampled, before = weight > 0, np.zeros(weight.size + 1, np.intp)
+    is_sampled.cumsum(out=before[1:])
+    sampled = gather(clouds.values.reshape(-1, size), owner, axis=0)[is_sampled][None]
+
+    tree, depth = np.arange(len(owner)), np.full(weight.size, -1, np.int8)
+    start, stop = tree * size, (tree + 1) * size
+    depth[start] = 0
+    for level in range(1, group[0].depth_limit + 1):
+        low = gather(sampled, gather(before, start), axis=1)
+        high = gather(sampled, gather(before, stop) - 1, axis=1)
+        varies = high > low
+        inner = varies[0].nonzero()[0]
+        if not len(inner):
+            break
+        tree = gather(tree, inner)
+        _, cut = _choose_cuts(low, high, varies, inner, _draw(group, bounds, tree))
+        cloud = gather(owner, tree)
+        middle = clouds.rank(cloud, cut) + (tree - cloud) * size
+        start = _alternate(gather(start, inner), middle)
+        stop = _alternate(middle, gather(stop, inner))
+        tree, depth[start] = _alternate(tree, tree), level
+
+    leaves = np.flatnonzero(depth >= 0)
+    typical = typical_path(np.arange(max(own.sample_size for own in group) + 1))
+    path = gather(depth, leaves) + gather(typical, np.add.reduceat(weight.ravel(), leaves))
+    cells = path.repeat(np.diff(leaves, append=weight.size)).reshape(-1, size)
+    totals = np.empty(orders.shape)
+    for total, order, first, end in zip(totals, orders, bounds, bounds[1:]):
+        total[order] = cells[first:end].T.copy().sum(axis=1)
+    return [(None, total[: len(own.copies)]) for own, total in zip(group, totals)]
+
+
 def _grow_by_cells(points, samples, depth_limit, rng):
     """Grow a tree per row of ``samples``; return the nodes and each point's summed path."""
     trees, size = samples.shape
