@@ -4,7 +4,6 @@ Rows are gathered and sorted by a hash of their key, the *bucket*. A filter on t
 then lets the Parquet reader skip nearly all row groups and pages, however old the batch's dates.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,7 +62,8 @@ class Bucketing:
         buckets = sorted(bucket for (bucket,) in distinct.collect())
         if not 0 < len(buckets) <= MAX_LISTED_BUCKETS:
             return F.lit(bool(buckets))
-        step = max(_SHORT_LIST, math.ceil(len(buckets) / _MAX_LISTS))
+        # One long list is looked up in a set. Many lists would become too much code to compile.
+        step = _SHORT_LIST if len(buckets) <= _SHORT_LIST * _MAX_LISTS else len(buckets)
         lists = (map(str, buckets[at : at + step]) for at in range(0, len(buckets), step))
         return F.expr(" OR ".join(f"{BUCKET} IN ({', '.join(values)})" for values in lists))
 
