@@ -59,15 +59,18 @@ def answer_questions(
     They are listed by date, with their counter and, for the forest, their score.
     """
     questions = materialize(questions.select("request_id", *QUESTION), "questions")
-    rows, selections = _select_rows(questions, counters, max_broadcast_rows)
+    rows, placed, selections = _select_rows(questions, counters, max_broadcast_rows)
     gates = shard_gates(selections, ["request_id", *QUESTION], forest_params.gate_width)
-    question = F.struct("request_id", "from_day", F.struct("gate.low", "gate.high").alias("gate"))
+    by_model = {
+        FOREST: (gates, [F.struct("gate.low", "gate.high").alias("gate")]),
+        KMEANS: (placed.where(F.col("model_type") == KMEANS), []),
+    }
     keys = [*SERIES, SHARD]
 
     def tails(model_type: str, pack: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        shards = gates.groupBy(*_SHARD_KEY)
-        own = F.collect_list(F.when(F.col("model_type") == model_type, question))
-        asked = shards.agg(own.alias("questions")).withColumn("model_type", F.lit(model_type))
+        own, details = by_model[model_type]
+        listed = F.collect_list(F.struct("request_id", "from_day", *details)).alias("questions")
+        asked = own.groupBy(*_SHARD_KEY).agg(listed).withColumn("model_type", F.lit(model_type))
         return _distinct_tails(join_gates(pack(_within_reach(rows, asked)), asked))
 
     def pack_rated(days: DataFrame) -> DataFrame:
@@ -100,8 +103,11 @@ def reply_to_requests(requests: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def _select_rows(
     questions: DataFrame, counters: DataFrame, max_broadcast_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The counters that may be wanted, shuffled by shard, and the same rows once per question."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The counters that may be wanted, shuffled by shard, and the questions of each shard.
+
+    Also returns the same counters once per forest question, since only those need a gate.
+    """
     count, lowest, highest, earliest = questions.agg(
         F.count("*"), F.min("activity_id"), F.max("activity_id"), F.min("from_day")
     ).first()
@@ -114,14 +120,18 @@ def _select_rows(
         reach = questions.groupBy(*ACTIVITY).agg(F.min("from_day").alias("from_day"))
         rows = rows.join(F.broadcast(reach), ACTIVITY).where(is_selected)
     rows = spread(with_shard(rows.select(*KEY, "counter")), _SHARD_KEY)
-    if is_few:
-        return rows, rows.join(F.broadcast(questions), ACTIVITY).where(is_selected)
 
     # Using every column keeps this branch on the same scan and shuffle as the others.
     last_row = F.max(F.struct("activity_date", "scenario", "counter"))["activity_date"]
     shards = rows.groupBy(*_SHARD_KEY).agg(last_row.alias("activity_date"))
-    asked = shards.join(questions, ACTIVITY).where(is_selected).drop("activity_date")
-    return rows, rows.join(asked, _SHARD_KEY).where(is_selected)
+    placed = shards.join(F.broadcast(questions) if is_few else questions, ACTIVITY)
+    placed = placed.where(is_selected).drop("activity_date")
+    is_gated = F.col("model_type") == FOREST
+    if is_few:
+        paired = rows.join(F.broadcast(questions.where(is_gated)), ACTIVITY)
+    else:
+        paired = rows.join(placed.where(is_gated), _SHARD_KEY)
+    return rows, placed, paired.where(is_selected)
 
 
 def _within_reach(rows: DataFrame, asked: DataFrame) -> DataFrame:
