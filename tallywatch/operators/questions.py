@@ -122,15 +122,16 @@ def _select_rows(
     rows = spread(with_shard(rows.select(*KEY, "counter")), _SHARD_KEY)
 
     # Using every column keeps this branch on the same scan and shuffle as the others.
-    last_row = F.max(F.struct("activity_date", "scenario", "counter"))["activity_date"]
-    shards = rows.groupBy(*_SHARD_KEY).agg(last_row.alias("activity_date"))
+    # The maximum of whole rows would do that too, but needs them sorted.
+    last_day = F.max(F.when(F.isnotnull("counter") | F.isnotnull("scenario"), day))
+    shards = rows.groupBy(*_SHARD_KEY).agg(last_day.alias("activity_date"))
     placed = shards.join(F.broadcast(questions) if is_few else questions, ACTIVITY)
     placed = placed.where(is_selected).drop("activity_date")
     is_gated = F.col("model_type") == FOREST
     if is_few:
         paired = rows.join(F.broadcast(questions.where(is_gated)), ACTIVITY)
     else:
-        paired = rows.join(placed.where(is_gated), _SHARD_KEY)
+        paired = rows.join(placed.where(is_gated).hint("shuffle_hash"), _SHARD_KEY)
     return rows, placed, paired.where(is_selected)
 
 
